@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from kithgate.functions.dates import date_literal
 from kithgate.learning.training import publish_scores, train
 from kithgate.operators.feeds import distinct_requests
-from kithgate.plans.staging import stage
+from kithgate.operators.filters import lookup
+from kithgate.plans.staging import stage, stage_as_table
 from kithgate.sources.store import Store
 
 
@@ -20,24 +21,24 @@ def _each(entries: str, value: str) -> str:
     return f"array_compact(transform({entries}, entry -> {_letters(value)}))"
 
 
-# What is compared of a contact, as SQL in which `{c}` stands for the contact. Sort names read "Family, Given".
+# What is compared of a contact, as SQL. Sort names read "Family, Given".
 _TEXTS = {
-    "name": _letters("coalesce({c}.sort_name, {c}.display_name)"),
-    "family": _letters("substring_index({c}.sort_name, ',', 1)"),
-    "given": _letters("substring_index({c}.sort_name, ',', -1)"),
+    "name": _letters("coalesce(sort_name, display_name)"),
+    "family": _letters("substring_index(sort_name, ',', 1)"),
+    "given": _letters("substring_index(sort_name, ',', -1)"),
 }
 _VALUES = {
     "initial": f"left({_TEXTS['given']}, 1)",
-    "kind": "{c}.contact_type",
-    "employer": "{c}.employer_id",
-    "job": _letters("{c}.job_title"),
+    "kind": "contact_type",
+    "employer": "employer_id",
+    "job": _letters("job_title"),
 }
 _LISTS = {
-    "emails": _each("{c}.emails", "entry.email"),
-    "mailboxes": _each("{c}.emails", "substring_index(entry.email, '@', 1)"),
-    "phones": _each("{c}.phones", "entry.phone"),
-    "streets": _each("{c}.addresses", "entry.street_address"),
-    "postcodes": _each("{c}.addresses", "entry.postal_code"),
+    "emails": _each("emails", "entry.email"),
+    "mailboxes": _each("emails", "substring_index(entry.email, '@', 1)"),
+    "phones": _each("phones", "entry.phone"),
+    "streets": _each("addresses", "entry.street_address"),
+    "postcodes": _each("addresses", "entry.postal_code"),
 }
 
 # Each is symmetric in the two contacts: positive for agreement, negative for conflict, null if unknown.
@@ -51,17 +52,14 @@ _COMPARISONS = (
 
 def pair_features(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add `features` to pairs of existing `contact_id` and `other_id`. Swapping the two changes nothing."""
-    whole = contacts.selectExpr("id", "struct(*)")
-    prepared = [
-        f"{sql.replace('{c}', side)} AS {side}_{name}" for side in "ab" for name, sql in (_TEXTS | _VALUES | _LISTS).items()
-    ]
+    compared = _TEXTS | _VALUES | _LISTS
+    involved = lookup(contacts, pairs.selectExpr("explode(array(contact_id, other_id)) AS id"))
+    prepared = stage_as_table(involved.selectExpr("id", *(f"{sql} AS {name}" for name, sql in compared.items()))).frame
+    joined = pairs
+    for side, key in (("a", "contact_id"), ("b", "other_id")):
+        joined = joined.join(prepared.toDF(key, *(f"{side}_{name}" for name in compared)), key)
     features = ", ".join(f"coalesce(double({comparison}), 0)" for comparison in _COMPARISONS)
-    return (
-        pairs.join(whole.toDF("contact_id", "a"), "contact_id")
-        .join(whole.toDF("other_id", "b"), "other_id")
-        .selectExpr(*pairs.columns, *prepared)
-        .selectExpr(*pairs.columns, f"array({features}) AS features")
-    )
+    return joined.selectExpr(*pairs.columns, f"array({features}) AS features")
 
 
 def learn_duplicate_contacts(store: Store, requests: DataFrame, cutoff: date) -> DataFrame:

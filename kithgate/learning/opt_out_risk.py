@@ -19,7 +19,7 @@ METHODS = ("Admin", "Email", "Web", "API")
 # Departures are counted over fixed spans before the cutoff, not since the log began. Otherwise they would
 # grow from the training cutoff to the scoring cutoff and push all scores up.
 _FEATURES = (
-    *(f"method <=> '{method}'" for method in METHODS),
+    *(f"method <=> {number}" for number, _ in enumerate(METHODS, 1)),
     "ln(30 + days_in)",
     "ln(1 + departures)",
     "ln((group_id_departures + 2) / (group_id_members + group_id_departures + 10))",
@@ -35,7 +35,7 @@ def member_examples(history: DataFrame, cutoff: date) -> DataFrame:
     """
     day = f"add_months({date_literal(cutoff)}, if(is_past, -{HORIZON_MONTHS}, 0))"
     pairs = stage_as_table(
-        history.selectExpr("id", *PAIR, "to_date(date) AS day", "method", "status")
+        history.selectExpr("id", *PAIR, "to_date(date) AS day", f"array_position(array{METHODS}, method) AS method", "status")
         .where("day IS NOT NULL")
         .distinct()
         .selectExpr("*", "explode(array(true, false)) AS is_past")

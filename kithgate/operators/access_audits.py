@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgate.functions.dates import is_live
 from kithgate.operators import reach
+from kithgate.operators.filters import lookup
 from kithgate.operators.grants import as_graph, grant_arcs, grant_periods, granting_relationships
 from kithgate.operators.policy import AccessPolicy
 from kithgate.plans.components import connected_components, strong_components
@@ -157,7 +158,9 @@ def access_islands(tables: Tables, as_of: date) -> DataFrame:
 def reach_sizes(policy: AccessPolicy) -> DataFrame:
     """For everyone with a grant, how many ids they reach directly and an estimate of how many in all."""
     direct = policy.graph.groupBy(F.expr("source_id AS node")).agg(F.expr("count(1) AS direct"))
-    estimates = reach_estimates(policy.graph, reach.relay_arcs(policy.graph))
+    arcs = policy.graph.select("source_id", "target_id")
+    into_relays = lookup(arcs, policy.graph.where("relays").selectExpr("source_id AS target_id"))
+    estimates = reach_estimates(arcs, stage(into_relays))
     return direct.join(estimates, "node").selectExpr(
         "node AS contact_id", "direct", "greatest(estimate, direct) AS reach_estimate"
     )

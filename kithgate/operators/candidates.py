@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from kithgate.functions.dates import has_status
 from kithgate.operators.policy import AccessPolicy
-from kithgate.operators.reach import inherited_access
 from kithgate.operators.rights import held_rights
-from kithgate.plans.joins import bridged
+from kithgate.plans.routes import short_routes
 from kithgate.sources.tables import Tables
 
 
@@ -34,7 +33,6 @@ def related_candidates(candidates: DataFrame, policy: AccessPolicy) -> DataFrame
     """
     tables = policy.tables
     contacts = tables.contact.selectExpr("id AS contact_id", "is_deleted IS FALSE AS is_undeleted")
-    is_open = "is_undeleted OR access_deleted"
     pairs = (
         candidates.select("user_id", "contact_id")
         .distinct()
@@ -45,14 +43,8 @@ def related_candidates(candidates: DataFrame, policy: AccessPolicy) -> DataFrame
         .select("source_id", "target_id")
         .join(contacts.withColumnRenamed("contact_id", "target_id"), "target_id")
     )
-    first = pairs.join(arcs, F.expr("user_id = source_id AND contact_id = target_id")).where(is_open)
-    second = bridged(pairs, "user_id", "contact_id", arcs, arcs, is_open)
-    return (
-        first.selectExpr("user_id", "contact_id", "1 AS degree")
-        .union(second.selectExpr("user_id", "contact_id", "2"))
-        .groupBy("user_id", "contact_id")
-        .agg(F.expr("min(degree) AS degree"))
-    )
+    routes = short_routes(pairs, "user_id", "contact_id", arcs, arcs, "is_undeleted OR access_deleted")
+    return routes.groupBy("user_id", "contact_id").agg(F.expr("min(hops) AS degree"))
 
 
 def employer_and_household_rule(contacts: DataFrame) -> DataFrame:

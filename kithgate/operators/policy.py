@@ -11,6 +11,7 @@ from kithgate.operators import reach
 from kithgate.operators.grants import as_graph, grant_arcs, grant_periods
 from kithgate.operators.rights import action_rights
 from kithgate.plans.joins import split_join
+from kithgate.plans.staging import stage
 from kithgate.sources.tables import Tables
 
 _GRANT_SERVES_ACTION = "(can_edit OR action = 'view')"
@@ -127,13 +128,17 @@ class AccessPolicy:
 
     def _screen(self, requests: DataFrame) -> DataFrame:
         contacts = self.tables.contact.selectExpr("id AS contact_id", "is_deleted IS NOT FALSE AS is_hidden")
-        return (
+        return stage(
             requests.join(self.rights, ["user_id", "action"], "left")
             .join(contacts, "contact_id", "left")
             .selectExpr(*requests.columns, f"{_RULE_FROM_RIGHTS} AS rule")
-        )
+        ).frame
 
 
 def _conclude(requests: DataFrame) -> DataFrame:
-    ruled = requests.withColumn("rule", F.expr("coalesce(rule, if(depth IS NULL, 'none', 'assigned'))"))
-    return ruled.selectExpr("*", "rule IN ('self', 'all', 'assigned') AS allowed")
+    return requests.selectExpr(
+        "* EXCEPT (rule, depth)",
+        "coalesce(rule IN ('self', 'all'), depth IS NOT NULL) AS allowed",
+        "coalesce(rule, if(depth IS NULL, 'none', 'assigned')) AS rule",
+        "if(rule IS NULL, depth, NULL) AS depth",
+    )

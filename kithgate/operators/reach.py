@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import bridged, split_join
+from kithgate.plans.joins import split_join
+from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import Staged, stage
 from kithgate.plans.traversal import fewest_hops, shortest_paths
 
@@ -58,15 +59,8 @@ def within_two_hops(pairs: DataFrame, graph: DataFrame, usable: str = "true") ->
     This checks the given pairs without building anyone's whole set. Every grant on the way must meet
     `usable`, a condition on the graph's columns and the pair's.
     """
-    arcs = graph.withColumnsRenamed({"source_id": "user_id", "target_id": "contact_id"})
-    direct = pairs.join(arcs, ["user_id", "contact_id"]).where(usable)
-    inherited = bridged(pairs, "user_id", "contact_id", graph, graph.where("relays"), usable)
-    return (
-        direct.selectExpr(*pairs.columns, "1 AS depth")
-        .union(inherited.selectExpr("*", "2"))
-        .groupBy(*pairs.columns)
-        .agg(F.expr("min(depth) AS depth"))
-    )
+    routes = short_routes(pairs, "user_id", "contact_id", graph, graph.where("relays"), usable)
+    return routes.groupBy(*pairs.columns).agg(F.expr("min(hops) AS depth"))
 
 
 def reached_neighbours(asks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
@@ -77,7 +71,8 @@ def reached_neighbours(asks: DataFrame, links: DataFrame, graph: DataFrame) -> D
     up among the links.
     """
     link_counts = links.groupBy("anchor_id").agg(F.expr("count(1) AS links"))
-    sized = stage(split_join(split_join(asks, link_counts, ["anchor_id"]), _route_counts(graph), ["user_id"])).frame
+    route_counts = _route_counts(asks.select("user_id").distinct(), graph)
+    sized = stage(split_join(split_join(asks, link_counts, ["anchor_id"]), route_counts, ["user_id"])).frame
     columns = ["user_id", "anchor_id", "contact_id"]
 
     from_anchor = sized.where("links <= routes").join(links, "anchor_id").select(*columns).distinct()
@@ -90,11 +85,11 @@ def reached_neighbours(asks: DataFrame, links: DataFrame, graph: DataFrame) -> D
     )
 
 
-def _route_counts(graph: DataFrame) -> DataFrame:
-    """How many routes of one or two grants start at each source: the cost of listing its set."""
-    fan_out = graph.where("relays").groupBy(F.expr("source_id AS target_id")).agg(F.expr("count(1) AS onward"))
+def _route_counts(users: DataFrame, graph: DataFrame) -> DataFrame:
+    """How many routes of one or two grants start at each user: the cost of listing their set."""
+    fan_out = graph.where("relays").groupBy(F.expr("source_id AS contact_id")).agg(F.expr("count(1) AS onward"))
     return (
-        split_join(graph, fan_out, ["target_id"], "left")
-        .groupBy(F.expr("source_id AS user_id"))
+        split_join(direct_access(users, graph), fan_out, ["contact_id"], "left")
+        .groupBy("user_id")
         .agg(F.expr("sum(1 + coalesce(onward, 0)) AS routes"))
     )

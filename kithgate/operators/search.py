@@ -75,15 +75,14 @@ class SearchResults:
     def pages(self, initial: str | None = None) -> DataFrame:
         """Each request's page, by lowercased sort name and id, optionally of names with one initial."""
         matches = self.matches if initial is None else self.matches.where(F.expr(_INITIAL) == initial)
-        rows = matches.selectExpr("*", "lower(sort_name) AS sort_key")
         requests = self.requests.select("request_id", "search_id", "page", "page_size")
-        return cut_pages(rows, requests, ["search_id"], _ORDER).select(
+        return cut_pages(matches, requests, ["search_id"], _ORDER).select(
             "request_id", "contact_id", "position", "sort_name", "total"
         )
 
     def initial_index(self) -> DataFrame:
         """Per request and initial, how many matches have it and the position of the first."""
-        rows = self.matches.selectExpr("search_id", "contact_id", "lower(sort_name) AS sort_key", f"{_INITIAL} AS initial")
+        rows = self.matches.selectExpr("search_id", *_ORDER, f"{_INITIAL} AS initial")
         return self._per_request(
             numbered(stage(rows), ["search_id"], _ORDER, "position")
             .groupBy("search_id", "initial")
@@ -92,7 +91,7 @@ class SearchResults:
 
     def records(self, facts: DataFrame) -> DataFrame:
         """Per request, the rows of any table with a `contact_id` that concern its matches."""
-        return self._per_request(self.matches.drop("sort_name").join(facts, "contact_id"))
+        return self._per_request(self.matches.select("search_id", "contact_id").join(facts, "contact_id"))
 
     def related(self, relationships: DataFrame, direction: str = "a_b") -> DataFrame:
         """Per request, the contacts that current relationships lead to from its matches, and from how many.
@@ -141,15 +140,15 @@ def run_searches(requests: DataFrame, policy: AccessPolicy) -> SearchResults:
     same_search = ["viewer_id", "is_deleted", "needs_any", *_CRITERIA]
     ids = scoped.groupBy(*same_search).agg(F.expr("min(request_id) AS search_id"))
     shared = stage_as_table(split_join(scoped, ids, same_search)).frame
-    probes = _probes(shared.where("request_id = search_id"))
+    probes = stage_as_table(_probes(shared.where("request_id = search_id"))).frame
     matches = (
         split_join(_terms(probes, policy), probes, ["viewer_id", "is_deleted", "field", "term"])
         .where(
-            """(fragment IS NULL OR contains(lower(sort_name), fragment))
+            """(fragment IS NULL OR contains(sort_key, fragment))
                AND (tag IS NULL OR array_contains(tags, tag))
                AND (of_type IS NULL OR contact_type = of_type)"""
         )
-        .select("search_id", "contact_id", "sort_name")
+        .select("search_id", "contact_id", "sort_name", "sort_key")
         .distinct()
     )
     return SearchResults(shared, matches, policy)
@@ -206,16 +205,19 @@ def _terms(probes: DataFrame, policy: AccessPolicy) -> DataFrame:
     seen = union_all([contacts, permitted.selectExpr("user_id AS viewer_id", "contact_id").join(contacts, "contact_id")])
     fields = probes.select("viewer_id", "is_deleted", "field").distinct()
     members = lookup(tables.group_contact.where("status = 'Added'"), probes.selectExpr("in_group AS group_id"))
-    grams = "regexp_extract_all(lower(sort_name), '(?s)(?=(.{' || right(field, 1) || '}))')"
-    terms = f"""
-        CASE field WHEN 'group' THEN array(string(group_id))
-                   WHEN 'tag' THEN array_distinct(tags)
-                   WHEN 'type' THEN array(contact_type)
-                   WHEN 'anyone' THEN array('')
-                   ELSE array_distinct({grams})
-        END"""
+    gram_length = "try_cast(right(field, 1) AS int)"
+    term_count = f"CASE field WHEN 'tag' THEN size(tags) ELSE length(sort_key) - {gram_length} + 1 END"
+    term = f"""
+        CASE field WHEN 'group' THEN string(group_id)
+                   WHEN 'tag' THEN get(tags, place - 1)
+                   WHEN 'type' THEN contact_type
+                   WHEN 'anyone' THEN ''
+                   ELSE substring(sort_key, place, {gram_length})
+        END AS term"""
     return (
         split_join(seen, fields, ["viewer_id", "is_deleted"])
         .join(members.selectExpr("contact_id", "'group' AS field", "group_id"), ["contact_id", "field"], "left")
-        .selectExpr("* EXCEPT (group_id)", f"explode({terms}) AS term")
+        .selectExpr("*", "lower(sort_name) AS sort_key")
+        .selectExpr("*", f"explode(sequence(1, greatest({term_count}, 1))) AS place")
+        .selectExpr("*", term)
     )

@@ -118,7 +118,7 @@ def finished_subscriptions(history: DataFrame) -> DataFrame:
     )
     turns = look_back(events, PAIR, ["id"], was_in=latest("joins")).where("joins != (was_in IS TRUE)")
     return (
-        look_back(events.derive(turns.drop("was_in")), PAIR, ["id"], since=latest("date"))
+        look_back(events.restage(turns.drop("was_in")), PAIR, ["id"], since=latest("date"))
         .where("NOT joins AND date >= since")
         .selectExpr(*PAIR, "bigint(date - since) AS seconds")
     )

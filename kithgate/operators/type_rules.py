@@ -6,7 +6,7 @@ A type may ask each end for a contact type and for a subtype. A null or empty ru
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import split_join
+from kithgate.plans.staging import stage_as_table
 from kithgate.sources.tables import Tables
 
 # The flags that saving a relationship can force, and the setting of its type that does so.
@@ -51,7 +51,7 @@ def applicable_types(
         )
     position = "row_number() OVER (PARTITION BY profile ORDER BY lower(label), relationship_type_id, direction)"
     menus = offered.selectExpr("profile", "relationship_type_id", "direction", "label", f"{position} AS position")
-    return split_join(profiled, menus, ["profile"]).drop("profile")
+    return profiled.join(stage_as_table(menus).frame, "profile").drop("profile")
 
 
 def eligible_targets(contacts: DataFrame, types: DataFrame) -> DataFrame:

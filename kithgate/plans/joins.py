@@ -24,35 +24,6 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.selectExpr("*", packed).join(right.selectExpr("*", packed).drop(*keys), "_key", how).drop("_key")
 
 
-def bridged(
-    pairs: DataFrame, start: str, end: str, first: DataFrame, second: DataFrame, usable: str = "true"
-) -> DataFrame:
-    """The rows of `pairs`, once for each route from `start` to `end` by a `first` and then a `second` arc.
-
-    Both arc frames have `source_id`, `target_id` and the same further columns. `usable` is a condition
-    on those and on the pair's columns that both arcs must meet.
-
-    Each pair is expanded from whichever end has fewer arcs and closed by a lookup at the other end, so
-    asking about a hub never enumerates the hub's neighbours.
-    """
-    details = [name for name in first.columns if name not in ("source_id", "target_id")]
-    legs = first.selectExpr("true AS _at_start", "source_id AS _anchor", "target_id AS _via", *details).union(
-        second.selectExpr("false", "target_id", "source_id", *details)
-    )
-    fan_out = first.groupBy(F.expr(f"source_id AS {start}")).agg(F.expr("count(1) AS _fan_out"))
-    fan_in = second.groupBy(F.expr(f"target_id AS {end}")).agg(F.expr("count(1) AS _fan_in"))
-    return (
-        split_join(split_join(pairs, fan_out, [start]), fan_in, [end])
-        .selectExpr("*", "_fan_out <= _fan_in AS _at_start", f"if(_fan_out <= _fan_in, {start}, {end}) AS _anchor")
-        .join(legs, ["_at_start", "_anchor"])
-        .where(usable)
-        .selectExpr(*pairs.columns, "_via", "NOT _at_start AS _at_start", f"if(_at_start, {end}, {start}) AS _anchor")
-        .join(legs, ["_at_start", "_anchor", "_via"])
-        .where(usable)
-        .selectExpr(*pairs.columns)
-    )
-
-
 def join_during(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, after: str, before: str
 ) -> DataFrame:

@@ -1,17 +1,17 @@
 """Ordered windows over groups of any size.
 
-A plain window sorts each group in one task. Here a large input is range-partitioned into slices, so a
-hot group spreads over many tasks. Each slice runs its own window, and a group that crosses slice
-boundaries is corrected by what its earlier slices carry over.
+A plain window sorts each group in one task, which is fine for all but hot groups. Those are set apart and
+range-partitioned into slices. Each slice runs its own window, and a group that crosses slice boundaries is
+corrected by what its earlier slices carry over.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.staging import Staged, broadcast_if_small, stage, stage_as_table
+from kithgate.plans.staging import Staged, broadcast_if_small, small_rows, stage, stage_as_table
 
 
 @dataclass(frozen=True)
@@ -49,23 +49,24 @@ def look_back(rows: Staged, keys: Sequence[str], order: Sequence[str], **folds:
 
     `keys` and `order` are column names, and `order` must tell the rows of a group apart.
     """
+    windows = _windows(keys, order, folds)
     if rows.is_small:
-        return rows.frame.selectExpr("*", *_windows(keys, order, folds))
-
-    sliced = stage_as_table(
-        rows.frame.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"),
-        slices="max(_slice) + 1",
-    )
-    grouped = sliced.frame.selectExpr("*", f"struct({', '.join(keys) or '0'}) AS _group")
-    carried = _carried_over(grouped, order, folds, sliced.observed["slices"])
-    combined = [
-        f"{fold.combined.format(carried=f'_carried_{name}', own=name)} AS {name}" for name, fold in folds.items()
-    ]
-    return (
-        grouped.selectExpr("*", *_windows(["_slice", *keys], order, folds))
-        .join(carried, ["_slice", "_group"], "left")
-        .selectExpr(*rows.frame.columns, *combined)
+        return rows.frame.selectExpr("*", *windows)
+    if not keys:
+        return _in_slices(rows.frame, keys, order, folds)
+
+    # Counting hash buckets, each several times too small to be hot by chance, shuffles next to nothing.
+    limit = small_rows(rows.frame.sparkSession)
+    buckets = 1 + 8 * rows.rows // (limit + 1)
+    bucketed = rows.frame.selectExpr("*", f"pmod(xxhash64({', '.join(keys)}), {buckets}) AS _bucket")
+    hot = stage(bucketed.groupBy("_bucket").count().where(f"count > {limit}"))
+    if not hot.rows:
+        return rows.frame.selectExpr("*", *windows)
+    cool_rows, hot_rows = (
+        bucketed.join(broadcast_if_small(hot.frame, hot.rows), "_bucket", how).drop("_bucket")
+        for how in ("left_anti", "left_semi")
     )
+    return cool_rows.selectExpr("*", *windows).union(_in_slices(hot_rows, keys, order, folds))
 
 
 def numbered(rows: Staged, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -78,17 +79,31 @@ def highest(table: DataFrame, value: str = "id") -> Column:
     return table.selectExpr(f"coalesce(max({value}), 0)").scalar()
 
 
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+    # Staged, so that the windows and the carry-over see the same slices.
+    sliced = stage_as_table(
+        rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"),
+        slices="coalesce(max(_slice), 0) + 1",
+    )
+    grouped = sliced.frame.selectExpr("*", f"struct({', '.join(keys) or '0'}) AS _group")
+    combined = [
+        f"{fold.combined.format(carried=f'_carried_{name}', own=name)} AS {name}" for name, fold in folds.items()
+    ]
+    return (
+        grouped.selectExpr("*", *_windows(["_slice", *keys], order, folds))
+        .join(_carried_over(grouped, order, folds, sliced.observed["slices"]), ["_slice", "_group"], "left")
+        .selectExpr(*rows.columns, *combined)
+    )
+
+
 def _carried_over(grouped: DataFrame, order: Sequence[str], folds: dict[str, Fold], slices: int) -> DataFrame:
-    """What a group brings into a slice. Only a slice's first and last group can cross its boundaries."""
+    """What a group brings into a slice. Only the group that opens a slice can have begun before it."""
     openers = grouped.groupBy("_slice").agg(F.expr("min(_group) AS _group")).drop("_slice")
     summaries = [
         F.expr(f"{fold.of_slice.format(value=fold.value, order=', '.join(order))} AS _own_{name}")
         for name, fold in folds.items()
     ]
-    across = {
-        f"_carried_{name}": Fold(f"_own_{name}", fold.over_rows, fold.of_slice, fold.combined)
-        for name, fold in folds.items()
-    }
+    across = {f"_carried_{name}": replace(fold, value=f"_own_{name}") for name, fold in folds.items()}
     carried = (
         grouped.join(broadcast_if_small(openers, slices), "_group", "left_semi")
         .groupBy("_slice", "_group")

@@ -38,9 +38,9 @@ class Staged:
         """Whether a single task can be trusted with all of it."""
         return self.rows <= small_rows(self.frame.sparkSession)
 
-    def derive(self, frame: DataFrame) -> "Staged":
-        """Carry the count over, as an upper bound, to a frame computed from this one without adding rows."""
-        return Staged(frame, self.rows, {})
+    def restage(self, frame: DataFrame) -> "Staged":
+        """Stage a frame made from this one without adding rows. If this one is small, there is no need to."""
+        return Staged(frame, self.rows, {}) if self.is_small else stage(frame)
 
 
 def small_rows(spark: SparkSession) -> int:

@@ -5,6 +5,7 @@ loops expand only what the previous pass found (semi-naive evaluation) and end w
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +34,18 @@ def propagate(
     nothing is improved twice, so that is one row per key and node.
     """
     keys = [*origins, *lanes]
-    links = broadcast_if_small(arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id"), arcs.rows)
+    links = arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id")
     frontier = seeds.selectExpr(*keys, "node", "value", "true AS is_new")
-    found: list[Staged] = []
-    while True:
-        reached = frontier
-        if arcs.is_small and origins:
-            # No origin reaches more nodes than there are arcs, and its hops then need no more shuffles.
-            reached = reached.repartition(seeds.sparkSession.sparkContext.defaultParallelism, *origins)
-        for _ in range(HOPS_PER_SMALL_PASS if arcs.is_small else 1):
-            reached = _hop(reached, links, step, keys, lanes)
+    found = [] if arcs.is_small else [stage(frontier, unexpanded="count(1)")]
+    while not found or found[-1].observed["unexpanded"]:
         if found:
-            reached = _improvements(reached, found, [*keys, "node"])
-        found.append(stage(reached, unexpanded="count_if(is_new)"))
-        if not found[-1].observed["unexpanded"]:
-            return union_all(part.frame for part in found).drop("is_new")
-        frontier = found[-1].frame.where("is_new")
+            frontier = found[-1].frame.where("is_new")
+        if arcs.is_small:
+            reached = _several_hops(frontier, broadcast_if_small(links, arcs.rows), step, origins, lanes)
+        else:
+            reached = _one_hop(broadcast_if_small(frontier, found[-1].rows), links, step, keys, lanes)
+        found.append(stage(_improvements(reached, found, [*keys, "node"]), unexpanded="count_if(is_new)"))
+    return union_all(part.frame for part in found).drop("is_new")
 
 
 def fewest_hops(
@@ -72,39 +69,79 @@ def reach_estimates(first_hops: DataFrame, arcs: Staged) -> DataFrame:
     Each node keeps a HyperLogLog sketch and absorbs those of the nodes that `arcs` lead it to, as in
     HyperANF (Boldi, Rosa and Vigna, 2011). The state is one sketch per node, however large the sets.
     """
-    upstream = broadcast_if_small(arcs.frame.selectExpr("target_id AS node", "source_id"), arcs.rows)
-    state = (
-        first_hops.groupBy(F.expr("source_id AS node"))
-        .agg(F.expr(f"hll_sketch_agg(target_id, {SKETCH_BITS}) AS sketch"))
-        .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate", "true AS has_grown")
+    upstream = arcs.frame.selectExpr("target_id AS node", "source_id")
+    direct = first_hops.groupBy(F.expr("source_id AS node")).agg(
+        F.expr(f"hll_sketch_agg(target_id, {SKETCH_BITS}) AS sketch")
     )
-    while True:
-        passed_up = state.where("has_grown").join(upstream, "node").selectExpr("source_id AS node", "sketch")
-        staged = stage(
-            union_all([state, passed_up])
-            .groupBy("node")
-            .agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous"))
-            .selectExpr("*", "greatest(hll_sketch_estimate(sketch), previous) AS estimate")
-            .selectExpr("node", "sketch", "estimate", "estimate > previous AS has_grown"),
-            growing="count_if(has_grown)",
+    grown = [stage(direct.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate"))]
+    while grown[-1].rows:
+        latest, held = grown[-1], union_all(part.frame for part in grown)
+        if arcs.is_small:
+            met = latest.frame.join(broadcast_if_small(upstream, arcs.rows), "node")
+        else:
+            links = stage(_near(upstream, latest, ["node"]))
+            met = latest.frame.join(broadcast_if_small(links.frame, links.rows), "node")
+            held = _near(held, replace(links, frame=links.frame.selectExpr("source_id AS node")), ["node"])
+        passed_up = met.selectExpr("source_id AS node", "sketch")
+        grown.append(
+            stage(
+                union_all([held, passed_up])
+                .groupBy("node")
+                .agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous"))
+                .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate")
+                .where("estimate > previous")
+                .drop("previous")
+            )
         )
-        state = staged.frame
-        if not staged.observed["growing"]:
-            return state.select("node", "estimate")
+    return union_all(part.frame for part in grown).groupBy("node").agg(F.expr("max(estimate) AS estimate"))
 
 
-def _hop(reached: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
-    """Add what lies one arc beyond the new rows, reading `reached` once so that hops chain linearly."""
+def _one_hop(frontier: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
     return (
-        reached.join(links.selectExpr("*", "true AS is_new"), [*lanes, "node", "is_new"], "left")
-        .selectExpr(*keys, f"stack(2, node, value, true, target_id, {step}, false) AS (node, value, was_held)")
-        .where("node IS NOT NULL")
-        .groupBy(*keys, "node")
-        .agg(F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new"))
+        frontier.join(links, [*lanes, "node"])
+        .groupBy(*keys, F.expr("target_id AS node"))
+        .agg(F.expr(f"min({step}) AS value"), F.expr("true AS is_new"))
     )
 
 
+def _several_hops(
+    reached: DataFrame, links: DataFrame, step: str, origins: Sequence[str], lanes: Sequence[str]
+) -> DataFrame:
+    """Chain hops in one plan. Each reads its input once and passes it on along with what it finds."""
+    if origins:
+        # No origin reaches more nodes than there are broadcast arcs, and its hops then need no shuffle.
+        reached = reached.repartition(reached.sparkSession.sparkContext.defaultParallelism, *origins)
+    links = links.selectExpr("*", "true AS is_new")
+    held = "struct(node, value, true AS was_held)"
+    onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
+    lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
+    for _ in range(HOPS_PER_SMALL_PASS):
+        reached = (
+            reached.join(links, [*lanes, "node", "is_new"], "left")
+            .selectExpr(*origins, *lanes, f"inline(array({held}, {onward}))")
+            .where("node IS NOT NULL")
+            .groupBy(*origins, *lanes, "node")
+            .agg(*lowest)
+        )
+    return reached
+
+
 def _improvements(reached: DataFrame, found: list[Staged], keys: list[str]) -> DataFrame:
-    known = union_all(part.frame for part in found).selectExpr(*(f"{name} AS _{name}" for name in [*keys, "value"]))
+    """The rows of `reached` that beat everything found for their key so far."""
+    if not found:
+        return reached
+    known = Staged(union_all(part.frame for part in found), sum(part.rows for part in found), {})
+    rivals = broadcast_if_small(known.frame, known.rows)
+    if not known.is_small:
+        candidates = stage(reached)
+        reached = candidates.frame
+        if candidates.is_small:
+            # On the long tail of a walk, what is known is scanned but never shuffled.
+            rivals = _near(known.frame, candidates, keys)
     no_better = " AND ".join([*(f"{name} = _{name}" for name in keys), "_value <= value"])
-    return reached.join(broadcast_if_small(known, sum(part.rows for part in found)), F.expr(no_better), "left_anti")
+    rivals = rivals.selectExpr(*(f"{name} AS _{name}" for name in [*keys, "value"]))
+    return reached.join(rivals, F.expr(no_better), "left_anti")
+
+
+def _near(rows: DataFrame, wanted: Staged, keys: list[str]) -> DataFrame:
+    return rows.join(broadcast_if_small(wanted.frame.select(*keys).distinct(), wanted.rows), keys, "left_semi")

@@ -267,8 +267,10 @@ landed AS (
     FROM group_contact g LEFT JOIN survivor ON other_id = contact_id
 ),
 logged AS (
-    SELECT group_id, new_id, count(DISTINCT h.id) AS n FROM landed JOIN subscription_history h USING (group_id, contact_id)
-    WHERE is_base OR landed.status = 'Added' GROUP BY ALL
+    SELECT group_id, coalesce(survivor_id, contact_id) AS new_id, count(DISTINCT h.id) AS n
+    FROM subscription_history h LEFT JOIN survivor ON other_id = contact_id
+    LEFT JOIN landed USING (group_id, contact_id)
+    WHERE survivor_id IS NULL OR is_base OR landed.status = 'Added' GROUP BY 1, 2
 )
 SELECT group_id, new_id AS contact_id, id, if(any_added, 'Added', status) AS status, coalesce(n, 0) AS history_rows
 FROM landed LEFT JOIN logged USING (group_id, new_id) WHERE is_base"""
