@@ -6,6 +6,9 @@ Each function takes the name of a column and returns Spark SQL.
 # YYYY-MM-DD, YYYYMMDD, or YYYYMMDD followed by a six-digit time that is ignored. There is no year 0.
 _DATE_PATTERN = r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}([0-9]{6})?)\z"
 
+# A packed list has this character between its items, and may have it around them.
+_LIST_SEPARATOR = "char(1)"
+
 
 def parse_date(text: str) -> str:
     """The date that the text spells, or null."""
@@ -28,6 +31,11 @@ def is_bad_flag(text: str) -> str:
     return f"(coalesce({text}, '') NOT IN ('1', '0', ''))"
 
 
+def unpack(text: str) -> str:
+    """The items of a packed list."""
+    return f"array_remove(split({text}, {_LIST_SEPARATOR}), '')"
+
+
 def escape_line_breaks(text: str) -> str:
     """Backslash-escape the text so that it fits on one line."""
     return rf"replace(replace(replace({text}, '\\', '\\\\'), '\n', '\\n'), '\r', '\\r')"

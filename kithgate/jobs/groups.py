@@ -62,7 +62,9 @@ def sync_contact_groups(store: Store, requests: DataFrame) -> DataFrame:
     version = store.latest()
     logged = _log(group_writes.sync_changes(requests, version.tables), ["date", *PAIR], version.tables)
     report = logged.select("contact_id", "group_id", "status", "old_status")
-    return version.publish({**_status_updates(logged, version.tables), "group_sync_report": report}).read("group_sync_report")
+    return version.publish(
+        {**_status_updates(logged, version.tables), "group_sync_report": report}
+    ).read("group_sync_report")
 
 
 def add_search_results_to_groups(store: Store, requests: DataFrame, as_of: date) -> DataFrame:

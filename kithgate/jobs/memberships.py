@@ -28,7 +28,9 @@ def expire_retyped_memberships(store: Store, changes: DataFrame) -> DataFrame:
     version = version.publish(
         {
             "membership": Merge(["id"], lapsed.drop("relationship_id").withColumn("status", F.lit("Expired"))),
-            "retyping_report": lapsed.selectExpr("id AS membership_id", "contact_id", "status AS old_status", "relationship_id"),
+            "retyping_report": lapsed.selectExpr(
+                "id AS membership_id", "contact_id", "status AS old_status", "relationship_id"
+            ),
         }
     )
     return version.read("retyping_report")
@@ -44,6 +46,8 @@ def revoke_backdated_memberships(store: Store, changes: DataFrame, as_of: date)
             backdated.selectExpr("id AS relationship_id", "new_value AS ended_on"), "relationship_id"
         )
     ).frame
-    report = revoked.selectExpr("id AS membership_id", "contact_id", "owner_membership_id", "relationship_id", "ended_on")
+    report = revoked.selectExpr(
+        "id AS membership_id", "contact_id", "owner_membership_id", "relationship_id", "ended_on"
+    )
     version = version.publish({"membership": Merge(["id"], deletes=revoked), "backdating_report": report})
     return version.read("backdating_report")

@@ -74,4 +74,6 @@ def learn_duplicate_contacts(store: Store, requests: DataFrame, cutoff: date) ->
     )
     examples = stage(pair_features(verdicts.where("contact_id != other_id"), store.latest().tables.contact)).frame
     model_path = train(examples.where("is_past"), len(_COMPARISONS), store, "duplicate")
-    return publish_scores(store, "duplicate", model_path, examples.where("NOT is_past").select("request_id", "label", "features"))
+    return publish_scores(
+        store, "duplicate", model_path, examples.where("NOT is_past").select("request_id", "label", "features")
+    )

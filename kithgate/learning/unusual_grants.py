@@ -45,7 +45,9 @@ def score_grants(tables: Tables) -> DataFrame:
             ) AS (direction, holder, subject, granted)""",
         )
     ).frame
-    cells = stage(examples.groupBy("fold", *_LEVELS).agg(F.expr("count(1) AS n"), F.expr("count_if(granted) AS yes"))).frame
+    cells = stage(
+        examples.groupBy("fold", *_LEVELS).agg(F.expr("count(1) AS n"), F.expr("count_if(granted) AS yes"))
+    ).frame
 
     rates = cells.selectExpr("fold", *_LEVELS, "0.5D AS score")
     for depth in range(1, len(_LEVELS) + 1):

@@ -83,11 +83,8 @@ def access_periods(users: DataFrame, tables: Tables) -> DataFrame:
     direct = calendar.selectExpr("source_id AS user_id", "target_id AS contact_id", "first_day", "last_day").join(
         users, "user_id", "left_semi"
     )
-    onward = calendar.where("relays").selectExpr(
-        "source_id AS contact_id", "target_id", "first_day AS opens", "last_day AS closes"
-    )
     inherited = (
-        direct.join(onward, "contact_id")
+        reach.second_hops(direct, calendar, "first_day AS opens", "last_day AS closes")
         .where("first_day <= closes AND opens <= last_day")
         .selectExpr("user_id", "target_id", "greatest(first_day, opens)", "least(last_day, closes)")
     )
@@ -110,12 +107,9 @@ def revocation_impact(users: DataFrame, tables: Tables, as_of: date) -> DataFram
     direct = graph.selectExpr("source_id AS user_id", "target_id AS contact_id", "sole_id AS first_id").join(
         users, "user_id", "left_semi"
     )
-    onward = graph.where("relays AND source_id != target_id").selectExpr("source_id AS contact_id", "target_id", "sole_id")
-    inherited = (
-        direct.where("user_id != contact_id")
-        .join(onward, "contact_id")
-        .selectExpr("user_id", "target_id AS contact_id", "first_id", "nullif(sole_id, first_id) AS second_id")
-    )
+    inherited = reach.second_hops(
+        direct.where("user_id != contact_id"), graph.where("source_id != target_id"), "sole_id"
+    ).selectExpr("user_id", "target_id AS contact_id", "first_id", "nullif(sole_id, first_id) AS second_id")
     losses = (
         union_all([direct, inherited])
         .groupBy("user_id", "contact_id")
@@ -178,7 +172,9 @@ def _differences(reached: DataFrame) -> DataFrame:
     """The pairs that appear under only one value of `is_after`."""
     return (
         reached.groupBy("user_id", "contact_id")
-        .agg(F.expr("bool_and(is_after) AS is_new"), F.expr("bool_or(is_after) AS stays"), F.expr("min(depth) AS depth"))
+        .agg(
+            F.expr("bool_and(is_after) AS is_new"), F.expr("bool_or(is_after) AS stays"), F.expr("min(depth) AS depth")
+        )
         .where("is_new OR NOT stays")
         .selectExpr("user_id", "contact_id", "if(is_new, 'gained', 'lost') AS outcome", "depth")
     )

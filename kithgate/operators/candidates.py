@@ -56,7 +56,7 @@ def widen_rule(rule: DataFrame, users: DataFrame, policy: AccessPolicy, action:
     """The contacts that distinct `users` get from an existing access rule, from grants, or from both.
 
     `rule` lists the (`user_id`, `contact_id`) pairs that it lets through; they start no chain. Deleted
-    contacts need access_deleted. The legacy application takes the 'view' set even for editing.
+    contacts need access_deleted.
     """
     asks = policy.rights.where(F.col("action") == action).join(users.select("user_id"), "user_id", "left_semi")
     return (

@@ -102,7 +102,9 @@ def _first_come(contenders: DataFrame) -> DataFrame:
     accepted = []
     while True:
         ranked = stage_as_table(
-            _match_among_creates(contenders, contenders).selectExpr(*contenders.columns, "first_match = change_id AS leads"),
+            _match_among_creates(contenders, contenders).selectExpr(
+                *contenders.columns, "first_match = change_id AS leads"
+            ),
             trailing="count_if(NOT leads)",
         )
         accepted.append(ranked.frame.where("leads").drop("leads"))

@@ -23,5 +23,6 @@ def touching(relationships: DataFrame, contacts: DataFrame) -> DataFrame:
     for end in "ab":
         marked = split_join(marked, chosen.toDF(f"contact_id_{end}", f"has_{end}"), [f"contact_id_{end}"], "left")
     return marked.where("has_a OR has_b").selectExpr(
-        "* EXCEPT (has_a, has_b)", "CASE WHEN has_a AND has_b THEN 'both' WHEN has_a THEN 'a' ELSE 'b' END AS matched_end"
+        "* EXCEPT (has_a, has_b)",
+        "CASE WHEN has_a AND has_b THEN 'both' WHEN has_a THEN 'a' ELSE 'b' END AS matched_end",
     )

@@ -64,7 +64,9 @@ def overlaps(tables: Tables, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
     ).frame
     return (
         sizes.where("size_rank > 1")
-        .selectExpr("size_rank AS larger", "(group_id, members) AS large", "explode(sequence(1, size_rank - 1)) AS smaller")
+        .selectExpr(
+            "size_rank AS larger", "(group_id, members) AS large", "explode(sequence(1, size_rank - 1)) AS smaller"
+        )
         .join(sizes.selectExpr("size_rank AS smaller", "(group_id, members) AS small"), "smaller")
         .join(hits, ["smaller", "larger"], "left")
         .join(hits.where("smaller = larger").selectExpr("smaller", "hits AS signed"), "smaller", "left")

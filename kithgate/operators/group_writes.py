@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kithgate.operators.feeds import distinct_requests
 from kithgate.operators.groups import IS_PUBLIC, PAIR, active_groups
-from kithgate.plans.joins import split_join
 from kithgate.plans.ordering import highest, latest, look_back, numbered
 from kithgate.plans.staging import stage
 from kithgate.sources.tables import Tables
@@ -45,7 +44,9 @@ def status_requests(requests: DataFrame, action: str, tables: Tables) -> DataFra
         .selectExpr(
             *asked.columns,
             "is_smart",
-            "CASE WHEN is_smart IS NULL THEN 'unknown_group' WHEN is_known IS NULL THEN 'unknown_contact' END AS reason",
+            """CASE WHEN is_smart IS NULL THEN 'unknown_group'
+                    WHEN is_known IS NULL THEN 'unknown_contact'
+               END AS reason""",
         )
     )
 
@@ -77,15 +78,17 @@ def sync_changes(requests: DataFrame, tables: Tables) -> DataFrame:
     Only active groups are touched, and only public ones if the call says `public_only`. Nobody is taken
     out of a smart or hidden group, since a form does not show those. Adds `old_status`.
     """
-    asked = requests.where("action = 'group_sync'").join(tables.contact.selectExpr("id AS contact_id"), "contact_id")
-    calls = (
+    asked = requests.where("action = 'group_sync'")
+    calls = stage(
         asked.groupBy("contact_id", "batch_id")
         .agg(F.expr("bool_or(params['public_only'] <=> '1') AS public_only"), F.expr("max(ts) AS date"))
         .groupBy("contact_id")
         .agg(*(F.expr(f"max_by({name}, batch_id) AS {name}") for name in ("batch_id", "public_only", "date")))
+        .join(tables.contact.selectExpr("id AS contact_id"), "contact_id", "left_semi")
+    ).frame
+    wanted = (
+        asked.join(calls, ["contact_id", "batch_id"], "left_semi").selectExpr(*PAIR, "true AS is_wanted").distinct()
     )
-    calls = stage(calls).frame
-    wanted = asked.join(calls, ["contact_id", "batch_id"], "left_semi").selectExpr(*PAIR, "true AS is_wanted").distinct()
     held = tables.group_contact.join(calls, "contact_id", "left_semi").selectExpr(*PAIR, "status AS old_status")
     groups = active_groups(tables.contact_group).selectExpr(
         "group_id", f"{IS_PUBLIC} AS is_public", "saved_search_id IS NULL AND NOT is_hidden AS can_be_left"

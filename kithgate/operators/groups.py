@@ -13,7 +13,9 @@ IS_PUBLIC = f"(visibility != '{PRIVATE_VISIBILITY}') IS TRUE"
 PAIR = ["group_id", "contact_id"]
 
 
-def active_groups(groups: DataFrame, *, public_only: bool = False, hidden: bool = True, smart: bool = True) -> DataFrame:
+def active_groups(
+    groups: DataFrame, *, public_only: bool = False, hidden: bool = True, smart: bool = True
+) -> DataFrame:
     """The active groups, under `group_id`, optionally without the private, hidden or smart ones."""
     conditions = ["is_active"]
     if public_only:
@@ -86,7 +88,9 @@ def group_summary(tables: Tables, shown: int = 3) -> DataFrame:
         .groupBy("contact_id")
         .agg(
             F.expr("count(1) AS group_count"),
-            F.expr(f"sort_array(collect_list((place, group_id)) FILTER (WHERE place <= {shown:d})).group_id AS group_ids"),
+            F.expr(
+                f"sort_array(collect_list((place, group_id)) FILTER (WHERE place <= {shown:d})).group_id AS group_ids"
+            ),
         )
     )
     return tables.contact.selectExpr("id AS contact_id").join(summaries, "contact_id", "left").fillna(0)
@@ -103,4 +107,6 @@ def subscription_details(tables: Tables, method: str | None = "Email") -> DataFr
     last = history.groupBy(*PAIR).agg(
         F.expr("max_by(struct(id AS history_id, status AS history_status, date, tracking), id) AS logged")
     )
-    return tables.group_contact.join(last, PAIR, "left" if method is None else "inner").select(*PAIR, "status", "logged.*")
+    return tables.group_contact.join(
+        last, PAIR, "left" if method is None else "inner"
+    ).select(*PAIR, "status", "logged.*")

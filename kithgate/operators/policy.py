@@ -5,12 +5,13 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithgate.operators import reach
+from kithgate.operators.filters import lookup
 from kithgate.operators.grants import as_graph, grant_arcs, grant_periods
 from kithgate.operators.rights import action_rights
 from kithgate.plans.joins import split_join
+from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import stage
 from kithgate.sources.tables import Tables
 
@@ -37,18 +38,21 @@ class AccessPolicy:
     assigned  the user holds it over assigned contacts, and a chain of grants leads there: allowed
     none      denied
 
-    A chain has at most two grants unless `cascade` is set. Editing needs a chain of edit grants only.
+    A chain has at most two grants unless `cascade` is set. Editing needs a chain of edit grants only,
+    unless `any_grant_edits` is set: the legacy application's searches and cache do not tell the two apart.
     """
 
     tables: Tables
     as_of: date
     cascade: bool = False
+    any_grant_edits: bool = False
 
     @cached_property
     def graph(self) -> DataFrame:
         """The day's grant graph. It is computed once and shared by all questions put to this policy."""
-        arcs = grant_arcs(self.tables.contact_relationship, self.as_of).select("source_id", "target_id", "can_edit")
-        return as_graph(arcs, self.tables.contact)
+        arcs = grant_arcs(self.tables.contact_relationship, self.as_of)
+        can_edit = "true AS can_edit" if self.any_grant_edits else "can_edit"
+        return as_graph(arcs.selectExpr("source_id", "target_id", can_edit), self.tables.contact)
 
     @cached_property
     def rights(self) -> DataFrame:
@@ -109,6 +113,16 @@ class AccessPolicy:
             .select("user_id", "action", "contact_id", "is_deleted")
         )
 
+    def reached_neighbours(self, asks: DataFrame, links: DataFrame) -> DataFrame:
+        """For distinct (`user_id`, `anchor_id`) pairs, the anchor's linked contacts that grants lead the user to."""
+        if not self.cascade:
+            return reach.neighbours_within_two_hops(asks, links, self.graph)
+        closure = reach.access_closure(asks.select("user_id").distinct(), self.graph)
+        reached = closure.selectExpr("user_id AS source_id", "contact_id AS target_id")
+        linked = links.selectExpr("contact_id AS source_id", "anchor_id AS target_id").distinct()
+        routes = short_routes(asks, "user_id", "anchor_id", reached, linked)
+        return routes.where("hops = 2").selectExpr("user_id", "anchor_id", "via_id AS contact_id")
+
     def viewable_neighbours(self, asks: DataFrame, links: DataFrame) -> DataFrame:
         """For each (`user_id`, `anchor_id`), the anchor's linked contacts that the user may view.
 
@@ -116,15 +130,9 @@ class AccessPolicy:
         view everyone get no rows.
         """
         viewers = asks.join(self.rights.where("action = 'view' AND NOT on_all"), "user_id")
-        assigned = viewers.where("on_assigned").select("user_id", "anchor_id")
-        candidates = viewers.where("on_self").selectExpr("user_id", "anchor_id", "user_id AS contact_id")
-        if self.cascade:
-            closure = reach.access_closure(assigned.select("user_id").distinct(), self.graph)
-            candidates = candidates.unionByName(assigned.join(closure.drop("depth"), "user_id"))
-        viewable = split_join(candidates, links.distinct(), ["anchor_id", "contact_id"], "left_semi")
-        if not self.cascade:
-            viewable = viewable.unionByName(reach.reached_neighbours(assigned, links, self.graph))
-        return viewable.distinct()
+        own = viewers.where("on_self").selectExpr("user_id", "anchor_id", "user_id AS contact_id")
+        assigned = self.reached_neighbours(viewers.where("on_assigned").select("user_id", "anchor_id"), links)
+        return lookup(own, links).unionByName(assigned).distinct()
 
     def _screen(self, requests: DataFrame) -> DataFrame:
         contacts = self.tables.contact.selectExpr("id AS contact_id", "is_deleted IS NOT FALSE AS is_hidden")

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import split_join
+from kithgate.operators.filters import lookup
+from kithgate.plans.joins import FanOut, split_join
 from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import Staged, stage
 from kithgate.plans.traversal import fewest_hops, shortest_paths
@@ -22,11 +23,16 @@ def direct_access(users: DataFrame, graph: DataFrame, lanes: Sequence[str] = ())
     return users.select("user_id", *lanes).join(arcs, ["user_id", *lanes])
 
 
+def second_hops(direct: DataFrame, graph: DataFrame, *of_arc: str, lanes: Sequence[str] = ()) -> DataFrame:
+    """Each row once per arc that carries on from its `contact_id`, with `target_id` and the SQL `of_arc`."""
+    onward = graph.where("relays").selectExpr(*lanes, "source_id AS contact_id", "target_id", *of_arc)
+    return FanOut(onward, [*lanes, "contact_id"]).join(direct)
+
+
 def inherited_access(users: DataFrame, graph: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
     """The contacts one or two grants away from each user, with the smaller `depth`."""
     direct = direct_access(users, graph, lanes)
-    onward = graph.where("relays").selectExpr(*lanes, "source_id AS contact_id", "target_id")
-    inherited = direct.join(onward, [*lanes, "contact_id"]).selectExpr("user_id", *lanes, "target_id", "2")
+    inherited = second_hops(direct, graph, lanes=lanes).selectExpr("user_id", *lanes, "target_id", "2")
     return (
         direct.selectExpr("*", "1 AS depth")
         .union(inherited)
@@ -63,7 +69,7 @@ def within_two_hops(pairs: DataFrame, graph: DataFrame, usable: str = "true") ->
     return routes.groupBy(*pairs.columns).agg(F.expr("min(hops) AS depth"))
 
 
-def reached_neighbours(asks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
+def neighbours_within_two_hops(asks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
     """For each (`user_id`, `anchor_id`), the anchor's linked contacts that are within two hops of the user.
 
     `links` has `anchor_id` and `contact_id`. Either the anchor or the user may be a hub, so each ask
@@ -78,11 +84,7 @@ def reached_neighbours(asks: DataFrame, links: DataFrame, graph: DataFrame) -> D
     from_anchor = sized.where("links <= routes").join(links, "anchor_id").select(*columns).distinct()
     by_user = sized.where("links > routes")
     from_user = by_user.join(inherited_access(by_user.select("user_id").distinct(), graph), "user_id")
-    return (
-        within_two_hops(from_anchor, graph)
-        .select(*columns)
-        .union(split_join(from_user, links.distinct(), ["anchor_id", "contact_id"], "left_semi").select(*columns))
-    )
+    return within_two_hops(from_anchor, graph).select(*columns).union(lookup(from_user, links).select(*columns))
 
 
 def _route_counts(users: DataFrame, graph: DataFrame) -> DataFrame:

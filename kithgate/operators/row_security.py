@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.policy import AccessPolicy
-from kithgate.plans.joins import split_join
+from kithgate.plans.joins import FanOut, split_join
 from kithgate.plans.staging import stage_as_table
 
 
 def visible_pairs(policy: AccessPolicy, users: DataFrame | None = None) -> DataFrame:
     """The undeleted contacts that each restricted user sees. Those who see everyone get no rows."""
     asks = (policy.tables.capability if users is None else users).selectExpr("user_id", "'view' AS action")
-    return policy.permitted(asks).where("NOT is_deleted").select("user_id", "contact_id")
+    return stage_as_table(policy.permitted(asks).where("NOT is_deleted").select("user_id", "contact_id")).frame
 
 
 def secure(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame) -> DataFrame:
@@ -25,14 +25,15 @@ def secure(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame)
     With one column, `rows` may be a stream. With several, a row is first matched with the viewers of its
     least seen contact, so a party that everyone sees does not multiply it.
     """
-    if len(contact_columns) > 1:
-        visible = stage_as_table(visible).frame
-        secured = _join_viewers_of_rarest(rows, contact_columns, visible)
-        for column in contact_columns:
-            seen = visible.withColumnRenamed("contact_id", column)
-            secured = secured.join(seen, ["user_id", column], "left_semi")
+    visible = visible.select("user_id", "contact_id")
+    if len(contact_columns) == 1:
+        secured = FanOut(visible.toDF("user_id", *contact_columns), contact_columns).join(rows)
     else:
-        secured = rows.join(visible.withColumnRenamed("contact_id", contact_columns[0]), contact_columns[0])
+        secured = FanOut(visible.toDF("user_id", "_rarest"), ["_rarest"]).join(
+            _with_rarest(rows, contact_columns, visible)
+        )
+        for column in contact_columns:
+            secured = secured.join(visible.toDF("user_id", column), ["user_id", column], "left_semi")
     return secured.select("user_id", *rows.columns)
 
 
@@ -73,7 +74,9 @@ def contribution_totals(records: DataFrame, policy: AccessPolicy) -> DataFrame:
     totals = (
         split_join(audiences, per_donor, ["contact_id"])
         .groupBy("viewer_id")
-        .agg(F.expr("sum(contributions) AS contributions"), F.expr("count(1) AS donors"), F.expr("sum(amount) AS amount"))
+        .agg(
+            F.expr("sum(contributions) AS contributions"), F.expr("count(1) AS donors"), F.expr("sum(amount) AS amount")
+        )
     )
     users = policy.rights.where("action = 'view'").selectExpr("user_id", "if(on_all, NULL, user_id) AS viewer_id")
     return split_join(users, totals, ["viewer_id"], "left").selectExpr(
@@ -84,12 +87,10 @@ def contribution_totals(records: DataFrame, policy: AccessPolicy) -> DataFrame:
     )
 
 
-def _join_viewers_of_rarest(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame) -> DataFrame:
+def _with_rarest(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame) -> DataFrame:
     viewers = visible.groupBy("contact_id").agg(F.expr("count(1) AS viewers"))
     sized = rows
     for column in contact_columns:
         sized = split_join(sized, viewers.toDF(column, f"_viewers_of_{column}"), [column])
     choices = ", ".join(f"struct(_viewers_of_{column} AS viewers, {column} AS id)" for column in contact_columns)
-    return sized.selectExpr("*", f"least({choices}).id AS _rarest").join(
-        visible.withColumnRenamed("contact_id", "_rarest"), "_rarest"
-    )
+    return sized.selectExpr("*", f"least({choices}).id AS _rarest")

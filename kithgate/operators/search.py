@@ -8,7 +8,7 @@ the term of its most selective criterion.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.functions.dates import date_literal, has_status
@@ -127,12 +127,13 @@ class SearchResults:
         return split_join(self.requests.select("request_id", "search_id"), rows, ["search_id"]).drop("search_id")
 
 
-def run_searches(requests: DataFrame, policy: AccessPolicy) -> SearchResults:
+def run_searches(requests: DataFrame, policy: AccessPolicy, among: Column | str = "true") -> SearchResults:
     """Find, among the contacts that each request's user may view, those that meet its criteria.
 
     A request has `request_id`, `user_id` and the criteria `in_group`, `fragment` (lowercased, of the sort
     name), `tag` and `of_type`, each null if unused. Matches meet all criteria, or any if `needs_any`.
     With `wants_deleted` and access_deleted, the deleted contacts are searched in place of the others.
+    `among` is a further condition, on any columns of the contact table, that holds for all the searches.
     """
     scoped = requests.join(policy.rights.where("action = 'view'"), "user_id").selectExpr(
         *requests.columns, "if(on_all, NULL, user_id) AS viewer_id", "wants_deleted AND on_deleted AS is_deleted"
@@ -142,7 +143,7 @@ def run_searches(requests: DataFrame, policy: AccessPolicy) -> SearchResults:
     shared = stage_as_table(split_join(scoped, ids, same_search)).frame
     probes = stage_as_table(_probes(shared.where("request_id = search_id"))).frame
     matches = (
-        split_join(_terms(probes, policy), probes, ["viewer_id", "is_deleted", "field", "term"])
+        split_join(_terms(probes, policy, among), probes, ["viewer_id", "is_deleted", "field", "term"])
         .where(
             """(fragment IS NULL OR contains(sort_key, fragment))
                AND (tag IS NULL OR array_contains(tags, tag))
@@ -194,15 +195,19 @@ def _probes(searches: DataFrame) -> DataFrame:
     )
 
 
-def _terms(probes: DataFrame, policy: AccessPolicy) -> DataFrame:
+def _terms(probes: DataFrame, policy: AccessPolicy, among: Column | str) -> DataFrame:
     """The terms of the contacts that each viewer sees, but only for the fields that the viewer looks up.
 
     All users who see everyone share the null viewer.
     """
     tables = policy.tables
     permitted = policy.permitted(probes.selectExpr("viewer_id AS user_id", "'view' AS action"))
-    contacts = tables.contact.selectExpr("id AS contact_id", "is_deleted", "sort_name", "tags", "contact_type")
-    seen = union_all([contacts, permitted.selectExpr("user_id AS viewer_id", "contact_id").join(contacts, "contact_id")])
+    contacts = tables.contact.where(among).selectExpr(
+        "id AS contact_id", "is_deleted", "sort_name", "tags", "contact_type"
+    )
+    seen = union_all(
+        [contacts, permitted.selectExpr("user_id AS viewer_id", "contact_id").join(contacts, "contact_id")]
+    )
     fields = probes.select("viewer_id", "is_deleted", "field").distinct()
     members = lookup(tables.group_contact.where("status = 'Added'"), probes.selectExpr("in_group AS group_id"))
     gram_length = "try_cast(right(field, 1) AS int)"

@@ -34,7 +34,9 @@ def relationship_pages(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
     rows = (
         split_join(_viewable_rows(granted, policy), granted.select(*keys).distinct(), ["viewer_id", "contact_id"])
         .where(passes)
-        .selectExpr(*keys, "relationship_type_id", "lower(other_name) AS sort_key", "relationship_id", "other_id", "relation")
+        .selectExpr(
+            *keys, "relationship_type_id", "lower(other_name) AS sort_key", "relationship_id", "other_id", "relation"
+        )
     )
     return cut_pages(rows, granted, keys, order).select(
         "request_id", "relationship_id", "position", "other_id", "relation", "total"
@@ -55,7 +57,9 @@ def relationship_actions(pairs: DataFrame, policy: AccessPolicy) -> DataFrame:
         .select("user_id", "contact_id", "relationship_id", "other_id", "is_active", "is_current", "case_id")
     ).frame
     ends = listed.selectExpr("user_id", "explode(array(contact_id, other_id)) AS contact_id", "'edit' AS action")
-    editable = stage_as_table(policy.decide(ends.distinct()).where("allowed").select("user_id", "contact_id", "allowed")).frame
+    editable = stage_as_table(
+        policy.decide(ends.distinct()).where("allowed").select("user_id", "contact_id", "allowed")
+    ).frame
     own_cases = (
         tables.contact_relationship.where("is_active AND case_id IS NOT NULL")
         .selectExpr("contact_id_b AS user_id", "case_id", "true AS is_own_case")

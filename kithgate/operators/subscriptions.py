@@ -22,7 +22,11 @@ def last_events(history: DataFrame) -> DataFrame:
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Count distinct, dated history rows per group and day as `added`, `removed` or `pending`."""
-    kind = "CASE WHEN status = 'Added' THEN 'added' WHEN status IN ('Removed', 'Deleted') THEN 'removed' ELSE 'pending' END"
+    kind = """
+        CASE WHEN status = 'Added' THEN 'added'
+             WHEN status IN ('Removed', 'Deleted') THEN 'removed'
+             ELSE 'pending'
+        END"""
     return events.groupBy("group_id", F.expr("to_date(date) AS event_day")).agg(
         *(F.expr(f"count_if({kind} = '{name}') AS {name}") for name in ("added", "removed", "pending"))
     )

@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.plans.staging import broadcast_if_small, stage
+
+# A key with more rows than this is a hub. Its pieces are much smaller, so that they are many enough to
+# spread evenly when hashed to tasks.
+HUB_ROWS = 20_000
+ROWS_PER_PIECE = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -24,6 +31,35 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.selectExpr("*", packed).join(right.selectExpr("*", packed).drop(*keys), "_key", how).drop("_key")
 
 
+class FanOut:
+    """One side of a many-to-many join, salted so that a hub's matches are made by many tasks.
+
+    Adaptive execution goes by the size of a join's input, so it misses a key whose rows are modest on both
+    sides while their product is huge. Here a hub's rows are cut into pieces, and each row of the other side
+    that has the hub's key is sent to every piece.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        hubs = rows.groupBy(*keys).count().where(f"count > {HUB_ROWS}")
+        self._hubs = stage(hubs.selectExpr(*keys, f"count DIV {ROWS_PER_PIECE} AS _salts"))
+        self._rows = self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), _salts)")
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join of `other` with the rows."""
+        keys = [*self._keys, "_salt"] if self._hubs.rows else self._keys
+        return self._salted(other, "explode(sequence(0, _salts - 1))").join(self._rows, keys).drop("_salt")
+
+    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
+        if not self._hubs.rows:
+            return frame
+        return (
+            frame.join(broadcast_if_small(self._hubs.frame, self._hubs.rows), self._keys, "left")
+            .fillna(1, ["_salts"])
+            .selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+        )
+
+
 def join_during(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, after: str, before: str
 ) -> DataFrame:

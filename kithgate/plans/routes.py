@@ -14,15 +14,15 @@ def short_routes(
 ) -> DataFrame:
     """The rows of `pairs`, once per route from their `start` to their `end`, with its number of `hops`.
 
-    A route is an arc of `first`, alone or followed by an arc of `second`. Both frames have `source_id`,
-    `target_id` and the same further columns. `usable` is a condition on those and on the pair's columns
-    that every arc of a route must meet.
+    A route is an arc of `first` that leads to `via_id`, alone or followed by an arc of `second`. Both frames
+    have `source_id`, `target_id` and the same further columns. `usable` is a condition on those and on the
+    pair's columns that every arc of a route must meet.
 
     Each pair is expanded from whichever end has fewer arcs and closed by a lookup at the other end, so
     asking about a hub never enumerates the hub's neighbours.
     """
     details = [name for name in first.columns if name not in ("source_id", "target_id")]
-    outgoing = first.selectExpr("true AS _at_start", "source_id AS _anchor", "target_id AS _via", *details)
+    outgoing = first.selectExpr("true AS _at_start", "source_id AS _anchor", "target_id AS via_id", *details)
     incoming = second.selectExpr("false", "target_id", "source_id", *details)
     ends = pairs.selectExpr(f"stack(2, true, {start}, false, {end}) AS (_at_start, _anchor)").distinct()
     legs = stage_as_table(split_join(outgoing.union(incoming), ends, _END, "left_semi")).frame
@@ -35,7 +35,9 @@ def short_routes(
         .selectExpr("*", "_fan_out <= _fan_in AS _at_start", f"if(_at_start, {start}, {end}) AS _anchor")
         .join(legs, _END)
         .where(usable)
-        .selectExpr(*pairs.columns, "NOT _at_start", f"if(_at_start, {end}, {start})", "_via", "2")
+        .selectExpr(*pairs.columns, "NOT _at_start", f"if(_at_start, {end}, {start})", "via_id", "2")
+    )
+    direct = pairs.selectExpr("*", "true AS _at_start", f"{start} AS _anchor", f"{end} AS via_id", "1 AS hops")
+    return (
+        direct.union(halfway).join(legs, [*_END, "via_id"]).where(usable).selectExpr(*pairs.columns, "hops", "via_id")
     )
-    direct = pairs.selectExpr("*", "true AS _at_start", f"{start} AS _anchor", f"{end} AS _via", "1 AS hops")
-    return direct.union(halfway).join(legs, [*_END, "_via"]).where(usable).selectExpr(*pairs.columns, "hops")

@@ -6,17 +6,23 @@ loops expand only what the previous pass found (semi-naive evaluation) and end w
 
 from collections.abc import Sequence
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import union_all
+from kithgate.plans.joins import FanOut, union_all
 from kithgate.plans.staging import Staged, broadcast_if_small, stage
 
 # Over broadcast arcs a pass costs mostly its checkpoint, so it takes several hops. Over shuffled arcs
 # the data dominates, and one hop per pass avoids walking back into known ground.
 HOPS_PER_SMALL_PASS = 7
 
+# A frontier is spread thinly, since a few of its rows may lead to very many.
+FRONTIER_ROWS_PER_TASK = 1000
+
+MAX_SMALL_PARTS = 12
+
 # A sketch has 2**11 registers, for a standard error of 2.3%. Small sets are counted almost exactly.
 SKETCH_BITS = 11
 
@@ -35,16 +41,21 @@ def propagate(
     """
     keys = [*origins, *lanes]
     links = arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id")
-    frontier = seeds.selectExpr(*keys, "node", "value", "true AS is_new")
-    found = [] if arcs.is_small else [stage(frontier, unexpanded="count(1)")]
-    while not found or found[-1].observed["unexpanded"]:
-        if found:
-            frontier = found[-1].frame.where("is_new")
+    seeds = seeds.selectExpr(*keys, "node", "value", "true AS is_new")
+    salted_links = None if arcs.is_small else FanOut(links, [*lanes, "node"])
+
+    found = [stage(seeds, unexpanded="count(1)")]
+    while unexpanded := found[-1].observed["unexpanded"]:
+        frontier = found[-1].frame.where("is_new")
         if arcs.is_small:
-            reached = _several_hops(frontier, broadcast_if_small(links, arcs.rows), step, origins, lanes)
+            frontier = _by_origin(frontier, unexpanded, origins)
+            reached = _several_hops(frontier, broadcast_if_small(links, arcs.rows), step, keys, lanes)
+        elif found[-1].is_small:
+            reached = _arrivals(broadcast_if_small(frontier, unexpanded).join(links, [*lanes, "node"]), step, keys)
         else:
-            reached = _one_hop(broadcast_if_small(frontier, found[-1].rows), links, step, keys, lanes)
-        found.append(stage(_improvements(reached, found, [*keys, "node"]), unexpanded="count_if(is_new)"))
+            reached = _arrivals(salted_links.join(frontier), step, keys)
+        news = stage(_improvements(reached, found, [*keys, "node"]), unexpanded="count_if(is_new)")
+        found = [*_compacted(found), news]
     return union_all(part.frame for part in found).drop("is_new")
 
 
@@ -58,7 +69,9 @@ def fewest_hops(
 
 def shortest_paths(starts: DataFrame, arcs: Staged, origins: Sequence[str]) -> DataFrame:
     """Extend equally long `path` arrays to every `node` in reach. Of the shortest, the lowest ids win."""
-    seeds = starts.selectExpr(*origins, "element_at(path, -1) AS node", "struct(size(path) - 1 AS depth, path) AS value")
+    seeds = starts.selectExpr(
+        *origins, "element_at(path, -1) AS node", "struct(size(path) - 1 AS depth, path) AS value"
+    )
     step = "struct(value.depth + 1 AS depth, array_append(value.path, target_id) AS path)"
     return propagate(seeds, arcs, step, origins).select(*origins, "node", "value.*")
 
@@ -83,34 +96,36 @@ def reach_estimates(first_hops: DataFrame, arcs: Staged) -> DataFrame:
             met = latest.frame.join(broadcast_if_small(links.frame, links.rows), "node")
             held = _near(held, replace(links, frame=links.frame.selectExpr("source_id AS node")), ["node"])
         passed_up = met.selectExpr("source_id AS node", "sketch")
-        grown.append(
-            stage(
-                union_all([held, passed_up])
-                .groupBy("node")
-                .agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous"))
-                .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate")
-                .where("estimate > previous")
-                .drop("previous")
-            )
+        larger = stage(
+            union_all([held, passed_up])
+            .groupBy("node")
+            .agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous"))
+            .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate")
+            .where("estimate > previous")
+            .drop("previous")
         )
+        grown = [*_compacted(grown), larger]
     return union_all(part.frame for part in grown).groupBy("node").agg(F.expr("max(estimate) AS estimate"))
 
 
-def _one_hop(frontier: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
-    return (
-        frontier.join(links, [*lanes, "node"])
-        .groupBy(*keys, F.expr("target_id AS node"))
-        .agg(F.expr(f"min({step}) AS value"), F.expr("true AS is_new"))
-    )
+def _arrivals(hops: DataFrame, step: str, keys: list[str]) -> DataFrame:
+    best = F.expr(f"min({step}) AS value")
+    return hops.groupBy(*keys, F.expr("target_id AS node")).agg(best, F.expr("true AS is_new"))
 
 
-def _several_hops(
-    reached: DataFrame, links: DataFrame, step: str, origins: Sequence[str], lanes: Sequence[str]
-) -> DataFrame:
+def _by_origin(frontier: DataFrame, rows: int, origins: Sequence[str]) -> DataFrame:
+    """Keep each origin's rows together, so that hops over broadcast arcs need no further shuffle.
+
+    This is safe because an origin cannot reach more nodes than there are arcs.
+    """
+    if not origins:
+        return frontier
+    tasks = min(ceil(rows / FRONTIER_ROWS_PER_TASK), frontier.sparkSession.sparkContext.defaultParallelism)
+    return frontier.repartition(tasks, *origins)
+
+
+def _several_hops(reached: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
     """Chain hops in one plan. Each reads its input once and passes it on along with what it finds."""
-    if origins:
-        # No origin reaches more nodes than there are broadcast arcs, and its hops then need no shuffle.
-        reached = reached.repartition(reached.sparkSession.sparkContext.defaultParallelism, *origins)
     links = links.selectExpr("*", "true AS is_new")
     held = "struct(node, value, true AS was_held)"
     onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
@@ -118,9 +133,9 @@ def _several_hops(
     for _ in range(HOPS_PER_SMALL_PASS):
         reached = (
             reached.join(links, [*lanes, "node", "is_new"], "left")
-            .selectExpr(*origins, *lanes, f"inline(array({held}, {onward}))")
+            .selectExpr(*keys, f"inline(array({held}, {onward}))")
             .where("node IS NOT NULL")
-            .groupBy(*origins, *lanes, "node")
+            .groupBy(*keys, "node")
             .agg(*lowest)
         )
     return reached
@@ -143,5 +158,14 @@ def _improvements(reached: DataFrame, found: list[Staged], keys: list[str]) -> D
     return reached.join(rivals, F.expr(no_better), "left_anti")
 
 
+def _compacted(parts: list[Staged]) -> list[Staged]:
+    """Merge the small parts once there are many, so that a very deep walk does not slow down as it goes."""
+    small = [part for part in parts if part.is_small]
+    if len(small) <= MAX_SMALL_PARTS:
+        return parts
+    merged = union_all(part.frame for part in small).hint("rebalance")
+    return [*(part for part in parts if not part.is_small), stage(merged)]
+
+
 def _near(rows: DataFrame, wanted: Staged, keys: list[str]) -> DataFrame:
     return rows.join(broadcast_if_small(wanted.frame.select(*keys).distinct(), wanted.rows), keys, "left_semi")

@@ -71,6 +71,13 @@ def legacy_access_decisions(spark: SparkSession, source: str, as_of: date = DEFA
     return decisions.select("request_id", "allowed", "rule")
 
 
+def legacy_cascading_access_decisions(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The legacy application's decisions with second-degree permissions on."""
+    policy = open_policy(spark, source, as_of, cascade=True)
+    decisions = legacy_access.legacy_decisions(access_requests(policy.tables.user_request), policy)
+    return decisions.select("request_id", "allowed", "rule")
+
+
 def allow_lists(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """Each call's candidate contacts, narrowed to those that its user may view or edit."""
     policy = open_policy(spark, source, as_of)

@@ -39,7 +39,24 @@ CASCADING_ACCESS_DECISIONS = f"""
 WITH RECURSIVE {CASCADING_POLICY}
 SELECT request_id, allowed, rule, if(rule = 'assigned', depth, NULL) AS depth FROM decision"""
 
-LEGACY_VERDICTS = f"""
+_SECOND_DEGREE = """
+step AS (
+    SELECT contact_id_a AS src, contact_id_b AS dst, true AS forward FROM contact_relationship
+    WHERE is_active AND is_permission_a_b
+    UNION
+    SELECT contact_id_b, contact_id_a, false FROM contact_relationship WHERE is_active AND is_permission_b_a
+),
+second_degree AS (
+    SELECT user_id, t.dst AS contact_id FROM capability JOIN step s ON s.src = user_id
+    JOIN step t ON t.src = s.dst AND t.forward = s.forward JOIN contact m ON m.id = t.src
+    WHERE access_deleted OR NOT m.is_deleted
+    UNION
+    SELECT user_id, t.dst FROM capability JOIN step s ON s.src = user_id
+    JOIN step t ON t.dst = s.dst AND t.forward != s.forward JOIN contact m ON m.id = t.src
+    WHERE access_deleted OR NOT m.is_deleted
+)"""
+
+_LEGACY_RULES = f"""
 {grants("undated", when="true")},
 origin AS (SELECT user_id, contact_id FROM reach WHERE action = 'view' UNION SELECT user_id, user_id FROM capability),
 beyond AS (
@@ -57,8 +74,11 @@ legacy_rule AS (
                 WHEN q.action = 'edit' AND edit_assigned IS NOT TRUE THEN 'none'
                 WHEN (NOT c.is_deleted OR access_deleted) AND EXISTS (
                     FROM contact_relationship r WHERE r.is_active AND r.contact_id_a = c.id
-                    AND (r.contact_id_b = u.user_id AND is_permission_b_a OR r.contact_id_b = c.id AND is_permission_a_b)
+                    AND (r.contact_id_b = u.user_id AND is_permission_b_a OR r.contact_id_b = c.id
+                        AND is_permission_a_b)
                 ) THEN 'direct'
+                WHEN (NOT c.is_deleted OR access_deleted)
+                 AND EXISTS (FROM second_degree s WHERE s.user_id = u.user_id AND s.contact_id = c.id) THEN 'direct'
                 WHEN NOT c.is_deleted AND b.dst IS NOT NULL THEN 'extended'
                 ELSE 'none' END AS rule
     FROM request q
@@ -69,8 +89,12 @@ legacy_rule AS (
 ),
 legacy AS (SELECT request_id, rule NOT IN ('unknown', 'none') AS allowed, rule FROM legacy_rule)"""
 
+LEGACY_VERDICTS = f"second_degree AS (FROM reach WHERE false), {_LEGACY_RULES}"
+
 LEGACY_ACCESS_DECISIONS = f"WITH {POLICY}, {LEGACY_VERDICTS} FROM legacy"
 
+LEGACY_CASCADING_ACCESS_DECISIONS = f"WITH RECURSIVE {CASCADING_POLICY}, {_SECOND_DEGREE}, {_LEGACY_RULES} FROM legacy"
+
 _CANDIDATES = """
 candidate AS (
     SELECT DISTINCT batch_id, user_id, action, contact_id FROM request
@@ -84,13 +108,7 @@ SELECT batch_id, user_id, action, count(k.contact_id) AS candidates, count(may.c
 FROM candidate k LEFT JOIN may USING (user_id, action, contact_id) GROUP BY ALL"""
 
 LEGACY_ALLOW_LISTS = f"""
-WITH {BASICS}, {_CANDIDATES},
-step AS (
-    SELECT contact_id_a AS src, contact_id_b AS dst, true AS forward FROM contact_relationship
-    WHERE is_active AND is_permission_a_b
-    UNION
-    SELECT contact_id_b, contact_id_a, false FROM contact_relationship WHERE is_active AND is_permission_b_a
-),
+WITH {BASICS}, {_CANDIDATES}, {_SECOND_DEGREE},
 listed AS (FROM candidate JOIN asker USING (user_id, action) JOIN capability USING (user_id)),
 unhidden AS (SELECT l.* FROM listed l JOIN contact c ON c.id = l.contact_id WHERE deleted OR NOT c.is_deleted)
 SELECT batch_id, user_id, action, user_id AS contact_id FROM listed WHERE NOT everyone
@@ -100,10 +118,7 @@ WHERE everyone OR edit_assigned AND (
     EXISTS (FROM candidate o JOIN step ON src = o.contact_id WHERE forward AND dst = k.contact_id
             AND o.batch_id = k.batch_id AND o.user_id = k.user_id AND o.action = k.action)
     OR EXISTS (FROM step WHERE NOT forward AND src = k.user_id AND dst = k.contact_id)
-    OR EXISTS (FROM step s JOIN contact m ON m.id = s.dst JOIN step t ON t.src = m.id AND t.forward = s.forward
-               WHERE s.src = k.user_id AND t.dst = k.contact_id AND (k.deleted OR NOT m.is_deleted))
-    OR EXISTS (FROM step s JOIN step t ON t.dst = s.dst AND t.forward != s.forward JOIN contact m ON m.id = t.src
-               WHERE s.src = k.user_id AND s.dst = k.contact_id AND (k.deleted OR NOT m.is_deleted))
+    OR EXISTS (FROM second_degree s WHERE s.user_id = k.user_id AND s.contact_id = k.contact_id)
 )"""
 
 REFRESH_ACCESS_CACHE = f"WITH RECURSIVE {CASCADING_POLICY} {CACHE_ROWS}"

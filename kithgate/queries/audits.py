@@ -19,6 +19,11 @@ def legacy_access_audit(spark: SparkSession, source: str, as_of: date = DEFAULT_
     return legacy_access.compare_with_policy(access_requests(policy.tables.user_request), policy)
 
 
+def legacy_edit_leaks(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The contacts that the legacy cache lets users edit only because it takes view-only grants for edit grants."""
+    return legacy_access.edits_through_view_grants(open_policy(spark, source, as_of, cascade=True))
+
+
 def contact_exposure(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """How many users may view and edit each contact, with cascading on."""
     return access_audits.contact_exposure(open_policy(spark, source, as_of, cascade=True))
@@ -42,7 +47,9 @@ def access_at_request_time(spark: SparkSession, source: str, as_of: date = DEFAU
     requests = access_requests(policy.tables.user_request, "to_date(ts) AS request_day")
     then = policy.decide_on_day(requests, "request_day")
     now = policy.decide(requests).selectExpr("request_id", "allowed AS allowed_now")
-    return then.selectExpr("request_id", "request_day", "allowed AS allowed_then", "rule AS rule_then").join(now, "request_id")
+    return then.selectExpr(
+        "request_id", "request_day", "allowed AS allowed_then", "rule AS rule_then"
+    ).join(now, "request_id")
 
 
 def revocation_impact(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:

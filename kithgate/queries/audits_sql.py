@@ -11,6 +11,12 @@ SELECT action, l.rule AS legacy_rule, d.rule AS corrected_rule, if(l.allowed, 'l
        min(request_id) AS first_request_id
 FROM decision d JOIN legacy l USING (request_id) WHERE d.allowed != l.allowed GROUP BY ALL"""
 
+LEGACY_EDIT_LEAKS = f"""
+WITH RECURSIVE {CASCADING_POLICY}
+SELECT user_id, contact_id FROM reach JOIN capability USING (user_id) JOIN contact c ON c.id = contact_id
+WHERE action = 'view' AND edit_assigned AND (access_deleted OR NOT c.is_deleted)
+EXCEPT SELECT user_id, contact_id FROM may WHERE action = 'edit'"""
+
 CONTACT_EXPOSURE = f"""
 WITH RECURSIVE {CASCADING_POLICY}
 SELECT id AS contact_id, count(*) FILTER (action = 'view') AS viewers, count(*) FILTER (action = 'edit') AS editors
@@ -19,7 +25,8 @@ FROM contact LEFT JOIN may ON may.contact_id = id GROUP BY id"""
 ACCESS_OUTLOOK = f"""
 WITH RECURSIVE {BASICS}, {grants()}, {any_hops()},
 {grants("later_arc", when=covers(f"{DAY} + INTERVAL 3 MONTH"))}, {any_hops("later", "later_arc")}
-SELECT user_id, contact_id, if(later.depth IS NULL, 'lost', 'gained') AS outcome, coalesce(reach.depth, later.depth) AS depth
+SELECT user_id, contact_id, if(later.depth IS NULL, 'lost', 'gained') AS outcome,
+       coalesce(reach.depth, later.depth) AS depth
 FROM reach FULL JOIN later USING (user_id, action, contact_id)
 WHERE action = 'view' AND (reach.depth IS NULL OR later.depth IS NULL)"""
 
@@ -66,7 +73,8 @@ earlier AS (
                 ELSE 'none' END AS rule_then
     FROM decision d
 )
-SELECT request_id, request_day, rule_then IN ('self', 'all', 'assigned') AS allowed_then, rule_then, allowed AS allowed_now
+SELECT request_id, request_day, rule_then IN ('self', 'all', 'assigned') AS allowed_then, rule_then,
+       allowed AS allowed_now
 FROM earlier"""
 
 REVOCATION_IMPACT = f"""

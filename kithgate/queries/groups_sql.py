@@ -9,7 +9,8 @@ def _applied(action: str, default_status: str) -> str:
     return f"""
 {BASICS},
 applied AS (
-    SELECT q.*, coalesce(params['status'], '{default_status}') AS wanted, g.saved_search_id, s.id AS row_id, s.status AS held,
+    SELECT q.*, coalesce(params['status'], '{default_status}') AS wanted, g.saved_search_id, s.id AS row_id,
+           s.status AS held,
            lag(wanted) OVER (PARTITION BY q.group_id, q.contact_id ORDER BY request_id) AS previous
     FROM request q JOIN contact_group g ON g.id = q.group_id JOIN contact c ON c.id = q.contact_id
     LEFT JOIN group_contact s ON s.group_id = q.group_id AND s.contact_id = q.contact_id
@@ -44,7 +45,8 @@ WITH submitted AS (
     FROM (FROM user_request WHERE action = 'group_sync' QUALIFY batch_id = max(batch_id) OVER (PARTITION BY contact_id))
     WHERE contact_id IN (SELECT id FROM contact) GROUP BY contact_id
 )
-SELECT q.contact_id, g.id AS group_id, if(list_contains(wanted, g.id), 'Added', 'Removed') AS status, s.status AS old_status
+SELECT q.contact_id, g.id AS group_id, if(list_contains(wanted, g.id), 'Added', 'Removed') AS status,
+       s.status AS old_status
 FROM submitted q JOIN contact_group g ON g.is_active AND ({_IS_PUBLIC} OR NOT public_only)
 LEFT JOIN group_contact s ON s.group_id = g.id AND s.contact_id = q.contact_id
 WHERE if(list_contains(wanted, g.id), s.status IS DISTINCT FROM 'Added',
@@ -63,7 +65,8 @@ plain AS (
 
 CONTACT_GROUP_DETAILS = f"""
 WITH {_PLAIN},
-latest AS (SELECT DISTINCT ON (group_id, contact_id) * FROM subscription_history ORDER BY date DESC NULLS LAST, id DESC),
+latest AS (SELECT DISTINCT ON (group_id, contact_id) * FROM subscription_history
+    ORDER BY date DESC NULLS LAST, id DESC),
 added AS (SELECT DISTINCT ON (group_id, contact_id) * FROM subscription_history WHERE status = 'Added' ORDER BY id DESC)
 SELECT contact_id, group_id, title, p.status,
        if(p.status = 'Added', l.date, NULL) AS in_date, if(p.status = 'Added', l.method, NULL) AS in_method,
@@ -86,14 +89,16 @@ FROM contact LEFT JOIN held USING (id)"""
 EMAIL_SUBSCRIPTION_DETAILS = """
 SELECT DISTINCT ON (group_id, contact_id)
        group_id, contact_id, s.status, h.id AS history_id, h.status AS history_status, date, tracking
-FROM group_contact s JOIN subscription_history h USING (group_id, contact_id) WHERE method = 'Email' ORDER BY h.id DESC"""
+FROM group_contact s JOIN subscription_history h USING (group_id, contact_id) WHERE method = 'Email'
+ORDER BY h.id DESC"""
 
 _MEMBERS = f"""
 {BASICS},
 tried AS (
     SELECT g.id AS group_id, c.id AS contact_id, saved_search.operator, [t FOR t IN [
         if(saved_search.contact_type != '', (c.contact_type = saved_search.contact_type) IS TRUE, NULL),
-        if(saved_search.contact_sub_type != '', list_contains(c.contact_sub_type, saved_search.contact_sub_type) IS TRUE, NULL),
+        if(saved_search.contact_sub_type != '',
+            list_contains(c.contact_sub_type, saved_search.contact_sub_type) IS TRUE, NULL),
         if(saved_search.tag != '', list_contains(c.tags, saved_search.tag) IS TRUE, NULL),
         if(saved_search.city != '',
            list_contains([lower(a.city) FOR a IN addresses IF a.is_primary], lower(saved_search.city)) IS TRUE, NULL)
@@ -184,7 +189,8 @@ FROM roster a JOIN roster b ON a.group_id < b.group_id"""
 EXACT_SUBSCRIPTION_LENGTHS = """
 WITH event AS (
     SELECT *, lag(status) OVER (PARTITION BY group_id, contact_id ORDER BY id) AS previous
-    FROM (SELECT DISTINCT * FROM subscription_history WHERE date IS NOT NULL AND status IN ('Added', 'Removed', 'Deleted'))
+    FROM (SELECT DISTINCT * FROM subscription_history
+        WHERE date IS NOT NULL AND status IN ('Added', 'Removed', 'Deleted'))
 ),
 finished AS (
     SELECT s.group_id, epoch_us(first(e.date ORDER BY e.id)) - epoch_us(s.date) AS microseconds

@@ -13,7 +13,16 @@ from kithgate.sources.tables import Tables
 
 def inherit_memberships(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The copies that passing all memberships on would create."""
-    return jobs.inherit_memberships(trial_store(spark, source), as_of).select("owner_membership_id", "contact_id", "relationship_id", "membership_type_id", "status", "join_date", "start_date", "end_date")
+    return jobs.inherit_memberships(trial_store(spark, source), as_of).select(
+        "owner_membership_id",
+        "contact_id",
+        "relationship_id",
+        "membership_type_id",
+        "status",
+        "join_date",
+        "start_date",
+        "end_date",
+    )
 
 
 def membership_passing_relationships(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
@@ -38,7 +47,9 @@ def revoke_backdated_memberships(spark: SparkSession, source: str, as_of: date =
 
 def membership_seat_usage(spark: SparkSession, source: str) -> DataFrame:
     """Used and free seats of every membership that can be passed on."""
-    return memberships.seat_usage(Tables.from_folder(spark, source).membership).selectExpr("id AS membership_id", "contact_id", "max_related", "copies", "seats_used", "seats_free", "over_limit")
+    return memberships.seat_usage(Tables.from_folder(spark, source).membership).selectExpr(
+        "id AS membership_id", "contact_id", "max_related", "copies", "seats_used", "seats_free", "over_limit"
+    )
 
 
 def unsupported_memberships(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:

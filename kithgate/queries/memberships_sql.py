@@ -34,14 +34,16 @@ offer AS (
     FROM {memberships} m JOIN passes p ON p.giver_id = m.contact_id AND p.membership_type_id = m.membership_type_id
     JOIN contact c ON c.id = recipient_id
     WHERE m.status IN {_IN_FORCE} AND recipient_id != giver_id AND NOT EXISTS (
-        FROM {memberships} h WHERE h.contact_id = c.id AND (h.owner_membership_id = m.id OR h.id = m.owner_membership_id)
+        FROM {memberships} h
+        WHERE h.contact_id = c.id AND (h.owner_membership_id = m.id OR h.id = m.owner_membership_id)
     )
     GROUP BY ALL
 ),
 inherited AS (
     SELECT * EXCLUDE (max_related) FROM offer o
     WHERE max_related IS NULL OR max_related > (
-        SELECT count(*) FROM {memberships} h WHERE h.owner_membership_id = o.owner_membership_id AND h.status IN {_CURRENT}
+        SELECT count(*) FROM {memberships} h
+        WHERE h.owner_membership_id = o.owner_membership_id AND h.status IN {_CURRENT}
     ) + (
         SELECT count(*) FROM offer e WHERE e.owner_membership_id = o.owner_membership_id AND e.status IN {_CURRENT}
         AND e.relationship_id < o.relationship_id

@@ -51,7 +51,9 @@ def current_employers(spark: SparkSession, source: str, as_of: date = DEFAULT_DA
 def relationship_pages(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The page of relationships that answers each 'list' request."""
     policy = open_policy(spark, source, as_of)
-    requests = distinct_requests(policy.tables.user_request, ["list"], "user_id", "contact_id", "page", "page_size", "params.context")
+    requests = distinct_requests(
+        policy.tables.user_request, ["list"], "user_id", "contact_id", "page", "page_size", "params.context"
+    )
     return secured_listing.relationship_pages(requests, policy)
 
 

@@ -24,7 +24,8 @@ SELECT contact_id, id AS relationship_id, other_id, other.display_name, other.jo
        home.street_address, home.city, home.postal_code, home.state, home.country,
        [e.email FOR e IN other.emails IF e.is_primary][1] AS email,
        [e.phone FOR e IN other.phones IF e.is_primary][1] AS phone
-FROM (SELECT *, [e FOR e IN other.addresses IF e.is_primary][1] AS home FROM listed) r WHERE is_active AND {NOT_ENDED}"""
+FROM (SELECT *, [e FOR e IN other.addresses IF e.is_primary][1] AS home FROM listed) r
+WHERE is_active AND {NOT_ENDED}"""
 
 COUNT_RELATIONSHIPS = f"""
 WITH {_LISTED}
@@ -89,13 +90,15 @@ RELATIONSHIP_ACTIONS = f"""
 WITH {_VIEWABLE},
 judged AS (
     SELECT *, EXISTS (FROM may m WHERE m.user_id = v.user_id AND m.action = 'edit' AND m.contact_id = v.contact_id)
-           OR EXISTS (FROM may m WHERE m.user_id = v.user_id AND m.action = 'edit' AND m.contact_id = v.other_id) AS can_edit,
+           OR EXISTS (FROM may m
+               WHERE m.user_id = v.user_id AND m.action = 'edit' AND m.contact_id = v.other_id) AS can_edit,
            EXISTS (FROM contact_relationship k
                    WHERE k.is_active AND k.contact_id_b = v.user_id AND k.case_id = v.case_id) AS works_on_case
     FROM viewable v
 )
 SELECT DISTINCT user_id, contact_id, id AS relationship_id, can_edit,
-       (can_edit AND is_active AND {NOT_ENDED}) IS TRUE AS can_disable, (can_edit AND NOT is_active) IS TRUE AS can_enable,
+       (can_edit AND is_active AND {NOT_ENDED}) IS TRUE AS can_disable,
+       (can_edit AND NOT is_active) IS TRUE AS can_enable,
        (case_id IS NOT NULL AND (access_all_cases OR works_on_case)) IS TRUE AS can_open_case
 FROM judged r JOIN capability USING (user_id)"""
 
@@ -103,7 +106,8 @@ FROM judged r JOIN capability USING (user_id)"""
 _FITS = """
 fits AS (
     SELECT c.id AS contact_id, c.is_deleted, t.*
-    FROM (SELECT id AS relationship_type_id, unnest(['a_b', 'b_a']) AS direction, unnest([label_a_b, label_b_a]) AS label,
+    FROM (SELECT id AS relationship_type_id, unnest(['a_b', 'b_a']) AS direction,
+        unnest([label_a_b, label_b_a]) AS label,
                  coalesce(unnest([contact_type_a, contact_type_b]), '') AS wanted_type,
                  coalesce(unnest([contact_sub_type_a, contact_sub_type_b]), '') AS wanted_subtype
           FROM relationship_type) t

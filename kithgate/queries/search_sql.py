@@ -58,5 +58,6 @@ WITH {POLICY}
 SELECT q.group_id, c.id AS contact_id, min(request_id) AS request_id, s.status AS old_status
 FROM request q JOIN contact_group g ON g.id = q.group_id JOIN may m ON m.user_id = q.user_id AND m.action = 'view'
 JOIN alive c ON c.id = m.contact_id LEFT JOIN group_contact s ON s.group_id = q.group_id AND s.contact_id = c.id
-WHERE q.action = 'search_add' AND s.status IS DISTINCT FROM 'Added' AND list_contains([{_FORM_TESTS}], false) IS NOT TRUE
+WHERE q.action = 'search_add' AND s.status IS DISTINCT
+FROM 'Added' AND list_contains([{_FORM_TESTS}], false) IS NOT TRUE
 GROUP BY ALL"""

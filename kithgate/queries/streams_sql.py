@@ -21,7 +21,8 @@ FROM subscription_history WHERE date IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_SECURE_RECORDS = f"""
 WITH {POLICY}, {SEES}
-SELECT user_id, id AS record_id, contact_id, record_type, ts FROM record JOIN sees USING (contact_id) WHERE NOT everyone"""
+SELECT user_id, id AS record_id, contact_id, record_type, ts FROM record JOIN sees USING (contact_id)
+WHERE NOT everyone"""
 
 STREAM_DENIAL_ALERTS = f"""
 WITH {POLICY}

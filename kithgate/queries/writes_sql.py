@@ -8,7 +8,11 @@ from kithgate.sources.schemas import ENDS_AND_TYPE, PERMISSION_FLAGS, RELATIONSH
 
 def _load_counts(table: str) -> str:
     key = key_of(table)
-    unknown = " OR ".join([f"{name} NOT IN (SELECT id FROM contact) AND {name} IS NOT NULL" for name in subject_columns(table)] or ["false"])
+    unknown = " OR ".join(
+        [
+            f"{name} NOT IN (SELECT id FROM contact) AND {name} IS NOT NULL" for name in subject_columns(table)
+        ] or ["false"]
+    )
     return f"""
 SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) - count(DISTINCT {key}) AS rows_repeated,
        count(DISTINCT {key}) FILTER (is_unknown) AS rows_quarantined,
@@ -88,7 +92,9 @@ SELECT batch_id, count(*) FILTER (outcome = 'valid') AS valid, count(*) FILTER (
        count(*) FILTER (outcome = 'duplicate') AS duplicate, count(*) FILTER (outcome = 'malformed') AS malformed
 FROM judged GROUP BY ALL"""
 
-_SENT_FIELDS = ", ".join(f"if(list_contains(supplied, '{name}'), {name}, NULL) AS {name}" for name in RELATIONSHIP_FIELDS)
+_SENT_FIELDS = ", ".join(
+    f"if(list_contains(supplied, '{name}'), {name}, NULL) AS {name}" for name in RELATIONSHIP_FIELDS
+)
 
 _SENT = f"sent AS (SELECT DISTINCT ON (change_id) change_id, op, id, supplied, {_SENT_FIELDS} FROM relationship_change)"
 
@@ -112,14 +118,16 @@ queued AS (
     WINDOW tie AS (PARTITION BY relationship_type_id, list_sort([contact_id_a, contact_id_b]) ORDER BY change_id)
 ),
 rivalled AS (
-    SELECT *, (SELECT coalesce(list(e.change_id), []) FROM queued e WHERE e.queue = c.queue AND {_duplicates("c", "e")}) AS rivals
+    SELECT *, (SELECT coalesce(list(e.change_id), []) FROM queued e
+           WHERE e.queue = c.queue AND {_duplicates("c", "e")}) AS rivals
     FROM queued c
 ),
 walk(queue, place, outcome, kept) AS (
     SELECT DISTINCT queue, 0::BIGINT, '', []::BIGINT[] FROM queued
     UNION ALL
     SELECT c.queue, c.place,
-           CASE WHEN is_stored OR list_has_any(kept, rivals) THEN 'duplicate' WHEN fits THEN 'valid' ELSE 'invalid' END AS verdict,
+           CASE WHEN is_stored OR list_has_any(kept, rivals) THEN 'duplicate' WHEN fits THEN 'valid'
+               ELSE 'invalid' END AS verdict,
            if(verdict = 'valid', list_append(kept, change_id), kept)
     FROM walk w JOIN rivalled c ON c.queue = w.queue AND c.place = w.place + 1
 )
@@ -203,7 +211,8 @@ UNION ALL {_FALLOUT}"""
 PURGE_CONTACT_LINKS = """
 WITH purged AS (SELECT contact_id AS purged_id FROM user_request WHERE action = 'purge'),
 link AS (
-    SELECT 'relationship_deleted' AS effect, id, unnest([contact_id_a, contact_id_b]) AS purged_id FROM contact_relationship
+    SELECT 'relationship_deleted' AS effect, id, unnest([contact_id_a, contact_id_b]) AS purged_id
+    FROM contact_relationship
     UNION ALL SELECT 'primary_contact_cleared', id, primary_contact_id FROM contact
 )
 SELECT effect, id, min(purged_id) AS purged_id FROM link SEMI JOIN purged USING (purged_id) GROUP BY ALL"""

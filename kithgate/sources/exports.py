@@ -1,16 +1,15 @@
-"""Relationships as raw text: CSV with a header, or JSON lines.
+"""Source tables as raw text: CSV with a header, or JSON lines.
 
-Flags are 1, 0 or nothing, and dates are YYYYMMDD or the text null. In CSV, custom values are JSON and
-line breaks are backslash-escaped. A record is thus one line in both formats, so large files split over
-many tasks and a damaged line cannot swallow its neighbours.
+Flags are 1, 0 or nothing, and dates are YYYYMMDD or the text null. In CSV, lists and maps are JSON and line
+breaks are backslash-escaped. A record is thus one line in both formats, so large files split over many
+tasks and a damaged line cannot swallow its neighbours. CSV may also bring lists in the legacy application's
+packed form.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgate.functions import raw
-from kithgate.sources.schemas import ENDS_AND_TYPE, SCHEMAS
-
-_COLUMNS = SCHEMAS["contact_relationship"]
+from kithgate.sources.schemas import REQUIRED, SCHEMAS, key_of
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -22,46 +21,55 @@ _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "nullValue": r"\N", "enforceSchema": Fa
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
-def write_export(relationships: DataFrame, folder: str, file_format: str) -> None:
-    """Write relationships in raw form to a folder that does not exist yet."""
-    columns = [f"{_to_raw(name, kind, file_format)} AS {name}" for name, kind in _COLUMNS.items()]
-    relationships.selectExpr(*columns).write.save(folder, file_format, **_WRITE_OPTIONS[file_format])
+def write_export(rows: DataFrame, table: str, folder: str, file_format: str) -> None:
+    """Write a table's declared columns in raw form, to a folder that does not exist yet."""
+    columns = [f"{_to_raw(name, kind, file_format)} AS {name}" for name, kind in SCHEMAS[table].items()]
+    rows.selectExpr(*columns).write.save(folder, file_format, **_WRITE_OPTIONS[file_format])
 
 
-def read_export(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """Read an export into typed columns, one row per line.
+def read_export(spark: SparkSession, table: str, folder: str, file_format: str) -> DataFrame:
+    """Read an export into the table's declared columns, one row per line.
 
     A line that cannot be used has an `error`, either 'unreadable' or the name of its first bad column,
     and its content in `raw`. Both are null on good rows.
     """
-    raw_kinds = dict.fromkeys([*_COLUMNS, "_line"], "string")
-    if file_format == "json":
-        raw_kinds["custom"] = _COLUMNS["custom"]
-    schema = ", ".join(f"{name} {kind}" for name, kind in raw_kinds.items())
+    columns = SCHEMAS[table]
+    schema = ", ".join(
+        f"{name} {kind if file_format == 'json' and _is_nested(kind) else 'string'}" for name, kind in columns.items()
+    )
     lines = spark.read.load(
-        folder, file_format, schema, columnNameOfCorruptRecord="_line", **_READ_OPTIONS[file_format]
+        folder, file_format, f"{schema}, _line string", columnNameOfCorruptRecord="_line", **_READ_OPTIONS[file_format]
     )
-    typed = ", ".join(f"{_from_raw(name, kind, file_format)} AS {name}" for name, kind in _COLUMNS.items())
-    faults = " ".join(f"WHEN {_is_bad(name, kind)} THEN '{name}'" for name, kind in _COLUMNS.items())
+    required = (key_of(table), *REQUIRED.get(table, ()))
+    typed = ", ".join(f"{_from_raw(name, kind, file_format)} AS {name}" for name, kind in columns.items())
+    faults = " ".join(f"WHEN {_is_bad(name, kind, name in required)} THEN '{name}'" for name, kind in columns.items())
     return (
         lines.selectExpr("*", f"struct({typed}) AS typed")
         .selectExpr("*", f"CASE WHEN _line IS NOT NULL THEN 'unreadable' {faults} END AS error")
         .selectExpr(
             "typed.*",
             "error",
-            f"if(error IS NULL, NULL, coalesce(_line, to_json(struct({', '.join(_COLUMNS)})))) AS raw",
+            f"if(error IS NULL, NULL, coalesce(_line, to_json(struct({', '.join(columns)})))) AS raw",
         )
     )
 
 
+def _is_nested(kind: str) -> bool:
+    return kind.startswith(("array", "map", "struct"))
+
+
 def _to_raw(name: str, kind: str, file_format: str) -> str:
     if kind == "boolean":
         return f"int({name})"
     if kind == "date":
         return raw.format_date(name)
-    if kind == "bigint" or file_format == "json":
-        return name
-    return raw.escape_line_breaks(name if kind == "string" else f"to_json({name})")
+    if kind == "timestamp_ntz":
+        return f"string({name})"
+    if file_format == "csv" and kind == "string":
+        return raw.escape_line_breaks(name)
+    if file_format == "csv" and _is_nested(kind):
+        return f"to_json({name})"
+    return name
 
 
 def _from_raw(name: str, kind: str, file_format: str) -> str:
@@ -69,16 +77,17 @@ def _from_raw(name: str, kind: str, file_format: str) -> str:
         return f"CASE {name} WHEN '1' THEN true WHEN '0' THEN false END"
     if kind == "date":
         return raw.parse_date(name)
-    if kind == "bigint":
-        return f"try_cast({name} AS bigint)"
-    if file_format == "json":
-        return name
-    text = raw.restore_line_breaks(name)
-    return text if kind == "string" else f"from_json({text}, '{kind}')"
+    if file_format == "csv" and kind == "string":
+        return raw.restore_line_breaks(name)
+    if file_format == "csv" and kind in ("array<string>", "array<bigint>"):
+        return f"if(startswith({name}, '['), from_json({name}, '{kind}'), try_cast({raw.unpack(name)} AS {kind}))"
+    if file_format == "csv" and _is_nested(kind):
+        return f"from_json({name}, '{kind}')"
+    return f"try_cast({name} AS {kind})"
 
 
-def _is_bad(name: str, kind: str) -> str:
-    if name in ("id", *ENDS_AND_TYPE):
+def _is_bad(name: str, kind: str, is_required: bool) -> str:
+    if is_required:
         return f"typed.{name} IS NULL"
     blanks = "'', 'null'" if kind == "date" else "''"
     return f"typed.{name} IS NULL AND string({name}) NOT IN ({blanks})"

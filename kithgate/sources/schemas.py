@@ -139,6 +139,17 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The columns that may not be null, besides each table's key.
+REQUIRED = {
+    "contact_relationship": ENDS_AND_TYPE,
+    "relationship_change": ("ts", "op", "id"),
+    "group_contact": ("group_id", "contact_id"),
+    "subscription_history": ("group_id", "contact_id"),
+    "membership": ("contact_id", "membership_type_id"),
+    "contact_record": ("record_type",),
+    "user_request": ("batch_id", "ts", "action"),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it under another type."""

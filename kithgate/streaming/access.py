@@ -55,7 +55,10 @@ def alert_on_denials(store: Store, inbox: Inbox, as_of: date, threshold: int = D
             F.expr("count_if(NOT allowed) AS denied"),
             F.expr("count(DISTINCT if(allowed, NULL, contact_id)) AS denied_contacts"),
         )
-        return {"decision_log": Append(decided.frame), "denial_alert": Merge(_HOUR, hours.where(f"denied >= {threshold:d}"))}
+        return {
+            "decision_log": Append(decided.frame),
+            "denial_alert": Merge(_HOUR, hours.where(f"denied >= {threshold:d}")),
+        }
 
     requests = (
         inbox.stream(store.spark, "user_request")

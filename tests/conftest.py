@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,28 @@ from kithgate.plans.staging import SMALL_ROWS_SETTING
 from tests.odd_tables import OddTables
 from tests.support import write_source
 
+CONCURRENT_CASES = 6
+
+_outcome = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a test marked `concurrent` side by side, since small Spark jobs mostly wait.
+
+    Such a test may use only its own parameters and session-wide fixtures. Each case is reported on its own.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _outcome not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(CONCURRENT_CASES) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_outcome] = pool.submit(test, **arguments | case.callspec.params)
+    pyfuncitem.stash[_outcome].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,6 +79,12 @@ def large_spark(session_with):
     )
 
 
+@pytest.fixture(scope="session")
+def sessions(spark, large_spark):
+    """Both sessions by name, for tests that take one as a parameter."""
+    return {"small": spark, "large": large_spark}
+
+
 @pytest.fixture(params=["spark", "large_spark"])
 def any_spark(request):
     return request.getfixturevalue(request.param)
@@ -70,6 +100,13 @@ def odd_source(spark, tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("odd"), OddTables(seed=1).rows())
 
 
+@pytest.fixture(scope="session")
+def sources(data_folder, odd_source, tmp_path_factory):
+    """Source folders by name, for tests that take one as a parameter."""
+    empty = write_source(tmp_path_factory.mktemp("empty"), {})
+    return {"odd": odd_source, "empty": empty, **{name: str(data_folder / name) for name in ("sf0.01", "sf0.1")}}
+
+
 @pytest.fixture
 def make_source(spark, tmp_path_factory):
     """Write a source folder from lists of rows, given by table name."""

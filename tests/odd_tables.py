@@ -109,7 +109,9 @@ class OddTables:
     def contact(self, key: int) -> dict:
         def entries(field: str, *values: str | None) -> list | None:
             size = self.pick(0, 1, 2, 3)
-            return self.maybe([self.maybe({"is_primary": self.flag(0.5), field: self.pick(*values)}) for _ in range(size)])
+            return self.maybe(
+                [self.maybe({"is_primary": self.flag(0.5), field: self.pick(*values)}) for _ in range(size)]
+            )
 
         return {
             "id": key,
@@ -154,7 +156,14 @@ class OddTables:
         else:
             target = self.pick(3, *self.random.choices(range(1, stored), k=4), stored + self.random.randint(1, stored))
         values = {name: self.maybe(value) for name, value in self.relationship().items()}
-        return {"change_id": key, "ts": self.moment(), "op": op, "id": target, **values, "supplied": self.maybe(supplied)}
+        return {
+            "change_id": key,
+            "ts": self.moment(),
+            "op": op,
+            "id": target,
+            **values,
+            "supplied": self.maybe(supplied),
+        }
 
     def rights(self) -> dict:
         return {right: self.flag(0.08 if right in ("view_all", "edit_all") else 0.5) for right in RIGHTS}

@@ -150,7 +150,9 @@ class OneByOne:
         origin = self.memberships.get(owner["owner_membership_id"], {})
         if recipient in (origin.get("contact_id"), *(copy["contact_id"] for copy in copies)):
             return
-        if owner["max_related"] is not None and sum(copy["status"] in CURRENT for copy in copies) >= owner["max_related"]:
+        if owner["max_related"] is not None and sum(
+            copy["status"] in CURRENT for copy in copies
+        ) >= owner["max_related"]:
             return
         self.last_id += 1
         self.memberships[self.last_id] = {

@@ -89,7 +89,9 @@ def change(change_id: int, op: str, key: int, **values) -> dict:
 
 
 def create(change_id: int, key: int, a: int, b: int, **values) -> dict:
-    return change(change_id, "create", key, **{"contact_id_a": a, "contact_id_b": b, "relationship_type_id": 1, **values})
+    return change(
+        change_id, "create", key, **{"contact_id_a": a, "contact_id_b": b, "relationship_type_id": 1, **values}
+    )
 
 
 def request(request_id: int, action: str, **values) -> dict:

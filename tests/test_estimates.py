@@ -7,14 +7,7 @@ from kithgate.operators import group_estimates
 from kithgate.queries import audits, audits_sql, groups, groups_sql
 from tests.support import rows_of, run_sql
 
-
-@pytest.fixture(params=["delivered", "odd", "odd as if large"])
-def session_and_source(request, spark, large_spark, data_folder, odd_source):
-    return {
-        "delivered": (spark, str(data_folder / "sf0.1")),
-        "odd": (spark, odd_source),
-        "odd as if large": (large_spark, odd_source),
-    }[request.param]
+on_all_data = pytest.mark.parametrize(("session", "data"), [("small", "sf0.1"), ("small", "odd"), ("large", "odd")])
 
 
 def estimates_and_truths(frame, sql: str, source: str) -> list[tuple]:
@@ -24,22 +17,28 @@ def estimates_and_truths(frame, sql: str, source: str) -> list[tuple]:
     return [(*row, truth[-1]) for row, truth in zip(estimated, exact)]
 
 
-def test_reach_sizes(session_and_source):
-    spark, source = session_and_source
+@pytest.mark.concurrent
+@on_all_data
+def test_reach_sizes(sessions, sources, session, data):
+    spark, source = sessions[session], sources[data]
     rows = estimates_and_truths(audits.approx_reach_sizes(spark, source), audits_sql.EXACT_REACH_SIZES, source)
     for _, direct, estimate, truth in rows:
         assert estimate >= direct and abs(estimate - truth) <= max(0.1 * truth, 1)
 
 
-def test_group_audiences(session_and_source):
-    spark, source = session_and_source
+@pytest.mark.concurrent
+@on_all_data
+def test_group_audiences(sessions, sources, session, data):
+    spark, source = sessions[session], sources[data]
     rows = estimates_and_truths(groups.approx_group_audiences(spark, source), groups_sql.EXACT_GROUP_AUDIENCES, source)
     for *_, estimate, truth in rows:
         assert abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
-def test_group_overlap(session_and_source):
-    spark, source = session_and_source
+@pytest.mark.concurrent
+@on_all_data
+def test_group_overlap(sessions, sources, session, data):
+    spark, source = sessions[session], sources[data]
     rows = estimates_and_truths(groups.approx_group_overlap(spark, source), groups_sql.EXACT_GROUP_OVERLAP, source)
     for _, _, *sizes, estimate, truth in rows:
         assert 0 <= estimate <= min(sizes) and abs(estimate - truth) <= 0.1 * truth + 0.01 * min(sizes) + 1
@@ -48,7 +47,9 @@ def test_group_overlap(session_and_source):
 def test_overlap_of_groups_far_larger_than_a_signature(spark):
     # Group n holds the multiples of n.
     people = 600_000
-    members = spark.range(people).selectExpr("id AS contact_id", "explode(array(1L, 3L, 50L)) AS group_id", "'Added' AS status")
+    members = spark.range(people).selectExpr(
+        "id AS contact_id", "explode(array(1L, 3L, 50L)) AS group_id", "'Added' AS status"
+    )
     frames = {
         "group_contact": members.where("contact_id % group_id = 0"),
         "contact_group": spark.range(51).selectExpr("id", "true AS is_active"),
@@ -59,11 +60,15 @@ def test_overlap_of_groups_far_larger_than_a_signature(spark):
         assert estimate == pytest.approx(people / a / b, rel=0.1)
 
 
-def test_subscription_lengths(session_and_source):
-    spark, source = session_and_source
+@pytest.mark.concurrent
+@on_all_data
+def test_subscription_lengths(sessions, sources, session, data):
+    spark, source = sessions[session], sources[data]
     lengths = dict(run_sql(groups_sql.EXACT_SUBSCRIPTION_LENGTHS, source)[1])
     rows = rows_of(groups.approx_subscription_lengths(spark, source))
-    assert lengths and {group: count for group, count, *_ in rows} == {group: len(held) for group, held in lengths.items()}
+    assert lengths and {group: count for group, count, *_ in rows} == {
+        group: len(held) for group, held in lengths.items()
+    }
     for group, count, *estimates in rows:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in lengths[group]

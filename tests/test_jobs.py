@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from kithgate import Store
 from kithgate.jobs import groups, intake, memberships, merging, upkeep
+from kithgate.queries.common import trial_store
 from tests.support import NOON, TODAY, change, contacts, create, request, rows_of, snapshot, tie
 
 STORED_TABLES = ("contact", "contact_relationship", "membership", "group_contact", "subscription_history")
@@ -32,9 +32,10 @@ REPEATABLE_JOBS = {
 }
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", REPEATABLE_JOBS)
-def test_a_second_run_changes_nothing(spark, odd_source, tmp_path, name):
-    store = Store(spark, str(tmp_path), odd_source)
+def test_a_second_run_changes_nothing(spark, odd_source, name):
+    store = trial_store(spark, odd_source)
     feeds = store.latest().tables
     before = snapshot(store, *STORED_TABLES)
     REPEATABLE_JOBS[name](store, feeds)
@@ -44,7 +45,14 @@ def test_a_second_run_changes_nothing(spark, odd_source, tmp_path, name):
 
 
 def membership(key: int, holder: int, owner: int | None = None, **values) -> dict:
-    return {"id": key, "contact_id": holder, "owner_membership_id": owner, "membership_type_id": 1, "status": "New", **values}
+    return {
+        "id": key,
+        "contact_id": holder,
+        "owner_membership_id": owner,
+        "membership_type_id": 1,
+        "status": "New",
+        **values,
+    }
 
 
 @pytest.fixture
@@ -107,7 +115,13 @@ def test_forms_are_stored_under_new_ids_with_forced_permissions(workplace):
 
     store = workplace(
         contact_relationship=[tie(40, 2, 1)],
-        user_request=[form(1, 2, "1_a_b"), form(2, 5, "1_b_a"), form(3, 4, "1_b_a"), form(4, 9, "1_b_a"), form(5, 3, "1")],
+        user_request=[
+            form(1, 2, "1_a_b"),
+            form(2, 5, "1_b_a"),
+            form(3, 4, "1_b_a"),
+            form(4, 9, "1_b_a"),
+            form(5, 3, "1"),
+        ],
     )
     intake.ingest_forms(store, store.latest().tables.user_request)
     version = store.latest()
@@ -116,7 +130,11 @@ def test_forms_are_stored_under_new_ids_with_forced_permissions(workplace):
         (41, 5, False, True),
         (42, 4, False, True),
     ]
-    assert rows_of(version.read("form_refused"), "request_id", "outcome") == [(1, "duplicate"), (4, "invalid"), (5, "malformed")]
+    assert rows_of(version.read("form_refused"), "request_id", "outcome") == [
+        (1, "duplicate"),
+        (4, "invalid"),
+        (5, "malformed"),
+    ]
 
 
 def test_a_create_that_matches_only_a_refused_one_is_stored(workplace):
@@ -131,7 +149,10 @@ def test_a_create_that_matches_only_a_refused_one_is_stored(workplace):
     outcomes = intake.ingest_creates(store, store.latest().tables.relationship_change)
     assert rows_of(outcomes, "change_id", "outcome") == [(1, "valid"), (2, "duplicate"), (3, "valid"), (4, "duplicate")]
     version = store.latest()
-    assert rows_of(version.tables.contact_relationship, "id", "is_active", "description") == [(11, True, ""), (13, True, "")]
+    assert rows_of(version.tables.contact_relationship, "id", "is_active", "description") == [
+        (11, True, ""),
+        (13, True, ""),
+    ]
     assert rows_of(version.read("create_counts")) == [("duplicate", 2), ("valid", 2)]
 
 
@@ -180,7 +201,12 @@ def test_removal_records_opt_outs_drops_rows_and_logs_in_order(make_store):
         contact_group=[{"id": 1}],
         group_contact=[{"id": key, "group_id": 1, "contact_id": key, "status": "Added"} for key in (1, 2)],
         subscription_history=[{"id": 70, "group_id": 1, "contact_id": 1}],
-        user_request=[removal(1, 3, method="Web", tracking="t"), removal(2, 9), removal(3, 2, status="Deleted"), removal(4, 1)],
+        user_request=[
+            removal(1, 3, method="Web", tracking="t"),
+            removal(2, 9),
+            removal(3, 2, status="Deleted"),
+            removal(4, 1),
+        ],
     )
     assert rows_of(groups.remove_from_groups(store, store.latest().tables.user_request)) == [(1, 1, 3, 1, 1)]
     version = store.latest()

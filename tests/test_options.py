@@ -10,7 +10,13 @@ from tests.support import TODAY, contacts, frame_of, request, rows_of, tie, user
 TYPES = [
     {"id": 1, "name_a_b": "knows", "name_b_a": "known by", "label_a_b": "Knows", "label_b_a": "Knows"},
     {"id": 2, "label_a_b": "Works at", "label_b_a": "Employs", "contact_type_b": "Organization"},
-    {"id": 3, "label_a_b": "Tutors", "label_b_a": "Learns", "contact_sub_type_a": "Staff", "contact_sub_type_b": "Pupil"},
+    {
+        "id": 3,
+        "label_a_b": "Tutors",
+        "label_b_a": "Learns",
+        "contact_sub_type_a": "Staff",
+        "contact_sub_type_b": "Pupil",
+    },
 ]
 
 
@@ -28,7 +34,9 @@ TYPES = [
 def test_type_menu(make_tables, options, expected):
     tables = make_tables(contact=contacts(1, contact_sub_type=["Staff"]), relationship_type=TYPES)
     menu = type_rules.applicable_types(tables.contact, tables.relationship_type, **options)
-    assert [f"{kind}_{way}" for _, kind, way in rows_of(menu, "position", "relationship_type_id", "direction")] == expected
+    assert [
+        f"{kind}_{way}" for _, kind, way in rows_of(menu, "position", "relationship_type_id", "direction")
+    ] == expected
 
 
 def test_lookup_ignores_null_and_repeated_keys(spark):

@@ -64,7 +64,9 @@ def test_strong_components(any_spark):
     arcs = random_arcs(3, 16, 26) + linked_cycles
     reach = {node: breadth_first(arcs, node) for arc in arcs for node in arc}
     expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
-    assert sets_of(strong_components(frame_of(any_spark, ARCS, arcs))) == {nodes for nodes in expected if len(nodes) > 1}
+    assert sets_of(strong_components(frame_of(any_spark, ARCS, arcs))) == {
+        nodes for nodes in expected if len(nodes) > 1
+    }
 
 
 def test_follow_links_tells_long_chains_from_rings(spark):
@@ -76,9 +78,13 @@ def test_follow_links_tells_long_chains_from_rings(spark):
 
 @pytest.mark.parametrize("small_rows", [0, 40, 10_000])
 def test_look_back_over_hot_and_ordinary_groups(session_with, small_rows):
-    spark = session_with({"spark.kithgate.smallRows": small_rows, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    spark = session_with(
+        {"spark.kithgate.smallRows": small_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
     random = Random(4)
-    rows = [(random.choice([1, 1, None, n % 60]), n, random.choice([None, None, random.randint(-9, 9)])) for n in range(400)]
+    rows = [
+        (random.choice([1, 1, None, n % 60]), n, random.choice([None, None, random.randint(-9, 9)])) for n in range(400)
+    ]
     seen, expected = defaultdict(list), {}
     for key, n, value in rows:
         earlier = seen[key]
@@ -98,7 +104,14 @@ def test_numbering_has_no_gaps(any_spark):
 def test_pages_across_block_boundaries(any_spark):
     size = 2 * BLOCK_ROWS + 5
     rows = any_spark.range(size).selectExpr("1 AS list", "id AS item")
-    pages = [(1, 1, 3, 100), (2, 1, None, None), (3, 1, 0, BLOCK_ROWS), (4, 1, 2, size), (5, 1, 3, BLOCK_ROWS), (6, 2, 1, 9)]
+    pages = [
+        (1, 1, 3, 100),
+        (2, 1, None, None),
+        (3, 1, 0, BLOCK_ROWS),
+        (4, 1, 2, size),
+        (5, 1, 3, BLOCK_ROWS),
+        (6, 2, 1, 9),
+    ]
     requests = frame_of(any_spark, "request int, list int, page int, page_size int", pages)
     cut = cut_pages(rows, requests, ["list"], ["item"]).groupBy("request", "total")
     assert rows_of(cut.agg(F.min("position"), F.max("item"), F.count("*"))) == [
@@ -112,7 +125,9 @@ def test_pages_across_block_boundaries(any_spark):
 def test_short_routes(spark):
     first, second, pairs = random_arcs(5, 8, 25), random_arcs(6, 8, 25), random_arcs(7, 9, 60)
     routes = short_routes(
-        frame_of(spark, "a bigint, b bigint", pairs), "a", "b", frame_of(spark, ARCS, first), frame_of(spark, ARCS, second)
+        frame_of(
+            spark, "a bigint, b bigint", pairs
+        ), "a", "b", frame_of(spark, ARCS, first), frame_of(spark, ARCS, second)
     )
     direct = [(*pair, 1) for pair in pairs if pair in first]
     two_hops = [(a, b, 2) for a, b in pairs for source, via in first if source == a and (via, b) in second]
@@ -133,5 +148,10 @@ def test_join_during(spark):
         "closes",
     )
     assert rows_of(joined, "key", "t", "opens", "closes") == sorted(
-        (key, t, opens, closes) for key, t in points for other, opens, closes in spans if key == other and opens < t < closes
+        (
+            key,
+            t,
+            opens,
+            closes,
+        ) for key, t in points for other, opens, closes in spans if key == other and opens < t < closes
     )

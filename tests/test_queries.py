@@ -1,14 +1,13 @@
 """Every query that has a DuckDB statement, against that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from kithgate.queries.catalog import all_queries
-from tests.odd_tables import OddTables
-from tests.support import assert_matches_sql, plan_of, write_source
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
@@ -30,31 +29,22 @@ SIZE_DEPENDENT = (
     "mailings_without_consent",
 )
 
+# These loop, or count what they have staged, and must also end on no rows at all.
+ITERATIVE = ("access_closure", "access_islands", "grant_cycles", "membership_chains", "toggle_relationships")
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_folder, odd_source, name):
-    def check(source: str) -> None:
-        result = QUERIES[name](spark, source)
-        assert_matches_sql(result, STATEMENTS[name], source)
-        for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-            assert operator not in plan_of(result)
+CASES = [
+    *((name, "large", "odd") for name in SIZE_DEPENDENT),
+    *((name, "small", source) for name in reversed(STATEMENTS) for source in ("sf0.01", "odd")),
+    *((name, "small", "empty") for name in (*ITERATIVE, "load_snapshot")),
+]
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [str(data_folder / "sf0.01"), odd_source]))
 
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_input_give_the_same_rows(large_spark, tmp_path, name):
-    source = write_source(tmp_path, OddTables(seed=2).rows())
-    assert_matches_sql(QUERIES[name](large_spark, source), STATEMENTS[name], source)
-
-
-@pytest.mark.parametrize(
-    "name", ["access_closure", "access_islands", "grant_cycles", "load_snapshot", "toggle_relationships"]
-)
-def test_empty_tables(spark, make_source, name):
-    source = make_source()
-    assert_matches_sql(QUERIES[name](spark, source), STATEMENTS[name], source)
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("name", "session", "source"), CASES)
+def test_query_matches_its_statement(sessions, sources, name, session, source):
+    result = QUERIES[name](sessions[session], sources[source])
+    assert_matches_sql(result, STATEMENTS[name], sources[source])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 def test_only_estimates_models_and_the_replay_lack_a_statement():

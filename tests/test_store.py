@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 
 from kithgate import Store, Tables
 from kithgate.jobs import intake, loading
+from kithgate.plans.staging import scratch_path
+from kithgate.queries.common import trial_store
 from kithgate.sources.exports import FORMATS
-from kithgate.sources.schemas import SchemaMismatch
+from kithgate.sources.schemas import SCHEMAS, SchemaMismatch
 from kithgate.sources.store import MAX_MERGES, Append, Merge
 from kithgate.sources.tables import table_path
 from tests.support import arrow_schema, change, contacts, frame_of, rows_of, snapshot, tie
@@ -38,7 +40,10 @@ def test_many_merges_are_folded_into_one_table(spark, store):
     for n in range(MAX_MERGES + 2):
         store.latest().publish({"t": Merge(["id"], pairs(spark, (0, str(n)), (n + 1, "new")))})
     assert len(store.latest().entries["t"]["parts"]) == 1
-    assert rows_of(store.latest().read("t")) == [(0, str(MAX_MERGES + 1)), *((n + 1, "new") for n in range(MAX_MERGES + 2))]
+    assert rows_of(store.latest().read("t")) == [
+        (0, str(MAX_MERGES + 1)),
+        *((n + 1, "new") for n in range(MAX_MERGES + 2)),
+    ]
 
 
 def test_a_failed_job_publishes_none_of_its_tables(spark, store):
@@ -84,13 +89,27 @@ def test_load_refuses_missing_and_mistyped_columns(store, make_source, columns):
     assert store.latest().number == 0
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("file_format", FORMATS)
-def test_export_and_import_lose_nothing(spark, store, odd_source, tmp_path, file_format):
-    original = Store(spark, str(tmp_path / "original"), odd_source)
-    loading.export_relationships(original, str(tmp_path / "export"), file_format)
-    loading.import_relationships(store, str(tmp_path / "export"), file_format)
-    assert snapshot(store, "contact_relationship") == snapshot(original, "contact_relationship")
-    assert store.latest().read("relationship_import_reject").isEmpty()
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_export_and_import_lose_nothing(spark, odd_source, table, file_format):
+    store, folder = trial_store(spark, odd_source), scratch_path(spark)
+    original = snapshot(store, table)
+    loading.export_table(store, table, folder, file_format)
+    loading.import_table(store, table, folder, file_format)
+    assert snapshot(store, table) == original
+    assert store.latest().read(f"{table}_reject").isEmpty()
+
+
+def test_import_unpacks_lists(store, tmp_path):
+    export = tmp_path / "types.csv"
+    export.write_text(
+        "id,name,relationship_type_id,relationship_direction\n1,Family,\x012\x016\x01,a_b\x01b_a\n2,Work,5,"
+    )
+    assert rows_of(loading.import_table(store, "membership_type", str(export), "csv")) == [
+        (1, "Family", [2, 6], ["a_b", "b_a"]),
+        (2, "Work", [5], None),
+    ]
 
 
 # The damaged lines are made up for the test.
@@ -116,8 +135,9 @@ DAMAGED_EXPORTS = {
 def test_import_sets_bad_lines_aside(store, tmp_path, file_format):
     export = tmp_path / f"export.{file_format}"
     export.write_text("\n".join(DAMAGED_EXPORTS[file_format]))
-    assert rows_of(loading.import_relationships(store, str(export), file_format), "id", "description") == [(1, "fine")]
-    rejects = dict(rows_of(store.latest().read("relationship_import_reject")))
+    imported = loading.import_table(store, "contact_relationship", str(export), file_format)
+    assert rows_of(imported, "id", "description") == [(1, "fine")]
+    rejects = dict(rows_of(store.latest().read("contact_relationship_reject")))
     assert set(rejects) == {"unreadable", "start_date", "is_active"}
     assert "cut off" in rejects["unreadable"] and "20230229" in rejects["start_date"]
 

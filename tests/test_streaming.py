@@ -38,7 +38,11 @@ def test_late_changes_give_the_table_that_timely_ones_would(make_store, deliver)
         table = store.latest().tables.contact_relationship
         return rows_of(table, "id", "description", "is_permission_a_b", "is_permission_b_a")
 
-    early = [change(9, "delete", 1), change(8, "edit", 3, description="edited"), change(7, "edit", 2, description="new")]
+    early = [
+        change(9, "delete", 1),
+        change(8, "edit", 3, description="edited"),
+        change(7, "edit", 2, description="new"),
+    ]
     assert follow(*early) == [(2, "new", True, None)]
     assert rows_of(store.latest().read("relationship_set_aside"), "id", "outcome") == [(3, "unknown_id")]
 
