@@ -98,7 +98,7 @@ def _log(changes: DataFrame, order: Sequence[str], tables: Tables) -> DataFrame:
 def _status_updates(logged: DataFrame, tables: Tables, drops_row: str = "false") -> dict[str, Change]:
     rows = group_writes.final_statuses(logged, tables.group_contact)
     return {
-        "group_contact": Merge(PAIR, rows.where(f"NOT ({drops_row})"), logged.where(drops_row)),
+        "group_contact": Merge(PAIR, rows.where(f"NOT ({drops_row})"), rows.where(drops_row)),
         "subscription_history": Append(logged.select(*SCHEMAS["subscription_history"])),
     }
 

@@ -134,17 +134,17 @@ def grant_cycles(tables: Tables, as_of: date) -> DataFrame:
 
 def access_islands(tables: Tables, as_of: date) -> DataFrame:
     """The island of every undeleted contact: all that grants connect it with, in either direction."""
-    members = stage(
+    members = stage_as_table(
         tables.contact.where("NOT is_deleted")
         .selectExpr("id AS node")
         .join(connected_components(_arcs_between_undeleted(tables, as_of)), "node", "left")
         .join(tables.capability.selectExpr("user_id AS node", "true AS is_user"), "node", "left")
-        .selectExpr("node", "coalesce(component, node) AS component", "is_user")
+        .selectExpr("*", "if(component IS NULL, node, NULL) AS alone")
     ).frame
-    islands = members.groupBy("component").agg(
+    islands = members.groupBy("component", "alone").agg(
         F.expr("min(node) AS island_id"), F.expr("count(1) AS island_size"), F.expr("count(is_user) AS island_users")
     )
-    return split_join(members, islands, ["component"]).selectExpr(
+    return split_join(members, islands, ["component", "alone"]).selectExpr(
         "node AS contact_id", "island_id", "island_size", "island_users"
     )
 
@@ -165,7 +165,7 @@ def _arcs_between_undeleted(tables: Tables, as_of: date) -> DataFrame:
     arcs = grant_arcs(tables.contact_relationship, as_of).select("source_id", "target_id")
     for end in arcs.columns:
         arcs = arcs.join(undeleted.toDF(end), end, "left_semi")
-    return stage_as_table(arcs).frame
+    return arcs
 
 
 def _differences(reached: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def overlaps(tables: Tables, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
     )
     sizes = broadcast_if_small(numbered(counted, [], ["members", "group_id"], "size_rank"), counted.rows)
     sized = members.join(sizes, "group_id")
-    signatures = sized.where(f"pmod(xxhash64(contact_id), members) < {signature_size:d}")
+    signatures = sized.where(f"xxhash64(contact_id) / pow(2, 64) + 0.5 <= {signature_size:d} / members")
     # A group meets itself as well, which gives the size of its signature.
     hits = stage(
         signatures.selectExpr("contact_id", "size_rank AS smaller")

@@ -1,5 +1,6 @@
 """The access policy: users' rights and the grant graph combined into who may view or edit whom."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -68,11 +69,11 @@ class AccessPolicy:
         """Add `allowed`, `rule` and, for 'assigned', `depth` to rows of `user_id`, `contact_id`, `action`."""
         keys = ["user_id", "action", "contact_id"]
         screened = self._screen(requests)
-        undecided = screened.where("rule IS NULL")
+        pairs = screened.where("rule IS NULL").select(*keys).distinct()
         if self.cascade:
-            reached = self.reached(undecided.select("user_id", "action").distinct())
+            reached = self._walk(reach.within_reach, pairs)
         else:
-            reached = reach.within_two_hops(undecided.select(*keys).distinct(), self.graph, _GRANT_SERVES_ACTION)
+            reached = reach.within_two_hops(pairs, self.graph, _GRANT_SERVES_ACTION)
         return _conclude(split_join(screened, reached, keys, "left"))
 
     def decide_on_day(self, requests: DataFrame, day: str) -> DataFrame:
@@ -88,11 +89,8 @@ class AccessPolicy:
 
     def reached(self, asks: DataFrame) -> DataFrame:
         """The ids that the grants lead to for distinct (`user_id`, `action`) pairs, whatever their rights."""
-        lanes = self.graph.selectExpr("*", "explode(array_distinct(array(false, can_edit))) AS is_edit")
         walk = reach.access_closure if self.cascade else reach.inherited_access
-        return walk(asks.selectExpr("user_id", "action = 'edit' AS is_edit"), lanes, ["is_edit"]).selectExpr(
-            "user_id", "if(is_edit, 'edit', 'view') AS action", "contact_id", "depth"
-        )
+        return self._walk(walk, asks.select("user_id", "action"))
 
     def permitted(self, asks: DataFrame | None = None) -> DataFrame:
         """Every allowed (`user_id`, `action`, `contact_id`), with the contact's `is_deleted`.
@@ -134,6 +132,12 @@ class AccessPolicy:
         assigned = self.reached_neighbours(viewers.where("on_assigned").select("user_id", "anchor_id"), links)
         return lookup(own, links).unionByName(assigned).distinct()
 
+    def _walk(self, walk: Callable[..., DataFrame], asks: DataFrame) -> DataFrame:
+        """Run a function of `reach` for both actions at once: viewing over all grants, editing over edit grants."""
+        lanes = self.graph.selectExpr("*", "explode(array_distinct(array(false, can_edit))) AS is_edit")
+        walked = walk(asks.selectExpr("* EXCEPT (action)", "action = 'edit' AS is_edit"), lanes, ["is_edit"])
+        return walked.selectExpr("user_id", "if(is_edit, 'edit', 'view') AS action", "contact_id", "depth")
+
     def _screen(self, requests: DataFrame) -> DataFrame:
         contacts = self.tables.contact.selectExpr("id AS contact_id", "is_deleted IS NOT FALSE AS is_hidden")
         return stage(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.filters import lookup
-from kithgate.plans.joins import FanOut, split_join
+from kithgate.plans.joins import FanOut, find_hubs, split_join
 from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import Staged, stage
 from kithgate.plans.traversal import fewest_hops, shortest_paths
@@ -69,6 +69,30 @@ def within_two_hops(pairs: DataFrame, graph: DataFrame, usable: str = "true") ->
     return routes.groupBy(*pairs.columns).agg(F.expr("min(hops) AS depth"))
 
 
+def within_reach(pairs: DataFrame, graph: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of `pairs` whose contact is any number of grants from their user, with `depth`.
+
+    Users are followed only as far as the first hubs on their way. What lies beyond a hub is listed once, for
+    the hub, and not again for each of the users who reach it.
+    """
+    user, pair = ["user_id", *lanes], ["user_id", *lanes, "contact_id"]
+    users = pairs.select(*user).distinct()
+    hubs = find_hubs(graph.where("relays"), ["source_id"])
+    if not hubs.rows:
+        return lookup(access_closure(users, graph, lanes), pairs)
+
+    up_to_hubs = graph.join(hubs.hinted, "source_id", "left").withColumn("relays", F.expr("relays AND count IS NULL"))
+    near = access_closure(users, up_to_hubs, lanes)
+    to_hubs = near.join(hubs.hinted, F.expr("contact_id = source_id")).selectExpr(*user, "source_id", "depth AS lead")
+    beyond = access_closure(to_hubs.selectExpr("source_id AS user_id", *lanes).distinct(), graph, lanes)
+    through_hubs = (
+        pairs.join(to_hubs, user)
+        .join(beyond.withColumnRenamed("user_id", "source_id"), ["source_id", *lanes, "contact_id"])
+        .selectExpr(*pair, "lead + depth AS depth")
+    )
+    return lookup(near, pairs).unionByName(through_hubs).groupBy(*pair).agg(F.expr("min(depth) AS depth"))
+
+
 def neighbours_within_two_hops(asks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
     """For each (`user_id`, `anchor_id`), the anchor's linked contacts that are within two hops of the user.
 

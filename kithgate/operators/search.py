@@ -1,8 +1,6 @@
 """Running many contact searches at once, under access control.
 
-Requests that ask the same of the same contacts share one search. A search is not tried on every contact
-that its user sees: the contacts are described by terms, as in an inverted index, and each search looks up
-the term of its most selective criterion.
+Requests that ask the same of the same contacts share one search, which is matched and sorted once.
 """
 
 from dataclasses import dataclass
@@ -13,23 +11,18 @@ from pyspark.sql import functions as F
 
 from kithgate.functions.dates import date_literal, has_status
 from kithgate.operators.feeds import distinct_requests
-from kithgate.operators.filters import lookup
 from kithgate.operators.policy import AccessPolicy
-from kithgate.plans.joins import split_join, union_all
+from kithgate.operators.search_matching import CRITERIA, find_matches
+from kithgate.plans.joins import split_join
 from kithgate.plans.ordering import numbered
 from kithgate.plans.paging import cut_pages
 from kithgate.plans.staging import stage, stage_as_table
 from kithgate.sources.tables import Tables
 
-# Names are indexed by their substrings of up to this many characters.
-GRAM_LENGTH = 3
-
 # The kinds of record that a search can show, and the statuses of a mailing that its recipient acted on.
 RECORD_TYPES = ("contribution", "participant", "activity", "case", "mailing")
 ENGAGED_MAILING_STATUSES = ("Opened", "Clicked", "Replied")
 
-_CRITERIA = ("in_group", "fragment", "tag", "of_type")
-
 _FORM_CRITERIA = (
     "nullif(lower(params['name']), '') AS fragment",
     "nullif(params['tag'], '') AS tag",
@@ -138,21 +131,10 @@ def run_searches(requests: DataFrame, policy: AccessPolicy, among: Column | str
     scoped = requests.join(policy.rights.where("action = 'view'"), "user_id").selectExpr(
         *requests.columns, "if(on_all, NULL, user_id) AS viewer_id", "wants_deleted AND on_deleted AS is_deleted"
     )
-    same_search = ["viewer_id", "is_deleted", "needs_any", *_CRITERIA]
+    same_search = ["viewer_id", "is_deleted", "needs_any", *CRITERIA]
     ids = scoped.groupBy(*same_search).agg(F.expr("min(request_id) AS search_id"))
     shared = stage_as_table(split_join(scoped, ids, same_search)).frame
-    probes = stage_as_table(_probes(shared.where("request_id = search_id"))).frame
-    matches = (
-        split_join(_terms(probes, policy, among), probes, ["viewer_id", "is_deleted", "field", "term"])
-        .where(
-            """(fragment IS NULL OR contains(sort_key, fragment))
-               AND (tag IS NULL OR array_contains(tags, tag))
-               AND (of_type IS NULL OR contact_type = of_type)"""
-        )
-        .select("search_id", "contact_id", "sort_name", "sort_key")
-        .distinct()
-    )
-    return SearchResults(shared, matches, policy)
+    return SearchResults(shared, find_matches(shared.where("request_id = search_id"), policy, among), policy)
 
 
 def searchable_records(tables: Tables, first_day: date, last_day: date) -> DataFrame:
@@ -166,63 +148,3 @@ def searchable_records(tables: Tables, first_day: date, last_day: date) -> DataF
         .union(memberships)
         .where(f"record_date BETWEEN {date_literal(first_day)} AND {date_literal(last_day)}")
     )
-
-
-def _probes(searches: DataFrame) -> DataFrame:
-    """Rewrite searches as conjunctions, each with the `field` and `term` to look it up by.
-
-    A search for any of several criteria becomes one conjunction per criterion. A group always serves as
-    the lookup, so what is left to verify can be read off the contact's own row.
-    """
-    used = f"array_compact(array({', '.join(f'if({name} IS NULL, NULL, {name!r})' for name in _CRITERIA)}))"
-    gram = f"left(fragment, {GRAM_LENGTH})"
-    field = f"""
-        CASE WHEN in_group IS NOT NULL THEN 'group'
-             WHEN fragment IS NOT NULL THEN 'gram' || length({gram})
-             WHEN tag IS NOT NULL THEN 'tag'
-             WHEN of_type IS NOT NULL THEN 'type'
-             ELSE 'anyone'
-        END AS field"""
-    return (
-        searches.selectExpr("*", f"explode_outer(if(needs_any, {used}, NULL)) AS alone")
-        .selectExpr(
-            "search_id",
-            "viewer_id",
-            "is_deleted",
-            *(f"if(alone != '{name}', NULL, {name}) AS {name}" for name in _CRITERIA),
-        )
-        .selectExpr("*", field, f"coalesce(string(in_group), {gram}, tag, of_type, '') AS term")
-    )
-
-
-def _terms(probes: DataFrame, policy: AccessPolicy, among: Column | str) -> DataFrame:
-    """The terms of the contacts that each viewer sees, but only for the fields that the viewer looks up.
-
-    All users who see everyone share the null viewer.
-    """
-    tables = policy.tables
-    permitted = policy.permitted(probes.selectExpr("viewer_id AS user_id", "'view' AS action"))
-    contacts = tables.contact.where(among).selectExpr(
-        "id AS contact_id", "is_deleted", "sort_name", "tags", "contact_type"
-    )
-    seen = union_all(
-        [contacts, permitted.selectExpr("user_id AS viewer_id", "contact_id").join(contacts, "contact_id")]
-    )
-    fields = probes.select("viewer_id", "is_deleted", "field").distinct()
-    members = lookup(tables.group_contact.where("status = 'Added'"), probes.selectExpr("in_group AS group_id"))
-    gram_length = "try_cast(right(field, 1) AS int)"
-    term_count = f"CASE field WHEN 'tag' THEN size(tags) ELSE length(sort_key) - {gram_length} + 1 END"
-    term = f"""
-        CASE field WHEN 'group' THEN string(group_id)
-                   WHEN 'tag' THEN get(tags, place - 1)
-                   WHEN 'type' THEN contact_type
-                   WHEN 'anyone' THEN ''
-                   ELSE substring(sort_key, place, {gram_length})
-        END AS term"""
-    return (
-        split_join(seen, fields, ["viewer_id", "is_deleted"])
-        .join(members.selectExpr("contact_id", "'group' AS field", "group_id"), ["contact_id", "field"], "left")
-        .selectExpr("*", "lower(sort_name) AS sort_key")
-        .selectExpr("*", f"explode(sequence(1, greatest({term_count}, 1))) AS place")
-        .selectExpr("*", term)
-    )

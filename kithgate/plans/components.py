@@ -8,33 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.plans.joins import split_join, union_all
-from kithgate.plans.staging import Staged, broadcast_if_small, stage, stage_as_table
-from kithgate.plans.traversal import propagate
+from kithgate.plans.staging import Staged, stage, stage_as_table
+from kithgate.plans.traversal import HOPS_PER_SMALL_PASS, propagate, take_hops
+
+HOPS_PER_LARGE_PASS = 2
 
 
 def connected_components(arcs: DataFrame) -> DataFrame:
     """The `component` of every `node` that has an arc to or from another node, whatever the direction.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its lowest-hashing
-    neighbour and the graph shrinks by a constant factor, so passes grow with the logarithm of its size.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the lowest hash within a few
+    hops, and nodes that agree become one node of the next, much smaller graph. Passes therefore grow with
+    the logarithm of the graph's size, not with its diameter.
     """
-    edges = _undirected(arcs)
-    contractions: list[DataFrame] = []
-    while edges.rows:
-        joined = _join_neighbours(edges.frame, seed=len(contractions))
-        contractions.append(joined)
-        edges = _undirected(
-            edges.frame.join(joined.selectExpr("node AS source_id", "component AS new_source"), "source_id")
-            .join(joined.selectExpr("node AS target_id", "component AS new_target"), "target_id")
+    edges = _both_ways(arcs)
+    levels: list[DataFrame] = []
+    while not levels or edges.rows:
+        hashed = edges.frame.selectExpr("source_id AS node", "xxhash64(source_id) AS value", "true AS is_new")
+        hops = HOPS_PER_SMALL_PASS if edges.is_small else HOPS_PER_LARGE_PASS
+        lowest = stage_as_table(take_hops(hashed.distinct(), edges, "value", hops).drop("is_new"))
+        levels.append(lowest.frame.selectExpr("*", f"struct({len(levels)} AS level, value) AS component"))
+        edges = _both_ways(
+            edges.frame.where("source_id < target_id")
+            .join(lowest.hinted.toDF("source_id", "new_source"), "source_id")
+            .join(lowest.hinted.toDF("target_id", "new_target"), "target_id")
             .selectExpr("new_source AS source_id", "new_target AS target_id")
         )
-    if not contractions:
-        return edges.frame.selectExpr("source_id AS node", "target_id AS component")
 
-    labels = contractions.pop()
-    for finer in reversed(contractions):
-        labels = _relabel(finer, labels)
-    return labels
+    labels = levels.pop()
+    for finer in reversed(levels):
+        coarser = labels.selectExpr("node AS value", "component AS merged")
+        labels = finer.join(coarser, "value", "left").selectExpr("node", "coalesce(merged, component) AS component")
+    return labels.select("node", "component")
 
 
 def strong_components(arcs: DataFrame) -> DataFrame:
@@ -44,12 +49,12 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     two agree, the node shares a cycle with that label's owner. An arc whose ends disagree on either
     label is on no cycle, which cuts what remains into small pieces for the next pass.
     """
-    remaining = stage_as_table(_without_dead_ends(arcs.where("source_id != target_id")))
+    remaining = stage_as_table(_without_dead_ends(stage_as_table(arcs.where("source_id != target_id")).frame))
     components = [remaining.frame.selectExpr("source_id AS node", "target_id AS component").limit(0)]
     while remaining.rows:
         labels = _lowest_labels(remaining)
         components.append(labels.frame.where("upstream = downstream").selectExpr("node", "upstream AS component"))
-        undecided = broadcast_if_small(labels.frame.where("upstream != downstream"), labels.rows)
+        undecided = labels.hinted.where("upstream != downstream")
         inside = remaining.frame.join(undecided.withColumnRenamed("node", "source_id"), "source_id").join(
             undecided.withColumnRenamed("node", "target_id"), ["target_id", "upstream", "downstream"], "left_semi"
         )
@@ -57,32 +62,14 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     return union_all(components)
 
 
-def _undirected(arcs: DataFrame) -> Staged:
+def _both_ways(arcs: DataFrame) -> Staged:
     return stage_as_table(
         arcs.where("source_id != target_id")
-        .selectExpr("least(source_id, target_id) AS source_id", "greatest(source_id, target_id) AS target_id")
+        .selectExpr("stack(2, source_id, target_id, target_id, source_id) AS (source_id, target_id)")
         .distinct()
     )
 
 
-def _join_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node to the lowest-hashing node around it, and on to the one that that node chose."""
-    lower = f"if(xxhash64({seed}, source_id) < xxhash64({seed}, target_id), source_id, target_id)"
-    choices = (
-        edges.selectExpr("explode(array(source_id, target_id)) AS node", f"{lower} AS candidate")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
-    )
-    return stage_as_table(_relabel(choices, choices)).frame
-
-
-def _relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
-    merged = coarser.selectExpr("node AS component", "component AS merged")
-    return split_join(labels, merged, ["component"], "left").selectExpr(
-        "node", "coalesce(merged, component) AS component"
-    )
-
-
 def _without_dead_ends(arcs: DataFrame) -> DataFrame:
     """Drop arcs that leave a node which nothing enters, or enter a node which nothing leaves."""
     entered = arcs.selectExpr("target_id AS source_id").distinct()
@@ -92,14 +79,14 @@ def _without_dead_ends(arcs: DataFrame) -> DataFrame:
 
 
 def _lowest_labels(arcs: Staged) -> Staged:
-    both_ways = arcs.frame.selectExpr(
+    lanes = arcs.frame.selectExpr(
         "stack(2, true, source_id, target_id, false, target_id, source_id) AS (is_forward, source_id, target_id)"
     )
-    seeds = both_ways.selectExpr("source_id AS node").distinct().selectExpr(
+    seeds = lanes.selectExpr("source_id AS node").distinct().selectExpr(
         "explode(array(true, false)) AS is_forward", "node", "xxhash64(node) AS value"
     )
     return stage(
-        propagate(seeds, stage(both_ways), "value", lanes=["is_forward"])
+        propagate(seeds, stage(lanes), "value", lanes=["is_forward"])
         .groupBy("node")
         .agg(
             F.expr("min(value) FILTER (WHERE is_forward) AS upstream"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.staging import broadcast_if_small, stage
+from kithgate.plans.staging import Staged, stage
 
 # A key with more rows than this is a hub. Its pieces are much smaller, so that they are many enough to
 # spread evenly when hashed to tasks.
@@ -31,6 +31,11 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.selectExpr("*", packed).join(right.selectExpr("*", packed).drop(*keys), "_key", how).drop("_key")
 
 
+def find_hubs(rows: DataFrame, keys: Sequence[str]) -> Staged:
+    """The keys that have very many rows, with their `count`."""
+    return stage(rows.groupBy(*keys).count().where(f"count > {HUB_ROWS}"))
+
+
 class FanOut:
     """One side of a many-to-many join, salted so that a hub's matches are made by many tasks.
 
@@ -41,8 +46,7 @@ class FanOut:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        hubs = rows.groupBy(*keys).count().where(f"count > {HUB_ROWS}")
-        self._hubs = stage(hubs.selectExpr(*keys, f"count DIV {ROWS_PER_PIECE} AS _salts"))
+        self._hubs = find_hubs(rows, keys)
         self._rows = self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), _salts)")
 
     def join(self, other: DataFrame) -> DataFrame:
@@ -53,8 +57,9 @@ class FanOut:
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         if not self._hubs.rows:
             return frame
+        pieces = self._hubs.hinted.selectExpr(*self._keys, f"count DIV {ROWS_PER_PIECE} AS _salts")
         return (
-            frame.join(broadcast_if_small(self._hubs.frame, self._hubs.rows), self._keys, "left")
+            frame.join(pieces, self._keys, "left")
             .fillna(1, ["_salts"])
             .selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
         )

@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -31,16 +31,21 @@ class Staged:
 
     frame: DataFrame
     rows: int
-    observed: dict[str, Any]
+    observed: dict[str, Any] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
         """Whether a single task can be trusted with all of it."""
         return self.rows <= small_rows(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The frame for use in a join: with a broadcast hint if it is provably small."""
+        return broadcast_if_small(self.frame, self.rows)
+
     def restage(self, frame: DataFrame) -> "Staged":
         """Stage a frame made from this one without adding rows. If this one is small, there is no need to."""
-        return Staged(frame, self.rows, {}) if self.is_small else stage(frame)
+        return Staged(frame, self.rows) if self.is_small else stage(frame)
 
 
 def small_rows(spark: SparkSession) -> int:

@@ -5,7 +5,6 @@ loops expand only what the previous pass found (semi-naive evaluation) and end w
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -21,6 +20,7 @@ HOPS_PER_SMALL_PASS = 7
 # A frontier is spread thinly, since a few of its rows may lead to very many.
 FRONTIER_ROWS_PER_TASK = 1000
 
+# Beyond this many, a loop's small checkpoints are merged, so that a very deep walk does not slow down.
 MAX_SMALL_PARTS = 12
 
 # A sketch has 2**11 registers, for a standard error of 2.3%. Small sets are counted almost exactly.
@@ -41,27 +41,43 @@ def propagate(
     """
     keys = [*origins, *lanes]
     links = arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id")
-    seeds = seeds.selectExpr(*keys, "node", "value", "true AS is_new")
     salted_links = None if arcs.is_small else FanOut(links, [*lanes, "node"])
 
-    found = [stage(seeds, unexpanded="count(1)")]
-    while unexpanded := found[-1].observed["unexpanded"]:
-        frontier = found[-1].frame.where("is_new")
+    found = _Findings(stage(seeds.selectExpr(*keys, "node", "value", "true AS is_new"), unexpanded="count(1)"))
+    while unexpanded := found.newest.observed["unexpanded"]:
+        frontier = found.newest.frame.where("is_new")
         if arcs.is_small:
-            frontier = _by_origin(frontier, unexpanded, origins)
-            reached = _several_hops(frontier, broadcast_if_small(links, arcs.rows), step, keys, lanes)
-        elif found[-1].is_small:
-            reached = _arrivals(broadcast_if_small(frontier, unexpanded).join(links, [*lanes, "node"]), step, keys)
+            reached = take_hops(_by_origin(frontier, unexpanded, origins), arcs, step, HOPS_PER_SMALL_PASS, lanes)
+        elif found.newest.is_small:
+            reached = _arrivals(found.newest.hinted.join(links, [*lanes, "node"]), step, keys)
         else:
             reached = _arrivals(salted_links.join(frontier), step, keys)
-        news = stage(_improvements(reached, found, [*keys, "node"]), unexpanded="count_if(is_new)")
-        found = [*_compacted(found), news]
-    return union_all(part.frame for part in found).drop("is_new")
+        found.add(stage(_improvements(reached, found.so_far, [*keys, "node"]), unexpanded="count_if(is_new)"))
+    return found.so_far.frame.drop("is_new")
 
 
-def fewest_hops(
-    first_hops: DataFrame, arcs: Staged, origins: Sequence[str], lanes: Sequence[str] = ()
-) -> DataFrame:
+def take_hops(reached: DataFrame, arcs: Staged, step: str, hops: int, lanes: Sequence[str] = ()) -> DataFrame:
+    """A fixed number of `propagate`'s hops as one plan, from the rows marked `is_new`.
+
+    Each hop reads its input once and passes it on along with what it finds, so the plan grows linearly.
+    """
+    keys = [name for name in reached.columns if name not in ("node", "value", "is_new")]
+    links = arcs.hinted.selectExpr(*lanes, "source_id AS node", "target_id", "true AS is_new")
+    held = "struct(node, value, true AS was_held)"
+    onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
+    lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
+    for _ in range(hops):
+        reached = (
+            reached.join(links, [*lanes, "node", "is_new"], "left")
+            .selectExpr(*keys, f"inline(array({held}, {onward}))")
+            .where("node IS NOT NULL")
+            .groupBy(*keys, "node")
+            .agg(*lowest)
+        )
+    return reached
+
+
+def fewest_hops(first_hops: DataFrame, arcs: Staged, origins: Sequence[str], lanes: Sequence[str] = ()) -> DataFrame:
     """Every `node` that lies at or beyond an origin's first hops, with its `depth` counted from 1."""
     seeds = first_hops.selectExpr("*", "1 AS value")
     return propagate(seeds, arcs, "value + 1", origins, lanes).withColumnRenamed("value", "depth")
@@ -69,9 +85,7 @@ def fewest_hops(
 
 def shortest_paths(starts: DataFrame, arcs: Staged, origins: Sequence[str]) -> DataFrame:
     """Extend equally long `path` arrays to every `node` in reach. Of the shortest, the lowest ids win."""
-    seeds = starts.selectExpr(
-        *origins, "element_at(path, -1) AS node", "struct(size(path) - 1 AS depth, path) AS value"
-    )
+    seeds = starts.selectExpr("*", "element_at(path, -1) AS node", "struct(size(path) - 1 AS depth, path) AS value")
     step = "struct(value.depth + 1 AS depth, array_append(value.path, target_id) AS path)"
     return propagate(seeds, arcs, step, origins).select(*origins, "node", "value.*")
 
@@ -80,32 +94,45 @@ def reach_estimates(first_hops: DataFrame, arcs: Staged) -> DataFrame:
     """Estimate, per `node` that has a first hop, how many nodes lie at or beyond its first hops.
 
     Each node keeps a HyperLogLog sketch and absorbs those of the nodes that `arcs` lead it to, as in
-    HyperANF (Boldi, Rosa and Vigna, 2011). The state is one sketch per node, however large the sets.
+    HyperANF (Boldi, Rosa and Vigna, 2011). The state is a few sketches per node, however large the sets.
     """
-    upstream = arcs.frame.selectExpr("target_id AS node", "source_id")
+    estimated = ("*", "hll_sketch_estimate(sketch) AS estimate")
+    absorb = [F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous")]
     direct = first_hops.groupBy(F.expr("source_id AS node")).agg(
         F.expr(f"hll_sketch_agg(target_id, {SKETCH_BITS}) AS sketch")
     )
-    grown = [stage(direct.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate"))]
-    while grown[-1].rows:
-        latest, held = grown[-1], union_all(part.frame for part in grown)
-        if arcs.is_small:
-            met = latest.frame.join(broadcast_if_small(upstream, arcs.rows), "node")
-        else:
-            links = stage(_near(upstream, latest, ["node"]))
-            met = latest.frame.join(broadcast_if_small(links.frame, links.rows), "node")
-            held = _near(held, replace(links, frame=links.frame.selectExpr("source_id AS node")), ["node"])
-        passed_up = met.selectExpr("source_id AS node", "sketch")
-        larger = stage(
-            union_all([held, passed_up])
-            .groupBy("node")
-            .agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous"))
-            .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate")
-            .where("estimate > previous")
-            .drop("previous")
-        )
-        grown = [*_compacted(grown), larger]
-    return union_all(part.frame for part in grown).groupBy("node").agg(F.expr("max(estimate) AS estimate"))
+    grown = _Findings(stage(direct.selectExpr(*estimated)))
+    while grown.newest.rows:
+        links, held = arcs, grown.so_far.frame
+        if not arcs.is_small:
+            links = stage(_matching(arcs.frame, ["target_id"], grown.newest, ["node"]))
+            held = _matching(held, ["node"], links, ["source_id"])
+        passed_up = grown.newest.frame.join(links.hinted, F.expr("node = target_id"))
+        merged = union_all([held, passed_up.selectExpr("source_id AS node", "sketch")]).groupBy("node").agg(*absorb)
+        grown.add(stage(merged.selectExpr(*estimated).where("estimate > previous").drop("previous")))
+    return grown.so_far.frame.groupBy("node").agg(F.expr("max(estimate) AS estimate"))
+
+
+class _Findings:
+    """What a loop has found, as one checkpoint per pass, so that no pass rewrites the earlier ones."""
+
+    def __init__(self, first: Staged):
+        self._parts = [first]
+
+    @property
+    def newest(self) -> Staged:
+        return self._parts[-1]
+
+    @property
+    def so_far(self) -> Staged:
+        return Staged(union_all(part.frame for part in self._parts), sum(part.rows for part in self._parts))
+
+    def add(self, part: Staged) -> None:
+        small = [earlier.frame for earlier in self._parts if earlier.is_small]
+        if len(small) > MAX_SMALL_PARTS:
+            self._parts = [earlier for earlier in self._parts if not earlier.is_small]
+            self._parts.append(stage(union_all(small).hint("rebalance")))
+        self._parts.append(part)
 
 
 def _arrivals(hops: DataFrame, step: str, keys: list[str]) -> DataFrame:
@@ -124,48 +151,20 @@ def _by_origin(frontier: DataFrame, rows: int, origins: Sequence[str]) -> DataFr
     return frontier.repartition(tasks, *origins)
 
 
-def _several_hops(reached: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
-    """Chain hops in one plan. Each reads its input once and passes it on along with what it finds."""
-    links = links.selectExpr("*", "true AS is_new")
-    held = "struct(node, value, true AS was_held)"
-    onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
-    lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
-    for _ in range(HOPS_PER_SMALL_PASS):
-        reached = (
-            reached.join(links, [*lanes, "node", "is_new"], "left")
-            .selectExpr(*keys, f"inline(array({held}, {onward}))")
-            .where("node IS NOT NULL")
-            .groupBy(*keys, "node")
-            .agg(*lowest)
-        )
-    return reached
-
-
-def _improvements(reached: DataFrame, found: list[Staged], keys: list[str]) -> DataFrame:
-    """The rows of `reached` that beat everything found for their key so far."""
-    if not found:
-        return reached
-    known = Staged(union_all(part.frame for part in found), sum(part.rows for part in found), {})
-    rivals = broadcast_if_small(known.frame, known.rows)
+def _improvements(reached: DataFrame, known: Staged, keys: list[str]) -> DataFrame:
+    """The rows of `reached` that beat everything known for their key."""
+    rivals = known.hinted
     if not known.is_small:
         candidates = stage(reached)
         reached = candidates.frame
         if candidates.is_small:
             # On the long tail of a walk, what is known is scanned but never shuffled.
-            rivals = _near(known.frame, candidates, keys)
+            rivals = _matching(rivals, keys, candidates, keys)
     no_better = " AND ".join([*(f"{name} = _{name}" for name in keys), "_value <= value"])
     rivals = rivals.selectExpr(*(f"{name} AS _{name}" for name in [*keys, "value"]))
     return reached.join(rivals, F.expr(no_better), "left_anti")
 
 
-def _compacted(parts: list[Staged]) -> list[Staged]:
-    """Merge the small parts once there are many, so that a very deep walk does not slow down as it goes."""
-    small = [part for part in parts if part.is_small]
-    if len(small) <= MAX_SMALL_PARTS:
-        return parts
-    merged = union_all(part.frame for part in small).hint("rebalance")
-    return [*(part for part in parts if not part.is_small), stage(merged)]
-
-
-def _near(rows: DataFrame, wanted: Staged, keys: list[str]) -> DataFrame:
-    return rows.join(broadcast_if_small(wanted.frame.select(*keys).distinct(), wanted.rows), keys, "left_semi")
+def _matching(rows: DataFrame, keys: list[str], wanted: Staged, wanted_keys: list[str]) -> DataFrame:
+    distinct = wanted.frame.select(*wanted_keys).toDF(*keys).distinct()
+    return rows.join(broadcast_if_small(distinct, wanted.rows), keys, "left_semi")

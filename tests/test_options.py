@@ -5,6 +5,8 @@ import pytest
 from kithgate import AccessPolicy
 from kithgate.operators import groups, search, type_rules
 from kithgate.operators.filters import lookup
+from kithgate.operators.search_matching import FEW_NAME_SEARCHES
+from tests.odd_tables import NAMES
 from tests.support import TODAY, contacts, frame_of, request, rows_of, tie, user
 
 TYPES = [
@@ -75,3 +77,25 @@ def test_search_results_by_initial_and_against_the_direction(make_tables):
     assert rows_of(results.pages(initial="B"), "request_id", "contact_id", "position", "total") == [(1, 2, 1, 1)]
     related = results.related(tables.contact_relationship, "b_a").where("request_id = 2")
     assert rows_of(related, "contact_id", "matches") == [(2, 2)]
+
+
+def test_a_viewer_with_many_name_searches_gets_the_same_matches_from_the_index(make_tables):
+    names = dict(enumerate(NAMES, 1))
+    fragments = sorted(
+        {name[start : start + size] for name in NAMES if name for start in (0, 1) for size in (1, 2, 3, 5)} - {""}
+    )
+    assert len(set(map(str.lower, fragments))) > FEW_NAME_SEARCHES
+    tables = make_tables(
+        contact=[row for key, name in names.items() for row in contacts(key, sort_name=name)],
+        capability=[user(1, "view_all")],
+        user_request=[request(key, "search", user_id=1, params={"name": text}) for key, text in enumerate(fragments)],
+    )
+    results = search.run_searches(
+        search.search_requests(tables.user_request), AccessPolicy(tables, TODAY), among="id != 5"
+    )
+    assert rows_of(results.pages(), "request_id", "contact_id") == [
+        (request_id, key)
+        for request_id, text in enumerate(fragments)
+        for key, name in names.items()
+        if key != 5 and text.lower() in (name or "").lower()
+    ]
