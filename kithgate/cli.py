@@ -14,7 +14,7 @@ from kithgate.learning import duplicate_contacts, opt_out_risk, unusual_grants
 from kithgate.queries.catalog import all_queries
 from kithgate.session import build_session
 from kithgate.sources.exports import FORMATS
-from kithgate.sources.schemas import SCHEMAS, ddl
+from kithgate.sources.schemas import ddl
 from kithgate.sources.store import Store
 from kithgate.streaming import access as access_streams
 from kithgate.streaming import relationships as relationship_streams
@@ -24,6 +24,7 @@ from kithgate.streaming.batches import Inbox
 # Each job is a subcommand under its own name. Its parameters decide which options it takes.
 JOBS = (
     loading.load_snapshot,
+    loading.compact_table,
     loading.export_table,
     loading.import_table,
     loading.upgrade_relationship_schema,
@@ -98,7 +99,7 @@ _PARAMETERS = {
     "cutoff": _Parameter({"--cutoff": {"required": True, "type": date.fromisoformat}}, lambda args, store: args.cutoff),
     "cascade": _Parameter({"--cascade": {"action": "store_true"}}, lambda args, store: args.cascade),
     "force": _Parameter({"--force": {"action": "store_true"}}, lambda args, store: args.force),
-    "table": _Parameter({"--table": {"required": True, "choices": SCHEMAS}}, lambda args, store: args.table),
+    "table": _Parameter({"--table": {"required": True}}, lambda args, store: args.table),
     "folder": _Parameter({"--folder": {"required": True}}, lambda args, store: args.folder),
     "file_format": _Parameter({"--format": {"required": True, "choices": FORMATS}}, lambda args, store: args.format),
     "threshold": _Parameter(

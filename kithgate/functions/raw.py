@@ -9,6 +9,9 @@ _DATE_PATTERN = r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}([0-9]{6})?)\z"
 # A packed list has this character between its items, and may have it around them.
 _LIST_SEPARATOR = "char(1)"
 
+# CSV cannot hold a line feed, a carriage return or a NUL as it is. These follow the backslash in their place.
+_ESCAPE_LETTERS = ("n", "r", "0")
+
 
 def parse_date(text: str) -> str:
     """The date that the text spells, or null."""
@@ -36,12 +39,23 @@ def unpack(text: str) -> str:
     return f"array_remove(split({text}, {_LIST_SEPARATOR}), '')"
 
 
-def escape_line_breaks(text: str) -> str:
-    """Backslash-escape the text so that it fits on one line."""
-    return rf"replace(replace(replace({text}, '\\', '\\\\'), '\n', '\\n'), '\r', '\\r')"
+def escape(text: str) -> str:
+    """Backslash-escape the text so that it fits on one line of CSV."""
+    escaped = rf"replace({text}, '\\', '\\\\')"
+    for letter in _ESCAPE_LETTERS:
+        escaped = rf"replace({escaped}, '\{letter}', '\\{letter}')"
+    return escaped
+
+
+def unescape(text: str) -> str:
+    """Undo `escape`. Splitting at escaped backslashes keeps them from starting an escape."""
+    piece = "piece"
+    for letter in _ESCAPE_LETTERS:
+        piece = rf"replace({piece}, '\\{letter}', '\{letter}')"
+    return rf"array_join(transform(split({text}, r'\\\\'), piece -> {piece}), '\\')"
 
 
-def restore_line_breaks(text: str) -> str:
-    """Undo `escape_line_breaks`. Splitting at escaped backslashes keeps them from starting an escape."""
-    pieces = rf"split({text}, r'\\\\')"
-    return rf"array_join(transform({pieces}, p -> replace(replace(p, '\\n', '\n'), '\\r', '\r')), '\\')"
+def as_map(entries: str) -> str:
+    """The map with these key and value entries; null if a key is missing or repeated."""
+    has_proper_keys = f"size(array_distinct(array_compact({entries}.key))) = size({entries})"
+    return f"map_from_entries(if({has_proper_keys}, {entries}, NULL))"

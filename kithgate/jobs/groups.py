@@ -60,11 +60,10 @@ def save_group_statuses(store: Store, requests: DataFrame) -> DataFrame:
 def sync_contact_groups(store: Store, requests: DataFrame) -> DataFrame:
     """Bring contacts' groups in line with their last 'group_sync' call, and return the changes."""
     version = store.latest()
-    logged = _log(group_writes.sync_changes(requests, version.tables), ["date", *PAIR], version.tables)
+    tables = version.tables
+    logged = _log(group_writes.sync_changes(requests, tables), ["date", *PAIR], tables)
     report = logged.select("contact_id", "group_id", "status", "old_status")
-    return version.publish(
-        {**_status_updates(logged, version.tables), "group_sync_report": report}
-    ).read("group_sync_report")
+    return version.publish({**_status_updates(logged, tables), "group_sync_report": report}).read("group_sync_report")
 
 
 def add_search_results_to_groups(store: Store, requests: DataFrame, as_of: date) -> DataFrame:

@@ -20,8 +20,8 @@ DEFAULTS = {"is_active": "true", "description": "''", **dict.fromkeys(PERMISSION
 
 def sets(field: str) -> str:
     """SQL for whether a change sets the field. A supplied null clears a date and otherwise sets nothing."""
-    listed = f"array_contains(supplied, '{field}')"
-    return f"({listed if field in RELATIONSHIP_DATES else f'{listed} AND {field} IS NOT NULL'}) IS TRUE"
+    is_listed = f"array_contains(supplied, '{field}') IS TRUE"
+    return is_listed if field in RELATIONSHIP_DATES else f"({is_listed} AND {field} IS NOT NULL)"
 
 
 def as_supplied(changes: DataFrame) -> DataFrame:

@@ -29,9 +29,8 @@ def secure(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame)
     if len(contact_columns) == 1:
         secured = FanOut(visible.toDF("user_id", *contact_columns), contact_columns).join(rows)
     else:
-        secured = FanOut(visible.toDF("user_id", "_rarest"), ["_rarest"]).join(
-            _with_rarest(rows, contact_columns, visible)
-        )
+        viewers = FanOut(visible.toDF("user_id", "_rarest"), ["_rarest"])
+        secured = viewers.join(_with_rarest(rows, contact_columns, visible))
         for column in contact_columns:
             secured = secured.join(visible.toDF("user_id", column), ["user_id", column], "left_semi")
     return secured.select("user_id", *rows.columns)

@@ -13,7 +13,7 @@ from kithgate.functions.dates import date_literal, has_status
 from kithgate.operators.feeds import distinct_requests
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.search_matching import CRITERIA, find_matches
-from kithgate.plans.joins import split_join
+from kithgate.plans.joins import FanOut, split_join
 from kithgate.plans.ordering import numbered
 from kithgate.plans.paging import cut_pages
 from kithgate.plans.staging import stage, stage_as_table
@@ -107,7 +107,7 @@ class SearchResults:
             .join(names, "contact_id")
             .join(self.requests.selectExpr("search_id", "request_id", "user_id", "'view' AS action"), "search_id")
         )
-        allowed = self.policy.decide(stage_as_table(found).frame).where("allowed")
+        allowed = self.policy.decide(found).where("allowed")
         return allowed.select("request_id", "contact_id", "sort_name", "matches")
 
     def destinations(self) -> DataFrame:
@@ -117,7 +117,8 @@ class SearchResults:
         return self.matches.join(targets, "search_id").groupBy("group_id", "contact_id").agg(*first)
 
     def _per_request(self, rows: DataFrame) -> DataFrame:
-        return split_join(self.requests.select("request_id", "search_id"), rows, ["search_id"]).drop("search_id")
+        sharing = FanOut(self.requests.select("request_id", "search_id"), ["search_id"])
+        return sharing.join(rows).select("request_id", *rows.columns).drop("search_id")
 
 
 def run_searches(requests: DataFrame, policy: AccessPolicy, among: Column | str = "true") -> SearchResults:

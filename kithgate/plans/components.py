@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kithgate.plans.joins import split_join, union_all
 from kithgate.plans.staging import Staged, stage, stage_as_table
-from kithgate.plans.traversal import HOPS_PER_SMALL_PASS, propagate, take_hops
+from kithgate.plans.traversal import propagate
 
-HOPS_PER_LARGE_PASS = 2
+# Each contraction joins nodes up to this many hops from a centre.
+CONTRACTION_RADIUS = 4
 
 
 def connected_components(arcs: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def connected_components(arcs: DataFrame) -> DataFrame:
     edges = _both_ways(arcs)
     levels: list[DataFrame] = []
     while not levels or edges.rows:
-        hashed = edges.frame.selectExpr("source_id AS node", "xxhash64(source_id) AS value", "true AS is_new")
-        hops = HOPS_PER_SMALL_PASS if edges.is_small else HOPS_PER_LARGE_PASS
-        lowest = stage_as_table(take_hops(hashed.distinct(), edges, "value", hops).drop("is_new"))
+        lowest = stage_as_table(_lowest_nearby(edges))
         levels.append(lowest.frame.selectExpr("*", f"struct({len(levels)} AS level, value) AS component"))
         edges = _both_ways(
             edges.frame.where("source_id < target_id")
@@ -49,7 +48,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     two agree, the node shares a cycle with that label's owner. An arc whose ends disagree on either
     label is on no cycle, which cuts what remains into small pieces for the next pass.
     """
-    remaining = stage_as_table(_without_dead_ends(stage_as_table(arcs.where("source_id != target_id")).frame))
+    remaining = _without_dead_ends(arcs.where("source_id != target_id"))
     components = [remaining.frame.selectExpr("source_id AS node", "target_id AS component").limit(0)]
     while remaining.rows:
         labels = _lowest_labels(remaining)
@@ -58,7 +57,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         inside = remaining.frame.join(undecided.withColumnRenamed("node", "source_id"), "source_id").join(
             undecided.withColumnRenamed("node", "target_id"), ["target_id", "upstream", "downstream"], "left_semi"
         )
-        remaining = stage_as_table(_without_dead_ends(stage(inside).frame))
+        remaining = _without_dead_ends(inside)
     return union_all(components)
 
 
@@ -70,12 +69,28 @@ def _both_ways(arcs: DataFrame) -> Staged:
     )
 
 
-def _without_dead_ends(arcs: DataFrame) -> DataFrame:
+def _lowest_nearby(edges: Staged) -> DataFrame:
+    """Each `node` with the lowest hash, as `value`, within the contraction radius."""
+    lowest = edges.frame.groupBy("source_id").agg(
+        F.expr("min(least(xxhash64(source_id), xxhash64(target_id))) AS value")
+    )
+    for _ in range(CONTRACTION_RADIUS - 1):
+        lowest = (
+            split_join(edges.hinted, lowest, ["source_id"])
+            .selectExpr("explode(array(source_id, target_id)) AS source_id", "value")
+            .groupBy("source_id")
+            .agg(F.expr("min(value) AS value"))
+        )
+    return lowest.withColumnRenamed("source_id", "node")
+
+
+def _without_dead_ends(arcs: DataFrame) -> Staged:
     """Drop arcs that leave a node which nothing enters, or enter a node which nothing leaves."""
+    arcs = stage_as_table(arcs.select("source_id", "target_id")).frame
     entered = arcs.selectExpr("target_id AS source_id").distinct()
     left = arcs.selectExpr("source_id AS target_id").distinct()
     kept = split_join(split_join(arcs, entered, ["source_id"], "left_semi"), left, ["target_id"], "left_semi")
-    return kept.select("source_id", "target_id")
+    return stage_as_table(kept)
 
 
 def _lowest_labels(arcs: Staged) -> Staged:

@@ -63,8 +63,7 @@ def look_back(rows: Staged, keys: Sequence[str], order: Sequence[str], **folds:
     if not hot.rows:
         return rows.frame.selectExpr("*", *windows)
     cool_rows, hot_rows = (
-        bucketed.join(hot.hinted, "_bucket", how).drop("_bucket")
-        for how in ("left_anti", "left_semi")
+        bucketed.join(hot.hinted, "_bucket", how).drop("_bucket") for how in ("left_anti", "left_semi")
     )
     return cool_rows.selectExpr("*", *windows).union(_in_slices(hot_rows, keys, order, folds))
 

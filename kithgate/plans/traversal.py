@@ -18,7 +18,7 @@ from kithgate.plans.staging import Staged, broadcast_if_small, stage
 HOPS_PER_SMALL_PASS = 7
 
 # A frontier is spread thinly, since a few of its rows may lead to very many.
-FRONTIER_ROWS_PER_TASK = 1000
+FRONTIER_ROWS_PER_TASK = 200
 
 # Beyond this many, a loop's small checkpoints are merged, so that a very deep walk does not slow down.
 MAX_SMALL_PARTS = 12
@@ -47,7 +47,7 @@ def propagate(
     while unexpanded := found.newest.observed["unexpanded"]:
         frontier = found.newest.frame.where("is_new")
         if arcs.is_small:
-            reached = take_hops(_by_origin(frontier, unexpanded, origins), arcs, step, HOPS_PER_SMALL_PASS, lanes)
+            reached = _several_hops(_by_origin(frontier, unexpanded, origins), arcs, step, keys, lanes)
         elif found.newest.is_small:
             reached = _arrivals(found.newest.hinted.join(links, [*lanes, "node"]), step, keys)
         else:
@@ -56,27 +56,6 @@ def propagate(
     return found.so_far.frame.drop("is_new")
 
 
-def take_hops(reached: DataFrame, arcs: Staged, step: str, hops: int, lanes: Sequence[str] = ()) -> DataFrame:
-    """A fixed number of `propagate`'s hops as one plan, from the rows marked `is_new`.
-
-    Each hop reads its input once and passes it on along with what it finds, so the plan grows linearly.
-    """
-    keys = [name for name in reached.columns if name not in ("node", "value", "is_new")]
-    links = arcs.hinted.selectExpr(*lanes, "source_id AS node", "target_id", "true AS is_new")
-    held = "struct(node, value, true AS was_held)"
-    onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
-    lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
-    for _ in range(hops):
-        reached = (
-            reached.join(links, [*lanes, "node", "is_new"], "left")
-            .selectExpr(*keys, f"inline(array({held}, {onward}))")
-            .where("node IS NOT NULL")
-            .groupBy(*keys, "node")
-            .agg(*lowest)
-        )
-    return reached
-
-
 def fewest_hops(first_hops: DataFrame, arcs: Staged, origins: Sequence[str], lanes: Sequence[str] = ()) -> DataFrame:
     """Every `node` that lies at or beyond an origin's first hops, with its `depth` counted from 1."""
     seeds = first_hops.selectExpr("*", "1 AS value")
@@ -135,6 +114,26 @@ class _Findings:
         self._parts.append(part)
 
 
+def _several_hops(reached: DataFrame, arcs: Staged, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
+    """One pass over broadcast arcs, from the rows marked `is_new`.
+
+    Each hop reads its input once and passes it on along with what it finds, so the plan grows linearly.
+    """
+    links = arcs.hinted.selectExpr(*lanes, "source_id AS node", "target_id", "true AS is_new")
+    held = "struct(node, value, true AS was_held)"
+    onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
+    lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
+    for _ in range(HOPS_PER_SMALL_PASS):
+        reached = (
+            reached.join(links, [*lanes, "node", "is_new"], "left")
+            .selectExpr(*keys, f"inline(array({held}, {onward}))")
+            .where("node IS NOT NULL")
+            .groupBy(*keys, "node")
+            .agg(*lowest)
+        )
+    return reached
+
+
 def _arrivals(hops: DataFrame, step: str, keys: list[str]) -> DataFrame:
     best = F.expr(f"min({step}) AS value")
     return hops.groupBy(*keys, F.expr("target_id AS node")).agg(best, F.expr("true AS is_new"))

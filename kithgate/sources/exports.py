@@ -1,9 +1,9 @@
 """Source tables as raw text: CSV with a header, or JSON lines.
 
-Flags are 1, 0 or nothing, and dates are YYYYMMDD or the text null. In CSV, lists and maps are JSON and line
-breaks are backslash-escaped. A record is thus one line in both formats, so large files split over many
-tasks and a damaged line cannot swallow its neighbours. CSV may also bring lists in the legacy application's
-packed form.
+Flags are 1, 0 or nothing, dates are YYYYMMDD or the text null, and maps are lists of key and value. In CSV,
+lists are JSON and line breaks are backslash-escaped. A record is thus one line in both formats, so large files
+split over many tasks and a damaged line cannot swallow its neighbours. CSV may also bring lists in the legacy
+application's packed form.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "nullValue": r"\N", "enforceSchema": Fa
 
 FORMATS = tuple(_WRITE_OPTIONS)
 
+_MAP = "map<string,string>"
+_MAP_ENTRIES = "array<struct<key:string,value:string>>"
+
 
 def write_export(rows: DataFrame, table: str, folder: str, file_format: str) -> None:
     """Write a table's declared columns in raw form, to a folder that does not exist yet."""
@@ -34,9 +37,7 @@ def read_export(spark: SparkSession, table: str, folder: str, file_format: str)
     and its content in `raw`. Both are null on good rows.
     """
     columns = SCHEMAS[table]
-    schema = ", ".join(
-        f"{name} {kind if file_format == 'json' and _is_nested(kind) else 'string'}" for name, kind in columns.items()
-    )
+    schema = ", ".join(f"{name} {_raw_kind(kind, file_format)}" for name, kind in columns.items())
     lines = spark.read.load(
         folder, file_format, f"{schema}, _line string", columnNameOfCorruptRecord="_line", **_READ_OPTIONS[file_format]
     )
@@ -58,7 +59,15 @@ def _is_nested(kind: str) -> bool:
     return kind.startswith(("array", "map", "struct"))
 
 
+def _raw_kind(kind: str, file_format: str) -> str:
+    if file_format == "csv" or not _is_nested(kind):
+        return "string"
+    return _MAP_ENTRIES if kind == _MAP else kind
+
+
 def _to_raw(name: str, kind: str, file_format: str) -> str:
+    if kind == _MAP:
+        return _to_raw(f"map_entries({name})", _MAP_ENTRIES, file_format)
     if kind == "boolean":
         return f"int({name})"
     if kind == "date":
@@ -66,19 +75,21 @@ def _to_raw(name: str, kind: str, file_format: str) -> str:
     if kind == "timestamp_ntz":
         return f"string({name})"
     if file_format == "csv" and kind == "string":
-        return raw.escape_line_breaks(name)
+        return raw.escape(name)
     if file_format == "csv" and _is_nested(kind):
         return f"to_json({name})"
     return name
 
 
 def _from_raw(name: str, kind: str, file_format: str) -> str:
+    if kind == _MAP:
+        return raw.as_map(_from_raw(name, _MAP_ENTRIES, file_format))
     if kind == "boolean":
         return f"CASE {name} WHEN '1' THEN true WHEN '0' THEN false END"
     if kind == "date":
         return raw.parse_date(name)
     if file_format == "csv" and kind == "string":
-        return raw.restore_line_breaks(name)
+        return raw.unescape(name)
     if file_format == "csv" and kind in ("array<string>", "array<bigint>"):
         return f"if(startswith({name}, '['), from_json({name}, '{kind}'), try_cast({raw.unpack(name)} AS {kind}))"
     if file_format == "csv" and _is_nested(kind):

@@ -16,14 +16,13 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithgate.plans.joins import union_all
 from kithgate.sources.files import Folder
 from kithgate.sources.schemas import SCHEMAS, ddl
 from kithgate.sources.tables import Tables, table_path
 
-# Each merge costs readers one anti join, so a table is rewritten whole once it has this many.
+# Each merge costs readers one anti join, so a table's merges are folded into one when it has this many.
 MAX_MERGES = 6
 
 PARALLEL_WRITES = 8
@@ -38,19 +37,23 @@ class Append:
 
 @dataclass(frozen=True)
 class Merge:
-    """Replace or remove rows by key, writing only those rows. A key in both frames is replaced."""
+    """Change rows by key, writing only those rows.
+
+    Stored rows with a key of `upserts` or `deletes` go, and the rows of `upserts` and `inserts` are added.
+    """
 
     keys: Sequence[str]
     upserts: DataFrame | None = None
     deletes: DataFrame | None = None
+    inserts: DataFrame | None = None
 
     def marked_rows(self) -> DataFrame:
-        """Both frames as one, told apart by `_removed`."""
-        frames = []
+        """All frames as one. Rows marked `_hides` remove older rows with their key; `_stays` rows are added."""
+        frames = [] if self.inserts is None else [self.inserts.selectExpr("*", "false AS _hides", "true AS _stays")]
         if self.upserts is not None:
-            frames.append(self.upserts.withColumn("_removed", F.lit(False)))
+            frames.append(self.upserts.selectExpr("*", "true AS _hides", "true AS _stays"))
         if self.deletes is not None:
-            frames.append(self.deletes.selectExpr(*self.keys, "true AS _removed"))
+            frames.append(self.deletes.selectExpr(*self.keys, "true AS _hides", "false AS _stays"))
         return union_all(frames)
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
@@ -125,14 +128,10 @@ class Version:
         """The table's rows as of this version."""
         if not self.has(table):
             raise KeyError(f"version {self.number} of {self.store.root} has no table {table}")
-        schema = self.entries[table]["schema"]
-        first, *later = self.entries[table]["parts"]
-        rows = self._scan(first, schema)
+        base, *later = self.entries[table]["parts"]
+        rows = self.store.spark.read.schema(self.entries[table]["schema"]).parquet(*base["paths"])
         for part in later:
-            if part["keys"]:
-                rows = _overlay(rows, self._scan(part, f"{schema}, _removed boolean"), part["keys"])
-            else:
-                rows = rows.unionByName(self._scan(part, schema))
+            rows = _overlay(rows, self._marked_rows(table, part), part["keys"])
         return rows
 
     def unrecorded(self, rows: DataFrame, key: str, *ledgers: str) -> DataFrame:
@@ -153,45 +152,50 @@ class Version:
         self.store.manifests.create_text(_manifest_name(self.number + 1), json.dumps(manifest, indent=1))
         return Version(self.store, self.number + 1, manifest["tables"], manifest["marks"])
 
-    def _scan(self, part: dict, schema: str) -> DataFrame:
+    def _marked_rows(self, table: str, part: dict) -> DataFrame:
+        schema = f"{self.entries[table]['schema']}, _hides boolean, _stays boolean"
         return self.store.spark.read.schema(schema).parquet(*part["paths"])
 
     def _write(self, table: str, change: Change) -> dict:
         """Write one change to a new folder and return the table's next manifest entry."""
         path = f"{self.store.root}/data/{table}/{self.number + 1}-{uuid4().hex}"
-        whole = self._as_whole_table(table, change)
-        if whole is not None:
-            whole.write.parquet(path)
-            return {"schema": whole.schema.toNullable().toDDL(), "parts": [{"paths": [path], "keys": []}]}
-
-        *parts, last = self.entries[table]["parts"]
-        if isinstance(change, Merge):
-            change.marked_rows().write.parquet(path)
-            parts += [last, {"paths": [path], "keys": list(change.keys)}]
-        else:
-            change.rows.write.parquet(path)
-            if last["keys"]:
-                parts += [last, {"paths": [path], "keys": []}]
-            else:
-                parts += [{"paths": [*last["paths"], path], "keys": []}]
-        return {"schema": self.entries[table]["schema"], "parts": parts}
-
-    def _as_whole_table(self, table: str, change: Change) -> DataFrame | None:
-        """The table's full new content if it has to be written whole, else None."""
+        if isinstance(change, Append) and not self.has(table):
+            change = change.rows
+        if isinstance(change, Merge) and not self.has(table):
+            change = union_all(rows for rows in (change.upserts, change.inserts) if rows is not None)
+        if isinstance(change, DataFrame):
+            change.write.parquet(path)
+            return {"schema": change.schema.toNullable().toDDL(), "parts": [{"paths": [path], "keys": []}]}
+
+        parts = list(self.entries[table]["parts"])
         if isinstance(change, Append):
-            return None if self.has(table) else change.rows
-        if not isinstance(change, Merge):
-            return change
-        if not self.has(table):
-            return change.upserts
-        if sum(bool(part["keys"]) for part in self.entries[table]["parts"]) >= MAX_MERGES:
-            return change.applied_to(self.read(table))
-        return None
+            change.rows.write.parquet(path)
+            earlier = [] if parts[-1]["keys"] else parts.pop()["paths"]
+            parts.append({"paths": [*earlier, path], "keys": []})
+        else:
+            keys, marked = list(change.keys), change.marked_rows()
+            if sum(part["keys"] == keys for part in parts) >= MAX_MERGES:
+                marked, parts = self._folded(table, marked, keys)
+            marked.write.parquet(path)
+            parts.append({"paths": [path], "keys": keys})
+        return {**self.entries[table], "parts": parts}
+
+    def _folded(self, table: str, marked: DataFrame, keys: list[str]) -> tuple[DataFrame, list[dict]]:
+        """One merge that does the work of this one and of the table's latest parts, and the parts before them."""
+        parts, changes = list(self.entries[table]["parts"]), [marked]
+        while len(parts) > 1 and parts[-1]["keys"] in ([], keys):
+            changes.insert(0, self._marked_rows(table, parts.pop()))
+        added = self.read(table).limit(0)
+        for change in changes:
+            added = _overlay(added, change, keys)
+        hidden = union_all(changes).where("_hides").select(*keys).distinct()
+        return Merge(keys, deletes=hidden, inserts=added).marked_rows(), parts
 
 
 def _overlay(rows: DataFrame, marked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = rows.join(marked.select(*keys), list(keys), "left_anti")
-    return union_all([kept, marked.where("NOT _removed")]).selectExpr(*(f"`{name}`" for name in rows.columns))
+    """Apply marked rows to a table. Appended rows have no marks: they hide nothing and stay."""
+    kept = rows.join(marked.where("_hides").select(*keys), list(keys), "left_anti") if keys else rows
+    return union_all([kept, marked.where("_stays IS NOT FALSE")]).selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def _manifest_name(number: int) -> str:

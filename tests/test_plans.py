@@ -51,6 +51,12 @@ def test_fewest_hops_over_cycles_and_a_long_chain(any_spark):
     )
 
 
+def test_a_walk_has_no_depth_limit(spark):
+    arcs = stage(frame_of(spark, ARCS, pairwise(range(120))))
+    found = fewest_hops(frame_of(spark, "origin bigint, node bigint", [(0, 0)]), arcs, ["origin"])
+    assert rows_of(found, "node", "depth") == [(node, node + 1) for node in range(120)]
+
+
 def test_connected_components(spark):
     arcs = [*random_arcs(2, 80, 55), *pairwise(range(100, 300))]
     both_ways = arcs + [arc[::-1] for arc in arcs]
@@ -124,13 +130,10 @@ def test_pages_across_block_boundaries(any_spark):
 
 def test_short_routes(spark):
     first, second, pairs = random_arcs(5, 8, 25), random_arcs(6, 8, 25), random_arcs(7, 9, 60)
-    routes = short_routes(
-        frame_of(
-            spark, "a bigint, b bigint", pairs
-        ), "a", "b", frame_of(spark, ARCS, first), frame_of(spark, ARCS, second)
-    )
-    direct = [(*pair, 1) for pair in pairs if pair in first]
-    two_hops = [(a, b, 2) for a, b in pairs for source, via in first if source == a and (via, b) in second]
+    legs = [frame_of(spark, ARCS, arcs) for arcs in (first, second)]
+    routes = short_routes(frame_of(spark, "a bigint, b bigint", pairs), "a", "b", *legs)
+    direct = [(a, b, 1, b) for a, b in pairs if (a, b) in first]
+    two_hops = [(a, b, 2, via) for a, b in pairs for source, via in first if source == a and (via, b) in second]
     assert rows_of(routes) == sorted(direct + two_hops)
 
 

@@ -1,5 +1,6 @@
 """Publishing versions, and getting tables into a store."""
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,14 +37,19 @@ def test_appends_and_merges_apply_in_order_and_old_versions_stay(spark, store):
     assert rows_of(store.version(2).read("t")) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_many_merges_are_folded_into_one_table(spark, store):
-    for n in range(MAX_MERGES + 2):
-        store.latest().publish({"t": Merge(["id"], pairs(spark, (0, str(n)), (n + 1, "new")))})
-    assert len(store.latest().entries["t"]["parts"]) == 1
-    assert rows_of(store.latest().read("t")) == [
-        (0, str(MAX_MERGES + 1)),
-        *((n + 1, "new") for n in range(MAX_MERGES + 2)),
-    ]
+def test_many_merges_are_folded_without_rewriting_the_table(spark, store):
+    first = store.latest().publish({"t": pairs(spark, (0, "old"), (1, "old"), (2, "old"))})
+    store.latest().publish({"t": Merge(["id"], deletes=pairs(spark, (1, None)))})
+    store.latest().publish({"t": Append(pairs(spark, (2, "appended"), (0, "appended")))})
+    for n in range(MAX_MERGES):
+        store.latest().publish({"t": Merge(["id"], pairs(spark, (0, f"merge {n}")))})
+    expected = [(0, f"merge {MAX_MERGES - 1}"), (2, "appended"), (2, "old")]
+    assert rows_of(store.latest().read("t")) == expected
+    assert store.latest().entries["t"]["parts"][:-1] == first.entries["t"]["parts"]
+
+    loading.compact_table(store, "t")
+    [part] = store.latest().entries["t"]["parts"]
+    assert rows_of(spark.read.parquet(*part["paths"])) == expected
 
 
 def test_a_failed_job_publishes_none_of_its_tables(spark, store):
@@ -165,3 +171,18 @@ def test_source_folders_in_other_formats(spark, odd_source, tmp_path, file_forma
     history = Tables.from_folder(spark, odd_source).subscription_history
     history.write.save(table_path(str(tmp_path), "subscription_history", file_format), file_format)
     assert rows_of(Tables.from_folder(spark, str(tmp_path), file_format).subscription_history) == rows_of(history)
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_any_text_survives_an_export(make_store, tmp_path, file_format):
+    # Made up for the test: every short mix of the characters that text formats treat specially.
+    specials = ['"', ",", "\\", "n", "N", "\n", "\r", "\t", " ", "\0", "#", "\u2028", "\ufeff", "\uffff", "𝒳"]
+    texts = ["".join(mix) for size in range(4) for mix in product(specials, repeat=size)] + ["long " * 50_000]
+    store = make_store(
+        contact_relationship=[tie(key, 1, 2, description=text, custom={text: text}) for key, text in enumerate(texts)]
+    )
+    loading.export_table(store, "contact_relationship", str(tmp_path / "export"), file_format)
+    imported = loading.import_table(store, "contact_relationship", str(tmp_path / "export"), file_format)
+    assert rows_of(imported, "id", "description", "custom") == [
+        (key, text, {text: text}) for key, text in enumerate(texts)
+    ]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithgate.jobs.access import publish_visible_contacts
+from kithgate.operators.row_security import secure
 from kithgate.sources.store import Merge, Version
 from kithgate.streaming import access, relationships, subscriptions
 from kithgate.streaming.batches import Inbox
-from tests.support import NOON, TODAY, change, contacts, create, request, rows_of, tie, user, write_rows
+from tests.support import NOON, TODAY, change, contacts, create, frame_of, request, rows_of, tie, user, write_rows
 
 
 @pytest.fixture
@@ -125,3 +126,11 @@ def test_denials_add_up_across_batches(make_store, deliver):
     assert follow((1, 2), (2, 1), (3, None)) == []
     assert follow((1, 2), (4, 2)) == [(1, NOON, 4, 3, 1)]
     assert store.latest().read("decision_log").count() == 4
+
+
+def test_row_security_applies_to_a_stream_directly(spark, deliver):
+    inbox = deliver("contact_record", *({"id": key, "record_type": "case", "contact_id": key} for key in (1, 2)))
+    visible = frame_of(spark, "user_id bigint, contact_id bigint", [(7, 1), (8, 1)])
+    secured = secure(inbox.stream(spark, "contact_record"), ["contact_id"], visible)
+    secured.writeStream.trigger(availableNow=True).start(format="memory", queryName="secured").awaitTermination()
+    assert rows_of(spark.table("secured"), "user_id", "id") == [(7, 1), (8, 1)]
