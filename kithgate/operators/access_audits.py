@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.functions.dates import is_live
+from kithgate.functions.dates import date_literal, is_live
 from kithgate.operators import reach
+from kithgate.operators.feeds import access_requests
 from kithgate.operators.filters import lookup
 from kithgate.operators.grants import as_graph, grant_arcs, grant_periods, granting_relationships
 from kithgate.operators.policy import AccessPolicy
@@ -49,6 +50,18 @@ def contact_exposure(policy: AccessPolicy) -> DataFrame:
     )
 
 
+def decisions_then_and_now(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
+    """Each view or edit request decided on its own day and on the policy's. Only the grants' dates differ."""
+    on_both_days = access_requests(requests, "to_date(ts) AS request_day").selectExpr(
+        "*", f"stack(2, true, request_day, false, {date_literal(policy.as_of)}) AS (is_then, day)"
+    )
+    decided = stage_as_table(policy.decide_on_day(on_both_days, "day")).frame
+    then = decided.where("is_then").selectExpr(
+        "request_id", "request_day", "allowed AS allowed_then", "rule AS rule_then"
+    )
+    return then.join(decided.where("NOT is_then").selectExpr("request_id", "allowed AS allowed_now"), "request_id")
+
+
 def access_outlook(users: DataFrame, tables: Tables, today: date, later: date) -> DataFrame:
     """The contacts that each user reaches, with cascading on, on only one of two days: 'lost' or 'gained'."""
     arcs = union_all(

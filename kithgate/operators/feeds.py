@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.rights import ACTIONS
+from kithgate.plans.joins import split_join
+from kithgate.plans.staging import Staged
+
+
+def without_repeats(rows: DataFrame, key: str, repeated: Staged) -> DataFrame:
+    """One row per key, given the keys that repeat. While those are few, no other row is shuffled."""
+    if not repeated.rows:
+        return rows
+    if not repeated.is_small:
+        return rows.dropDuplicates([key])
+    single, copies = (split_join(rows, repeated.hinted, [key], how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.dropDuplicates([key]))
 
 
 def distinct_requests(requests: DataFrame, actions: Sequence[str], *columns: str) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Row-level security: showing users only those rows of a table that concern contacts they may see.
-
-Rows about deleted, missing or null contacts are shown to nobody, whatever their rights.
-"""
+"""Row-level security: showing users only those rows of a table that concern contacts they may see."""
 
 from collections.abc import Sequence
 
@@ -22,6 +19,9 @@ def visible_pairs(policy: AccessPolicy, users: DataFrame | None = None) -> DataF
 def secure(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame) -> DataFrame:
     """Each row once per `user_id` who, by `visible`, sees the contacts in all of its contact columns.
 
+    `visible` comes from `visible_pairs`; the 'View' rows of the access cache also do, and then let users with
+    access_deleted see deleted contacts' rows.
+
     With one column, `rows` may be a stream. With several, a row is first matched with the viewers of its
     least seen contact, so a party that everyone sees does not multiply it.
     """

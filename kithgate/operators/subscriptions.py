@@ -120,9 +120,14 @@ def finished_subscriptions(history: DataFrame) -> DataFrame:
         .selectExpr(*PAIR, "id", "date", "status = 'Added' AS joins")
         .distinct()
     )
-    turns = look_back(events, PAIR, ["id"], was_in=latest("joins")).where("joins != (was_in IS TRUE)")
+    # The rows that follow one departure are the joins of one subscription and the departure that ends it.
     return (
-        look_back(events.restage(turns.drop("was_in")), PAIR, ["id"], since=latest("date"))
-        .where("NOT joins AND date >= since")
-        .selectExpr(*PAIR, "bigint(date - since) AS seconds")
+        look_back(events, PAIR, ["id"], last_departure=latest("if(joins, NULL, id)"))
+        .groupBy(*PAIR, "last_departure")
+        .agg(
+            F.expr("min_by(date, id) FILTER (WHERE joins) AS began"),
+            F.expr("max(date) FILTER (WHERE NOT joins) AS ended"),
+        )
+        .where("ended >= began")
+        .selectExpr(*PAIR, "bigint(ended - began) AS seconds")
     )

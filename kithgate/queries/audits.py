@@ -44,12 +44,7 @@ def access_periods(spark: SparkSession, source: str) -> DataFrame:
 def access_at_request_time(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """Each logged request decided on the day it was made, next to today's decision."""
     policy = open_policy(spark, source, as_of)
-    requests = access_requests(policy.tables.user_request, "to_date(ts) AS request_day")
-    then = policy.decide_on_day(requests, "request_day")
-    now = policy.decide(requests).selectExpr("request_id", "allowed AS allowed_now")
-    return then.selectExpr(
-        "request_id", "request_day", "allowed AS allowed_then", "rule AS rule_then"
-    ).join(now, "request_id")
+    return access_audits.decisions_then_and_now(policy.tables.user_request, policy)
 
 
 def revocation_impact(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:

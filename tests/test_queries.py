@@ -27,6 +27,8 @@ SIZE_DEPENDENT = (
     "bulk_remove_from_groups",
     "save_group_status",
     "mailings_without_consent",
+    "load_snapshot",
+    "access_islands",
 )
 
 # These loop, or count what they have staged, and must also end on no rows at all.
