@@ -47,12 +47,15 @@ class FanOut:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         self._hubs = find_hubs(rows, keys)
+        self._salted_keys = [*keys, "_salt"] if self._hubs.rows else self._keys
         self._rows = self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), _salts)")
 
     def join(self, other: DataFrame) -> DataFrame:
         """The inner join of `other` with the rows."""
-        keys = [*self._keys, "_salt"] if self._hubs.rows else self._keys
-        return self._salted(other, "explode(sequence(0, _salts - 1))").join(self._rows, keys).drop("_salt")
+        return self._per_piece(other).join(self._rows, self._salted_keys).drop("_salt")
+
+    def _per_piece(self, other: DataFrame) -> DataFrame:
+        return self._salted(other, "explode(sequence(0, _salts - 1))")
 
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         if not self._hubs.rows:
@@ -65,6 +68,33 @@ class FanOut:
         )
 
 
+class ResidentFanOut(FanOut):
+    """A `FanOut` for loops. Its rows are shuffled and sorted on first use and stay cached until `close`.
+
+    Each join then moves only the other side. Adaptive execution cannot split a join that relies on a cached
+    layout, so keys that are hot on the other side are joined apart.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        super().__init__(rows, keys)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = self._rows.repartition(partitions, *self._salted_keys).sortWithinPartitions(*self._salted_keys)
+        self._rows = laid_out.persist()
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join of `other` with the rows."""
+        crowded = find_hubs(other, self._keys)
+        if not crowded.rows:
+            return super().join(other)
+        hot, their_rows = (side.join(crowded.hinted, self._keys, "left_semi") for side in (other, self._rows))
+        apart = split_join(self._per_piece(hot), their_rows, self._salted_keys).drop("_salt")
+        return super().join(other.join(crowded.hinted, self._keys, "left_anti")).unionByName(apart)
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._rows.unpersist()
+
+
 def join_during(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, after: str, before: str
 ) -> DataFrame:

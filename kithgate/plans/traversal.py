@@ -4,14 +4,18 @@ Spark's recursive CTEs cannot drop rows that were seen before, so they never fin
 loops expand only what the previous pass found (semi-naive evaluation) and end when that is nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import FanOut, union_all
-from kithgate.plans.staging import Staged, broadcast_if_small, stage
+from kithgate.plans.joins import ResidentFanOut, split_join, union_all
+from kithgate.plans.staging import Staged, broadcast_if_small, small_rows, stage
+
+# Arcs are two ids wide and serve every hop, so they are broadcast at up to this many times the usual bound.
+BROADCAST_ARCS_FACTOR = 4
 
 # Over broadcast arcs a pass costs mostly its checkpoint, so it takes several hops. Over shuffled arcs
 # the data dominates, and one hop per pass avoids walking back into known ground.
@@ -41,19 +45,18 @@ def propagate(
     """
     keys = [*origins, *lanes]
     links = arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id")
-    salted_links = None if arcs.is_small else FanOut(links, [*lanes, "node"])
-
     found = _Findings(stage(seeds.selectExpr(*keys, "node", "value", "true AS is_new"), unexpanded="count(1)"))
-    while unexpanded := found.newest.observed["unexpanded"]:
-        frontier = found.newest.frame.where("is_new")
-        if arcs.is_small:
-            reached = _several_hops(_by_origin(frontier, unexpanded, origins), arcs, step, keys, lanes)
-        elif found.newest.is_small:
-            reached = _arrivals(found.newest.hinted.join(links, [*lanes, "node"]), step, keys)
-        else:
-            reached = _arrivals(salted_links.join(frontier), step, keys)
-        found.add(stage(_improvements(reached, found.so_far, [*keys, "node"]), unexpanded="count_if(is_new)"))
-    return found.so_far.frame.drop("is_new")
+
+    def run(advance: Callable[[Staged], DataFrame]) -> DataFrame:
+        while found.newest.observed["unexpanded"]:
+            improved = _improvements(advance(found.newest), found.so_far, [*keys, "node"])
+            found.add(stage(improved, unexpanded="count_if(is_new)"))
+        return found.so_far.frame.drop("is_new")
+
+    if arcs.rows <= BROADCAST_ARCS_FACTOR * small_rows(seeds.sparkSession):
+        return run(lambda newest: _several_hops(_by_origin(newest, origins), F.broadcast(links), step, keys, lanes))
+    with closing(ResidentFanOut(links, [*lanes, "node"])) as resident:
+        return run(lambda newest: _one_hop(newest, links, resident, step, keys))
 
 
 def fewest_hops(first_hops: DataFrame, arcs: Staged, origins: Sequence[str], lanes: Sequence[str] = ()) -> DataFrame:
@@ -114,18 +117,31 @@ class _Findings:
         self._parts.append(part)
 
 
-def _several_hops(reached: DataFrame, arcs: Staged, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
-    """One pass over broadcast arcs, from the rows marked `is_new`.
+def _by_origin(newest: Staged, origins: Sequence[str]) -> DataFrame:
+    """The frontier with each origin's rows together, so that hops over broadcast arcs need no further shuffle.
+
+    This is safe because an origin cannot reach more nodes than there are arcs.
+    """
+    frontier = newest.frame.where("is_new")
+    if not origins:
+        return frontier
+    cores = frontier.sparkSession.sparkContext.defaultParallelism
+    return frontier.repartition(min(ceil(newest.observed["unexpanded"] / FRONTIER_ROWS_PER_TASK), cores), *origins)
+
+
+def _several_hops(reached: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
+    """One pass over broadcast arcs.
 
     Each hop reads its input once and passes it on along with what it finds, so the plan grows linearly.
     """
-    links = arcs.hinted.selectExpr(*lanes, "source_id AS node", "target_id", "true AS is_new")
+    links = links.withColumnRenamed("node", "leaving")
     held = "struct(node, value, true AS was_held)"
     onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
     lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
     for _ in range(HOPS_PER_SMALL_PASS):
         reached = (
-            reached.join(links, [*lanes, "node", "is_new"], "left")
+            reached.selectExpr("*", "if(is_new, node, NULL) AS leaving")
+            .join(links, [*lanes, "leaving"], "left")
             .selectExpr(*keys, f"inline(array({held}, {onward}))")
             .where("node IS NOT NULL")
             .groupBy(*keys, "node")
@@ -134,20 +150,15 @@ def _several_hops(reached: DataFrame, arcs: Staged, step: str, keys: list[str],
     return reached
 
 
-def _arrivals(hops: DataFrame, step: str, keys: list[str]) -> DataFrame:
-    best = F.expr(f"min({step}) AS value")
-    return hops.groupBy(*keys, F.expr("target_id AS node")).agg(best, F.expr("true AS is_new"))
-
-
-def _by_origin(frontier: DataFrame, rows: int, origins: Sequence[str]) -> DataFrame:
-    """Keep each origin's rows together, so that hops over broadcast arcs need no further shuffle.
-
-    This is safe because an origin cannot reach more nodes than there are arcs.
-    """
-    if not origins:
-        return frontier
-    tasks = min(ceil(rows / FRONTIER_ROWS_PER_TASK), frontier.sparkSession.sparkContext.defaultParallelism)
-    return frontier.repartition(tasks, *origins)
+def _one_hop(frontier: Staged, links: DataFrame, resident: ResidentFanOut, step: str, keys: list[str]) -> DataFrame:
+    """One pass over arcs that are too many to broadcast. Either way of joining leaves them where they are."""
+    if frontier.is_small:
+        hops = frontier.hinted.join(links, links.drop("target_id").columns)
+    else:
+        hops = resident.join(frontier.frame)
+    return hops.groupBy(*keys, F.expr("target_id AS node")).agg(
+        F.expr(f"min({step}) AS value"), F.expr("true AS is_new")
+    )
 
 
 def _improvements(reached: DataFrame, known: Staged, keys: list[str]) -> DataFrame:
@@ -158,12 +169,15 @@ def _improvements(reached: DataFrame, known: Staged, keys: list[str]) -> DataFra
         reached = candidates.frame
         if candidates.is_small:
             # On the long tail of a walk, what is known is scanned but never shuffled.
-            rivals = _matching(rivals, keys, candidates, keys)
+            best = _matching(rivals, keys, candidates, keys).groupBy(*keys).agg(F.expr("min(value) AS value"))
+            rivals = broadcast_if_small(best, candidates.rows)
     no_better = " AND ".join([*(f"{name} = _{name}" for name in keys), "_value <= value"])
     rivals = rivals.selectExpr(*(f"{name} AS _{name}" for name in [*keys, "value"]))
     return reached.join(rivals, F.expr(no_better), "left_anti")
 
 
 def _matching(rows: DataFrame, keys: list[str], wanted: Staged, wanted_keys: list[str]) -> DataFrame:
-    distinct = wanted.frame.select(*wanted_keys).toDF(*keys).distinct()
-    return rows.join(broadcast_if_small(distinct, wanted.rows), keys, "left_semi")
+    listed = wanted.frame.select(*wanted_keys).toDF(*keys)
+    if wanted.is_small:
+        return rows.join(broadcast_if_small(listed, wanted.rows), keys, "left_semi")
+    return split_join(rows, listed.distinct(), keys, "left_semi")
