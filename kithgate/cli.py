@@ -48,6 +48,7 @@ JOBS = (
     memberships.expire_retyped_memberships,
     memberships.revoke_backdated_memberships,
     merging.resolve_merge_chains,
+    merging.merge_contacts,
     merging.merge_contact_relationships,
     merging.merge_contact_groups,
     groups.add_to_groups,

@@ -65,13 +65,18 @@ class SearchResults:
     matches: DataFrame
     policy: AccessPolicy
 
-    def pages(self, initial: str | None = None) -> DataFrame:
-        """Each request's page, by lowercased sort name and id, optionally of names with one initial."""
+    def pages(self, initial: str | None = None, sort_by: str | None = None, descending: bool = False) -> DataFrame:
+        """Each request's page, optionally of the names with one initial.
+
+        The order is by lowercased sort name, or by `sort_by`, SQL over the contact table. The id breaks ties.
+        """
         matches = self.matches if initial is None else self.matches.where(F.expr(_INITIAL) == initial)
+        if sort_by:
+            sort_keys = self.policy.tables.contact.selectExpr("id AS contact_id", f"{sort_by} AS sort_key")
+            matches = matches.drop("sort_key").join(sort_keys, "contact_id")
         requests = self.requests.select("request_id", "search_id", "page", "page_size")
-        return cut_pages(matches, requests, ["search_id"], _ORDER).select(
-            "request_id", "contact_id", "position", "sort_name", "total"
-        )
+        pages = cut_pages(matches, requests, ["search_id"], _ORDER, descending)
+        return pages.select("request_id", "contact_id", "position", "sort_name", "total")
 
     def initial_index(self) -> DataFrame:
         """Per request and initial, how many matches have it and the position of the first."""

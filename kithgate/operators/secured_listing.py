@@ -1,5 +1,7 @@
 """Relationship lists as a particular viewer gets them: filtered by access, paged, with their actions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,29 @@ from kithgate.plans.staging import stage_as_table
 # The status filter that each list context stands for. Any other context lists current relationships.
 _CONTEXT_STATUSES = {"all": "all", "past": "inactive"}
 
+LISTED_COLUMNS = (
+    "contact_id",
+    "other_id",
+    "other_name",
+    "relationship_id",
+    "relationship_type_id",
+    "relation",
+    "start_date",
+    "end_date",
+    "is_active",
+    "case_id",
+)
+
+DEFAULT_SORT = ("relationship_type_id", "lower(other_name)")
+
 
-def relationship_pages(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
+def relationship_pages(
+    requests: DataFrame, policy: AccessPolicy, sort_by: Sequence[str] = DEFAULT_SORT, descending: bool = False
+) -> DataFrame:
     """Answer requests of `user_id`, `contact_id`, `context`, `page` and `page_size` with their page.
 
     Access is checked before counting and paging, so pages are full and totals are what the user can
-    see. Rows are ordered by type, the other contact's lowercased sort name, and relationship id.
+    see. `sort_by` is SQL over the `LISTED_COLUMNS`; the relationship id breaks ties.
     """
     contexts = " ".join(f"WHEN '{context}' THEN '{status}'" for context, status in _CONTEXT_STATUSES.items())
     granted = _granted(requests.selectExpr("*", f"CASE context {contexts} ELSE 'current' END AS status"), policy)
@@ -30,17 +49,13 @@ def relationship_pages(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
         )
     )
     keys = ["viewer_id", "contact_id", "status"]
-    order = ["relationship_type_id", "sort_key", "relationship_id"]
     rows = (
         split_join(_viewable_rows(granted, policy), granted.select(*keys).distinct(), ["viewer_id", "contact_id"])
         .where(passes)
-        .selectExpr(
-            *keys, "relationship_type_id", "lower(other_name) AS sort_key", "relationship_id", "other_id", "relation"
-        )
-    )
-    return cut_pages(rows, granted, keys, order).select(
-        "request_id", "relationship_id", "position", "other_id", "relation", "total"
+        .selectExpr(*keys, f"struct({', '.join(sort_by)}) AS sort_key", "relationship_id", "other_id", "relation")
     )
+    pages = cut_pages(rows, granted, keys, ["sort_key", "relationship_id"], descending)
+    return pages.select("request_id", "relationship_id", "position", "other_id", "relation", "total")
 
 
 def relationship_actions(pairs: DataFrame, policy: AccessPolicy) -> DataFrame:
@@ -95,19 +110,8 @@ def _granted(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
 
 def _viewable_rows(granted: DataFrame, policy: AccessPolicy) -> DataFrame:
     """The listed relationships that each viewer of a contact may see, once per `viewer_id`."""
-    listed = stage_as_table(
-        lookup(list_relationships(policy.tables, "sort_name AS other_name"), granted.select("contact_id")).selectExpr(
-            "contact_id",
-            "other_id",
-            "other_name",
-            "relationship_id",
-            "relationship_type_id",
-            "relation",
-            "end_date",
-            "is_active",
-            "case_id",
-        )
-    ).frame
+    everyones = list_relationships(policy.tables, "sort_name AS other_name").selectExpr(*LISTED_COLUMNS)
+    listed = stage_as_table(lookup(everyones, granted.select("contact_id"))).frame
     asks = granted.where("viewer_id IS NOT NULL").selectExpr("user_id", "contact_id AS anchor_id").distinct()
     links = listed.selectExpr("contact_id AS anchor_id", "other_id AS contact_id")
     viewable = policy.viewable_neighbours(asks, links).selectExpr(

@@ -13,7 +13,9 @@ from kithgate.plans.staging import stage
 BLOCK_ROWS = 256
 
 
-def cut_pages(rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def cut_pages(
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+) -> DataFrame:
     """Give each request its page of the list named by `keys`, with `position` and the list's `total`.
 
     A `page` that is null or below 1 is the first. A `page_size` that is null or below 1 asks for the
@@ -28,9 +30,11 @@ def cut_pages(rows: DataFrame, requests: DataFrame, keys: Sequence[str], order:
         .where("_skipped < _last")
         .selectExpr("*", f"explode(sequence((_skipped + 1) DIV {BLOCK_ROWS}, _last DIV {BLOCK_ROWS})) AS _block")
     )
-    placed = numbered(staged, keys, order, "position").selectExpr("*", f"position DIV {BLOCK_ROWS} AS _block")
+    placed = numbered(staged, keys, order, "position")
+    if descending:
+        placed = split_join(placed, totals, keys).withColumn("position", F.expr("total - position + 1")).drop("total")
     return (
-        split_join(wanted, placed, [*keys, "_block"])
+        split_join(wanted, placed.selectExpr("*", f"position DIV {BLOCK_ROWS} AS _block"), [*keys, "_block"])
         .where("position > _skipped AND position <= _last")
         .drop("_skipped", "_last", "_block")
     )

@@ -14,6 +14,8 @@ from tests.support import TODAY, contacts, frame_of, rows_of, tie, user, write_s
 
 ONE_DAY = timedelta(days=1)
 
+PAGE_REQUEST = "request_id bigint, user_id bigint, contact_id bigint, context string, page int, page_size int"
+
 RELATIONSHIPS = [
     tie(1, 1, 2, "a_b"),
     tie(2, 2, 3, "a_b_v"),
@@ -115,11 +117,16 @@ def test_a_secured_view_shows_rows_whose_parties_are_all_visible(spark, policy,
 
 @pytest.mark.parametrize(("cascade", "others"), [(False, [2]), (True, [2, 4, 5])])
 def test_pages_show_only_viewable_contacts(spark, policy, cascade, others):
-    schema = "request_id bigint, user_id bigint, contact_id bigint, context string, page int, page_size int"
-    requests = frame_of(spark, schema, [(1, 1, 3, None, None, None), (2, 1, 15, "all", None, None)])
+    requests = frame_of(spark, PAGE_REQUEST, [(1, 1, 3, None, None, None), (2, 1, 15, "all", None, None)])
     assert ids(relationship_pages(requests, replace(policy, cascade=cascade)), "other_id") == others
 
 
+def test_pages_in_another_order(spark, policy):
+    requests = frame_of(spark, PAGE_REQUEST, [(1, 16, 3, "all", 1, 2)])
+    pages = relationship_pages(requests, policy, sort_by=["other_id"], descending=True)
+    assert rows_of(pages, "position", "other_id", "total") == [(1, 5, 3), (2, 4, 3)]
+
+
 def test_only_a_forced_refresh_drops_revoked_access(spark, source, tmp_path):
     store = Store(spark, str(tmp_path), source)
     users = store.latest().tables.capability

@@ -182,8 +182,8 @@ def test_merging_leaves_no_trace_of_the_folded_contact(workplace):
         subscription_history=[{"id": key, "group_id": key, "contact_id": 1} for key in (1, 2, 3)],
     )
     requests = store.latest().tables.user_request
-    for job in (merging.resolve_merge_chains, merging.merge_contact_relationships, merging.merge_contact_groups):
-        job(store, requests)
+    merging.resolve_merge_chains(store, requests)
+    assert rows_of(merging.merge_contacts(store, requests)) == [(1, 5)]
     after = store.latest().tables
     assert rows_of(store.latest().read("merge_refused"), "request_id", "reason") == [(2, "superseded")]
     assert rows_of(after.contact_relationship, "id", "contact_id_a", "contact_id_b") == [(1, 2, 5), (4, 4, 5)]

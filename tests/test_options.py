@@ -65,7 +65,7 @@ def test_private_hidden_and_smart_groups_can_be_switched(make_tables):
     assert group_ids(groups.subscription_details(tables, None)) == [1, 2, 3, 4]
 
 
-def test_search_results_by_initial_and_against_the_direction(make_tables):
+def test_search_results_by_initial_in_another_order_and_against_the_direction(make_tables):
     names = {1: " ana", 2: "Bo", 3: "Ann", 4: "Zed"}
     tables = make_tables(
         contact=[row for key, name in names.items() for row in contacts(key, sort_name=name)],
@@ -75,6 +75,8 @@ def test_search_results_by_initial_and_against_the_direction(make_tables):
     )
     results = search.run_searches(search.search_requests(tables.user_request), AccessPolicy(tables, TODAY))
     assert rows_of(results.pages(initial="B"), "request_id", "contact_id", "position", "total") == [(1, 2, 1, 1)]
+    by_length = results.pages(sort_by="length(sort_name)", descending=True).where("request_id = 1")
+    assert rows_of(by_length, "position", "contact_id") == [(1, 1), (2, 4), (3, 3), (4, 2)]
     related = results.related(tables.contact_relationship, "b_a").where("request_id = 2")
     assert rows_of(related, "contact_id", "matches") == [(2, 2)]
 

@@ -1,23 +1,12 @@
 """Every query that has a DuckDB statement, against that statement."""
 
 import re
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
-from kithgate.queries.catalog import all_queries
+from tests.statements import QUERIES, STATEMENTS
 from tests.support import assert_matches_sql, plan_of
 
-QUERIES = all_queries()
-
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if find_spec(f"{query.__module__}_sql")
-    and (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
-
 # These switch to other plans once their input is too large for a broadcast or a single task.
 SIZE_DEPENDENT = (
     "access_paths",
