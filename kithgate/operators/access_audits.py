@@ -35,8 +35,13 @@ def contact_exposure(policy: AccessPolicy) -> DataFrame:
         .selectExpr("action", "user_id AS contact_id")
         .join(policy.tables.contact.where("is_deleted IS NOT FALSE").selectExpr("id AS contact_id"), "contact_id")
     )
-    one_by_one = union_all([policy.permitted(), own_hidden]).selectExpr(
-        "contact_id", "bigint(action = 'view') AS viewers", "bigint(action = 'edit') AS editors"
+    access = policy.permitted_by_circle()
+    circle_sizes = access.members.groupBy("circle", "action").agg(F.expr("count(1) AS users"))
+    shared = split_join(access.shared, circle_sizes, ["circle", "action"])
+    listed = union_all([access.own, own_hidden, shared]).selectExpr(
+        "contact_id",
+        "if(action = 'view', coalesce(users, 1), 0) AS viewers",
+        "if(action = 'edit', coalesce(users, 1), 0) AS editors",
     )
     in_bulk = policy.tables.contact.selectExpr(
         "id",
@@ -44,7 +49,7 @@ def contact_exposure(policy: AccessPolicy) -> DataFrame:
         f"if(NOT is_deleted, {everywhere.edit}, {everywhere.edit_deleted})",
     )
     return (
-        one_by_one.union(in_bulk)
+        listed.union(in_bulk)
         .groupBy("contact_id")
         .agg(F.expr("sum(viewers) AS viewers"), F.expr("sum(editors) AS editors"))
     )

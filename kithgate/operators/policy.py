@@ -6,6 +6,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithgate.operators import reach
 from kithgate.operators.filters import lookup
@@ -13,7 +14,7 @@ from kithgate.operators.grants import as_graph, grant_arcs, grant_periods
 from kithgate.operators.rights import action_rights
 from kithgate.plans.joins import split_join
 from kithgate.plans.routes import short_routes
-from kithgate.plans.staging import stage
+from kithgate.plans.staging import stage, stage_as_table
 from kithgate.sources.tables import Tables
 
 _GRANT_SERVES_ACTION = "(can_edit OR action = 'view')"
@@ -28,6 +29,19 @@ _RULE_FROM_RIGHTS = """
     END"""
 
 
+@dataclass(frozen=True)
+class CircledAccess:
+    """Permitted contacts in two parts that do not overlap, per `action`.
+
+    `own` lists contacts by `user_id`. `members` puts users into at most one `circle`, and `shared` lists the
+    contacts that all members of a circle have.
+    """
+
+    own: DataFrame
+    members: DataFrame
+    shared: DataFrame
+
+
 @dataclass(frozen=True)
 class AccessPolicy:
     """Who may view or edit whom on the day `as_of`. The first of these rules that applies decides.
@@ -71,7 +85,7 @@ class AccessPolicy:
         screened = self._screen(requests)
         pairs = screened.where("rule IS NULL").select(*keys).distinct()
         if self.cascade:
-            reached = self._walk(reach.within_reach, pairs)
+            reached = _by_action(reach.within_reach, pairs, self.graph)
         else:
             reached = reach.within_two_hops(pairs, self.graph, _GRANT_SERVES_ACTION)
         return _conclude(split_join(screened, reached, keys, "left"))
@@ -89,8 +103,7 @@ class AccessPolicy:
 
     def reached(self, asks: DataFrame) -> DataFrame:
         """The ids that the grants lead to for distinct (`user_id`, `action`) pairs, whatever their rights."""
-        walk = reach.access_closure if self.cascade else reach.inherited_access
-        return self._walk(walk, asks.select("user_id", "action"))
+        return _by_action(self._chains, asks.select("user_id", "action"), self.graph)
 
     def permitted(self, asks: DataFrame | None = None) -> DataFrame:
         """Every allowed (`user_id`, `action`, `contact_id`), with the contact's `is_deleted`.
@@ -98,18 +111,43 @@ class AccessPolicy:
         `asks` limits this to its pairs of user and action. A user who holds an action over all contacts
         gets no rows for it, since they would only repeat the contact table.
         """
-        rights = self.rights.where("NOT on_all")
-        if asks is not None:
-            rights = rights.join(asks.select("user_id", "action").distinct(), ["user_id", "action"], "left_semi")
-        assigned = self.reached(rights.where("on_assigned")).join(self.rights, ["user_id", "action"])
-        return (
-            assigned.where("NOT (on_self AND contact_id = user_id)")
-            .select("user_id", "action", "contact_id", "on_deleted")
-            .union(rights.where("on_self").selectExpr("user_id", "action", "user_id", "true"))
-            .join(self.tables.contact.selectExpr("id AS contact_id", "is_deleted"), "contact_id")
-            .where("on_deleted OR NOT is_deleted")
-            .select("user_id", "action", "contact_id", "is_deleted")
+        rights = self._restricted(asks)
+        return self._allowed(rights, self.reached(rights.where("on_assigned")))
+
+    def permitted_by_circle(self, asks: DataFrame | None = None) -> CircledAccess:
+        """The same as `permitted`, but what lies beyond hubs is listed once for all users who reach those hubs.
+
+        Counts and sums over this form stay small when many users reach a hub that reaches many contacts.
+        """
+        rights = self._restricted(asks)
+        hubs = reach.relay_hubs(self.graph)
+        users = rights.where("on_assigned").select("user_id", "action")
+        near = stage_as_table(_by_action(self._chains, users, reach.ending_at(hubs, self.graph))).frame
+        own = self._allowed(rights, near)
+        if not hubs.rows:
+            no_rows = own.selectExpr("*", "'' AS circle").limit(0)
+            return CircledAccess(own, no_rows.select("user_id", "action", "circle"), no_rows.drop("user_id"))
+
+        # A circle is named by its list of hubs, which is short because hubs are few.
+        circles = stage_as_table(
+            near.where("true" if self.cascade else "depth = 1")
+            .join(hubs.hinted, F.expr("contact_id = source_id"))
+            .groupBy("user_id", "action")
+            .agg(F.expr("sort_array(collect_list(contact_id)) AS hubs"))
+            .join(self.rights, ["user_id", "action"])
+            .selectExpr("user_id", "action", "on_deleted", "hubs", "sha2(to_json((on_deleted, hubs)), 256) AS circle")
+        ).frame
+        gates = (
+            circles.drop("user_id").distinct().selectExpr("circle", "action", "on_deleted", "explode(hubs) AS user_id")
+        )
+        onward = reach.access_closure if self.cascade else reach.direct_access
+        beyond = _by_action(onward, gates.select("user_id", "action").distinct(), self.graph)
+        shared = stage_as_table(self._open(gates.join(beyond, ["user_id", "action"]), "circle").distinct()).frame
+        members = circles.select("user_id", "action", "circle")
+        apart = own.join(members, ["user_id", "action"], "left").join(
+            shared, ["circle", "action", "contact_id"], "left_anti"
         )
+        return CircledAccess(apart.select(*own.columns), members, shared)
 
     def reached_neighbours(self, asks: DataFrame, links: DataFrame) -> DataFrame:
         """For distinct (`user_id`, `anchor_id`) pairs, the anchor's linked contacts that grants lead the user to."""
@@ -132,11 +170,27 @@ class AccessPolicy:
         assigned = self.reached_neighbours(viewers.where("on_assigned").select("user_id", "anchor_id"), links)
         return lookup(own, links).unionByName(assigned).distinct()
 
-    def _walk(self, walk: Callable[..., DataFrame], asks: DataFrame) -> DataFrame:
-        """Run a function of `reach` for both actions at once: viewing over all grants, editing over edit grants."""
-        lanes = self.graph.selectExpr("*", "explode(array_distinct(array(false, can_edit))) AS is_edit")
-        walked = walk(asks.selectExpr("* EXCEPT (action)", "action = 'edit' AS is_edit"), lanes, ["is_edit"])
-        return walked.selectExpr("user_id", "if(is_edit, 'edit', 'view') AS action", "contact_id", "depth")
+    @property
+    def _chains(self) -> Callable[..., DataFrame]:
+        return reach.access_closure if self.cascade else reach.inherited_access
+
+    def _restricted(self, asks: DataFrame | None) -> DataFrame:
+        rights = self.rights.where("NOT on_all")
+        return rights if asks is None else lookup(rights, asks.select("user_id", "action"))
+
+    def _allowed(self, rights: DataFrame, reached: DataFrame) -> DataFrame:
+        """What the users with these rights may do with the ids that they reach, and with their own record."""
+        assigned = reached.join(self.rights, ["user_id", "action"]).where("NOT (on_self AND contact_id = user_id)")
+        own = rights.where("on_self").selectExpr("user_id", "action", "user_id AS contact_id", "true AS on_deleted")
+        return self._open(assigned.select(*own.columns).union(own), "user_id")
+
+    def _open(self, rows: DataFrame, holder: str) -> DataFrame:
+        """The rows whose contact exists and is undeleted, or is covered by their `on_deleted`."""
+        return (
+            rows.join(self.tables.contact.selectExpr("id AS contact_id", "is_deleted"), "contact_id")
+            .where("on_deleted OR NOT is_deleted")
+            .select(holder, "action", "contact_id", "is_deleted")
+        )
 
     def _screen(self, requests: DataFrame) -> DataFrame:
         contacts = self.tables.contact.selectExpr("id AS contact_id", "is_deleted IS NOT FALSE AS is_hidden")
@@ -147,6 +201,13 @@ class AccessPolicy:
         ).frame
 
 
+def _by_action(walk: Callable[..., DataFrame], asks: DataFrame, graph: DataFrame) -> DataFrame:
+    """Run a function of `reach` for both actions at once: viewing over all grants, editing over edit grants."""
+    lanes = graph.selectExpr("*", "explode(array_distinct(array(false, can_edit))) AS is_edit")
+    walked = walk(asks.selectExpr("* EXCEPT (action)", "action = 'edit' AS is_edit"), lanes, ["is_edit"])
+    return walked.selectExpr("* EXCEPT (is_edit)", "if(is_edit, 'edit', 'view') AS action")
+
+
 def _conclude(requests: DataFrame) -> DataFrame:
     return requests.selectExpr(
         "* EXCEPT (rule, depth)",

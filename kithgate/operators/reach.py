@@ -59,6 +59,19 @@ def relay_arcs(graph: DataFrame, lanes: Sequence[str] = ()) -> Staged:
     return stage(graph.where("relays").select(*lanes, "source_id", "target_id"))
 
 
+def relay_hubs(graph: DataFrame) -> Staged:
+    """The contacts, as `source_id`, through which chains go on to very many others."""
+    return find_hubs(graph.where("relays"), ["source_id"])
+
+
+def ending_at(hubs: Staged, graph: DataFrame) -> DataFrame:
+    """The graph in which chains get to the hubs but not through them."""
+    if not hubs.rows:
+        return graph
+    marked = graph.join(hubs.hinted, "source_id", "left")
+    return marked.withColumn("relays", F.expr("relays AND count IS NULL")).drop("count")
+
+
 def within_two_hops(pairs: DataFrame, graph: DataFrame, usable: str = "true") -> DataFrame:
     """The distinct rows of `pairs` whose contact is one or two grants from their user, with `depth`.
 
@@ -77,12 +90,11 @@ def within_reach(pairs: DataFrame, graph: DataFrame, lanes: Sequence[str] = ())
     """
     user, pair = ["user_id", *lanes], ["user_id", *lanes, "contact_id"]
     users = pairs.select(*user).distinct()
-    hubs = find_hubs(graph.where("relays"), ["source_id"])
+    hubs = relay_hubs(graph)
+    near = access_closure(users, ending_at(hubs, graph), lanes)
     if not hubs.rows:
-        return lookup(access_closure(users, graph, lanes), pairs)
+        return lookup(near, pairs)
 
-    up_to_hubs = graph.join(hubs.hinted, "source_id", "left").withColumn("relays", F.expr("relays AND count IS NULL"))
-    near = access_closure(users, up_to_hubs, lanes)
     to_hubs = near.join(hubs.hinted, F.expr("contact_id = source_id")).selectExpr(*user, "source_id", "depth AS lead")
     beyond = access_closure(to_hubs.selectExpr("source_id AS user_id", *lanes).distinct(), graph, lanes)
     through_hubs = (

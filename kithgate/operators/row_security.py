@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.policy import AccessPolicy
-from kithgate.plans.joins import FanOut, split_join
+from kithgate.plans.joins import FanOut, split_join, union_all
 from kithgate.plans.staging import stage_as_table
 
 
@@ -59,31 +59,32 @@ def create_secured_view(
 def contribution_totals(records: DataFrame, policy: AccessPolicy) -> DataFrame:
     """Every user's count of completed contributions, of their donors, and their sum, within what they see.
 
-    Contributions are summed per donor before they meet users, and all who see everyone share one total.
+    Contributions are summed per donor before they meet users, and users who see the same share one total.
     """
     per_donor = (
         records.where("record_type = 'contribution' AND status = 'Completed'")
         .select("id", "contact_id", "amount")
         .distinct()
         .groupBy("contact_id")
-        .agg(F.expr("count(1) AS contributions"), F.expr("sum(amount) AS amount"))
-    )
-    everyone = policy.tables.contact.where("NOT is_deleted").selectExpr("NULL", "id")
-    audiences = visible_pairs(policy).toDF("viewer_id", "contact_id").union(everyone)
-    totals = (
-        split_join(audiences, per_donor, ["contact_id"])
-        .groupBy("viewer_id")
-        .agg(
-            F.expr("sum(contributions) AS contributions"), F.expr("count(1) AS donors"), F.expr("sum(amount) AS amount")
-        )
-    )
-    users = policy.rights.where("action = 'view'").selectExpr("user_id", "if(on_all, NULL, user_id) AS viewer_id")
-    return split_join(users, totals, ["viewer_id"], "left").selectExpr(
-        "user_id",
-        "coalesce(contributions, 0) AS contributions",
-        "coalesce(donors, 0) AS donors",
-        "cast(coalesce(amount, 0) AS decimal(38,2)) AS total_amount",
+        .agg(F.expr("count(1) AS contributions"), F.expr("1L AS donors"), F.expr("sum(amount) AS total_amount"))
     )
+    viewers = policy.rights.where("action = 'view'")
+    access = policy.permitted_by_circle(viewers)
+    audience = ["user_id", "circle"]
+    seen = union_all([access.own, access.shared, policy.tables.contact.selectExpr("id AS contact_id", "is_deleted")])
+    totals = stage_as_table(
+        _summed(split_join(seen.where("NOT is_deleted"), per_donor, ["contact_id"]), audience)
+    ).frame
+    # Those who see everyone form the null circle.
+    members = union_all([access.members, viewers.where("on_all")]).select(*audience)
+    of_circles = split_join(members, totals.where("user_id IS NULL").drop("user_id"), ["circle"])
+    shares = union_all([viewers.select("user_id"), totals.where("user_id IS NOT NULL"), of_circles])
+    return _summed(shares, ["user_id"]).withColumn("total_amount", F.expr("cast(total_amount AS decimal(38,2))"))
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    measures = ("contributions", "donors", "total_amount")
+    return rows.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
 
 
 def _with_rarest(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame) -> DataFrame:

@@ -24,10 +24,18 @@ FEW_NAME_SEARCHES = 16
 # Searches with the same scope run over the same contacts. All who see everyone share the null viewer.
 _SCOPE = ["viewer_id", "is_deleted"]
 
-_MEETS_CRITERIA = """
-    (fragment IS NULL OR contains(sort_key, fragment))
-    AND (tag IS NULL OR array_contains(tags, tag))
-    AND (of_type IS NULL OR contact_type = of_type)"""
+# The criteria that can be read off a contact's own row. A group is always looked up, never verified.
+_TESTS = {
+    "fragment": "contains(sort_key, fragment)",
+    "tag": "array_contains(tags, tag)",
+    "of_type": "contact_type = of_type",
+}
+
+_MEETS_ALL = " AND ".join(f"({name} IS NULL OR {test})" for name, test in _TESTS.items())
+
+# A search for any criterion is looked up once for each. A contact counts only under the first that it meets,
+# so no match comes twice and none has to be shuffled to drop repeats.
+_FIRST_MET = f"""CASE {" ".join(f"WHEN {test} THEN '{name}'" for name, test in _TESTS.items())} ELSE 'in_group' END"""
 
 
 def find_matches(searches: DataFrame, policy: AccessPolicy, among: Column | str) -> DataFrame:
@@ -41,38 +49,31 @@ def find_matches(searches: DataFrame, policy: AccessPolicy, among: Column | str)
         .selectExpr("*", "'group' AS field")
     )
     return (
-        split_join(union_all([_own_terms(contacts), group_terms]), probes.drop("width"), [*_SCOPE, "field", "term"])
-        .where(_MEETS_CRITERIA)
+        split_join(union_all([_own_terms(contacts), group_terms]), probes, [*_SCOPE, "field", "width", "term"])
+        .where(f"if(needs_any AND criterion IS NOT NULL, criterion = {_FIRST_MET}, {_MEETS_ALL})")
         .select("search_id", "contact_id", "sort_name", "sort_key")
-        .distinct()
     )
 
 
 def _probes(searches: DataFrame) -> DataFrame:
-    """Rewrite searches as conjunctions, each with the `field` and `term` to look it up by.
-
-    A search for any of several criteria becomes one conjunction per criterion. A group always serves as
-    the lookup, so what is left to verify can be read off the contact's own row.
-    """
+    """Each search once per `criterion` that it is looked up by, with that criterion's `field` and `term`."""
     name_searches = searches.groupBy(*_SCOPE).agg(F.expr("count(fragment) AS name_searches"))
     used = ", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in CRITERIA)
     probe = f"""
-        CASE WHEN in_group IS NOT NULL THEN array('group', string(in_group))
-             WHEN fragment IS NOT NULL AND name_searches > {FEW_NAME_SEARCHES}
+        CASE WHEN criterion = 'in_group' THEN array('group', string(in_group))
+             WHEN criterion = 'fragment' AND name_searches > {FEW_NAME_SEARCHES}
                   THEN array('name', left(fragment, {GRAM_LENGTH}))
-             WHEN tag IS NOT NULL THEN array('tag', tag)
-             WHEN of_type IS NOT NULL THEN array('type', of_type)
+             WHEN criterion = 'tag' THEN array('tag', tag)
+             WHEN criterion = 'of_type' THEN array('type', of_type)
              ELSE array('anyone', '')
         END AS probe"""
     return (
         split_join(searches, name_searches, _SCOPE)
-        .selectExpr("*", f"explode_outer(if(needs_any, array_compact(array({used})), NULL)) AS alone")
-        .withColumns({name: F.expr(f"if(alone != '{name}', NULL, {name})") for name in CRITERIA})
-        .selectExpr("*", probe)
+        .selectExpr("*", f"array_compact(array({used})) AS used")
+        .selectExpr("*", "explode_outer(if(needs_any, used, slice(used, 1, 1))) AS criterion")
+        .selectExpr("search_id", *_SCOPE, *CRITERIA, "needs_any", "criterion", probe)
         .selectExpr(
-            "search_id",
-            *_SCOPE,
-            *CRITERIA,
+            "* EXCEPT (probe)",
             "probe[0] AS field",
             "probe[1] AS term",
             "if(field = 'name', length(term), NULL) AS width",
@@ -93,7 +94,7 @@ def _contacts_in_scope(probes: DataFrame, policy: AccessPolicy, among: Column |
 
 
 def _own_terms(contacts: DataFrame) -> DataFrame:
-    """The terms that come from a contact's own row: one per tag, per substring of the name, or just one."""
+    """The distinct terms of a contact's own row: one per tag, per substring of the name, or just one."""
     count = "CASE field WHEN 'tag' THEN size(tags) WHEN 'name' THEN length(sort_key) - width + 1 END"
     term = """
         CASE field WHEN 'name' THEN substring(sort_key, place, width)
@@ -101,9 +102,11 @@ def _own_terms(contacts: DataFrame) -> DataFrame:
                    WHEN 'type' THEN contact_type
                    WHEN 'anyone' THEN ''
         END AS term"""
+    first_place = "CASE field WHEN 'name' THEN locate(term, sort_key) WHEN 'tag' THEN array_position(tags, term) END"
     return (
         contacts.selectExpr("*", "inline(indexes)")
         .where("field != 'group'")
         .selectExpr("*", f"explode(sequence(1, greatest({count}, 1))) AS place")
         .selectExpr("*", term)
+        .where(f"place = coalesce({first_place}, 1)")
     )
