@@ -142,9 +142,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kithgate", description="Access control and contact upkeep on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    query = commands.add_parser("query", help="Run a ready-made query on a source folder, changing nothing.")
+    query = commands.add_parser(
+        "query",
+        help="Run a ready-made query on a source folder, changing nothing.",
+        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.set_defaults(job=None)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
     query.add_argument("--source", required=True, help="folder of source tables")
     query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     query.add_argument("--date", type=date.fromisoformat, help="the day to evaluate on, for queries that have one")

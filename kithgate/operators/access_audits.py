@@ -1,15 +1,15 @@
-"""Questions about access as a whole: how wide it is, how it will change, and what it hangs on."""
+"""Questions about access as a whole: how wide it is, how it has changed or will, and how it is connected."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.functions.dates import date_literal, is_live
+from kithgate.functions.dates import date_literal
 from kithgate.operators import reach
 from kithgate.operators.feeds import access_requests
 from kithgate.operators.filters import lookup
-from kithgate.operators.grants import as_graph, grant_arcs, grant_periods, granting_relationships
+from kithgate.operators.grants import as_graph, grant_arcs, grant_periods
 from kithgate.operators.policy import AccessPolicy
 from kithgate.plans.components import connected_components, strong_components
 from kithgate.plans.joins import split_join, union_all
@@ -109,38 +109,6 @@ def access_periods(users: DataFrame, tables: Tables) -> DataFrame:
     return as_dates(merge_periods(direct.union(inherited), ["user_id", "contact_id"]))
 
 
-def revocation_impact(users: DataFrame, tables: Tables, as_of: date) -> DataFrame:
-    """Per granting relationship, the two-hop pairs that would vanish without it, and how many users.
-
-    Leaving aside detours over a self-loop, two routes between the same user and contact never share a
-    relationship. So a pair is at risk only if it has a single route, and then from each grant on that
-    route that a single relationship makes.
-    """
-    graph = as_graph(
-        grant_arcs(tables.contact_relationship, as_of).selectExpr(
-            "source_id", "target_id", "if(relationships = 1, relationship_id, NULL) AS sole_id"
-        ),
-        tables.contact,
-    )
-    direct = graph.selectExpr("source_id AS user_id", "target_id AS contact_id", "sole_id AS first_id").join(
-        users, "user_id", "left_semi"
-    )
-    inherited = reach.second_hops(
-        direct.where("user_id != contact_id"), graph.where("source_id != target_id"), "sole_id"
-    ).selectExpr("user_id", "target_id AS contact_id", "first_id", "nullif(sole_id, first_id) AS second_id")
-    losses = (
-        union_all([direct, inherited])
-        .groupBy("user_id", "contact_id")
-        .agg(F.expr("count(1) AS routes"), F.expr("array(max(first_id), max(second_id)) AS needed"))
-        .where("routes = 1")
-        .selectExpr("user_id", "explode(needed) AS relationship_id")
-        .groupBy("relationship_id")
-        .agg(F.expr("count(1) AS pairs_lost"), F.expr("count(DISTINCT user_id) AS users_affected"))
-    )
-    granting = granting_relationships(tables.contact_relationship.where(is_live(as_of)))
-    return granting.selectExpr("id AS relationship_id").join(losses, "relationship_id", "left").fillna(0)
-
-
 def grant_cycles(tables: Tables, as_of: date) -> DataFrame:
     """The sets of two or more undeleted contacts that all reach one another, named by their lowest id."""
     members = strong_components(_arcs_between_undeleted(tables, as_of))

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgate.operators import access_audits, legacy_access, merging
+from kithgate.operators import access_audits, legacy_access, merging, revocation
 from kithgate.operators.feeds import access_requests
 from kithgate.operators.policy import AccessPolicy
 from kithgate.queries.common import DEFAULT_DAY, open_policy
@@ -50,7 +50,7 @@ def access_at_request_time(spark: SparkSession, source: str, as_of: date = DEFAU
 def revocation_impact(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The access that would be lost if one granting relationship were disabled."""
     tables = Tables.from_folder(spark, source)
-    return access_audits.revocation_impact(tables.capability, tables, as_of)
+    return revocation.revocation_impact(tables.capability, tables, as_of)
 
 
 def merge_access_changes(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
