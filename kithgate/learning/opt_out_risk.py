@@ -35,10 +35,8 @@ def member_examples(history: DataFrame, cutoff: date) -> DataFrame:
     """
     day = f"add_months({date_literal(cutoff)}, if(is_past, -{HORIZON_MONTHS}, 0))"
     pairs = stage_as_table(
-        history.selectExpr(
-            "id", *PAIR, "to_date(date) AS day", f"array_position(array{METHODS}, method) AS method", "status"
-        )
-        .where("day IS NOT NULL")
+        history.where("date IS NOT NULL")
+        .selectExpr("id", *PAIR, "status", "to_date(date) AS day", f"array_position(array{METHODS}, method) AS method")
         .distinct()
         .selectExpr("*", "explode(array(true, false)) AS is_past")
         .selectExpr("*", f"{day} AS cutoff")

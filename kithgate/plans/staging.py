@@ -126,5 +126,5 @@ def _observe(frame: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, O
 
 def _has_fixed_width(kind: DataType) -> bool:
     if isinstance(kind, StructType):
-        return all(_has_fixed_width(field.dataType) for field in kind)
+        return all(_has_fixed_width(member.dataType) for member in kind)
     return isinstance(kind, (BooleanType, NumericType, DateType, TimestampNTZType))

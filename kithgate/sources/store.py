@@ -124,6 +124,10 @@ class Version:
         """Whether the table has been published."""
         return table in self.entries
 
+    def changed_in(self, table: str) -> int:
+        """The number of the version that last changed the table; 0 if none has."""
+        return self.entries.get(table, {}).get("changed_in", 0)
+
     def read(self, table: str) -> DataFrame:
         """The table's rows as of this version."""
         if not self.has(table):
@@ -145,9 +149,13 @@ class Version:
 
         Raises FileExistsError if another job has published since this version was read.
         """
-        write = inheritable_thread_target(self.store.spark)(self._write)
+        # Wrapped once per table, so that each thread gets a copy of the caller's job properties to itself.
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            written = dict(zip(changes, pool.map(write, changes, changes.values())))
+            writes = {
+                table: pool.submit(inheritable_thread_target(self.store.spark)(self._write), table, change)
+                for table, change in changes.items()
+            }
+        written = {table: {**write.result(), "changed_in": self.number + 1} for table, write in writes.items()}
         manifest = {"tables": {**self.entries, **written}, "marks": {**self.marks, **(marks or {})}}
         self.store.manifests.create_text(_manifest_name(self.number + 1), json.dumps(manifest, indent=1))
         return Version(self.store, self.number + 1, manifest["tables"], manifest["marks"])

@@ -69,6 +69,21 @@ def test_the_cache_loses_access_only_with_its_last_route(make_store, deliver):
     assert follow(change(2, "edit", 3, is_active=False)) == [(1, 2), (5, 5)]
 
 
+def test_the_cache_catches_up_with_what_other_jobs_did(spark, make_store, deliver):
+    store = make_store(
+        contact=contacts(1, 2), capability=[user(1, "view_assigned")], contact_relationship=[tie(1, 1, 2, "a_b")]
+    )
+
+    def follow(change_id: int) -> list[tuple]:
+        inbox = deliver("relationship_change", change(change_id, "delete", 99))
+        relationships.maintain_access_cache(store, inbox, TODAY).awaitTermination()
+        return rows_of(store.latest().read("access_cache"))
+
+    assert follow(1) == [(1, 2, "View")]
+    store.latest().publish({"contact_relationship": Merge(["id"], deletes=spark.range(1, 2))})
+    assert follow(2) == []
+
+
 def test_a_late_event_does_not_undo_a_newer_status(make_store, deliver):
     store = make_store()
     for row in (event(2, "Removed"), event(1, "Added")):
