@@ -27,8 +27,11 @@ FRONTIER_ROWS_PER_TASK = 200
 # Beyond this many, a loop's small checkpoints are merged, so that a very deep walk does not slow down.
 MAX_SMALL_PARTS = 12
 
-# A sketch has 2**11 registers, for a standard error of 2.3%. Small sets are counted almost exactly.
-SKETCH_BITS = 11
+# A sketch keeps the 2**10 lowest hashes. Smaller sets are counted exactly, larger with a standard error of 3%.
+SKETCH_BITS = 10
+
+# Beyond this many sketches, picking out the ones that a pass can change is cheaper than merging them all.
+FEW_SKETCHES = 50_000
 
 
 def propagate(
@@ -75,18 +78,21 @@ def shortest_paths(starts: DataFrame, arcs: Staged, origins: Sequence[str]) -> D
 def reach_estimates(first_hops: DataFrame, arcs: Staged) -> DataFrame:
     """Estimate, per `node` that has a first hop, how many nodes lie at or beyond its first hops.
 
-    Each node keeps a HyperLogLog sketch and absorbs those of the nodes that `arcs` lead it to, as in
-    HyperANF (Boldi, Rosa and Vigna, 2011). The state is a few sketches per node, however large the sets.
+    Each node keeps a sketch and absorbs those of the nodes that `arcs` lead it to (Cohen, 1997), so the state
+    is a few sketches per node however large the sets. Unlike a HyperLogLog, a theta sketch's estimate only
+    ever rises with its content, so it tells which nodes have something to pass on.
     """
-    estimated = ("*", "hll_sketch_estimate(sketch) AS estimate")
-    absorb = [F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(estimate) AS previous")]
-    direct = first_hops.groupBy(F.expr("source_id AS node")).agg(
-        F.expr(f"hll_sketch_agg(target_id, {SKETCH_BITS}) AS sketch")
+    estimated = ("*", "theta_sketch_estimate(sketch) AS estimate")
+    absorb = [F.expr(f"theta_union_agg(sketch, {SKETCH_BITS}) AS sketch"), F.expr("max(estimate) AS previous")]
+    direct = (
+        first_hops.groupBy(F.expr("source_id AS node"))
+        .agg(F.expr(f"theta_sketch_agg(target_id, {SKETCH_BITS}) AS untrimmed"))
+        .selectExpr("node", f"theta_union(untrimmed, untrimmed, {SKETCH_BITS}) AS sketch")
     )
     grown = _Findings(stage(direct.selectExpr(*estimated)))
     while grown.newest.rows:
         links, held = arcs, grown.so_far.frame
-        if not arcs.is_small:
+        if not arcs.is_small or grown.so_far.rows > FEW_SKETCHES:
             links = stage(_matching(arcs.frame, ["target_id"], grown.newest, ["node"]))
             held = _matching(held, ["node"], links, ["source_id"])
         passed_up = grown.newest.frame.join(links.hinted, F.expr("node = target_id"))

@@ -14,7 +14,7 @@ from kithgate.plans.ordering import latest, look_back, lowest, numbered, total
 from kithgate.plans.paging import BLOCK_ROWS, cut_pages
 from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import stage
-from kithgate.plans.traversal import fewest_hops
+from kithgate.plans.traversal import fewest_hops, reach_estimates
 from tests.support import frame_of, rows_of
 
 ARCS = "source_id bigint, target_id bigint"
@@ -57,6 +57,16 @@ def test_a_walk_has_no_depth_limit(spark):
     assert rows_of(found, "node", "depth") == [(node, node + 1) for node in range(120)]
 
 
+def test_small_additions_to_a_large_sketch_are_not_lost(spark):
+    # Node 0 has 5000 targets and leads into a chain in which every node adds 30. Node -1 has them all directly.
+    chain = [*pairwise(range(12)), *((node, 100 * node + leaf) for node in range(1, 12) for leaf in range(30))]
+    arcs = [*chain, *((0, target) for target in range(10_000, 15_000))]
+    first_hops = frame_of(spark, ARCS, [*arcs, *((-1, target) for _, target in arcs)])
+    estimates = dict(rows_of(reach_estimates(first_hops, stage(frame_of(spark, ARCS, arcs)))))
+    assert estimates[0] == estimates[-1] == pytest.approx(len(arcs), rel=0.1)
+    assert estimates[1] == len(chain) - 1
+
+
 def test_connected_components(spark):
     arcs = [*random_arcs(2, 80, 55), *pairwise(range(100, 300))]
     both_ways = arcs + [arc[::-1] for arc in arcs]
