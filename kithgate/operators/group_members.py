@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgate.operators.filters import without_deleted
 from kithgate.operators.groups import PAIR, active_groups
-from kithgate.plans.joins import split_join
-from kithgate.plans.staging import stage
+from kithgate.plans.staging import stage, stage_as_table
 from kithgate.plans.traversal import shortest_paths
 from kithgate.sources.tables import Tables
 
@@ -69,7 +68,8 @@ def check_membership(pairs: DataFrame, tables: Tables) -> DataFrame:
         AND (stored_status = 'Added' OR NOT stored_status <=> 'Removed' AND {_MATCHES})
     ) IS TRUE AS is_member"""
     return (
-        pairs.join(groups.join(_saved_searches(tables), "group_id", "left"), "group_id", "left")
+        pairs.join(groups, "group_id", "left")
+        .join(_saved_searches(tables), "group_id", "left")
         .join(tables.group_contact.selectExpr(*PAIR, "status AS stored_status"), PAIR, "left")
         .join(_described_contacts(tables), "contact_id", "left")
         .selectExpr(*pairs.columns, is_member)
@@ -94,13 +94,14 @@ def roll_up_members(tables: Tables) -> DataFrame:
     A member comes with its nearest own group, `via_group_id`, and the `depth` and `path` down to it.
     """
     # Ranking an ancestor's descendants first lets the large aggregation keep just one integer per member.
-    routes = group_ancestors(tables.contact_group).selectExpr(
+    ranked = group_ancestors(tables.contact_group).selectExpr(
         "ancestor_id AS group_id",
         "group_id AS via_group_id",
         "depth",
         "array_join(reverse(path), '>') AS path",
         "row_number() OVER (PARTITION BY ancestor_id ORDER BY depth, group_id) AS nearness",
     )
+    routes = stage_as_table(ranked).frame
     nearest = (
         without_deleted(tables.group_contact.where("status = 'Added'"), tables.contact)
         .selectExpr("group_id AS via_group_id", "contact_id")
@@ -108,7 +109,7 @@ def roll_up_members(tables: Tables) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.expr("min(nearness) AS nearness"))
     )
-    return split_join(nearest, routes, ["group_id", "nearness"]).select(*PAIR, "depth", "via_group_id", "path")
+    return nearest.join(routes, ["group_id", "nearness"]).select(*PAIR, "depth", "via_group_id", "path")
 
 
 def _saved_searches(tables: Tables) -> DataFrame:

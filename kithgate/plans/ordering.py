@@ -84,13 +84,15 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds
         rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"),
         slices="coalesce(max(_slice), 0) + 1",
     )
+    slices = sliced.observed["slices"]
     grouped = sliced.frame.selectExpr("*", f"struct({', '.join(keys) or '0'}) AS _group")
     combined = [
         f"{fold.combined.format(carried=f'_carried_{name}', own=name)} AS {name}" for name, fold in folds.items()
     ]
     return (
-        grouped.selectExpr("*", *_windows(["_slice", *keys], order, folds))
-        .join(_carried_over(grouped, order, folds, sliced.observed["slices"]), ["_slice", "_group"], "left")
+        grouped.repartitionById(slices, "_slice")
+        .selectExpr("*", *_windows(["_slice", *keys], order, folds))
+        .join(_carried_over(grouped, order, folds, slices), ["_slice", "_group"], "left")
         .selectExpr(*rows.columns, *combined)
     )
 
