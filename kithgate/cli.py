@@ -118,9 +118,10 @@ _PARAMETERS = {
         {
             "--inbox": {"required": True, "help": "folder in which the feed's files arrive"},
             "--files-per-batch": {"type": int},
+            "--state-partitions": {"type": int, "help": "fixed once the stream has started"},
             "--interval": {"help": "keep running, with a batch this often (default: stop once caught up)"},
         },
-        lambda args, store: Inbox(args.inbox, args.files_per_batch, args.interval),
+        lambda args, store: Inbox(args.inbox, args.files_per_batch, args.interval, args.state_partitions),
     ),
 }
 

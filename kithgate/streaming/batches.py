@@ -1,8 +1,10 @@
 """Reading a feed as a stream and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,16 @@ from kithgate.plans.staging import scratch_path, scratch_scope
 from kithgate.sources.schemas import ddl
 from kithgate.sources.store import Change, Store, Version
 
+# No event is too late, so state keeps growing and has to live off the heap. The session may set these otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -18,11 +30,14 @@ class Inbox:
 
     With an `interval` such as '1 minute' a stream keeps running. Without one it stops once it has caught
     up. No stream sets a watermark: a dropped late event could leave revoked access open.
+
+    `state_partitions` defaults to the session's shuffle partitions. Spark fixes it when a stream first starts.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, under the table's declared schema."""
@@ -37,8 +52,8 @@ def backlog(feed: DataFrame, batches: int) -> Inbox:
     spark = feed.sparkSession
     folder = scratch_path(spark)
     feed.write.option("maxRecordsPerFile", ceil(feed.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(feed.schema).parquet(folder).inputFiles())
-    return Inbox(folder, ceil(files / batches))
+    files_per_batch = ceil(len(spark.read.schema(feed.schema).parquet(folder).inputFiles()) / batches)
+    return Inbox(folder, files_per_batch, state_partitions=max(files_per_batch, spark.sparkContext.defaultParallelism))
 
 
 def publish_batches(
@@ -68,10 +83,31 @@ def publish_batches(
             version.publish(changes_for(rows, version), {name: batch_id})
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(publish)
-        .start()
     )
+    with _state_settings(store.spark, inbox.state_partitions):
+        return writer.start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed only for that moment."""
+    with _starting:
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

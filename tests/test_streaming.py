@@ -1,5 +1,6 @@
 """Streams that are stopped between deliveries, and fed late and repeated rows."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -91,6 +92,17 @@ def test_a_late_event_does_not_undo_a_newer_status(make_store, deliver):
     assert rows_of(store.latest().read("subscription_status"), "history_id", "status") == [(2, "Removed")]
 
 
+def test_state_is_laid_out_as_asked_without_changing_the_session(spark, make_store, deliver):
+    settings = spark.conf.getAll
+    inbox = replace(deliver("subscription_history", event(1, "Added")), state_partitions=3)
+    query = subscriptions.track_statuses(make_store(), inbox)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("stops_after_publishing", [False, True])
 def test_a_batch_that_is_run_again_counts_once(make_store, deliver, monkeypatch, stops_after_publishing):
     store = make_store()
