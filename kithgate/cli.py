@@ -82,7 +82,9 @@ def _feed(table: str) -> _Parameter:
     def read(args: argparse.Namespace, store: Store):
         return store.spark.read.schema(ddl(table)).parquet(args.feed) if args.feed else store.latest().read(table)
 
-    return _Parameter({"--feed": {"help": f"folder of {table} rows (default: the store's own)"}}, read)
+    return _Parameter(
+        {"--feed": {"help": f"folder of {table} rows (default: the store's own, less any quarantined)"}}, read
+    )
 
 
 _PARAMETERS = {

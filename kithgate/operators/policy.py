@@ -117,7 +117,7 @@ class AccessPolicy:
     def permitted_by_circle(self, asks: DataFrame | None = None) -> CircledAccess:
         """The same as `permitted`, but what lies beyond hubs is listed once for all users who reach those hubs.
 
-        Counts and sums over this form stay small when many users reach a hub that reaches many contacts.
+        Counts, sums and searches over this form stay small when many users reach a hub that reaches many contacts.
         """
         rights = self._restricted(asks)
         hubs = reach.relay_hubs(self.graph)

@@ -37,14 +37,9 @@ def revocation_impact(users: DataFrame, tables: Tables, as_of: date) -> DataFram
         "explode(array(first_id, nullif(second_id, first_id))) AS relationship_id", "user_id", "1L AS pairs"
     )
     granting = granting_relationships(tables.contact_relationship.where(is_live(as_of)))
+    no_losses = granting.selectExpr("id AS relationship_id", "0L AS pairs")
     return (
-        union_all(
-            [
-                granting.selectExpr("id AS relationship_id", "0L AS pairs"),
-                listed_losses,
-                *_counted_losses(listed, widest, onward),
-            ]
-        )
+        union_all([no_losses, listed_losses, *_counted_losses(listed, widest, onward)])
         .where("relationship_id IS NOT NULL")
         .groupBy("relationship_id")
         .agg(

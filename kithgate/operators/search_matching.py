@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.filters import lookup
-from kithgate.operators.policy import AccessPolicy
+from kithgate.operators.policy import AccessPolicy, CircledAccess
 from kithgate.plans.joins import split_join, union_all
 from kithgate.plans.staging import stage_as_table
 
@@ -18,11 +18,12 @@ CRITERIA = ("in_group", "fragment", "tag", "of_type")
 # Names are indexed by their substrings of up to this many characters.
 GRAM_LENGTH = 3
 
-# A name has about this many substrings, so indexing pays only for a viewer with more name searches than that.
+# A name has about this many substrings, so indexing pays only for a scope with more name searches than that.
 FEW_NAME_SEARCHES = 16
 
-# Searches with the same scope run over the same contacts. All who see everyone share the null viewer.
-_SCOPE = ["viewer_id", "is_deleted"]
+# Searches with the same scope run over the same contacts: a viewer's own, those that a circle of viewers shares
+# beyond its hubs, or, where both are null, everyone.
+_SCOPE = ["viewer_id", "circle", "is_deleted"]
 
 # The criteria that can be read off a contact's own row. A group is always looked up, never verified.
 _TESTS = {
@@ -40,8 +41,10 @@ _FIRST_MET = f"""CASE {" ".join(f"WHEN {test} THEN '{name}'" for name, test in _
 
 def find_matches(searches: DataFrame, policy: AccessPolicy, among: Column | str) -> DataFrame:
     """Each `search_id` with every `contact_id` that it matches, the `sort_name` and its lowercase `sort_key`."""
-    probes = stage_as_table(_probes(searches)).frame
-    contacts = _contacts_in_scope(probes, policy, among)
+    access = policy.permitted_by_circle(searches.selectExpr("viewer_id AS user_id", "'view' AS action"))
+    in_circles = searches.join(access.members.selectExpr("user_id AS viewer_id", "circle"), "viewer_id")
+    probes = stage_as_table(_probes(union_all([searches, in_circles.drop("viewer_id")]))).frame
+    contacts = _contacts_in_scope(probes, access, policy.tables.contact.where(among))
     members = lookup(policy.tables.group_contact.where("status = 'Added'"), probes.selectExpr("in_group AS group_id"))
     group_terms = (
         contacts.where("array_contains(indexes.field, 'group')")
@@ -81,13 +84,11 @@ def _probes(searches: DataFrame) -> DataFrame:
     )
 
 
-def _contacts_in_scope(probes: DataFrame, policy: AccessPolicy, among: Column | str) -> DataFrame:
+def _contacts_in_scope(probes: DataFrame, access: CircledAccess, contacts: DataFrame) -> DataFrame:
     """The contacts of every scope that is searched, with the few `indexes` that its probes need."""
-    contacts = policy.tables.contact.where(among).selectExpr(
-        "id AS contact_id", "is_deleted", "sort_name", "tags", "contact_type"
-    )
-    permitted = policy.permitted(probes.selectExpr("viewer_id AS user_id", "'view' AS action"))
-    restricted = permitted.selectExpr("user_id AS viewer_id", "contact_id").join(contacts, "contact_id")
+    contacts = contacts.selectExpr("id AS contact_id", "is_deleted", "sort_name", "tags", "contact_type")
+    permitted = union_all([access.own, access.shared]).selectExpr("user_id AS viewer_id", "circle", "contact_id")
+    restricted = permitted.join(contacts, "contact_id")
     indexes = probes.groupBy(*_SCOPE).agg(F.expr("collect_set(struct(field, width)) AS indexes"))
     in_scope = split_join(union_all([contacts, restricted]), indexes, _SCOPE)
     return stage_as_table(in_scope.selectExpr("*", "lower(sort_name) AS sort_key")).frame
