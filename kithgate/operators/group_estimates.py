@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.group_members import group_ancestors
-from kithgate.operators.groups import active_groups
+from kithgate.operators.groups import PAIR, active_groups
 from kithgate.operators.subscriptions import finished_subscriptions
 from kithgate.plans.ordering import numbered
-from kithgate.plans.staging import broadcast_if_small, stage
+from kithgate.plans.staging import broadcast_if_small, stage, stage_as_table
 from kithgate.sources.tables import Tables
 
 # A sketch has 2**14 registers, for a standard error of 0.8%.
@@ -45,7 +45,7 @@ def overlaps(tables: Tables, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
     that is also in the larger group estimates their overlap (containment MinHash), with an error relative
     to the smaller group however large the other is. Groups that fit into a signature are counted exactly.
     """
-    members = tables.group_contact.where("status = 'Added'").select("group_id", "contact_id")
+    members = stage_as_table(tables.group_contact.where("status = 'Added'").select(*PAIR).distinct()).frame
     counted = stage(
         members.join(active_groups(tables.contact_group), "group_id", "left_semi")
         .groupBy("group_id")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.filters import without_deleted
-from kithgate.operators.groups import PAIR, active_groups
+from kithgate.operators.groups import PAIR, active_groups, stored_statuses
+from kithgate.plans.joins import split_join
 from kithgate.plans.staging import stage, stage_as_table
 from kithgate.plans.traversal import shortest_paths
 from kithgate.sources.tables import Tables
@@ -67,10 +68,11 @@ def check_membership(pairs: DataFrame, tables: Tables) -> DataFrame:
         group_id > 0 AND contact_id > 0 AND is_open AND terms IS NOT NULL
         AND (stored_status = 'Added' OR NOT stored_status <=> 'Removed' AND {_MATCHES})
     ) IS TRUE AS is_member"""
+    stored = stored_statuses(tables.group_contact, pairs.select(*PAIR)).selectExpr(*PAIR, "status AS stored_status")
     return (
-        pairs.join(groups, "group_id", "left")
+        split_join(pairs, stored, PAIR, "left")
+        .join(groups, "group_id", "left")
         .join(_saved_searches(tables), "group_id", "left")
-        .join(tables.group_contact.selectExpr(*PAIR, "status AS stored_status"), PAIR, "left")
         .join(_described_contacts(tables), "contact_id", "left")
         .selectExpr(*pairs.columns, is_member)
     )

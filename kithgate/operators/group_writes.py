@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.feeds import distinct_requests
-from kithgate.operators.groups import IS_PUBLIC, PAIR, active_groups
+from kithgate.operators.groups import IS_PUBLIC, PAIR, active_groups, stored_statuses
+from kithgate.plans.joins import split_join
 from kithgate.plans.ordering import highest, latest, look_back, numbered
 from kithgate.plans.staging import stage
 from kithgate.sources.tables import Tables
@@ -89,7 +90,7 @@ def sync_changes(requests: DataFrame, tables: Tables) -> DataFrame:
     wanted = (
         asked.join(calls, ["contact_id", "batch_id"], "left_semi").selectExpr(*PAIR, "true AS is_wanted").distinct()
     )
-    held = tables.group_contact.join(calls, "contact_id", "left_semi").selectExpr(*PAIR, "status AS old_status")
+    held = stored_statuses(tables.group_contact, calls.select("contact_id")).selectExpr(*PAIR, "status AS old_status")
     groups = active_groups(tables.contact_group).selectExpr(
         "group_id", f"{IS_PUBLIC} AS is_public", "saved_search_id IS NULL AND NOT is_hidden AS can_be_left"
     )
@@ -107,7 +108,7 @@ def sync_changes(requests: DataFrame, tables: Tables) -> DataFrame:
 def additions(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes that make distinct, dated pairs 'Added' unless they already are. Adds `old_status`."""
     return (
-        wanted.join(stored.selectExpr(*PAIR, "status AS old_status"), PAIR, "left")
+        wanted.join(stored_statuses(stored).selectExpr(*PAIR, "status AS old_status"), PAIR, "left")
         .where("NOT old_status <=> 'Added'")
         .selectExpr("*", "'Added' AS status")
         .transform(_by_admin)
@@ -135,7 +136,7 @@ def final_statuses(logged: DataFrame, stored: DataFrame) -> DataFrame:
     """The group_contact row of each changed pair after its last logged change. Stored rows keep their id."""
     last = logged.groupBy(*PAIR).agg(F.expr("max_by(status, id) AS new_status"), F.expr("min(spare_row_id) AS new_id"))
     return (
-        last.join(stored, PAIR, "left")
+        last.join(stored_statuses(stored, logged.select(*PAIR)), PAIR, "left")
         .withColumns({"id": F.expr("coalesce(id, new_id)"), "status": F.col("new_status")})
         .select(*stored.columns)
     )
@@ -143,11 +144,12 @@ def final_statuses(logged: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _with_row_before(requests: DataFrame, stored: DataFrame, drops_row: str) -> DataFrame:
     """Add `row_before`: the pair's row as the previous request left it, else as stored, else null."""
-    rows = stored.selectExpr(*PAIR, "struct(status, false AS is_dropped) AS stored_row")
-    left_behind = latest(f"struct(status, {drops_row} AS is_dropped)")
-    return look_back(stage(requests.join(rows, PAIR, "left")), PAIR, ["request_id"], previous=left_behind).selectExpr(
-        "*", "coalesce(previous, stored_row) AS row_before"
+    rows = stored_statuses(stored, requests.select(*PAIR)).selectExpr(
+        *PAIR, "(status, false AS is_dropped) AS stored_row"
     )
+    left_behind = latest(f"struct(status, {drops_row} AS is_dropped)")
+    queued = look_back(stage(split_join(requests, rows, PAIR, "left")), PAIR, ["request_id"], previous=left_behind)
+    return queued.selectExpr("*", "coalesce(previous, stored_row) AS row_before")
 
 
 def _by_admin(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.operators.filters import lookup
 from kithgate.sources.tables import Tables
 
 # The visibility of groups that are not shown to the public.
@@ -13,6 +14,13 @@ IS_PUBLIC = f"(visibility != '{PRIVATE_VISIBILITY}') IS TRUE"
 PAIR = ["group_id", "contact_id"]
 
 
+def stored_statuses(group_contact: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """One stored row per pair, optionally only for the keys in `of`. Nothing enforces that, so the newest wins."""
+    rows = group_contact if of is None else lookup(group_contact, of)
+    newest = [F.expr(f"max_by(`{name}`, id) AS `{name}`") for name in rows.columns if name not in PAIR]
+    return rows.groupBy(*PAIR).agg(*newest)
+
+
 def active_groups(
     groups: DataFrame, *, public_only: bool = False, hidden: bool = True, smart: bool = True
 ) -> DataFrame:
@@ -30,12 +38,12 @@ def active_groups(
 def list_groups(tables: Tables, public_only: bool = False) -> DataFrame:
     """The active groups in which each contact has a row of any status, with their `position` by name.
 
-    A contact has one row per group, so no window is larger than the group table.
+    A contact is listed once per group, so no window is larger than the group table.
     """
     groups = active_groups(tables.contact_group, public_only=public_only).selectExpr(
         "group_id", "title", f"{IS_PUBLIC} AS is_public", "lower(name) AS sort_key"
     )
-    return tables.group_contact.join(groups, "group_id").selectExpr(
+    return tables.group_contact.select(*PAIR).distinct().join(groups, "group_id").selectExpr(
         "contact_id",
         "group_id",
         "title",
@@ -61,8 +69,9 @@ def group_details(tables: Tables, *, public_only: bool = False, hidden: bool = F
     )
     kind = "CASE status WHEN 'Added' THEN 'in' WHEN 'Removed' THEN 'out' ELSE 'pending' END"
     return (
-        tables.group_contact.join(groups.select("group_id", "title"), "group_id")
+        stored_statuses(tables.group_contact)
         .join(history, PAIR, "left")
+        .join(groups.select("group_id", "title"), "group_id")
         .selectExpr(
             "contact_id",
             "group_id",
@@ -83,6 +92,8 @@ def group_summary(tables: Tables, shown: int = 3) -> DataFrame:
     groups = active_groups(tables.contact_group, hidden=False, smart=False)
     summaries = (
         tables.group_contact.where("status = 'Added'")
+        .select(*PAIR)
+        .distinct()
         .join(groups.selectExpr("group_id", "lower(title) AS sort_key"), "group_id")
         .selectExpr("*", "row_number() OVER (PARTITION BY contact_id ORDER BY sort_key, group_id) AS place")
         .groupBy("contact_id")
@@ -107,6 +118,5 @@ def subscription_details(tables: Tables, method: str | None = "Email") -> DataFr
     last = history.groupBy(*PAIR).agg(
         F.expr("max_by(struct(id AS history_id, status AS history_status, date, tracking), id) AS logged")
     )
-    return tables.group_contact.join(
-        last, PAIR, "left" if method is None else "inner"
-    ).select(*PAIR, "status", "logged.*")
+    paired = stored_statuses(tables.group_contact).join(last, PAIR, "left" if method is None else "inner")
+    return paired.select(*PAIR, "status", "logged.*")

@@ -48,7 +48,7 @@ def find_matches(searches: DataFrame, policy: AccessPolicy, among: Column | str)
     members = lookup(policy.tables.group_contact.where("status = 'Added'"), probes.selectExpr("in_group AS group_id"))
     group_terms = (
         contacts.where("array_contains(indexes.field, 'group')")
-        .join(members.selectExpr("contact_id", "string(group_id) AS term"), "contact_id")
+        .join(members.selectExpr("contact_id", "string(group_id) AS term").distinct(), "contact_id")
         .selectExpr("*", "'group' AS field")
     )
     return (

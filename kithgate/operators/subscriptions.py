@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgate.functions.dates import date_literal
 from kithgate.operators.filters import lookup
-from kithgate.operators.groups import PAIR
+from kithgate.operators.groups import PAIR, stored_statuses
 from kithgate.plans.joins import union_all
 from kithgate.plans.ordering import latest, look_back
 from kithgate.plans.staging import stage
@@ -43,7 +43,8 @@ def state_drift(tables: Tables) -> DataFrame:
              WHEN NOT status <=> logged_status THEN 'status_differs'
         END AS finding"""
     return (
-        tables.group_contact.join(logged, PAIR, "full")
+        stored_statuses(tables.group_contact)
+        .join(logged, PAIR, "full")
         .selectExpr(*PAIR, finding, "status AS stored_status", "logged_status", "history_id")
         .where("finding IS NOT NULL")
     )

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from tests.odd_tables import OddTables
 from tests.statements import QUERIES, STATEMENTS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, write_source
 
 # These switch to other plans once their input is too large for a broadcast or a single task.
 SIZE_DEPENDENT = (
@@ -38,6 +39,23 @@ def test_query_matches_its_statement(sessions, sources, name, session, source):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
+@pytest.fixture(scope="session")
+def doubled_pairs(spark, tmp_path_factory):
+    """The odd tables with every group status stored a second time, under a higher id."""
+    rows = OddTables(seed=1).rows()
+    rows["group_contact"] += [{**row, "id": row["id"] + 10_000} for row in rows["group_contact"]]
+    return write_source(tmp_path_factory.mktemp("doubled"), rows)
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "name", [name for name, sql in STATEMENTS.items() if "group_contact" in sql and name != "load_snapshot"]
+)
+def test_a_pair_that_is_stored_twice_counts_once(spark, odd_source, doubled_pairs, name):
+    without_ids = f"SELECT COLUMNS(lambda name: name != 'id') FROM ({STATEMENTS[name]})"
+    assert_matches_sql(QUERIES[name](spark, doubled_pairs).drop("id"), without_ids, odd_source)
+
+
 def test_only_estimates_models_and_the_replay_lack_a_statement():
     exact = {name for name in QUERIES if not name.startswith(("approx_", "learn_", "replay_"))}
     assert exact == set(STATEMENTS)
