@@ -21,7 +21,8 @@ def loads_of(assignment):
 
 
 def test_groups_of_copies_end_up_together_in_even_shards(any_spark):
-    docs = any_spark.range(2_000).selectExpr("id AS doc_id", "if(id < 400, id % 80, id) AS text", "1 + text % 9 AS size")
+    columns = ("id AS doc_id", "if(id < 400, id % 80, id) AS text", "1 + text % 9 AS size")
+    docs = any_spark.range(2_000).selectExpr(*columns)
     links = equal_value_links(docs, "text")
     assignment = assign_shards(docs, links, 4)
     loads = loads_of(assignment)
