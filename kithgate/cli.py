@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kithgate.jobs import access, groups, intake, loading, memberships, merging, replay, upkeep
+from kithgate.jobs import access, groups, intake, loading, memberships, merging, nightly, replay, upkeep
 from kithgate.learning import duplicate_contacts, opt_out_risk, unusual_grants
 from kithgate.queries.catalog import all_queries
 from kithgate.session import build_session
@@ -23,6 +23,7 @@ from kithgate.streaming.batches import Inbox
 
 # Each job is a subcommand under its own name. Its parameters decide which options it takes.
 JOBS = (
+    nightly.nightly_upkeep,
     loading.load_snapshot,
     loading.compact_table,
     loading.export_table,
@@ -32,8 +33,10 @@ JOBS = (
     access.publish_visible_contacts,
     access.decide_requests,
     access.refresh_access_cache,
+    access.fill_cache_for_readers,
     intake.normalize_forms,
     intake.ingest_forms,
+    intake.save_forms,
     intake.ingest_creates,
     intake.validate_edits,
     intake.upsert_relationships,
@@ -56,6 +59,7 @@ JOBS = (
     groups.save_group_statuses,
     groups.sync_contact_groups,
     groups.add_search_results_to_groups,
+    groups.replay_group_requests,
     groups.refresh_group_members,
     relationship_streams.follow_changes,
     relationship_streams.follow_writes,
@@ -78,15 +82,18 @@ class _Parameter:
     value: Callable[[argparse.Namespace, Store], object]
 
 
-def _feed(table: str) -> _Parameter:
+def _feed(name: str, table: str) -> _Parameter:
     def read(args: argparse.Namespace, store: Store):
-        return store.spark.read.schema(ddl(table)).parquet(args.feed) if args.feed else store.latest().read(table)
+        folder = getattr(args, name)
+        return store.spark.read.schema(ddl(table)).parquet(folder) if folder else store.latest().read(table)
 
     return _Parameter(
-        {"--feed": {"help": f"folder of {table} rows (default: the store's own, less any quarantined)"}}, read
+        {f"--{name}": {"help": f"folder of {table} rows (default: the store's own, less any quarantined)"}}, read
     )
 
 
+_FEEDS = {"requests": "user_request", "changes": "relationship_change"}
+
 _PARAMETERS = {
     "store": _Parameter(
         {
@@ -96,8 +103,7 @@ _PARAMETERS = {
         lambda args, store: store,
     ),
     "source": _Parameter({}, lambda args, store: args.source),
-    "requests": _feed("user_request"),
-    "changes": _feed("relationship_change"),
+    **{name: _feed(name, table) for name, table in _FEEDS.items()},
     "as_of": _Parameter({"--date": {"required": True, "type": date.fromisoformat}}, lambda args, store: args.date),
     "cutoff": _Parameter({"--cutoff": {"required": True, "type": date.fromisoformat}}, lambda args, store: args.cutoff),
     "cascade": _Parameter({"--cascade": {"action": "store_true"}}, lambda args, store: args.cascade),
@@ -132,8 +138,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job or query."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job is loading.load_snapshot and not args.source:
-        parser.error("load-snapshot needs --source")
+    if args.job and "source" in inspect.signature(args.job).parameters and not args.source:
+        parser.error("this job needs --source")
     spark = SparkSession.getActiveSession() or build_session()
     if args.job:
         _run_job(spark, args)
@@ -161,9 +167,11 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        for name in inspect.signature(job).parameters:
+        names = inspect.signature(job).parameters
+        for name in names:
+            aliases = ["--feed"] if _FEEDS.keys() & names == {name} else []
             for option, settings in _PARAMETERS[name].options.items():
-                command.add_argument(option, **settings)
+                command.add_argument(option, *aliases, **settings)
     return parser
 
 

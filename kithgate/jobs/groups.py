@@ -1,7 +1,7 @@
 """Changing group statuses. Every job publishes the statuses and their history rows together.
 
-The request jobs also publish `<action>_applied` and `<action>_refused` and skip the requests found there,
-so a rerun logs nothing twice.
+Each job also publishes the requests that it has answered and skips those that any of them has answered before,
+so a rerun logs nothing twice and undoes no opt-out.
 """
 
 from collections.abc import Sequence
@@ -10,25 +10,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.operators import group_writes
+from kithgate.operators import group_replay, group_writes
 from kithgate.operators.group_members import effective_members
 from kithgate.operators.groups import PAIR
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.search import run_searches, search_and_add_requests
-from kithgate.plans.staging import stage
+from kithgate.plans.staging import Staged, stage
 from kithgate.sources.schemas import SCHEMAS
 from kithgate.sources.store import Append, Change, Merge, Store, Version
 from kithgate.sources.tables import Tables
 
+# Single status changes are recorded with their outcome. Syncs, searches and replayed requests share one list.
+_ANSWERED = "group_request_answered"
+_LEDGERS = [f"{action}_{outcome}" for action in group_writes.DEFAULT_STATUSES for outcome in ("applied", "refused")]
+
 
 def add_to_groups(store: Store, requests: DataFrame) -> DataFrame:
     """Apply 'group_add' requests in order, logging those that change something. Counts per call and group."""
     version = store.latest()
     tables = version.tables
     accepted, refusals = _unanswered(version, requests, "group_add")
-    judged = stage(group_writes.judge_additions(accepted, tables.group_contact)).frame
-    logged = _log(judged.where("outcome = 'added'"), ["request_id"], tables)
-    version = version.publish({**_status_updates(logged, tables), **refusals, "group_add_applied": Append(judged)})
+    judged = stage(group_writes.judge_additions(accepted, tables.group_contact))
+    logged = _log(Staged(judged.frame.where("outcome = 'added'"), judged.rows), ["request_id"], tables)
+    updates = _status_updates(logged, tables)
+    version = version.publish({**updates, **refusals, "group_add_applied": Append(judged.frame)})
     return _count_outcomes(version.read("group_add_applied"), "added", "not_added")
 
 
@@ -37,7 +42,7 @@ def remove_from_groups(store: Store, requests: DataFrame) -> DataFrame:
     version = store.latest()
     tables = version.tables
     accepted, refusals = _unanswered(version, requests, "group_remove")
-    logged = _log(group_writes.judge_removals(accepted, tables.group_contact), ["request_id"], tables)
+    logged = _log(stage(group_writes.judge_removals(accepted, tables.group_contact)), ["request_id"], tables)
     updates = _status_updates(logged, tables, drops_row="status = 'Deleted'")
     version = version.publish({**updates, **refusals, "group_remove_applied": Append(logged.drop("spare_row_id"))})
     return _count_outcomes(version.read("group_remove_applied"), "removed", "not_removed")
@@ -47,33 +52,67 @@ def save_group_statuses(store: Store, requests: DataFrame) -> DataFrame:
     """Apply and log every 'group_save' request. Returns the history rows, marking each pair's last."""
     version = store.latest()
     accepted, refusals = _unanswered(version, requests, "group_save")
-    logged = _log(accepted, ["request_id"], version.tables)
+    logged = _log(stage(accepted), ["request_id"], version.tables)
     updates = _status_updates(logged, version.tables)
     version = version.publish({**updates, **refusals, "group_save_applied": Append(logged.drop("spare_row_id"))})
-    saved = version.read("group_save_applied")
-    finals = saved.groupBy(*PAIR).agg(F.expr("max(id) AS id")).selectExpr("id", "true AS is_final")
-    return saved.join(finals, "id", "left").selectExpr(
-        "id", "request_id", *PAIR, "date", "status", "method", "tracking", "is_final IS TRUE AS is_final"
-    )
+    saved = _with_finals(version.read("group_save_applied"))
+    return saved.select("id", "request_id", *PAIR, "date", "status", "method", "tracking", "is_final")
 
 
 def sync_contact_groups(store: Store, requests: DataFrame) -> DataFrame:
-    """Bring contacts' groups in line with their last 'group_sync' call, and return the changes."""
+    """Bring contacts' groups in line with their last 'group_sync' call, and return the changes.
+
+    A call counts only if it is newer than all of the contact's calls that have been answered.
+    """
     version = store.latest()
     tables = version.tables
-    logged = _log(group_writes.sync_changes(requests, tables), ["date", *PAIR], tables)
+    new, answered = _newly_answered(version, requests, ["group_sync"])
+    if version.has(_ANSWERED):
+        calls = version.read(_ANSWERED).where("action = 'group_sync'")
+        newest = calls.groupBy("contact_id").agg(F.expr("max(batch_id) AS answered_batch_id"))
+        new = new.join(newest, "contact_id", "left").where("(batch_id <= answered_batch_id) IS NOT TRUE")
+    logged = _log(stage(group_writes.sync_changes(new, tables)), ["date", *PAIR], tables)
+    changes = {**_status_updates(logged, tables), **answered}
     report = logged.select("contact_id", "group_id", "status", "old_status")
-    return version.publish({**_status_updates(logged, tables), "group_sync_report": report}).read("group_sync_report")
+    return version.publish({**changes, "group_sync_report": report}).read("group_sync_report")
 
 
 def add_search_results_to_groups(store: Store, requests: DataFrame, as_of: date) -> DataFrame:
-    """Add all matches of each 'search_add' request to its group, and return the changes."""
+    """Add all matches of each new 'search_add' request to its group, and return the changes."""
     version = store.latest()
     tables = version.tables
-    results = run_searches(search_and_add_requests(requests, tables.contact_group), AccessPolicy(tables, as_of))
-    logged = _log(group_writes.additions(results.destinations(), tables.group_contact), ["request_id", *PAIR], tables)
+    new, answered = _newly_answered(version, requests, ["search_add"])
+    results = run_searches(search_and_add_requests(new, tables.contact_group), AccessPolicy(tables, as_of))
+    additions = stage(group_writes.additions(results.destinations(), tables.group_contact))
+    logged = _log(additions, ["request_id", *PAIR], tables)
+    changes = {**_status_updates(logged, tables), **answered}
     report = logged.select(*PAIR, "request_id", "old_status")
-    return version.publish({**_status_updates(logged, tables), "search_add_report": report}).read("search_add_report")
+    return version.publish({**changes, "search_add_report": report}).read("search_add_report")
+
+
+def replay_group_requests(store: Store, requests: DataFrame, as_of: date) -> DataFrame:
+    """Apply new group requests of all kinds in the order they were made; return all the history that this logged.
+
+    Refused requests go to `group_request_refused` with their reason. A request that arrives after a newer one has
+    been logged for a pair leaves that pair alone, and so do stragglers of a sync call that has acted already.
+    """
+    version = store.latest()
+    tables = version.tables
+    new, answered = _newly_answered(version, requests, group_replay.ACTIONS)
+    earlier, log = (version.read(table) if version.has(table) else None for table in (_ANSWERED, "group_request_log"))
+    screened = stage(group_replay.screen_requests(new, tables, earlier)).frame
+    changes = group_replay.changes_in_order(screened.where("reason IS NULL"), AccessPolicy(tables, as_of), log)
+    logged = _log(stage(changes), ["request_id", *PAIR], tables)
+    version = version.publish(
+        {
+            **_status_updates(logged, tables, drops_row="drops_row"),
+            **answered,
+            "group_request_refused": Append(screened.where("reason IS NOT NULL")),
+            "group_request_log": Append(logged.drop("spare_row_id")),
+        }
+    )
+    history = _with_finals(version.read("group_request_log"))
+    return history.select("request_id", *PAIR, "date", "status", "old_status", "method", "is_final")
 
 
 def refresh_group_members(store: Store) -> DataFrame:
@@ -84,24 +123,41 @@ def refresh_group_members(store: Store) -> DataFrame:
 
 def _unanswered(version: Version, requests: DataFrame, action: str) -> tuple[DataFrame, dict[str, Change]]:
     """The new requests that can be applied, and the refusals to publish for the rest."""
-    new = version.unrecorded(requests, "request_id", f"{action}_applied", f"{action}_refused")
+    new = version.unrecorded(requests, "request_id", _ANSWERED, f"{action}_applied", f"{action}_refused")
     checked = stage(group_writes.status_requests(new, action, version.tables)).frame
     refused = checked.where("reason IS NOT NULL").drop("is_smart")
     return checked.where("reason IS NULL").drop("reason"), {f"{action}_refused": Append(refused)}
 
 
-def _log(changes: DataFrame, order: Sequence[str], tables: Tables) -> DataFrame:
+def _newly_answered(
+    version: Version, requests: DataFrame, actions: Sequence[str]
+) -> tuple[DataFrame, dict[str, Change]]:
+    """The requests of some actions that no job has answered, and the change that records them."""
+    new = version.unrecorded(requests.where(F.col("action").isin(*actions)), "request_id", _ANSWERED, *_LEDGERS)
+    return new, {_ANSWERED: Append(new.select("request_id", "action", "batch_id", "contact_id").distinct())}
+
+
+def _log(changes: Staged, order: Sequence[str], tables: Tables) -> DataFrame:
     return stage(group_writes.log_changes(changes, order, tables)).frame
 
 
 def _status_updates(logged: DataFrame, tables: Tables, drops_row: str = "false") -> dict[str, Change]:
-    rows = group_writes.final_statuses(logged, tables.group_contact)
+    """A logged status is never null, so null stands for a row that its last change drops."""
+    rows = group_writes.final_statuses(
+        logged.withColumn("status", F.expr(f"if({drops_row}, NULL, status)")), tables.group_contact
+    )
+    dropped = None if drops_row == "false" else rows.where("status IS NULL")
     return {
-        "group_contact": Merge(PAIR, rows.where(f"NOT ({drops_row})"), rows.where(drops_row)),
-        "subscription_history": Append(logged.select(*SCHEMAS["subscription_history"])),
+        "group_contact": Merge(PAIR, rows.where("status IS NOT NULL"), dropped),
+        "subscription_history": Append(logged.select(*SCHEMAS["subscription_history"]), by_day="date"),
     }
 
 
+def _with_finals(logged: DataFrame) -> DataFrame:
+    finals = logged.groupBy(*PAIR).agg(F.expr("max(id) AS id")).selectExpr("id", "true AS is_final")
+    return logged.join(finals, "id", "left").fillna(False, ["is_final"])
+
+
 def _count_outcomes(applied: DataFrame, *outcomes: str) -> DataFrame:
     return applied.groupBy("batch_id", "group_id").agg(
         F.expr("count(1) AS total"), *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes)

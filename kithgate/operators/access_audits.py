@@ -68,13 +68,18 @@ def decisions_then_and_now(requests: DataFrame, policy: AccessPolicy) -> DataFra
 
 
 def access_outlook(users: DataFrame, tables: Tables, today: date, later: date) -> DataFrame:
-    """The contacts that each user reaches, with cascading on, on only one of two days: 'lost' or 'gained'."""
+    """The contacts that each user reaches, with cascading on, on only one of two days: 'lost' or 'gained'.
+
+    Only users who get to a grant that starts or ends in between are followed.
+    """
     arcs = union_all(
         grant_arcs(tables.contact_relationship, day).selectExpr("source_id", "target_id", f"{is_after} AS is_after")
         for day, is_after in ((today, False), (later, True))
     )
-    on_both_days = users.selectExpr("user_id", "explode(array(false, true)) AS is_after")
-    return _differences(reach.access_closure(on_both_days, as_graph(arcs, tables.contact), ["is_after"]))
+    graph = as_graph(arcs, tables.contact)
+    affected = reach.users_leading_to(_unmatched_arcs(graph), users, graph.where("is_after"), cascade=True)
+    on_both_days = affected.selectExpr("user_id", "explode(array(false, true)) AS is_after")
+    return _differences(reach.access_closure(on_both_days, graph, ["is_after"]))
 
 
 def access_changes_by_merge(
@@ -83,9 +88,11 @@ def access_changes_by_merge(
     """The contacts that merges add to ('gained') or take from ('lost') each remaining user's two-hop set.
 
     `survivors` maps each folded `other_id` to its `survivor_id`. Reaching the survivor in place of the
-    folded contact is no change.
+    folded contact is no change. Only users who get to a grant that the merges alter are followed.
     """
-    remaining = users.join(survivors.selectExpr("other_id AS user_id"), "user_id", "left_anti")
+    altered = _unmatched_arcs(before.graph.unionByName(after.graph))
+    affected = reach.users_leading_to(altered, users.select("user_id"), after.graph, cascade=False)
+    remaining = stage_as_table(affected.join(survivors.selectExpr("other_id AS user_id"), "user_id", "left_anti")).frame
     old = (
         reach.inherited_access(remaining, before.graph)
         .join(survivors.selectExpr("other_id AS contact_id", "survivor_id"), "contact_id", "left")
@@ -154,6 +161,10 @@ def _arcs_between_undeleted(tables: Tables, as_of: date) -> DataFrame:
     return arcs
 
 
+def _unmatched_arcs(two_graphs: DataFrame) -> DataFrame:
+    return two_graphs.groupBy("source_id", "target_id").count().where("count = 1")
+
+
 def _differences(reached: DataFrame) -> DataFrame:
     """The pairs that appear under only one value of `is_after`."""
     return (

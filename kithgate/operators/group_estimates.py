@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithgate.operators.group_members import group_ancestors
 from kithgate.operators.groups import PAIR, active_groups
 from kithgate.operators.subscriptions import finished_subscriptions
+from kithgate.plans.joins import task_limit
 from kithgate.plans.ordering import numbered
 from kithgate.plans.staging import broadcast_if_small, stage, stage_as_table
 from kithgate.sources.tables import Tables
@@ -64,6 +65,7 @@ def overlaps(tables: Tables, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
     ).frame
     return (
         sizes.where("size_rank > 1")
+        .repartition(task_limit(sizes), "size_rank")
         .selectExpr(
             "size_rank AS larger", "(group_id, members) AS large", "explode(sequence(1, size_rank - 1)) AS smaller"
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.operators.filters import without_deleted
+from kithgate.operators.filters import lookup, without_deleted
 from kithgate.operators.groups import PAIR, active_groups, stored_statuses
 from kithgate.plans.joins import split_join
 from kithgate.plans.staging import stage, stage_as_table
@@ -90,6 +90,21 @@ def group_ancestors(groups: DataFrame) -> DataFrame:
     return shortest_paths(starts, stage(parents), ["group_id"]).withColumnRenamed("node", "ancestor_id")
 
 
+def members_at_or_below(groups: DataFrame, tables: Tables) -> DataFrame:
+    """For each given `group_id`, the effective members of that group and of all groups below it, once each.
+
+    `via_group_id` is the group itself if it has the member, and otherwise the lowest id that does.
+    """
+    covered = group_ancestors(tables.contact_group).selectExpr("ancestor_id AS group_id", "group_id AS via_group_id")
+    return (
+        effective_members(tables)
+        .withColumnRenamed("group_id", "via_group_id")
+        .join(lookup(covered, groups), "via_group_id")
+        .groupBy(*PAIR)
+        .agg(F.expr("if(bool_or(via_group_id = group_id), group_id, min(via_group_id)) AS via_group_id"))
+    )
+
+
 def roll_up_members(tables: Tables) -> DataFrame:
     """Count each group's undeleted 'Added' contacts as members of all its ancestors too.
 

@@ -13,7 +13,7 @@ from kithgate.operators.feeds import distinct_requests
 from kithgate.operators.groups import IS_PUBLIC, PAIR, active_groups, stored_statuses
 from kithgate.plans.joins import split_join
 from kithgate.plans.ordering import highest, latest, look_back, numbered
-from kithgate.plans.staging import stage
+from kithgate.plans.staging import Staged, stage
 from kithgate.sources.tables import Tables
 
 DEFAULT_METHOD = "Admin"
@@ -115,13 +115,13 @@ def additions(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def log_changes(changes: DataFrame, order: Sequence[str], tables: Tables) -> DataFrame:
+def log_changes(changes: Staged, order: Sequence[str], tables: Tables) -> DataFrame:
     """Give the changes history ids above all stored ones, rising in `order` without gaps.
 
     `spare_row_id` is an unused group_contact id, for a change that has to create its pair's row.
     """
     return (
-        numbered(stage(changes), [], order, "rank")
+        numbered(changes, [], order, "rank")
         .withColumns(
             {
                 "id": F.col("rank") + highest(tables.subscription_history),

@@ -1,7 +1,7 @@
 """The access policy: users' rights and the grant graph combined into who may view or edit whom."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -13,7 +13,6 @@ from kithgate.operators.filters import lookup
 from kithgate.operators.grants import as_graph, grant_arcs, grant_periods
 from kithgate.operators.rights import action_rights
 from kithgate.plans.joins import split_join
-from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import stage, stage_as_table
 from kithgate.sources.tables import Tables
 
@@ -40,6 +39,7 @@ class CircledAccess:
     own: DataFrame
     members: DataFrame
     shared: DataFrame
+    has_circles: bool = True
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,20 @@ class AccessPolicy:
 
     A chain has at most two grants unless `cascade` is set. Editing needs a chain of edit grants only,
     unless `any_grant_edits` is set: the legacy application's searches and cache do not tell the two apart.
+    A `stored_graph` that is known to match the tables, the day and that setting spares computing the graph.
     """
 
     tables: Tables
     as_of: date
     cascade: bool = False
     any_grant_edits: bool = False
+    stored_graph: DataFrame | None = field(default=None, compare=False)
 
     @cached_property
     def graph(self) -> DataFrame:
         """The day's grant graph. It is computed once and shared by all questions put to this policy."""
+        if self.stored_graph is not None:
+            return self.stored_graph
         arcs = grant_arcs(self.tables.contact_relationship, self.as_of)
         can_edit = "true AS can_edit" if self.any_grant_edits else "can_edit"
         return as_graph(arcs.selectExpr("source_id", "target_id", can_edit), self.tables.contact)
@@ -126,7 +130,7 @@ class AccessPolicy:
         own = self._allowed(rights, near)
         if not hubs.rows:
             no_rows = own.selectExpr("*", "'' AS circle").limit(0)
-            return CircledAccess(own, no_rows.select("user_id", "action", "circle"), no_rows.drop("user_id"))
+            return CircledAccess(own, no_rows.select("user_id", "action", "circle"), no_rows.drop("user_id"), False)
 
         # A circle is named by its list of hubs, which is short because hubs are few.
         circles = stage_as_table(
@@ -151,13 +155,8 @@ class AccessPolicy:
 
     def reached_neighbours(self, asks: DataFrame, links: DataFrame) -> DataFrame:
         """For distinct (`user_id`, `anchor_id`) pairs, the anchor's linked contacts that grants lead the user to."""
-        if not self.cascade:
-            return reach.neighbours_within_two_hops(asks, links, self.graph)
-        closure = reach.access_closure(asks.select("user_id").distinct(), self.graph)
-        reached = closure.selectExpr("user_id AS source_id", "contact_id AS target_id")
-        linked = links.selectExpr("contact_id AS source_id", "anchor_id AS target_id").distinct()
-        routes = short_routes(asks, "user_id", "anchor_id", reached, linked)
-        return routes.where("hops = 2").selectExpr("user_id", "anchor_id", "via_id AS contact_id")
+        find = reach.neighbours_within_reach if self.cascade else reach.neighbours_within_two_hops
+        return find(asks, links, self.graph)
 
     def viewable_neighbours(self, asks: DataFrame, links: DataFrame) -> DataFrame:
         """For each (`user_id`, `anchor_id`), the anchor's linked contacts that the user may view.

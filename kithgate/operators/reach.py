@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.filters import lookup
-from kithgate.plans.joins import FanOut, find_hubs, split_join
+from kithgate.plans import joins
+from kithgate.plans.joins import FanOut, split_join
 from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import Staged, stage
-from kithgate.plans.traversal import fewest_hops, shortest_paths
+from kithgate.plans.traversal import fewest_hops, nodes_leading_to, shortest_paths
+
+# With cascading on, more users get to a contact than it has grants into it. At least this many are assumed.
+LEAST_VISITORS = 10
 
 
 def direct_access(users: DataFrame, graph: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
@@ -60,8 +64,21 @@ def relay_arcs(graph: DataFrame, lanes: Sequence[str] = ()) -> Staged:
 
 
 def relay_hubs(graph: DataFrame) -> Staged:
-    """The contacts, as `source_id`, through which chains go on to very many others."""
-    return find_hubs(graph.where("relays"), ["source_id"])
+    """The contacts, as `source_id`, through which very many chains pass: the grants in times the grants out."""
+    ends = graph.selectExpr("stack(2, source_id, int(relays), 0, target_id, 0, 1) AS (source_id, onward, incoming)")
+    degrees = ends.groupBy("source_id").agg(F.expr("sum(onward) AS count"), F.expr("sum(incoming) AS visitors"))
+    is_hub = f"double(count) * greatest(visitors, {LEAST_VISITORS}) > {joins.HUB_ROWS} AND count > 1"
+    return stage(degrees.where(is_hub).drop("visitors"))
+
+
+def users_leading_to(changed: DataFrame, users: DataFrame, graph: DataFrame, cascade: bool) -> DataFrame:
+    """The users who may have a chain over a grant out of a `source_id` in `changed`. No others can be affected."""
+    sources = changed.selectExpr("source_id AS node")
+    if cascade:
+        upstream = nodes_leading_to(sources, graph)
+    else:
+        upstream = sources.union(lookup(graph, sources.toDF("target_id")).select("source_id"))
+    return lookup(users, upstream.toDF("user_id"))
 
 
 def ending_at(hubs: Staged, graph: DataFrame) -> DataFrame:
@@ -105,6 +122,30 @@ def within_reach(pairs: DataFrame, graph: DataFrame, lanes: Sequence[str] = ())
     return lookup(near, pairs).unionByName(through_hubs).groupBy(*pair).agg(F.expr("min(depth) AS depth"))
 
 
+def neighbours_within_reach(asks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
+    """For each (`user_id`, `anchor_id`), the anchor's linked contacts that any number of grants lead the user to.
+
+    As in `within_reach`, a hub answers once for all the users who get to it.
+    """
+    linked = links.selectExpr("contact_id AS source_id", "anchor_id AS target_id").distinct()
+
+    def linked_among(closure: DataFrame, pairs: DataFrame) -> DataFrame:
+        reached = closure.selectExpr("user_id AS source_id", "contact_id AS target_id")
+        routes = short_routes(pairs, "user_id", "anchor_id", reached, linked)
+        return routes.where("hops = 2").selectExpr("user_id", "anchor_id", "via_id AS contact_id")
+
+    hubs = relay_hubs(graph)
+    near = access_closure(asks.select("user_id").distinct(), ending_at(hubs, graph))
+    if not hubs.rows:
+        return linked_among(near, asks)
+    to_hubs = near.join(hubs.hinted, F.expr("contact_id = source_id")).select("user_id", "source_id")
+    handed_on = stage(asks.join(to_hubs, "user_id")).frame
+    hub_asks = handed_on.selectExpr("source_id AS user_id", "anchor_id").distinct()
+    answers = linked_among(access_closure(hub_asks.select("user_id").distinct(), graph), hub_asks)
+    through_hubs = handed_on.join(answers.withColumnRenamed("user_id", "source_id"), ["source_id", "anchor_id"])
+    return linked_among(near, asks).unionByName(through_hubs.drop("source_id")).distinct()
+
+
 def neighbours_within_two_hops(asks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
     """For each (`user_id`, `anchor_id`), the anchor's linked contacts that are within two hops of the user.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgate.functions.dates import date_literal, has_status
 from kithgate.operators.feeds import distinct_requests
+from kithgate.operators.group_members import members_at_or_below
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.search_matching import CRITERIA, find_matches
 from kithgate.plans.joins import FanOut, split_join
@@ -89,7 +90,29 @@ class SearchResults:
 
     def records(self, facts: DataFrame) -> DataFrame:
         """Per request, the rows of any table with a `contact_id` that concern its matches."""
-        return self._per_request(self.matches.select("search_id", "contact_id").join(facts, "contact_id"))
+        return self._per_request(self._joined_with(facts))
+
+    def mailing_recipients(self, records: DataFrame) -> DataFrame:
+        """Per request and match, how many of its mailings pass the request's own filters, and when the last was.
+
+        The filters are the requests' `mailing_status`, `first_day` and `last_day`, each null if unused.
+        """
+        daily = (
+            records.where("record_type = 'mailing'")
+            .select("id", "contact_id", "status", "ts")
+            .distinct()
+            .groupBy("contact_id", "status", F.expr("to_date(ts) AS day"))
+            .agg(F.expr("count(1) AS mailings"), F.expr("max(ts) AS last_mailed"))
+        )
+        filters = self.requests.select("request_id", "search_id", "mailing_status", "first_day", "last_day")
+        return (
+            FanOut(filters, ["search_id"])
+            .join(self._joined_with(daily))
+            .where("mailing_status IS NULL OR status = mailing_status")
+            .where("(first_day IS NULL OR day >= first_day) AND (last_day IS NULL OR day <= last_day)")
+            .groupBy("request_id", "contact_id")
+            .agg(F.expr("sum(mailings) AS mailings"), F.expr("max(last_mailed) AS last_mailed"))
+        )
 
     def related(self, relationships: DataFrame, direction: str = "a_b") -> DataFrame:
         """Per request, the contacts that current relationships lead to from its matches, and from how many.
@@ -119,20 +142,30 @@ class SearchResults:
         """For 'search_add' requests: each match once per destination group, with the first request's id and date."""
         first = [F.expr("min(request_id) AS request_id"), F.expr("min_by(date, request_id) AS date")]
         targets = self.requests.withColumnRenamed("ts", "date").groupBy("search_id", "group_id").agg(*first)
-        return self.matches.join(targets, "search_id").groupBy("group_id", "contact_id").agg(*first)
+        return FanOut(targets, ["search_id"]).join(self.matches).groupBy("group_id", "contact_id").agg(*first)
+
+    def _joined_with(self, facts: DataFrame) -> DataFrame:
+        """A contact may have both very many facts and very many searches that find it."""
+        matches = stage_as_table(self.matches.select("search_id", "contact_id")).frame
+        return FanOut(matches, ["contact_id"]).join(facts)
 
     def _per_request(self, rows: DataFrame) -> DataFrame:
         sharing = FanOut(self.requests.select("request_id", "search_id"), ["search_id"])
         return sharing.join(rows).select("request_id", *rows.columns).drop("search_id")
 
 
-def run_searches(requests: DataFrame, policy: AccessPolicy, among: Column | str = "true") -> SearchResults:
+def run_searches(
+    requests: DataFrame, policy: AccessPolicy, among: Column | str = "true", members: DataFrame | None = None
+) -> SearchResults:
     """Find, among the contacts that each request's user may view, those that meet its criteria.
 
     A request has `request_id`, `user_id` and the criteria `in_group`, `fragment` (lowercased, of the sort
     name), `tag` and `of_type`, each null if unused. Matches meet all criteria, or any if `needs_any`.
     With `wants_deleted` and access_deleted, the deleted contacts are searched in place of the others.
     `among` is a further condition, on any columns of the contact table, that holds for all the searches.
+
+    A group has the contacts that are 'Added' to it. If `members` lists them instead, by `group_id` and
+    `contact_id`, each search stays within its group, and `needs_any` concerns only the other criteria.
     """
     scoped = requests.join(policy.rights.where("action = 'view'"), "user_id").selectExpr(
         *requests.columns, "if(on_all, NULL, user_id) AS viewer_id", "wants_deleted AND on_deleted AS is_deleted"
@@ -140,7 +173,21 @@ def run_searches(requests: DataFrame, policy: AccessPolicy, among: Column | str
     same_search = ["viewer_id", "is_deleted", "needs_any", *CRITERIA]
     ids = scoped.groupBy(*same_search).agg(F.expr("min(request_id) AS search_id"))
     shared = stage_as_table(split_join(scoped, ids, same_search)).frame
-    return SearchResults(shared, find_matches(shared.where("request_id = search_id"), policy, among), policy)
+    return SearchResults(shared, find_matches(shared.where("request_id = search_id"), policy, among, members), policy)
+
+
+def search_within_groups(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
+    """The page of each request that names an active group, searched among the members of it and its subgroups.
+
+    Saved searches count, deleted contacts do not, and `via_group_id` tells which group has the contact.
+    """
+    active = policy.tables.contact_group.where("is_active").selectExpr("id AS in_group")
+    asked = stage_as_table(requests.join(active, "in_group").withColumn("wants_deleted", F.lit(False))).frame
+    groups = asked.selectExpr("request_id", "in_group AS group_id")
+    members = stage_as_table(members_at_or_below(groups.select("group_id"), policy.tables)).frame
+    pages = run_searches(asked, policy, members=members).pages()
+    traced = pages.join(groups, "request_id").join(members, ["group_id", "contact_id"])
+    return traced.select(*pages.columns, "via_group_id")
 
 
 def searchable_records(tables: Tables, first_day: date, last_day: date) -> DataFrame:

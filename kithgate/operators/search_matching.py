@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgate.operators.filters import lookup
 from kithgate.operators.policy import AccessPolicy, CircledAccess
-from kithgate.plans.joins import split_join, union_all
+from kithgate.plans.joins import FanOut, split_join, union_all
 from kithgate.plans.staging import stage_as_table
 
 # From the most to the least selective.
@@ -33,32 +33,42 @@ _TESTS = {
 }
 
 _MEETS_ALL = " AND ".join(f"({name} IS NULL OR {test})" for name, test in _TESTS.items())
+_MEETS_ANY = " OR ".join([*_TESTS.values(), f"coalesce({', '.join(_TESTS)}) IS NULL"])
 
 # A search for any criterion is looked up once for each. A contact counts only under the first that it meets,
 # so no match comes twice and none has to be shuffled to drop repeats.
 _FIRST_MET = f"""CASE {" ".join(f"WHEN {test} THEN '{name}'" for name, test in _TESTS.items())} ELSE 'in_group' END"""
 
 
-def find_matches(searches: DataFrame, policy: AccessPolicy, among: Column | str) -> DataFrame:
+def find_matches(
+    searches: DataFrame, policy: AccessPolicy, among: Column | str, members: DataFrame | None = None
+) -> DataFrame:
     """Each `search_id` with every `contact_id` that it matches, the `sort_name` and its lowercase `sort_key`."""
+    group_binds = members is not None
     access = policy.permitted_by_circle(searches.selectExpr("viewer_id AS user_id", "'view' AS action"))
     in_circles = searches.join(access.members.selectExpr("user_id AS viewer_id", "circle"), "viewer_id")
-    probes = stage_as_table(_probes(union_all([searches, in_circles.drop("viewer_id")]))).frame
+    probes = stage_as_table(_probes(union_all([searches, in_circles.drop("viewer_id")]), group_binds)).frame
     contacts = _contacts_in_scope(probes, access, policy.tables.contact.where(among))
-    members = lookup(policy.tables.group_contact.where("status = 'Added'"), probes.selectExpr("in_group AS group_id"))
+    if not group_binds:
+        added = policy.tables.group_contact.where("status = 'Added'")
+        members = lookup(added, probes.selectExpr("in_group AS group_id"))
     group_terms = (
         contacts.where("array_contains(indexes.field, 'group')")
         .join(members.selectExpr("contact_id", "string(group_id) AS term").distinct(), "contact_id")
         .selectExpr("*", "'group' AS field")
     )
-    return (
-        split_join(union_all([_own_terms(contacts), group_terms]), probes, [*_SCOPE, "field", "width", "term"])
-        .where(f"if(needs_any AND criterion IS NOT NULL, criterion = {_FIRST_MET}, {_MEETS_ALL})")
-        .select("search_id", "contact_id", "sort_name", "sort_key")
+    # Packed into a struct, so that the null parts of a scope are equal.
+    key = [*_SCOPE, "field", "width", "term"]
+    terms, probes = (
+        side.withColumn("entry", F.struct(*key)).drop(*key)
+        for side in (union_all([_own_terms(contacts), group_terms]), probes)
     )
+    meets_any = _MEETS_ANY if group_binds else f"criterion IS NULL OR criterion = {_FIRST_MET}"
+    found = FanOut(probes, ["entry"]).join(terms).where(f"if(needs_any, {meets_any}, {_MEETS_ALL})")
+    return found.select("search_id", "contact_id", "sort_name", "sort_key")
 
 
-def _probes(searches: DataFrame) -> DataFrame:
+def _probes(searches: DataFrame, group_binds: bool) -> DataFrame:
     """Each search once per `criterion` that it is looked up by, with that criterion's `field` and `term`."""
     name_searches = searches.groupBy(*_SCOPE).agg(F.expr("count(fragment) AS name_searches"))
     used = ", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in CRITERIA)
@@ -73,7 +83,7 @@ def _probes(searches: DataFrame) -> DataFrame:
     return (
         split_join(searches, name_searches, _SCOPE)
         .selectExpr("*", f"array_compact(array({used})) AS used")
-        .selectExpr("*", "explode_outer(if(needs_any, used, slice(used, 1, 1))) AS criterion")
+        .selectExpr("*", f"explode_outer(if(needs_any AND NOT {group_binds}, used, slice(used, 1, 1))) AS criterion")
         .selectExpr("search_id", *_SCOPE, *CRITERIA, "needs_any", "criterion", probe)
         .selectExpr(
             "* EXCEPT (probe)",

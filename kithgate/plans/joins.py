@@ -1,17 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from kithgate.plans.staging import Staged, stage
 
-# A key with more rows than this is a hub. Its pieces are much smaller, so that they are many enough to
-# spread evenly when hashed to tasks.
-HUB_ROWS = 20_000
-ROWS_PER_PIECE = 1_000
+# A key is a hub of a join if its rows on one side times its rows on the other exceed this. The pieces that it is
+# cut into make far fewer rows, so that they are many enough to spread evenly when hashed to tasks.
+HUB_ROWS = 100_000
+ROWS_PER_PIECE = 20_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,68 +32,89 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.selectExpr("*", packed).join(right.selectExpr("*", packed).drop(*keys), "_key", how).drop("_key")
 
 
-def find_hubs(rows: DataFrame, keys: Sequence[str]) -> Staged:
-    """The keys that have very many rows, with their `count`."""
-    return stage(rows.groupBy(*keys).count().where(f"count > {HUB_ROWS}"))
-
-
 class FanOut:
-    """One side of a many-to-many join, salted so that a hub's matches are made by many tasks.
+    """One side of a many-to-many join, in which a hub's matches are made by many tasks.
 
     Adaptive execution goes by the size of a join's input, so it misses a key whose rows are modest on both
-    sides while their product is huge. Here a hub's rows are cut into pieces, and each row of the other side
-    that has the hub's key is sent to every piece.
+    sides while their product is huge. Here both sides of such a key are cut into pieces, and each pair of pieces
+    meets in a task of its own. Other keys take an ordinary join.
+
+    `wide` has the keys with enough rows on this side to multiply the other noticeably, with their `_rows`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
         self._keys = list(keys)
-        self._hubs = find_hubs(rows, keys)
-        self._salted_keys = [*keys, "_salt"] if self._hubs.rows else self._keys
-        self._rows = self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), _salts)")
-
-    def join(self, other: DataFrame) -> DataFrame:
-        """The inner join of `other` with the rows."""
-        return self._per_piece(other).join(self._rows, self._salted_keys).drop("_salt")
-
-    def _per_piece(self, other: DataFrame) -> DataFrame:
-        return self._salted(other, "explode(sequence(0, _salts - 1))")
-
-    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
-        if not self._hubs.rows:
-            return frame
-        pieces = self._hubs.hinted.selectExpr(*self._keys, f"count DIV {ROWS_PER_PIECE} AS _salts")
-        return (
-            frame.join(pieces, self._keys, "left")
-            .fillna(1, ["_salts"])
-            .selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+        counts = rows.groupBy(*keys).agg(F.expr("count(1) AS _rows"))
+        self.wide = stage(counts.where(f"_rows > {HUB_ROWS // 1000}"), widest="coalesce(max(_rows), 0)")
+
+    def join(self, other: DataFrame, ordinary: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The inner join of `other` with the rows. `ordinary` may replace the join for the keys that are no hubs.
+
+        A stream cannot be counted beforehand, so it takes the ordinary join throughout.
+        """
+        ordinary = ordinary or (lambda rest: rest.join(self._rows, self._keys))
+        return ordinary(other) if other.isStreaming or not self.wide.rows else self._join_apart(other, ordinary)
+
+    def _join_apart(self, other: DataFrame, ordinary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def pieces(own: str, opposite: str) -> str:
+            return f"int(ceil({own} / greatest(sqrt({ROWS_PER_PIECE}), {ROWS_PER_PIECE} / {opposite})))"
+
+        hubs = stage(
+            other.groupBy(*self._keys)
+            .agg(F.expr("count(1) AS _visitors"))
+            .join(self.wide.hinted, self._keys, "left")
+            .fillna(1, ["_rows"])
+            .where(f"double(_rows) * _visitors > {HUB_ROWS}")
+            .selectExpr(
+                *self._keys, f"{pieces('_rows', '_visitors')} AS _across", f"{pieces('_visitors', '_rows')} AS _down"
+            ),
+            pieces="sum(bigint(_across) * _down)",
         )
+        if not hubs.rows:
+            return ordinary(other)
+
+        def cut(side: DataFrame, own: str, opposite: str) -> DataFrame:
+            values = ", ".join(f"`{field.name}`" for field in side.schema if isinstance(field.dataType, AtomicType))
+            return (
+                side.join(hubs.hinted, self._keys)
+                .withColumn(own, F.expr(f"int(pmod(xxhash64({values or 0}), {own}))"))
+                .withColumn(opposite, F.expr(f"explode(sequence(0, {opposite} - 1))"))
+                .repartition(min(hubs.observed["pieces"], task_limit(side)), *piece)
+            )
+
+        piece = [*self._keys, "_across", "_down"]
+        at_hubs = cut(other, "_down", "_across").join(cut(self._rows, "_across", "_down").hint("shuffle_hash"), piece)
+        return ordinary(other.join(hubs.hinted, self._keys, "left_anti")).unionByName(at_hubs.drop("_across", "_down"))
 
 
 class ResidentFanOut(FanOut):
     """A `FanOut` for loops. Its rows are shuffled and sorted on first use and stay cached until `close`.
 
-    Each join then moves only the other side. Adaptive execution cannot split a join that relies on a cached
-    layout, so keys that are hot on the other side are joined apart.
+    Each ordinary join then moves only the other side. Adaptive execution cannot split a join that relies on a
+    cached layout, so keys that are hot on either side alone are joined apart too.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         super().__init__(rows, keys)
+        if self.wide.observed["widest"] > HUB_ROWS:
+            rows = rows.join(self.wide.hinted.where(f"_rows > {HUB_ROWS}"), self._keys, "left_anti")
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = self._rows.repartition(partitions, *self._salted_keys).sortWithinPartitions(*self._salted_keys)
-        self._rows = laid_out.persist()
-
-    def join(self, other: DataFrame) -> DataFrame:
-        """The inner join of `other` with the rows."""
-        crowded = find_hubs(other, self._keys)
-        if not crowded.rows:
-            return super().join(other)
-        hot, their_rows = (side.join(crowded.hinted, self._keys, "left_semi") for side in (other, self._rows))
-        apart = split_join(self._per_piece(hot), their_rows, self._salted_keys).drop("_salt")
-        return super().join(other.join(crowded.hinted, self._keys, "left_anti")).unionByName(apart)
+        self._resident = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(self, other: DataFrame, ordinary: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The inner join of `other` with the rows. `ordinary` may replace the join with the cached ones."""
+        return self._join_apart(other, ordinary or (lambda rest: rest.join(self._resident, self._keys)))
 
     def close(self) -> None:
         """Free the cache."""
-        self._rows.unpersist()
+        self._resident.unpersist()
+
+
+def task_limit(frame: DataFrame) -> int:
+    """Over how many tasks to spread work that is far larger than its input."""
+    spark = frame.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def join_during(

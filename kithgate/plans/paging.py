@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgate.plans.joins import split_join
 from kithgate.plans.ordering import numbered
-from kithgate.plans.staging import stage
+from kithgate.plans.staging import broadcast_if_small, stage
 
 # Requests meet rows in blocks of this many positions, so a page never walks its whole list.
 BLOCK_ROWS = 256
 
+# Up to this depth, Spark keeps the first rows of a list in each task before it shuffles any.
+SHALLOW_ROWS = 1_000
+
 
 def cut_pages(
     rows: DataFrame, requests: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
@@ -19,20 +22,36 @@ def cut_pages(
     """Give each request its page of the list named by `keys`, with `position` and the list's `total`.
 
     A `page` that is null or below 1 is the first. A `page_size` that is null or below 1 asks for the
-    whole list. Each list is sorted once, however many requests share it.
+    whole list. Each list is sorted once, however many requests share it, and of a list that is asked only for
+    early pages, only the first rows of each task are shuffled.
     """
     staged = stage(rows)
     totals = staged.frame.groupBy(*keys).agg(F.expr("count(1) AS total"))
-    wanted = (
+    spans = stage(
         split_join(requests, totals, keys)
         .selectExpr("*", "if(page_size >= 1, (greatest(page, 1) - 1L) * page_size, 0) AS _skipped")
         .selectExpr("*", "if(page_size >= 1, least(_skipped + page_size, total), total) AS _last")
-        .where("_skipped < _last")
-        .selectExpr("*", f"explode(sequence((_skipped + 1) DIV {BLOCK_ROWS}, _last DIV {BLOCK_ROWS})) AS _block")
+        .where("_skipped < _last"),
+        shallow=f"coalesce(max(if(_last <= {SHALLOW_ROWS}, _last, NULL)), 0)",
+        deep=f"count_if(_last > {SHALLOW_ROWS})",
     )
-    placed = numbered(staged, keys, order, "position")
-    if descending:
-        placed = split_join(placed, totals, keys).withColumn("position", F.expr("total - position + 1")).drop("total")
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, order))
+
+    def first_rows(lists: DataFrame) -> DataFrame:
+        ranked = lists.withColumn("_rank", F.row_number().over(in_order)).where(f"_rank <= {spans.observed['shallow']}")
+        return ranked.selectExpr("* EXCEPT (_rank)", "bigint(_rank) AS position")
+
+    if spans.observed["deep"]:
+        deep = spans.frame.where(f"_last > {SHALLOW_ROWS}").select(*keys, "total").distinct()
+        deep = broadcast_if_small(deep, spans.observed["deep"])
+        whole = numbered(staged.restage(split_join(staged.frame, deep, keys)), keys, order, "position")
+        if descending:
+            whole = whole.withColumn("position", F.expr("total - position + 1"))
+        placed = first_rows(split_join(staged.frame, deep, keys, "left_anti")).unionByName(whole.drop("total"))
+    else:
+        placed = first_rows(staged.frame)
+    blocks = f"explode(sequence((_skipped + 1) DIV {BLOCK_ROWS}, _last DIV {BLOCK_ROWS})) AS _block"
+    wanted = spans.frame.selectExpr("*", blocks)
     return (
         split_join(wanted, placed.selectExpr("*", f"position DIV {BLOCK_ROWS} AS _block"), [*keys, "_block"])
         .where("position > _skipped AND position <= _last")

@@ -61,7 +61,12 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
 
 
 def stage(frame: DataFrame, **aggregates: str) -> Staged:
-    """Checkpoint a frame, counting its rows and evaluating the named SQL aggregates in the same job."""
+    """Checkpoint a frame, counting its rows and evaluating the named SQL aggregates in the same job.
+
+    Most sessions never remove checkpoints, so inside a `scratch_scope` the frame is written as a table instead.
+    """
+    if _scoped_folder.get():
+        return stage_as_table(frame, **aggregates)
     _shared_folder(frame.sparkSession)
     watched, observation = _observe(frame, aggregates)
     saved = watched.checkpoint()

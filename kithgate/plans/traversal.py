@@ -6,12 +6,11 @@ loops expand only what the previous pass found (semi-naive evaluation) and end w
 
 from collections.abc import Callable, Sequence
 from contextlib import closing
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import ResidentFanOut, split_join, union_all
+from kithgate.plans.joins import FanOut, ResidentFanOut, split_join, task_limit, union_all
 from kithgate.plans.staging import Staged, broadcast_if_small, small_rows, stage
 
 # Arcs are two ids wide and serve every hop, so they are broadcast at up to this many times the usual bound.
@@ -21,8 +20,9 @@ BROADCAST_ARCS_FACTOR = 4
 # the data dominates, and one hop per pass avoids walking back into known ground.
 HOPS_PER_SMALL_PASS = 7
 
-# A frontier is spread thinly, since a few of its rows may lead to very many.
-FRONTIER_ROWS_PER_TASK = 200
+# Several hops keep each origin in one task. They stop at a node with more arcs than this, and are not begun if an
+# origin is about to take more. Such steps are taken one at a time, spread by origin and node.
+ARCS_PER_ORIGIN = 5_000
 
 # Beyond this many, a loop's small checkpoints are merged, so that a very deep walk does not slow down.
 MAX_SMALL_PARTS = 12
@@ -43,23 +43,53 @@ def propagate(
     `lanes` do too, and are also columns of `arcs`, so that each lane has arcs of its own. `step` is the
     SQL for a value after one more arc, in terms of `value` and `target_id`.
 
-    Returns every improvement that a pass made. If `step` grows with each hop and all seeds start level,
-    nothing is improved twice, so that is one row per key and node.
+    Returns the lowest value per key and node, and perhaps higher ones that were found before it. If `step` grows
+    with each hop and all seeds start level, there is exactly one row per key and node.
     """
-    keys = [*origins, *lanes]
+    keys, leaving = [*origins, *lanes], [*lanes, "node"]
     links = arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id")
     found = _Findings(stage(seeds.selectExpr(*keys, "node", "value", "true AS is_new"), unexpanded="count(1)"))
 
     def run(advance: Callable[[Staged], DataFrame]) -> DataFrame:
-        while found.newest.observed["unexpanded"]:
-            improved = _improvements(advance(found.newest), found.so_far, [*keys, "node"])
-            found.add(stage(improved, unexpanded="count_if(is_new)"))
+        while unexpanded := found.newest.observed["unexpanded"]:
+            reached = advance(Staged(found.newest.frame.where("is_new"), unexpanded))
+            found.add(stage(_improvements(reached, found.so_far, [*keys, "node"]), unexpanded="count_if(is_new)"))
         return found.so_far.frame.drop("is_new")
 
-    if arcs.rows <= BROADCAST_ARCS_FACTOR * small_rows(seeds.sparkSession):
-        return run(lambda newest: _several_hops(_by_origin(newest, origins), F.broadcast(links), step, keys, lanes))
-    with closing(ResidentFanOut(links, [*lanes, "node"])) as resident:
-        return run(lambda newest: _one_hop(newest, links, resident, step, keys))
+    def one_hop(frontier: Staged, ordinary: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        arrivals = fan_out.join(frontier.frame, ordinary).groupBy(*keys, F.expr("target_id AS node"))
+        return arrivals.agg(F.expr(f"min({step}) AS value"), F.expr("true AS is_new"))
+
+    def over_resident_arcs(frontier: Staged) -> DataFrame:
+        def sent_to_arcs(rows: DataFrame) -> DataFrame:
+            return broadcast_if_small(rows, frontier.rows).join(links, leaving)
+
+        return one_hop(frontier, sent_to_arcs if frontier.is_small else None)
+
+    def over_broadcast_arcs(frontier: Staged) -> DataFrame:
+        if not origins:
+            return _several_hops(frontier.frame, links, None, step, keys, lanes)
+        tasks = min(frontier.rows, task_limit(links))
+        if _has_wide_origin(frontier, origins, stops):
+            spread = [tasks, *keys, "node"]
+            return one_hop(frontier, lambda rows: rows.repartition(*spread).join(F.broadcast(links), leaving))
+        return _several_hops(frontier.frame.repartition(tasks, *origins), links, stops, step, keys, lanes)
+
+    if arcs.rows > BROADCAST_ARCS_FACTOR * small_rows(seeds.sparkSession):
+        with closing(ResidentFanOut(links, leaving)) as fan_out:
+            return run(over_resident_arcs)
+    fan_out, stops = FanOut(links, leaving) if origins else None, None
+    if not fan_out or fan_out.wide.observed["widest"] <= ARCS_PER_ORIGIN:
+        return run(over_broadcast_arcs)
+    # A walk that waits at a stop falls behind the others, and may later improve on what they have found.
+    stops = fan_out.wide.frame.where(f"_rows > {ARCS_PER_ORIGIN}")
+    return run(over_broadcast_arcs).groupBy(*keys, "node").agg(F.expr("min(value) AS value"))
+
+
+def nodes_leading_to(targets: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each given `node`, and each from which arcs lead to one of them. All targets share one walk."""
+    backwards = stage(arcs.selectExpr("target_id AS source_id", "source_id AS target_id"))
+    return propagate(targets.selectExpr("node", "0 AS value").distinct(), backwards, "value").select("node")
 
 
 def fewest_hops(first_hops: DataFrame, arcs: Staged, origins: Sequence[str], lanes: Sequence[str] = ()) -> DataFrame:
@@ -123,25 +153,30 @@ class _Findings:
         self._parts.append(part)
 
 
-def _by_origin(newest: Staged, origins: Sequence[str]) -> DataFrame:
-    """The frontier with each origin's rows together, so that hops over broadcast arcs need no further shuffle.
-
-    This is safe because an origin cannot reach more nodes than there are arcs.
-    """
-    frontier = newest.frame.where("is_new")
-    if not origins:
-        return frontier
-    cores = frontier.sparkSession.sparkContext.defaultParallelism
-    return frontier.repartition(min(ceil(newest.observed["unexpanded"] / FRONTIER_ROWS_PER_TASK), cores), *origins)
+def _has_wide_origin(frontier: Staged, origins: Sequence[str], stops: DataFrame | None) -> bool:
+    """Whether some origin stands at a stop, or at more nodes than one task should expand."""
+    if stops is None and frontier.rows <= ARCS_PER_ORIGIN:
+        return False
+    if stops is None:
+        rows = frontier.frame.selectExpr("*", "1 AS _rows")
+    else:
+        rows = frontier.frame.join(F.broadcast(stops), stops.drop("_rows").columns, "left")
+    loads = rows.groupBy(*origins).agg(F.expr("sum(coalesce(_rows, 1)) AS arcs"))
+    return bool(loads.where(f"arcs > {ARCS_PER_ORIGIN}").head(1))
 
 
-def _several_hops(reached: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
-    """One pass over broadcast arcs.
+def _several_hops(
+    reached: DataFrame, links: DataFrame, stops: DataFrame | None, step: str, keys: list[str], lanes: Sequence[str]
+) -> DataFrame:
+    """One pass over broadcast arcs. A row that gets to one of the `stops` stays new for the next pass.
 
     Each hop reads its input once and passes it on along with what it finds, so the plan grows linearly.
     """
-    links = links.withColumnRenamed("node", "leaving")
-    held = "struct(node, value, true AS was_held)"
+    if stops is not None:
+        waits = stops.selectExpr(*lanes, "node", "true AS waits")
+        links = union_all([links.join(F.broadcast(stops), [*lanes, "node"], "left_anti"), waits])
+    links = F.broadcast(links.withColumnRenamed("node", "leaving"))
+    held = f"struct(node, value, {'true' if stops is None else 'waits IS NULL'} AS was_held)"
     onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
     lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
     for _ in range(HOPS_PER_SMALL_PASS):
@@ -156,17 +191,6 @@ def _several_hops(reached: DataFrame, links: DataFrame, step: str, keys: list[st
     return reached
 
 
-def _one_hop(frontier: Staged, links: DataFrame, resident: ResidentFanOut, step: str, keys: list[str]) -> DataFrame:
-    """One pass over arcs that are too many to broadcast. Either way of joining leaves them where they are."""
-    if frontier.is_small:
-        hops = frontier.hinted.join(links, links.drop("target_id").columns)
-    else:
-        hops = resident.join(frontier.frame)
-    return hops.groupBy(*keys, F.expr("target_id AS node")).agg(
-        F.expr(f"min({step}) AS value"), F.expr("true AS is_new")
-    )
-
-
 def _improvements(reached: DataFrame, known: Staged, keys: list[str]) -> DataFrame:
     """The rows of `reached` that beat everything known for their key."""
     rivals = known.hinted

@@ -1,15 +1,18 @@
 """Who may view or edit whom."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgate.jobs import access as jobs
-from kithgate.operators import candidates, grants, legacy_access, reach, rights, row_security
+from kithgate.operators import access_cache, candidates, grants, legacy_access, reach, rights, row_security
 from kithgate.operators.feeds import access_requests, list_candidates
 from kithgate.queries.common import DEFAULT_DAY, open_policy, trial_store
 from kithgate.sources.tables import Tables
 
+# How old the cache is that `secure_records_from_cache` starts from.
+CACHE_AGE = timedelta(days=91)
+
 
 def grant_arcs(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The directed grants that relationships and their four permission flags amount to."""
@@ -119,7 +122,16 @@ def secure_records(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY)
     """Each restricted user's share of the contact records."""
     policy = open_policy(spark, source, as_of)
     records = policy.tables.contact_record.selectExpr("id AS record_id", "contact_id", "record_type", "amount")
-    return row_security.secure(records.distinct(), ["contact_id"], row_security.visible_pairs(policy))
+    return row_security.secure_by_policy(records.distinct(), ["contact_id"], policy)
+
+
+def secure_records_from_cache(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """Each restricted user's records by a stored cache that is a quarter old, filled for those who had no rows."""
+    store = trial_store(spark, source)
+    jobs.refresh_access_cache(store, as_of - CACHE_AGE, force=True)
+    cache, tables = jobs.fill_cache_for_readers(store, as_of), store.latest().tables
+    records = tables.contact_record.selectExpr("id AS record_id", "contact_id", "record_type", "amount")
+    return access_cache.secure_from_cache(records.distinct(), "contact_id", cache, tables)
 
 
 def secure_two_party_records(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
@@ -127,7 +139,7 @@ def secure_two_party_records(spark: SparkSession, source: str, as_of: date = DEF
     policy = open_policy(spark, source, as_of)
     parties = ["contact_id", "source_contact_id"]
     records = policy.tables.contact_record.selectExpr("id AS record_id", *parties).dropna()
-    return row_security.secure(records.distinct(), parties, row_security.visible_pairs(policy))
+    return row_security.secure_by_policy(records.distinct(), parties, policy)
 
 
 def secured_contribution_totals(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:

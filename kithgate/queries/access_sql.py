@@ -1,6 +1,7 @@
 """The queries of `access` in DuckDB SQL."""
 
-from kithgate.queries.common_sql import BASICS, CACHE_ROWS, CASCADING_POLICY, NOT_ENDED, POLICY, grants
+from kithgate.queries.access import CACHE_AGE
+from kithgate.queries.common_sql import BASICS, CACHE_ROWS, CASCADING_POLICY, DAY, NOT_ENDED, POLICY, grants
 
 GRANT_ARCS = f"""
 WITH {grants()}
@@ -166,6 +167,17 @@ WITH {POLICY}, {SEES}
 SELECT user_id, id AS record_id, contact_id, record_type, amount
 FROM record JOIN sees USING (contact_id) WHERE NOT everyone"""
 
+SECURE_RECORDS_FROM_CACHE = f"""
+WITH stale AS ({REFRESH_ACCESS_CACHE.replace(DAY, f"({DAY} - {CACHE_AGE.days})")}), fresh AS ({REFRESH_ACCESS_CACHE}),
+cached AS (
+    SELECT user_id, contact_id FROM stale
+    UNION
+    SELECT user_id, contact_id FROM fresh ANTI JOIN stale USING (user_id) WHERE operation = 'View'
+)
+SELECT DISTINCT user_id, r.id AS record_id, contact_id, record_type, amount, c.is_deleted IS FALSE AS is_listed
+FROM cached JOIN capability USING (user_id) JOIN contact_record r USING (contact_id) JOIN contact c ON c.id = contact_id
+WHERE (view_all OR edit_all) IS NOT TRUE"""
+
 SECURE_TWO_PARTY_RECORDS = f"""
 WITH {POLICY}, {SEES}
 SELECT a.user_id, id AS record_id, a.contact_id, source_contact_id

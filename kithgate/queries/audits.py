@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgate.operators import access_audits, legacy_access, merging, revocation
-from kithgate.operators.feeds import access_requests
+from kithgate.operators.feeds import access_requests, list_candidates
 from kithgate.operators.policy import AccessPolicy
 from kithgate.queries.common import DEFAULT_DAY, open_policy
 from kithgate.sources.tables import Tables
@@ -19,6 +19,12 @@ def legacy_access_audit(spark: SparkSession, source: str, as_of: date = DEFAULT_
     return legacy_access.compare_with_policy(access_requests(policy.tables.user_request), policy)
 
 
+def legacy_list_audit(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """Whom the legacy application's candidate lists leak or lock out under its default setting, and why."""
+    policy = open_policy(spark, source, as_of)
+    return legacy_access.compare_lists_with_policy(list_candidates(policy.tables.user_request), policy)
+
+
 def legacy_edit_leaks(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The contacts that the legacy cache lets users edit only because it takes view-only grants for edit grants."""
     return legacy_access.edits_through_view_grants(open_policy(spark, source, as_of, cascade=True))

@@ -11,6 +11,41 @@ SELECT action, l.rule AS legacy_rule, d.rule AS corrected_rule, if(l.allowed, 'l
        min(request_id) AS first_request_id
 FROM decision d JOIN legacy l USING (request_id) WHERE d.allowed != l.allowed GROUP BY ALL"""
 
+LEGACY_LIST_AUDIT = f"""
+WITH {POLICY},
+listed AS (SELECT DISTINCT batch_id, user_id, action, contact_id FROM request SEMI JOIN asker USING (user_id, action)),
+judged AS (
+    FROM listed WHERE contact_id IS NOT NULL
+    UNION
+    SELECT batch_id, user_id, action, user_id FROM listed JOIN asker USING (user_id, action) WHERE NOT everyone
+),
+forward AS (
+    SELECT batch_id, user_id, action, contact_id_b AS contact_id, bool_or(contact_id_a = user_id) AS from_user
+    FROM listed JOIN contact_relationship ON contact_id_a = listed.contact_id
+    WHERE is_active AND is_permission_a_b GROUP BY ALL
+),
+backward AS (
+    SELECT DISTINCT contact_id_b AS user_id, contact_id_a AS contact_id, true AS steps_back
+    FROM contact_relationship WHERE is_active AND is_permission_b_a
+),
+ruled AS (
+    SELECT batch_id, user_id, action, contact_id, allowed,
+           (c.id IS NOT NULL AND (deleted OR NOT c.is_deleted)) IS TRUE AS is_open,
+           CASE WHEN everyone THEN if(is_open, 'all', 'none')
+                WHEN contact_id = user_id THEN 'self'
+                WHEN (edit_assigned AND is_open) IS NOT TRUE THEN 'none'
+                WHEN steps_back OR from_user THEN 'own_link'
+                WHEN from_user IS NOT NULL THEN 'other_link'
+                ELSE 'none' END AS legacy_rule
+    FROM judged JOIN asker USING (user_id, action) JOIN capability USING (user_id)
+    LEFT JOIN forward USING (batch_id, user_id, action, contact_id) LEFT JOIN backward USING (user_id, contact_id)
+    LEFT JOIN (SELECT *, true AS allowed FROM may) USING (user_id, action, contact_id)
+    LEFT JOIN contact c ON c.id = contact_id
+)
+SELECT batch_id, user_id, action, contact_id, legacy_rule,
+       if(legacy_rule = 'none', 'lockout', if(allowed, 'agreed', 'leak')) AS verdict
+FROM ruled WHERE allowed OR legacy_rule != 'none'"""
+
 LEGACY_EDIT_LEAKS = f"""
 WITH RECURSIVE {CASCADING_POLICY}
 SELECT user_id, contact_id FROM reach JOIN capability USING (user_id) JOIN contact c ON c.id = contact_id

@@ -35,6 +35,12 @@ def sync_contact_groups(spark: SparkSession, source: str) -> DataFrame:
     return jobs.sync_contact_groups(trial_store(spark, source), requests)
 
 
+def replay_group_requests(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The history that all kinds of group requests log when they are applied in the order they were made."""
+    requests = Tables.from_folder(spark, source).user_request
+    return jobs.replay_group_requests(trial_store(spark, source), requests, as_of)
+
+
 def list_contact_groups(spark: SparkSession, source: str) -> DataFrame:
     """The active groups in which each contact has a row, by group name."""
     return groups.list_groups(Tables.from_folder(spark, source))

@@ -92,8 +92,7 @@ SELECT DISTINCT ON (group_id, contact_id)
 FROM group_contact s JOIN subscription_history h USING (group_id, contact_id) WHERE method = 'Email'
 ORDER BY h.id DESC"""
 
-_MEMBERS = f"""
-{BASICS},
+MEMBERS = """
 tried AS (
     SELECT g.id AS group_id, c.id AS contact_id, saved_search.operator, [t FOR t IN [
         if(saved_search.contact_type != '', (c.contact_type = saved_search.contact_type) IS TRUE, NULL),
@@ -116,10 +115,10 @@ member AS (
       AND contact_id IN (SELECT id FROM alive) AND group_id IN (SELECT id FROM contact_group WHERE is_active)
 )"""
 
-EFFECTIVE_GROUP_MEMBERS = f"WITH {_MEMBERS} FROM member"
+EFFECTIVE_GROUP_MEMBERS = f"WITH {BASICS}, {MEMBERS} FROM member"
 
 GROUP_MEMBERSHIP_CHECKS = f"""
-WITH {_MEMBERS}
+WITH {BASICS}, {MEMBERS}
 SELECT request_id, origin IS NOT NULL AND group_id > 0 AND contact_id > 0 AS is_member
 FROM request LEFT JOIN member USING (group_id, contact_id) WHERE action IN ('group_add', 'group_remove')"""
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgate.jobs.groups import add_search_results_to_groups
 from kithgate.operators.listing import employments
-from kithgate.operators.search import SearchResults, run_searches, search_requests, searchable_records
+from kithgate.operators.search import (
+    SearchResults,
+    run_searches,
+    search_requests,
+    search_within_groups,
+    searchable_records,
+)
 from kithgate.queries.common import DEFAULT_DAY, open_policy, trial_store
 
 
@@ -15,6 +21,12 @@ def contact_search(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY)
     return _results(spark, source, as_of).pages()
 
 
+def search_group_members(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The page of each search within a group, counting saved searches and the groups below it."""
+    policy = open_policy(spark, source, as_of)
+    return search_within_groups(search_requests(policy.tables.user_request), policy)
+
+
 def search_initial_index(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The alphabet bar of each search: its matches' first letters, with counts."""
     return _results(spark, source, as_of).initial_index()

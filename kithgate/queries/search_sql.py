@@ -1,6 +1,7 @@
 """The queries of `search` in DuckDB SQL."""
 
 from kithgate.queries.common_sql import DAY, NOT_ENDED, POLICY
+from kithgate.queries.groups_sql import MEMBERS
 from kithgate.queries.relationships_sql import ON_PAGE
 
 # Each is true or false if the request has the criterion, and null if it does not.
@@ -9,7 +10,7 @@ _FORM_TESTS = """
     if(params['tag'] != '', list_contains(c.tags, params['tag']) IS TRUE, NULL),
     if(params['name'] != '', contains(lower(c.sort_name), lower(params['name'])) IS TRUE, NULL)"""
 
-_MATCHES = f"""
+MATCHES = f"""
 {POLICY},
 tried AS (
     SELECT q.request_id, q.user_id, page, page_size, params['operator'] AS operator, c.id AS contact_id, sort_name,
@@ -25,16 +26,41 @@ found AS (
     FROM tried WHERE NOT list_contains(tests, false) OR operator = 'OR' AND list_contains(tests, true)
 )"""
 
-CONTACT_SEARCH = f"WITH {_MATCHES} SELECT request_id, contact_id, position, sort_name, total FROM found WHERE {ON_PAGE}"
+CONTACT_SEARCH = f"WITH {MATCHES} SELECT request_id, contact_id, position, sort_name, total FROM found WHERE {ON_PAGE}"
+
+SEARCH_GROUP_MEMBERS = f"""
+WITH RECURSIVE {POLICY}, {MEMBERS},
+covered(top_id, group_id) AS (
+    SELECT id, id FROM contact_group WHERE is_active
+    UNION
+    SELECT top_id, id FROM covered JOIN contact_group ON parent_id = group_id
+),
+inside AS (
+    SELECT top_id, contact_id, first(group_id ORDER BY group_id != top_id, group_id) AS via_group_id
+    FROM covered JOIN member USING (group_id) GROUP BY ALL
+),
+tested AS (
+    SELECT request_id, page, page_size, params['operator'] AS operator, c.id AS contact_id, sort_name, via_group_id,
+           [t FOR t IN [{_FORM_TESTS}] IF t IS NOT NULL] AS tests
+    FROM request q JOIN inside ON top_id = q.group_id JOIN contact c ON c.id = inside.contact_id
+    SEMI JOIN may m ON m.user_id = q.user_id AND m.action = 'view' AND m.contact_id = c.id
+    WHERE q.action = 'search'
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY lower(sort_name) NULLS FIRST, contact_id) AS position,
+           count(*) OVER (PARTITION BY request_id) AS total
+    FROM tested WHERE NOT list_contains(tests, false) OR operator = 'OR' AND list_contains(tests, true)
+)
+SELECT request_id, contact_id, position, sort_name, total, via_group_id FROM placed WHERE {ON_PAGE}"""
 
 SEARCH_INITIAL_INDEX = f"""
-WITH {_MATCHES}
+WITH {MATCHES}
 SELECT request_id, upper(left(ltrim(coalesce(sort_name, ''), ' '), 1)) AS initial, count(*) AS contacts,
        min(position) AS first_position
 FROM found GROUP BY ALL"""
 
 SEARCH_RECORDS = f"""
-WITH {_MATCHES},
+WITH {MATCHES},
 fact AS (
     SELECT record_type, id AS record_id, contact_id, ts::DATE AS record_date, status, amount FROM record
     WHERE record_type IN ('contribution', 'participant', 'activity', 'case')
@@ -46,7 +72,7 @@ SELECT request_id, fact.* FROM found JOIN fact USING (contact_id)
 WHERE record_date >= date_trunc('year', {DAY}) AND record_date < {DAY}"""
 
 SEARCH_RELATED_CONTACTS = f"""
-WITH {_MATCHES}
+WITH {MATCHES}
 SELECT request_id, b.id AS contact_id, b.sort_name, count(DISTINCT f.contact_id) AS matches
 FROM found f JOIN contact_relationship r ON contact_id_a = f.contact_id
 JOIN relationship_type t ON t.id = relationship_type_id JOIN alive b ON b.id = contact_id_b

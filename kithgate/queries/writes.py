@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgate.jobs import intake, loading, merging, replay, upkeep
+from kithgate.jobs import intake, loading, merging, nightly, replay, upkeep
 from kithgate.queries.common import DEFAULT_DAY, trial_store
 from kithgate.sources.schemas import ENDS_AND_TYPE
 from kithgate.sources.tables import Tables
@@ -15,6 +15,11 @@ def load_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return loading.load_snapshot(trial_store(spark, source), source)
 
 
+def nightly_upkeep(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The net changes that a whole nightly run makes to relationships, contacts, memberships and access."""
+    return nightly.nightly_upkeep(trial_store(spark, source), source, as_of)
+
+
 def normalize_relationship_forms(spark: SparkSession, source: str) -> DataFrame:
     """Relationship forms as typed rows, or with the error that makes them unusable."""
     requests = Tables.from_folder(spark, source).user_request
@@ -27,6 +32,12 @@ def ingest_relationship_forms(spark: SparkSession, source: str) -> DataFrame:
     return intake.ingest_forms(trial_store(spark, source), requests)
 
 
+def save_relationship_forms(spark: SparkSession, source: str) -> DataFrame:
+    """What becomes of each edit and each form when they are saved one by one, with the values that are stored."""
+    tables = Tables.from_folder(spark, source)
+    return intake.save_forms(trial_store(spark, source), tables.relationship_change, tables.user_request)
+
+
 def ingest_relationship_creates(spark: SparkSession, source: str) -> DataFrame:
     """The outcome of each create in the change feed, and the edit flags that it is stored with."""
     changes = Tables.from_folder(spark, source).relationship_change

@@ -30,6 +30,11 @@ class Folder:
         """Whether the folder holds something of this name."""
         return self._fs.exists(self._child(name))
 
+    def stamp(self) -> str:
+        """A text that changes when the content does, as far as sizes, file counts and the time of change tell."""
+        content, status = self._fs.getContentSummary(self._path), self._fs.getFileStatus(self._path)
+        return f"{content.getLength()} bytes in {content.getFileCount()} files at {status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))
@@ -39,7 +44,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        """Make a new file appear whole or not at all. Raises FileExistsError if it finds the name taken."""
         draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:

@@ -8,10 +8,13 @@ that no manifest names. Nothing is ever overwritten or deleted. Run one writer p
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
+from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -22,7 +25,7 @@ from kithgate.sources.files import Folder
 from kithgate.sources.schemas import SCHEMAS, ddl
 from kithgate.sources.tables import Tables, table_path
 
-# Each merge costs readers one anti join, so a table's merges are folded into one when it has this many.
+# Each merge costs readers one anti join, so a table's newest merges are folded into one when it has this many.
 MAX_MERGES = 6
 
 PARALLEL_WRITES = 8
@@ -30,9 +33,17 @@ PARALLEL_WRITES = 8
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table and leave the stored files alone."""
+    """Add rows to a table and leave the stored files alone. A log names the time column to partition it `by_day`."""
 
     rows: DataFrame
+    by_day: str | None = None
+
+
+@dataclass(frozen=True)
+class Revert:
+    """Give a table the content that it had under an earlier version's entry. Without an entry, it is dropped."""
+
+    entry: dict | None = None
 
 
 @dataclass(frozen=True)
@@ -62,7 +73,7 @@ class Merge:
 
 
 # A bare DataFrame replaces the whole table.
-Change = DataFrame | Append | Merge
+Change = DataFrame | Append | Merge | Revert
 
 
 class Store:
@@ -105,6 +116,35 @@ class Store:
         }
         return Version(self, 0, entries, {})
 
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """A store on which several jobs can build on one another. They become one version if the block succeeds."""
+        start = self.latest()
+        draft = _Draft(start)
+        yield draft
+        self.commit(start, draft.latest().entries, draft.latest().marks)
+
+    def commit(self, previous: Version, entries: Mapping[str, dict], marks: Mapping[str, Any]) -> Version:
+        """Make tables that are already written the version after `previous`."""
+        manifest = json.dumps({"tables": entries, "marks": marks}, indent=1)
+        self.manifests.create_text(_manifest_name(previous.number + 1), manifest)
+        return Version(self, previous.number + 1, entries, marks)
+
+
+class _Draft(Store):
+    """A store whose new versions exist only in memory. Their folders are written, but no manifest names them."""
+
+    def __init__(self, start: Version):
+        super().__init__(start.store.spark, start.store.root)
+        self._latest = replace(start, store=self)
+
+    def latest(self) -> Version:
+        return self._latest
+
+    def commit(self, previous: Version, entries: Mapping[str, dict], marks: Mapping[str, Any]) -> Version:
+        self._latest = Version(self, previous.number, entries, marks)
+        return self._latest
+
 
 @dataclass(frozen=True)
 class Version:
@@ -113,7 +153,7 @@ class Version:
     store: Store
     number: int
     entries: Mapping[str, dict]
-    marks: Mapping[str, int | str]
+    marks: Mapping[str, Any]
 
     @cached_property
     def tables(self) -> Tables:
@@ -128,14 +168,14 @@ class Version:
         """The number of the version that last changed the table; 0 if none has."""
         return self.entries.get(table, {}).get("changed_in", 0)
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as of this version."""
+    def read(self, table: str, since: date | None = None) -> DataFrame:
+        """The table's rows as of this version. With `since`, a log's partitions of earlier days are left unread."""
         if not self.has(table):
             raise KeyError(f"version {self.number} of {self.store.root} has no table {table}")
         base, *later = self.entries[table]["parts"]
-        rows = self.store.spark.read.schema(self.entries[table]["schema"]).parquet(*base["paths"])
+        rows = self._scan(self.entries[table]["schema"], base, since)
         for part in later:
-            rows = _overlay(rows, self._marked_rows(table, part), part["keys"])
+            rows = _overlay(rows, self._marked_rows(table, part, since), part["keys"])
         return rows
 
     def unrecorded(self, rows: DataFrame, key: str, *ledgers: str) -> DataFrame:
@@ -144,10 +184,11 @@ class Version:
             rows = rows.join(self.read(ledger).select(key), key, "left_anti")
         return rows
 
-    def publish(self, changes: Mapping[str, Change], marks: Mapping[str, int | str] | None = None) -> Version:
+    def publish(self, changes: Mapping[str, Change], marks: Mapping[str, Any] | None = None) -> Version:
         """Write the changes and make them visible together as the next version.
 
-        Raises FileExistsError if another job has published since this version was read.
+        Raises FileExistsError if it finds that another job has published since this version was read. That catches
+        mistakes, but is no lock: on some file systems two writers that finish at the same moment both succeed.
         """
         # Wrapped once per table, so that each thread gets a copy of the caller's job properties to itself.
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
@@ -155,49 +196,67 @@ class Version:
                 table: pool.submit(inheritable_thread_target(self.store.spark)(self._write), table, change)
                 for table, change in changes.items()
             }
-        written = {table: {**write.result(), "changed_in": self.number + 1} for table, write in writes.items()}
-        manifest = {"tables": {**self.entries, **written}, "marks": {**self.marks, **(marks or {})}}
-        self.store.manifests.create_text(_manifest_name(self.number + 1), json.dumps(manifest, indent=1))
-        return Version(self.store, self.number + 1, manifest["tables"], manifest["marks"])
+        kept = {table: entry for table, entry in self.entries.items() if table not in changes}
+        written = {
+            table: {**entry, "changed_in": self.number + 1} for table in writes if (entry := writes[table].result())
+        }
+        return self.store.commit(self, kept | written, {**self.marks, **(marks or {})})
 
-    def _marked_rows(self, table: str, part: dict) -> DataFrame:
-        schema = f"{self.entries[table]['schema']}, _hides boolean, _stays boolean"
-        return self.store.spark.read.schema(schema).parquet(*part["paths"])
+    def _scan(self, schema: str, part: dict, since: date | None) -> DataFrame:
+        paths, by_day = part["paths"], part.get("by_day", False)
+        if by_day and since:
+            days = ((path, name) for path in paths for name in Folder(self.store.spark, path).names())
+            paths = [f"{path}/{name}" for path, name in days if name.startswith("day=") and name >= f"day={since}"]
+        return self.store.spark.read.schema(schema).option("recursiveFileLookup", by_day).parquet(*paths)
 
-    def _write(self, table: str, change: Change) -> dict:
+    def _marked_rows(self, table: str, part: dict, since: date | None = None) -> DataFrame:
+        return self._scan(f"{self.entries[table]['schema']}, _hides boolean, _stays boolean", part, since)
+
+    def _write(self, table: str, change: Change) -> dict | None:
         """Write one change to a new folder and return the table's next manifest entry."""
+        if isinstance(change, Revert):
+            return change.entry
         path = f"{self.store.root}/data/{table}/{self.number + 1}-{uuid4().hex}"
-        if isinstance(change, Append) and not self.has(table):
-            change = change.rows
         if isinstance(change, Merge) and not self.has(table):
             change = union_all(rows for rows in (change.upserts, change.inserts) if rows is not None)
         if isinstance(change, DataFrame):
             change.write.parquet(path)
             return {"schema": change.schema.toNullable().toDDL(), "parts": [{"paths": [path], "keys": []}]}
 
-        parts = list(self.entries[table]["parts"])
+        entry = self.entries.get(table) or {"schema": change.rows.schema.toNullable().toDDL(), "parts": []}
+        parts = list(entry["parts"])
         if isinstance(change, Append):
-            change.rows.write.parquet(path)
-            earlier = [] if parts[-1]["keys"] else parts.pop()["paths"]
-            parts.append({"paths": [*earlier, path], "keys": []})
+            by_day = change.by_day is not None
+            if by_day:
+                dated = change.rows.selectExpr("*", f"to_date({change.by_day}) AS day")
+                dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            else:
+                change.rows.write.parquet(path)
+            extends = parts and not parts[-1]["keys"] and parts[-1].get("by_day", False) == by_day
+            parts.append({"paths": [*(parts.pop()["paths"] if extends else []), path], "keys": [], "by_day": by_day})
         else:
-            keys, marked = list(change.keys), change.marked_rows()
+            keys, marked, writes = list(change.keys), change.marked_rows(), 1
             if sum(part["keys"] == keys for part in parts) >= MAX_MERGES:
-                marked, parts = self._folded(table, marked, keys)
+                marked, writes, parts = self._folded(table, marked, keys)
             marked.write.parquet(path)
-            parts.append({"paths": [path], "keys": keys})
-        return {**self.entries[table], "parts": parts}
+            parts.append({"paths": [path], "keys": keys, "writes": writes})
+        return {**entry, "parts": parts}
 
-    def _folded(self, table: str, marked: DataFrame, keys: list[str]) -> tuple[DataFrame, list[dict]]:
-        """One merge that does the work of this one and of the table's latest parts, and the parts before them."""
-        parts, changes = list(self.entries[table]["parts"]), [marked]
-        while len(parts) > 1 and parts[-1]["keys"] in ([], keys):
+    def _folded(self, table: str, marked: DataFrame, keys: list[str]) -> tuple[DataFrame, int, list[dict]]:
+        """One merge for this one and the table's latest parts, the writes that it holds, and the parts before them.
+
+        A part is folded again only with at least as many newer writes, so that of n writes, each is copied at most
+        log n times.
+        """
+        parts, changes, writes = list(self.entries[table]["parts"]), [marked], 1
+        while len(parts) > 1 and parts[-1]["keys"] in ([], keys) and parts[-1].get("writes", 1) <= writes:
+            writes += parts[-1].get("writes", 1)
             changes.insert(0, self._marked_rows(table, parts.pop()))
         added = self.read(table).limit(0)
         for change in changes:
             added = _overlay(added, change, keys)
         hidden = union_all(changes).where("_hides").select(*keys).distinct()
-        return Merge(keys, deletes=hidden, inserts=added).marked_rows(), parts
+        return Merge(keys, deletes=hidden, inserts=added).marked_rows(), writes, parts
 
 
 def _overlay(rows: DataFrame, marked: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithgate.operators.filters import lookup
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.rights import ACTIONS
 from kithgate.operators.row_security import secure
@@ -26,7 +27,8 @@ def deliver_records(store: Store, inbox: Inbox, access: Store) -> StreamingQuery
     """
 
     def changes_for(records: DataFrame, version: Version) -> dict[str, Change]:
-        return {"record_delivery": Append(secure(records, ["contact_id"], access.latest().read("visible_contact")))}
+        visible = stage(lookup(access.latest().read("visible_contact"), records.select("contact_id"))).frame
+        return {"record_delivery": Append(secure(records, ["contact_id"], visible))}
 
     records = (
         inbox.stream(store.spark, "contact_record")
@@ -45,10 +47,10 @@ def alert_on_denials(store: Store, inbox: Inbox, as_of: date, threshold: int = D
     policy = AccessPolicy(store.latest().tables, as_of).prepared()
 
     def changes_for(requests: DataFrame, version: Version) -> dict[str, Change]:
-        decided = stage(policy.decide(requests), earliest="string(min(hour_start))")
+        decided = stage(policy.decide(requests), first_day="to_date(min(hour_start))")
         decisions = decided.frame
         if version.has("decision_log") and decided.rows:
-            logged = version.read("decision_log").where(f"hour_start >= TIMESTAMP_NTZ '{decided.observed['earliest']}'")
+            logged = version.read("decision_log", since=decided.observed["first_day"])
             decisions = decisions.unionByName(logged.join(requests.select(*_HOUR).distinct(), _HOUR, "left_semi"))
         hours = decisions.groupBy(*_HOUR).agg(
             F.expr("count(1) AS requests"),
@@ -56,7 +58,7 @@ def alert_on_denials(store: Store, inbox: Inbox, as_of: date, threshold: int = D
             F.expr("count(DISTINCT if(allowed, NULL, contact_id)) AS denied_contacts"),
         )
         return {
-            "decision_log": Append(decided.frame),
+            "decision_log": Append(decided.frame, by_day="hour_start"),
             "denial_alert": Merge(_HOUR, hours.where(f"denied >= {threshold:d}")),
         }
 

@@ -68,19 +68,20 @@ def publish_batches(
 
     The batch number is published with the tables. If the stream stops between publishing and its own
     checkpoint, Spark runs that batch again; it is then only drained, to bring the stream's state along.
+    Whatever `changes_for` publishes by itself, as by running a job, goes into the same version.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = store.latest()
-        if batch_id <= version.marks.get(name, -1):
+        if batch_id <= store.latest().marks.get(name, -1):
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(store.spark):
+        with scratch_scope(store.spark), store.transaction() as draft:
             # Written once, so that stateful operators run once however often the rows are used.
             path = scratch_path(store.spark)
             batch.write.parquet(path)
             rows = store.spark.read.schema(batch.schema).parquet(path)
-            version.publish(changes_for(rows, version), {name: batch_id})
+            changes = changes_for(rows, draft.latest())
+            draft.latest().publish(changes, {name: batch_id})
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = (

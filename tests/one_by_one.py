@@ -46,19 +46,23 @@ class OneByOne:
 
     def create(self, key: int, sent: dict) -> None:
         row = {"id": key, **dict.fromkeys(RELATIONSHIP_FIELDS), **DEFAULTS, **sent}
-        compared = ["relationship_type_id", *(name for name in (*RELATIONSHIP_DATES, "case_id") if name in sent)]
         if key in self.relationships:
             self.note("id_taken", key)
-        elif any(
-            all(other[name] == row[name] for name in compared)
-            and ends(other) == ends(row)
-            and set_custom(other) == set_custom(row)
-            for other in self.relationships.values()
-        ):
+        elif self.is_duplicate(row, sent):
             self.note("duplicate", key)
         else:
             self.store(row, None, sent)
 
+    def is_duplicate(self, row: dict, sent: dict) -> bool:
+        compared = ["relationship_type_id", *(name for name in (*RELATIONSHIP_DATES, "case_id") if name in sent)]
+        return any(
+            ends(other) == ends(row)
+            and other["id"] != row["id"]
+            and all(other[name] == row[name] for name in compared)
+            and set_custom(other) == set_custom({"custom": sent.get("custom")})
+            for other in self.relationships.values()
+        )
+
     def edit(self, key: int, sent: dict) -> None:
         if key in self.relationships:
             self.store({**self.relationships[key], **sent}, self.relationships[key], sent)
@@ -163,3 +167,19 @@ class OneByOne:
             "status": "Deceased" if self.contacts[recipient]["is_deceased"] else owner["status"],
         }
         self.note("membership_inherited", self.last_id, recipient)
+
+
+class FormEdits(OneByOne):
+    """Also refuses edits that repeat another relationship, and keeps the row that each change has `saved`."""
+
+    def __init__(self, rows: dict[str, list[dict]], as_of: date):
+        super().__init__({**rows, "membership": []}, as_of)
+        self.saved: dict[int, dict] = {}
+
+    def store(self, row: dict, before: dict | None, sent: dict) -> None:
+        if self.is_duplicate(row, sent):
+            self.note("duplicate", row["id"])
+            return
+        super().store(row, before, sent)
+        if self.relationships[row["id"]] is row:
+            self.saved[self.change_id] = row

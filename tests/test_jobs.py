@@ -6,7 +6,7 @@ import pytest
 
 from kithgate.jobs import groups, intake, memberships, merging, upkeep
 from kithgate.queries.common import trial_store
-from tests.support import NOON, TODAY, change, contacts, create, request, rows_of, snapshot, tie
+from tests.support import NOON, TODAY, change, contacts, create, request, rows_of, snapshot, tie, user
 
 STORED_TABLES = ("contact", "contact_relationship", "membership", "group_contact", "subscription_history")
 
@@ -127,8 +127,8 @@ def test_forms_are_stored_under_new_ids_with_forced_permissions(workplace):
     version = store.latest()
     added = version.tables.contact_relationship.where("id != 40")
     assert rows_of(added, "id", "contact_id_a", "is_permission_a_b", "is_permission_b_a") == [
-        (41, 5, False, True),
-        (42, 4, False, True),
+        (intake.FORM_IDS_FROM + 1, 5, False, True),
+        (intake.FORM_IDS_FROM + 2, 4, False, True),
     ]
     assert rows_of(version.read("form_refused"), "request_id", "outcome") == [
         (1, "duplicate"),
@@ -137,6 +137,38 @@ def test_forms_are_stored_under_new_ids_with_forced_permissions(workplace):
     ]
 
 
+def test_neither_forms_nor_creates_ever_replace_a_row(workplace):
+    store = workplace(
+        contact_relationship=[tie(40, 2, 1)],
+        relationship_change=[create(1, 41, 3, 1), create(2, 42, 4, 1), create(3, 40, 4, 5), create(4, 42, 3, 5)],
+        user_request=[request(1, "relate", contact_id=5, other_id=1, params={"relationship_type_id": "1_a_b"})],
+    )
+    feeds = store.latest().tables
+    intake.ingest_creates(store, feeds.relationship_change.where("change_id = 1"))
+    intake.ingest_forms(store, feeds.user_request)
+    intake.ingest_creates(store, feeds.relationship_change)
+    stored = rows_of(store.latest().tables.contact_relationship, "id", "contact_id_a", "contact_id_b")
+    assert stored == [(40, 2, 1), (41, 3, 1), (42, 4, 1), (intake.FORM_IDS_FROM + 1, 5, 1)]
+    assert rows_of(store.latest().read("create_set_aside"), "change_id", "id") == [(3, 40), (4, 42)]
+
+
+@pytest.mark.parametrize("action", ["group_sync", "search_add"])
+def test_a_rerun_does_not_undo_an_opt_out(make_store, action):
+    pair = {"group_id": 1, "contact_id": 1}
+    store = make_store(
+        contact=contacts(1),
+        capability=[user(1, "view_all")],
+        contact_group=[{"id": 1, "is_active": True}],
+        user_request=[request(1, action, user_id=1, **pair), request(2, "group_remove", **pair)],
+    )
+    feeds = store.latest().tables
+    for name in (action, "group_remove", action):
+        REPEATABLE_JOBS[name](store, feeds)
+    after = store.latest().tables
+    assert rows_of(after.group_contact, "status") == [("Removed",)]
+    assert rows_of(after.subscription_history, "id", "status") == [(1, "Added"), (2, "Removed")]
+
+
 def test_a_create_that_matches_only_a_refused_one_is_stored(workplace):
     store = workplace(
         relationship_change=[

@@ -4,6 +4,7 @@ import pytest
 
 from kithgate import AccessPolicy
 from kithgate.operators import groups, search, type_rules
+from kithgate.operators.access_cache import read_through_cache
 from kithgate.operators.filters import lookup
 from kithgate.operators.search_matching import FEW_NAME_SEARCHES
 from tests.odd_tables import NAMES
@@ -101,3 +102,13 @@ def test_a_viewer_with_many_name_searches_gets_the_same_matches_from_the_index(m
         for key, name in names.items()
         if key != 5 and text.lower() in (name or "").lower()
     ]
+
+
+def test_reading_through_the_cache_with_and_without_a_global_right(spark, make_tables):
+    tables = make_tables(
+        contact=[*contacts(1, 2), *contacts(3, is_deleted=True)], capability=[user(1, "view_all"), user(2)]
+    )
+    cache = frame_of(spark, "user_id long, contact_id long, operation string", [(2, 3, "View"), (2, 3, "Edit")])
+    rows = frame_of(spark, "donor long", [(1,), (3,), (9,), (None,)])
+    assert rows_of(read_through_cache(rows, "donor", cache, tables, user_id=2)) == [(3, False)]
+    assert rows_of(read_through_cache(rows, "donor", cache, tables, user_id=1, with_deleted=False)) == [(1, True)]

@@ -14,7 +14,7 @@ from kithgate.plans.ordering import latest, look_back, lowest, numbered, total
 from kithgate.plans.paging import BLOCK_ROWS, cut_pages
 from kithgate.plans.routes import short_routes
 from kithgate.plans.staging import stage
-from kithgate.plans.traversal import fewest_hops, reach_estimates
+from kithgate.plans.traversal import ARCS_PER_ORIGIN, fewest_hops, reach_estimates
 from tests.support import frame_of, rows_of
 
 ARCS = "source_id bigint, target_id bigint"
@@ -138,6 +138,14 @@ def test_pages_across_block_boundaries(any_spark):
     ]
 
 
+def test_a_short_cut_behind_a_wide_node_beats_a_long_way_found_first(spark):
+    wide = [(-1, target) for target in range(5, ARCS_PER_ORIGIN + 10)]
+    arcs = [(0, -1), *((node, node + 1) for node in range(6)), (6, -2), *wide]
+    starts = frame_of(spark, "origin int, node bigint", [(1, 0)])
+    reached = fewest_hops(starts, stage(frame_of(spark, ARCS, arcs)), ["origin"])
+    assert rows_of(reached, "node", "depth") == sorted(breadth_first(arcs, 0).items())
+
+
 def test_short_routes(spark):
     first, second, pairs = random_arcs(5, 8, 25), random_arcs(6, 8, 25), random_arcs(7, 9, 60)
     legs = [frame_of(spark, ARCS, arcs) for arcs in (first, second)]

@@ -56,6 +56,7 @@ def test_a_pair_that_is_stored_twice_counts_once(spark, odd_source, doubled_pair
     assert_matches_sql(QUERIES[name](spark, doubled_pairs).drop("id"), without_ids, odd_source)
 
 
-def test_only_estimates_models_and_the_replay_lack_a_statement():
-    exact = {name for name in QUERIES if not name.startswith(("approx_", "learn_", "replay_"))}
+def test_only_estimates_models_and_replays_lack_a_statement():
+    in_sequence = ("replay_", "nightly_upkeep", "save_relationship_forms", "stream_relationship_writes")
+    exact = {name for name in QUERIES if not name.startswith(("approx_", "learn_", *in_sequence))}
     assert exact == set(STATEMENTS)

@@ -1,5 +1,6 @@
 """Publishing versions, and getting tables into a store."""
 
+from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 
@@ -52,6 +53,25 @@ def test_many_merges_are_folded_without_rewriting_the_table(spark, store):
     assert rows_of(spark.read.parquet(*part["paths"])) == expected
 
 
+def test_a_long_run_of_merges_does_not_copy_the_early_ones_again_and_again(spark, store):
+    store.latest().publish({"t": pairs(spark)})
+    copied = []
+    for key in range(3 * MAX_MERGES):
+        newest = store.latest().publish({"t": Merge(["id"], pairs(spark, (key, "new")))}).entries["t"]["parts"][-1]
+        copied.append(spark.read.parquet(*newest["paths"]).where("_stays").count())
+    assert max(copied) == MAX_MERGES + 1 and sum(copied) <= 2 * len(copied)
+    assert store.latest().read("t").count() == len(copied)
+
+
+def test_a_log_is_read_only_from_the_day_that_is_asked_for(spark, store):
+    for days in ([1, 2], [2, 3], []):
+        rows = frame_of(spark, "at timestamp_ntz", [(datetime(2024, 6, day, 12),) for day in days])
+        version = store.latest().publish({"log": Append(rows, by_day="at")})
+    recent = version.read("log", since=date(2024, 6, 3))
+    assert (version.read("log").count(), recent.count(), len(recent.inputFiles())) == (4, 1, 1)
+    assert version.read("log", since=date(2024, 6, 4)).isEmpty()
+
+
 def test_a_failed_job_publishes_none_of_its_tables(spark, store):
     store.latest().publish({"t": pairs(spark, (1, "a"))})
     failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS value")

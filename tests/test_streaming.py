@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kithgate.jobs.access import publish_visible_contacts
+from kithgate.jobs.access import publish_visible_contacts, refresh_access_cache
 from kithgate.operators.row_security import secure
 from kithgate.sources.store import Merge, Version
 from kithgate.streaming import access, relationships, subscriptions
@@ -68,9 +68,13 @@ def test_the_cache_loses_access_only_with_its_last_route(make_store, deliver):
 
     assert follow(change(1, "delete", 2)) == [(1, 2), (1, 3), (1, 4), (5, 5)]
     assert follow(change(2, "edit", 3, is_active=False)) == [(1, 2), (5, 5)]
+    built, latest = (version.entries["grant_graph"]["parts"] for version in (store.version(1), store.latest()))
+    assert latest[:1] == built
+    assert rows_of(store.latest().read("grant_graph"), "source_id", "target_id") == [(1, 2), (3, 4)]
 
 
-def test_the_cache_catches_up_with_what_other_jobs_did(spark, make_store, deliver):
+@pytest.mark.parametrize("refresh", ["none", "unforced", "of another user"])
+def test_the_cache_catches_up_with_what_other_jobs_did(spark, make_store, deliver, refresh):
     store = make_store(
         contact=contacts(1, 2), capability=[user(1, "view_assigned")], contact_relationship=[tie(1, 1, 2, "a_b")]
     )
@@ -82,6 +86,10 @@ def test_the_cache_catches_up_with_what_other_jobs_did(spark, make_store, delive
 
     assert follow(1) == [(1, 2, "View")]
     store.latest().publish({"contact_relationship": Merge(["id"], deletes=spark.range(1, 2))})
+    if refresh == "unforced":
+        refresh_access_cache(store, TODAY)
+    elif refresh == "of another user":
+        refresh_access_cache(store, TODAY, spark.range(2, 3).toDF("user_id"), force=True)
     assert follow(2) == []
 
 
