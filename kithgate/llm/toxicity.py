@@ -143,25 +143,31 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
             per_text = np.split(hashes[np.argsort(owners, kind="stable")], ends[:-1])
             yield pa.array([np.unique_counts(own).values for own in per_text], pa.list_(pa.int64()))
 
-    marks = F.array(*(F.max((labels[name].cast("double") > 0).cast("double")) for name in categories))
-    labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(marks.alias("labels"))
+    marks = F.struct(*(F.max((labels[name].cast("double") > 0).cast("double")) for name in categories))
+    labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(marks.alias("marks"))
     present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = stage_as_table(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     featured = stage_as_table(
         docs.select("doc_id", "text")
-        .join(broadcast_if_small(drawn.select("doc_id"), max_examples), "doc_id", "left_semi")
-        .select("doc_id", F.sort_array(distinct_features(readable("text"))).alias("features"))
-        .selectExpr("*", f"xxhash64(slice(features, 1, {SKETCH_LENGTH})) AS sketch")
+        .join(drawn.hinted, "doc_id")
+        .withColumn("features", F.sort_array(distinct_features(readable("text"))))
+        .selectExpr(
+            "features",
+            "array(marks.*) AS labels",
+            f"xxhash64(slice(features, 1, {SKETCH_LENGTH})) AS sketch",
+            "struct(doc_id, xxhash64(features) AS digest, monotonically_increasing_id() AS row) AS place",
+        )
     ).frame
-    chosen = featured.join(drawn, "doc_id").selectExpr(
-        "*", "row_number() OVER (PARTITION BY sketch ORDER BY doc_id, features) AS place"
-    )
     totals = {
-        f"{total}_{number}": f"zeroifnull({total}(labels[{number}]))"
+        f"{total}_{number}": f"zeroifnull({total}(first.labels[{number}]))"
         for number in range(len(categories))
         for total in ("count", "sum")
     }
-    return stage_as_table(chosen.where("place = 1").select("sketch", "labels", "features"), **totals)
+    # The choice among copies is made on the narrow columns, so that the features are never shuffled.
+    chosen = stage_as_table(featured.groupBy("sketch").agg(F.expr("min(struct(place, labels)) AS first")), **totals)
+    rows = broadcast_if_small(chosen.frame.select("first.place.row"), chosen.rows)
+    kept = featured.select("sketch", "labels", "features", "place.row").join(rows, "row", "left_semi")
+    return Staged(kept, chosen.rows, chosen.observed)
 
 
 def _telling_features(examples: Staged, categories: int, per_category: int) -> np.ndarray:
