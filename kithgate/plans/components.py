@@ -20,17 +20,18 @@ def connected_components(arcs: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the lowest hash within a few
     hops, and nodes that agree become one node of the next, much smaller graph. Passes therefore grow with
-    the logarithm of the graph's size, not with its diameter.
+    the logarithm of the graph's size, not with its diameter. Arcs and labels grow with the graph, so no join asks
+    for a broadcast; they are written tables, and Spark goes by their true sizes.
     """
     edges = _both_ways(arcs)
     levels: list[DataFrame] = []
     while not levels or edges.rows:
-        lowest = stage_as_table(_lowest_nearby(edges))
-        levels.append(lowest.frame.selectExpr("*", f"struct({len(levels)} AS level, value) AS component"))
+        lowest = stage_as_table(_lowest_nearby(edges.frame)).frame
+        levels.append(lowest.selectExpr("*", f"struct({len(levels)} AS level, value) AS component"))
         edges = _both_ways(
             edges.frame.where("source_id < target_id")
-            .join(lowest.hinted.toDF("source_id", "new_source"), "source_id")
-            .join(lowest.hinted.toDF("target_id", "new_target"), "target_id")
+            .join(lowest.toDF("source_id", "new_source"), "source_id")
+            .join(lowest.toDF("target_id", "new_target"), "target_id")
             .selectExpr("new_source AS source_id", "new_target AS target_id")
         )
 
@@ -69,14 +70,12 @@ def _both_ways(arcs: DataFrame) -> Staged:
     )
 
 
-def _lowest_nearby(edges: Staged) -> DataFrame:
+def _lowest_nearby(edges: DataFrame) -> DataFrame:
     """Each `node` with the lowest hash, as `value`, within the contraction radius."""
-    lowest = edges.frame.groupBy("source_id").agg(
-        F.expr("min(least(xxhash64(source_id), xxhash64(target_id))) AS value")
-    )
+    lowest = edges.groupBy("source_id").agg(F.expr("min(least(xxhash64(source_id), xxhash64(target_id))) AS value"))
     for _ in range(CONTRACTION_RADIUS - 1):
         lowest = (
-            split_join(edges.hinted, lowest, ["source_id"])
+            split_join(edges, lowest, ["source_id"])
             .selectExpr("explode(array(source_id, target_id)) AS source_id", "value")
             .groupBy("source_id")
             .agg(F.expr("min(value) AS value"))
