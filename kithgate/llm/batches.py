@@ -30,6 +30,13 @@ def text_chunks(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
     for texts in batches:
         for rows in runs_of_size(pc.binary_length(texts), limit):
             yield texts[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses workers, which would otherwise keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

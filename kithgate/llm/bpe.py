@@ -19,15 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.llm.batches import offsets_of, runs_of_size, text_chunks
-from kithgate.llm.frames import readable, with_fields
+from kithgate.llm.batches import offsets_of, release_memory, runs_of_size, text_chunks
+from kithgate.llm.frames import limit_arrow_batches, readable, with_fields
 from kithgate.llm.word_splitting import SPLIT_PATTERN, split_words
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 TEXT_BYTES_PER_CHUNK = 3 << 20
-WORD_BYTES_PER_QUERY = 500_000
-IDS_PER_QUERY = 400_000
+TEXT_BYTES_PER_SPLIT = 1 << 19
+WORD_BYTES_PER_QUERY = 250_000
+IDS_PER_QUERY = 250_000
 REMEMBERED_WORDS = 600_000
 
 # One contraction per pass costs the square of a word's length, so longer words follow the same rule with a heap.
@@ -109,6 +110,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         with closing(_Codec(vocabulary)) as codec:
             yield from map(codec.encode, text_chunks(batches, TEXT_BYTES_PER_CHUNK))
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.withColumn("ids", to_ids(readable("text")))
 
 
@@ -123,6 +125,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         with closing(_Codec(vocabulary)) as codec:
             yield from map(codec.decode, batches)
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.withColumn("decoded", to_bytes("ids"))
 
 
@@ -135,6 +138,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for ids in map(codec.encode, text_chunks(batches, TEXT_BYTES_PER_CHUNK)):
                 yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
+    limit_arrow_batches(docs.sparkSession)
     return with_fields(docs, both_ways(readable("text")))
 
 
@@ -154,10 +158,12 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget_words()
-        split = split_words(texts.to_pylist(), self._vocabulary.pattern)
+        parts = (texts[run].to_pylist() for run in runs_of_size(pc.binary_length(texts), TEXT_BYTES_PER_SPLIT))
+        split = pa.concat_arrays([split_words(part, self._vocabulary.pattern) for part in parts])
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
         new = numbered.dictionary[known:]
+        release_memory()
         contracted = [self._contract(new[run]) for run in runs_of_size(pc.binary_length(new), WORD_BYTES_PER_QUERY)]
         self._words, self._tokens = numbered.dictionary, pa.concat_arrays([self._tokens, *contracted])
         spelled = self._tokens.take(numbered.indices[known:])

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from kithgate.plans.staging import stage
 from kithgate.sources.tables import table_path
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3 << 20
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open `<folder>/<table>.parquet`."""
@@ -19,6 +22,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    An executor holds several copies of each batch outside its heap, and texts easily fill the usual 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """A text that Python can always decode: null becomes empty, and broken UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

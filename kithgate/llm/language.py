@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.llm.batches import GOLDEN, SPACE, alphabet_of, lowered_code_points, scramble, text_chunks
-from kithgate.llm.frames import readable, with_fields
+from kithgate.llm.frames import limit_arrow_batches, readable, with_fields
 from kithgate.plans.staging import stage_as_table
 
 UNDETERMINED = "und"
@@ -101,6 +101,7 @@ def train_language_filters(
     in any other language, which keeps quoted foreign text out. A model thus has at most `1 / least_share` n-grams
     per language. Languages are listed from the most frequent down; without examples there are none.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang") != UNDETERMINED).select(F.col("lang").cast("string"), "text")
     census = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(census) > MAX_LANGUAGES:
@@ -142,6 +143,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(filters.predict, text_chunks(batches, TEXT_BYTES_PER_CHUNK))
 
+    limit_arrow_batches(docs.sparkSession)
     return with_fields(docs, predict(readable("text")))
 
 

@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.llm.batches import GOLDEN, offsets_of, pack_by_bucket, runs_of_size, text_chunks, unpack
-from kithgate.llm.frames import shuffle_partitions
+from kithgate.llm.batches import GOLDEN, offsets_of, pack_by_bucket, release_memory, runs_of_size, text_chunks, unpack
+from kithgate.llm.frames import limit_arrow_batches, shuffle_partitions
 from kithgate.plans.staging import stage_as_table
 
 TEXT_BYTES_PER_CHUNK = 4 << 20
@@ -62,6 +62,7 @@ class ShingledCorpus:
     """
 
     def __init__(self, texts: DataFrame, width: int):
+        limit_arrow_batches(texts.sparkSession)
         self._texts = texts
         self._width = width
         census = stage_as_table(
@@ -124,6 +125,7 @@ def _chunks_of_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[t
     for batch in batches:
         for run in runs_of_size(pc.binary_length(batch["text"]), TEXT_BYTES_PER_CHUNK):
             yield batch["doc_id"][run], shingle_sets(batch["text"][run], width)
+        release_memory()
 
 
 def _profiles_and_tallies(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kithgate.llm.batches import alphabet_of, lowered_code_points, scramble, text_chunks
 from kithgate.llm.classifier_chain import Incidence, Link, chain_probabilities, fit_chain
-from kithgate.llm.frames import readable, with_fields
+from kithgate.llm.frames import limit_arrow_batches, readable, with_fields
 from kithgate.plans.staging import Staged, broadcast_if_small, stage_as_table
 
 # Training on a toxic text does several times the harm of losing a clean one, so the bar lies well below one half.
@@ -88,6 +88,7 @@ def train_toxicity_chain(
     """
     if not categories or folds < 2:
         raise ValueError("a chain needs a category and at least two folds")
+    limit_arrow_batches(docs.sparkSession)
     examples = _examples(docs, labels, categories, max_examples)
     features = _telling_features(examples, len(categories), features_per_category)
 
@@ -123,6 +124,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(chain.predict, text_chunks(batches, TEXT_BYTES_PER_CHUNK))
 
+    limit_arrow_batches(docs.sparkSession)
     return with_fields(docs, predict(readable("text")))
 
 
