@@ -67,7 +67,10 @@ class FanOut:
             .fillna(1, ["_rows"])
             .where(f"double(_rows) * _visitors > {HUB_ROWS}")
             .selectExpr(
-                *self._keys, f"{pieces('_rows', '_visitors')} AS _across", f"{pieces('_visitors', '_rows')} AS _down"
+                *self._keys,
+                f"struct({', '.join(self._keys)}) AS _hub",
+                f"{pieces('_rows', '_visitors')} AS _across",
+                f"{pieces('_visitors', '_rows')} AS _down",
             ),
             pieces="sum(bigint(_across) * _down)",
         )
@@ -83,9 +86,11 @@ class FanOut:
                 .repartition(min(hubs.observed["pieces"], task_limit(side)), *piece)
             )
 
-        piece = [*self._keys, "_across", "_down"]
-        at_hubs = cut(other, "_down", "_across").join(cut(self._rows, "_across", "_down").hint("shuffle_hash"), piece)
-        return ordinary(other.join(hubs.hinted, self._keys, "left_anti")).unionByName(at_hubs.drop("_across", "_down"))
+        # Pieces go by the staged copy of the key. Spark would fold a constant key away, and the layout with it.
+        piece = ["_hub", "_across", "_down"]
+        own = cut(self._rows, "_across", "_down").drop(*self._keys)
+        at_hubs = cut(other, "_down", "_across").join(own.hint("shuffle_hash"), piece)
+        return ordinary(other.join(hubs.hinted, self._keys, "left_anti")).unionByName(at_hubs.drop(*piece))
 
 
 class ResidentFanOut(FanOut):
