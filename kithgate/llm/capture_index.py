@@ -14,15 +14,20 @@ from operator import itemgetter
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kithgate.llm.task_files import MemberReader, MemberWriter
 from kithgate.llm.warc_records import target_uri
+from kithgate.plans.joins import split_join
+from kithgate.plans.staging import stage_as_table
 
 LINES_PER_BLOCK = 1_000
 BLOCKS_PER_FILE = 250
 
+# An index file that is asked for more ranges than this is searched by several tasks.
+RANGES_PER_SEARCH = 250_000
+
 # Directory rows keep only this much of a key, which bounds their size. A longer key may visit a block in vain.
 DIRECTORY_KEY_LENGTH = 200
 
@@ -78,8 +83,9 @@ class CaptureIndex:
     def _between(self, ranges: DataFrame) -> DataFrame:
         """The captures with a key from `low` to `high`.
 
-        Ranges are routed by the bounds of the index files, of which there is one per 250,000 captures or so. Each
-        file is then searched by one task, with its own part of the directory.
+        Ranges are routed by the bounds of the index files, of which there is one per 250,000 captures or so. Any
+        number of them may fall within one file, as the unarchived URLs of one site do, so each file's ranges are
+        cut into slices of bounded size. Each slice is searched with that file's part of the directory.
         """
         folder = self._blocks
         files = self.directory().groupBy("index_file").agg(F.min("first_key"), F.max("last_key"))
@@ -91,8 +97,16 @@ class CaptureIndex:
             found = (names[_overlapping(firsts, lasts, *ends)] for ends in zip(lows.to_pylist(), highs.to_pylist()))
             return pa.array(found, pa.list_(pa.string()))
 
-        routed = ranges.select("low", "high", F.explode(files_of("low", "high")).alias("index_file"))
-        searches = routed.groupBy("index_file").cogroup(self.directory().groupBy("index_file"))
+        routed = stage_as_table(ranges.withColumn("index_file", F.explode(files_of("low", "high")))).frame
+        slices = F.ceil(F.count("*") / RANGES_PER_SEARCH).alias("slices")
+        loads = stage_as_table(routed.groupBy("index_file").agg(slices)).frame
+
+        def in_slices(rows: DataFrame, place: str) -> GroupedData:
+            placed = split_join(rows, loads, ["index_file"]).selectExpr(*rows.columns, f"{place} AS slice")
+            return placed.groupBy("index_file", "slice")
+
+        asked = in_slices(routed, "pmod(xxhash64(low), slices)")
+        searches = asked.cogroup(in_slices(self.directory(), "explode(sequence(0, slices - 1))"))
         return searches.applyInArrow(lambda wanted, blocks: _search_file(wanted, blocks, folder), CAPTURE_COLUMNS)
 
 

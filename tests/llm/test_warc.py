@@ -66,6 +66,22 @@ def test_lookups_read_only_their_blocks_and_follow_a_hot_url_across_files(spark,
     assert rows_of(index.lookup_domain("A.example"), "url") == sorted((url,) for key, url, _ in pages if key % 6 < 3)
 
 
+def test_many_lookups_in_one_index_file_are_searched_in_bounded_slices(any_spark, tmp_path, monkeypatch):
+    search_file = capture_index._search_file
+
+    def bounded_search(ranges, directory, folder):
+        if len(ranges) > 100:
+            raise MemoryError(f"{len(ranges)} ranges in one search")
+        return search_file(ranges, directory, folder)
+
+    monkeypatch.setattr(capture_index, "RANGES_PER_SEARCH", 50)
+    monkeypatch.setattr(capture_index, "_search_file", bounded_search)
+    urls = [f"http://hot.example/{key:04}" for key in range(2_000)]
+    index = capture_index.CaptureIndex(any_spark, tmp_path.as_uri())
+    index.build(frame_of(any_spark, capture_index.CAPTURE_COLUMNS, [(url, "file", 0, 1) for url in urls[::40]]), 4)
+    assert rows_of(index.lookup(urls_of(any_spark, *urls)), "url") == list(zip(urls[::40]))
+
+
 def test_files_of_another_tool_can_be_indexed(spark, tmp_path):
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     resource = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: <http://b/>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
