@@ -58,25 +58,3 @@ def lowered_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def alphabet_of(points: np.ndarray) -> np.ndarray:
     """Every character up to the highest of `points`, from which to build a table that they index."""
     return np.arange(points.max(initial=SPACE) + 1, dtype=np.uint32).view("U1")
-
-
-def pack_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per `bucket`, with that bucket's values of each column as one binary value.
-
-    Spark then shuffles a few bytes per value instead of a row.
-    """
-    narrow = buckets.astype(np.min_scalar_type(int(buckets.max(initial=0))))
-    order = np.argsort(narrow, kind="stable")
-    ordered = narrow[order].astype(np.int32)
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    packed = {"bucket": pa.array(ordered[starts])}
-    for name, values in columns.items():
-        edges = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(values[order])]
-        packed[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.table(packed)
-
-
-def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The values in a column that `pack_by_bucket` made."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind)

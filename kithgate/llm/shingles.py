@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.llm.batches import GOLDEN, offsets_of, pack_by_bucket, release_memory, runs_of_size, text_chunks, unpack
+from kithgate.llm.batches import GOLDEN, offsets_of, release_memory, runs_of_size, text_chunks
 from kithgate.llm.frames import limit_arrow_batches, shuffle_partitions
+from kithgate.llm.postings import POSTING_COLUMNS, pack_by_bucket, unpack, unpack_ids
 from kithgate.plans.staging import stage_as_table
 
 TEXT_BYTES_PER_CHUNK = 4 << 20
@@ -105,10 +106,10 @@ class ShingledCorpus:
 
         postings = self._texts.mapInArrow(
             lambda batches: _post(batches, width, buckets, hot.value),
-            "bucket int, doc_ids binary, codes binary, ranks binary",
+            f"{POSTING_COLUMNS}, codes binary, ranks binary",
         )
         shared = by_bucket(postings).applyInArrow(
-            lambda rows: _rank_shared(rows, buckets), "bucket int, doc_ids binary, ranks binary"
+            lambda rows: _rank_shared(rows, buckets), f"{POSTING_COLUMNS}, ranks binary"
         )
         homes = sizes.select("doc_id", "n_shingles", _home_of(F.col("doc_id"), buckets).cast("int").alias("bucket"))
         return (
@@ -143,15 +144,16 @@ def _profiles_and_tallies(batches: Iterator[pa.RecordBatch], width: int) -> Iter
 def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: pa.Table) -> Iterator[pa.RecordBatch]:
     """Send each shingle to its bucket to be counted. A hot one is ranked here and goes to its document's bucket."""
     for doc_ids, sets in _chunks_of_sets(batches, width):
-        shingles = np.concatenate(sets).view(np.int64)
-        owners = np.repeat(doc_ids.to_numpy(), [len(members) for members in sets])
+        by_id = np.argsort(doc_ids.to_numpy())
+        shingles = np.concatenate([sets[row] for row in by_id]).view(np.int64)
+        owners = np.repeat(doc_ids.to_numpy()[by_id], [len(sets[row]) for row in by_id])
         places, codes = (shingles >> 32) % buckets, shingles.astype(np.uint32)
         listed = pc.index_in(shingles, hot["shingle"])
         is_hot = listed.is_valid().to_numpy(zero_copy_only=False)
         ranks = _rank(hot["tally"].take(listed.drop_null()).to_numpy(), places[is_hot], codes[is_hot])
         yield from _stack(
-            pack_by_bucket(places[~is_hot], doc_ids=owners[~is_hot], codes=codes[~is_hot]),
-            pack_by_bucket(_home_of(owners[is_hot], buckets), doc_ids=owners[is_hot], ranks=ranks),
+            pack_by_bucket(places[~is_hot], owners[~is_hot], codes=codes[~is_hot]),
+            pack_by_bucket(_home_of(owners[is_hot], buckets), owners[is_hot], ranks=ranks),
         )
 
 
@@ -165,14 +167,14 @@ def _rank_shared(rows: pa.Table, buckets: int) -> pa.Table:
     shared = numbered[np.repeat(counts > 1, counts)] & ((1 << 31) - 1)
     ranks = _rank(np.repeat(counts[counts > 1], counts[counts > 1]), rows["bucket"][0].as_py(), codes[shared])
     as_posted = np.argsort(shared)
-    owners = unpack(posted["doc_ids"], np.int64)[shared[as_posted]]
-    replies = pack_by_bucket(_home_of(owners, buckets), doc_ids=owners, ranks=ranks[as_posted])
+    owners = unpack_ids(posted)[shared[as_posted]]
+    replies = pack_by_bucket(_home_of(owners, buckets), owners, ranks=ranks[as_posted])
     return pa.concat_tables([replies, rows.filter(is_ranked).drop_columns("codes").cast(replies.schema)])
 
 
 def _cut_prefixes(docs: pa.Table, replies: pa.Table, threshold: Fraction) -> pa.Table:
     sizes = docs["n_shingles"].to_numpy()
-    rows = pc.index_in(unpack(replies["doc_ids"], np.int64), docs["doc_id"]).fill_null(len(docs)).to_numpy()
+    rows = pc.index_in(unpack_ids(replies), docs["doc_id"]).fill_null(len(docs)).to_numpy()
     ranks = unpack(replies["ranks"], np.int64)[np.argsort(rows, kind="stable")]
     edges = offsets_of(np.bincount(rows, minlength=len(docs))[: len(docs)])
     least_overlaps = -(-sizes * threshold.numerator // threshold.denominator)
