@@ -27,6 +27,10 @@ TEXT_BYTES_PER_CHUNK = 1 << 19
 # Besides the whole word, its beginnings of these lengths are features, which covers inflections and compounds.
 STEM_LENGTHS = (4, 5, 6)
 
+# Set in the hash of a word or stem, this bit is the feature that it occurs more than once. One mention may be a
+# quotation or chance, while several seldom are.
+REPEATED = 1
+
 # A feature is considered if it is this many standard deviations more frequent in a category than chance allows.
 LEAST_EVIDENCE = 3.0
 
@@ -45,6 +49,8 @@ class ToxicityChain:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Each text's probability of each category, as `<category>_score`."""
         hashes, owners = word_features(texts)
+        is_known = pc.is_in(hashes, pa.array(self.features & ~REPEATED)).to_numpy(zero_copy_only=False)
+        hashes, owners = _mark_repeats(hashes[is_known], owners[is_known])
         columns = pc.index_in(hashes, pa.array(self.features)).fill_null(-1).to_numpy().astype(np.int64)
         present = np.unique(columns[columns >= 0] * len(texts) + owners[columns >= 0])
         incidence = Incidence(present % len(texts), present // len(texts), len(texts), len(self.features))
@@ -67,7 +73,7 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, lengths = starts[is_word], lengths[is_word]
     spans = [(starts, lengths), *((starts[lengths > stem], stem) for stem in STEM_LENGTHS)]
     hashes = np.concatenate([sums[heads + length] - sums[heads] for heads, length in spans])
-    return hashes.view(np.int64), np.concatenate([owners[heads] for heads, _ in spans])
+    return hashes.view(np.int64) & ~REPEATED, np.concatenate([owners[heads] for heads, _ in spans])
 
 
 def train_toxicity_chain(
@@ -134,6 +140,14 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, category: str, threshold:
     return scored.where(F.col(f"`{category}_score`") < threshold).select("document.*")
 
 
+def _mark_repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and their texts, where each occurrence in a text after the first is `REPEATED`."""
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    hashes[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])] |= REPEATED
+    return hashes, owners
+
+
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int) -> Staged:
     """The sample as `labels`, sorted `features` and a `sketch` of those that near copies tend to share."""
 
@@ -142,9 +156,11 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
         for texts in text_chunks(batches, TEXT_BYTES_PER_CHUNK):
             hashes, owners = word_features(texts)
             ends = np.cumsum(np.bincount(owners, minlength=len(texts)))
-            per_text = np.split(hashes[np.argsort(owners, kind="stable")], ends[:-1])
-            yield pa.array([np.unique_counts(own).values for own in per_text], pa.list_(pa.int64()))
+            per_text = map(np.unique_counts, np.split(hashes[np.argsort(owners, kind="stable")], ends[:-1]))
+            found = [np.concatenate([own, own[counts > 1] | REPEATED]) for own, counts in per_text]
+            yield pa.array(found, pa.list_(pa.int64()))
 
+    lowest_words = f"filter(slice(features, 1, {2 * SKETCH_LENGTH}), feature -> feature & {REPEATED} = 0)"
     marks = F.struct(*(F.max((labels[name].cast("double") > 0).cast("double")) for name in categories))
     labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(marks.alias("marks"))
     present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -156,7 +172,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
         .selectExpr(
             "features",
             "array(marks.*) AS labels",
-            f"xxhash64(slice(features, 1, {SKETCH_LENGTH})) AS sketch",
+            f"xxhash64(slice({lowest_words}, 1, {SKETCH_LENGTH})) AS sketch",
             "struct(doc_id, xxhash64(features) AS digest, monotonically_increasing_id() AS row) AS place",
         )
     ).frame

@@ -55,6 +55,17 @@ def test_categories_are_told_apart_in_whole_texts(spark, chain):
     ]
 
 
+def test_a_repeated_stem_can_weigh_more_than_one_mention(spark):
+    # The offensive words are made up for the test.
+    endings = ["", " zurqy{0}", " zurqy{0} zurqyed{0}"]
+    texts = [prose(key, 30, vocabulary=300) + endings[key % 3].format(key) for key in range(300)]
+    labels = frame_of(spark, "doc_id long, insult int", [(key, int(key % 3 == 2)) for key in range(300)])
+    trained = toxicity.train_toxicity_chain(documents(spark, texts), labels, ["insult"])
+    asked = documents(spark, ["zurqy", "zurqy", "zurqy zurqy", "zurqyish and zurqyest"]).coalesce(1)
+    flagged = toxicity.score_toxicity(asked, trained).where(f"insult_score >= {toxicity.TOXIC_FROM}")
+    assert rows_of(flagged, "doc_id") == [(2,), (3,)]
+
+
 def test_dropping_leaves_other_rows_and_columns_alone(spark, chain):
     rows = [(None, "abc"), (1, None), (1, None), (2, "vyxx")]
     docs = with_clashing_columns(frame_of(spark, "doc_id long, text string", rows), "threat_score", "document")
