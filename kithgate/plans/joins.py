@@ -68,7 +68,7 @@ class FanOut:
             .where(f"double(_rows) * _visitors > {HUB_ROWS}")
             .selectExpr(
                 *self._keys,
-                f"struct({', '.join(self._keys)}) AS _hub",
+                "monotonically_increasing_id() AS _hub",
                 f"{pieces('_rows', '_visitors')} AS _across",
                 f"{pieces('_visitors', '_rows')} AS _down",
             ),
@@ -86,7 +86,7 @@ class FanOut:
                 .repartition(min(hubs.observed["pieces"], task_limit(side)), *piece)
             )
 
-        # Pieces go by the staged copy of the key. Spark would fold a constant key away, and the layout with it.
+        # Pieces go by the hub's staged number. Spark rewrites constant and floating-point keys, and loses the layout.
         piece = ["_hub", "_across", "_down"]
         own = cut(self._rows, "_across", "_down").drop(*self._keys)
         at_hubs = cut(other, "_down", "_across").join(own.hint("shuffle_hash"), piece)
@@ -129,7 +129,7 @@ def join_during(
 
     A span is filed in the cells of a grid about as coarse as the span is long, and a point looks into
     one cell per grid that its key uses. A key with many short spans and many points therefore costs
-    about as much as its matches, not the product of the two.
+    about as much as its matches, not the product of the two. A cell with very many matches is spread over tasks.
     """
     length = f"greatest(double({before}) - double({after}), 1)"
     filed = spans.where(f"{after} < {before}").selectExpr("*", f"least(int(log2({length})), 63) AS _grid")
@@ -137,11 +137,10 @@ def join_during(
     cells = filed.selectExpr(
         "*", f"explode(sequence(shiftright({after}, _grid), shiftright({before}, _grid))) AS _cell"
     )
-    return (
+    visits = (
         split_join(points, grids, keys)
         .selectExpr("* EXCEPT (_grids)", "explode(_grids) AS _grid")
         .selectExpr("*", f"shiftright({at}, _grid) AS _cell")
-        .join(cells, [*keys, "_grid", "_cell"])
-        .where(f"{after} < {at} AND {at} < {before}")
-        .drop("_grid", "_cell")
     )
+    met = FanOut(cells, [*keys, "_grid", "_cell"]).join(visits)
+    return met.where(f"{after} < {at} AND {at} < {before}").drop("_grid", "_cell")
