@@ -2,15 +2,20 @@
 
 Each stage takes a session, the documents that the stage before it kept and the source folder. The two
 classifiers learn from the tables in that folder.
+
+Run as a script, it publishes each stage to a store and resumes after the last one that is there.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithgate import Store, build_session
 from kithgate.llm import bpe, jaccard, language, mixing, toxicity
 from kithgate.llm.frames import read_table
 from kithgate.llm.queries import SOURCE_WEIGHTS, toxicity_chain
-from kithgate.plans.staging import stage_as_table
+from kithgate.plans.staging import scratch_scope, stage_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage_as_table(apply_stage(spark, docs, sf_dir)).frame
     return docs
+
+
+def publish(store: Store, sf_dir: str) -> dict[str, int]:
+    """Like `run`, but keep each result as the store's table of the stage's name. Returns each stage's number of rows.
+
+    Stages that an earlier run has published are not run again, so a store serves one corpus only.
+    """
+    version = store.latest()
+    if version.marks.get("corpus", sf_dir) != sf_dir:
+        raise ValueError(f"{store.root} already holds the stages of {version.marks['corpus']}")
+    docs, rows = read_table(store.spark, sf_dir, "documents"), {}
+    for name, apply_stage in STAGES:
+        if not version.has(name):
+            with scratch_scope(store.spark):
+                version = version.publish({name: apply_stage(store.spark, docs, sf_dir)}, {"corpus": sf_dir})
+        docs = version.read(name)
+        rows[name] = docs.count()
+    return rows
+
+
+def main() -> None:
+    """Publish the stages that a store still lacks, and print how many rows each has."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--store", required=True, help="folder that receives the result of each stage")
+    arguments = parser.parse_args()
+    for name, rows in publish(Store(build_session(), arguments.store), arguments.source).items():
+        print(f"{name}: {rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()
