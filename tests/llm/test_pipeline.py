@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from kithgate import Store
 from kithgate.llm.frames import read_table
 from kithgate.plans.staging import stage_as_table
 from kithgate.sources.tables import table_path
@@ -48,3 +49,23 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, make_corpus):
 
 def test_no_documents(spark, make_corpus):
     assert corpus_pipeline.run(spark, make_corpus([], [])).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_published_stage(spark, make_corpus, tmp_path_factory, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def keeping(condition):
+        return lambda _spark, docs, _source: docs.where(condition)
+
+    source = make_corpus([(key, "text", "xx", "a", 4) for key in range(4)], [])
+    store = Store(spark, str(tmp_path_factory.mktemp("store")))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 0")), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(store, source)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", keeping("doc_id < 3"))])
+    assert corpus_pipeline.publish(store, source) == {"first": 3, "second": 2}
+    assert rows_of(store.latest().read("second"), "doc_id") == [(1,), (2,)]
+    with pytest.raises(ValueError, match="already holds"):
+        corpus_pipeline.publish(store, f"{source}/other")
