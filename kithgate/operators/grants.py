@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.functions.contacts import unordered_pair
 from kithgate.functions.dates import is_live
 from kithgate.plans.periods import as_day_numbers, merge_periods
 from kithgate.plans.staging import stage_as_table
@@ -68,6 +69,21 @@ def as_graph(arcs: DataFrame, contacts: DataFrame) -> DataFrame:
 
     Any arc can start a chain, but only an arc out of an undeleted contact carries one further.
     """
+    return stage_as_table(with_relays(arcs, contacts)).frame
+
+
+def with_relays(arcs: DataFrame, contacts: DataFrame) -> DataFrame:
+    """What `as_graph` stages."""
     sources = contacts.where("NOT is_deleted").selectExpr("id AS source_id", "true AS relays")
-    graph = arcs.join(sources, "source_id", "left").withColumn("relays", F.expr("relays IS TRUE"))
-    return stage_as_table(graph).frame
+    return arcs.join(sources, "source_id", "left").withColumn("relays", F.expr("relays IS TRUE"))
+
+
+def in_lanes(graph: DataFrame) -> DataFrame:
+    """Each arc once for viewing and, if it is an edit grant, once more with `is_edit`."""
+    return graph.selectExpr("*", "explode(array_distinct(array(false, can_edit))) AS is_edit")
+
+
+def grant_calendar(relationships: DataFrame) -> DataFrame:
+    """The days, as `due`, on which a grant between `low_id` and `high_id` begins or has just ended."""
+    granting = granting_relationships(relationships.where("is_active"))
+    return granting.selectExpr("explode(array(start_date, end_date + 1)) AS due", *unordered_pair()).dropna()

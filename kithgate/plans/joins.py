@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from kithgate.plans.staging import Staged, stage
+from kithgate.plans.staging import Staged, broadcast_if_small, stage
 
 # A key is a hub of a join if its rows on one side times its rows on the other exceed this. The pieces that it is
 # cut into make far fewer rows, so that they are many enough to spread evenly when hashed to tasks.
@@ -32,6 +32,14 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.selectExpr("*", packed).join(right.selectExpr("*", packed).drop(*keys), "_key", how).drop("_key")
 
 
+def matching(rows: DataFrame, keys: Sequence[str], wanted: Staged, wanted_keys: Sequence[str] = ()) -> DataFrame:
+    """The rows whose keys are listed in `wanted`, perhaps under other names. If those are few, no row is shuffled."""
+    listed = wanted.frame.select(*(wanted_keys or keys)).toDF(*keys)
+    if wanted.is_small:
+        return rows.join(broadcast_if_small(listed, wanted.rows), list(keys), "left_semi")
+    return split_join(rows, listed.distinct(), keys, "left_semi")
+
+
 class FanOut:
     """One side of a many-to-many join, in which a hub's matches are made by many tasks.
 

@@ -6,12 +6,14 @@ loops expand only what the previous pass found (semi-naive evaluation) and end w
 
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgate.plans.joins import FanOut, ResidentFanOut, split_join, task_limit, union_all
-from kithgate.plans.staging import Staged, broadcast_if_small, small_rows, stage
+from kithgate.plans.joins import FanOut, ResidentFanOut, matching, task_limit, union_all
+from kithgate.plans.staging import Staged, broadcast_if_small, scratch_path, small_rows, stage
+from kithgate.sources.buckets import Buckets
 
 # Arcs are two ids wide and serve every hop, so they are broadcast at up to this many times the usual bound.
 BROADCAST_ARCS_FACTOR = 4
@@ -20,9 +22,9 @@ BROADCAST_ARCS_FACTOR = 4
 # the data dominates, and one hop per pass avoids walking back into known ground.
 HOPS_PER_SMALL_PASS = 7
 
-# Several hops keep each origin in one task. They stop at a node with more arcs than this, and are not begun if an
-# origin is about to take more. Such steps are taken one at a time, spread by origin and node.
-ARCS_PER_ORIGIN = 5_000
+# Several hops keep each origin in one task, where it follows at most this many arcs per hop. What would take more
+# waits, and is then taken one hop at a time, spread by origin and node.
+ARCS_PER_ORIGIN = 100_000
 
 # Beyond this many, a loop's small checkpoints are merged, so that a very deep walk does not slow down.
 MAX_SMALL_PARTS = 12
@@ -35,55 +37,74 @@ FEW_SKETCHES = 50_000
 
 
 def propagate(
-    seeds: DataFrame, arcs: Staged, step: str, origins: Sequence[str] = (), lanes: Sequence[str] = ()
+    seeds: DataFrame,
+    arcs: Staged,
+    step: str,
+    origins: Sequence[str] = (),
+    lanes: Sequence[str] = (),
+    settled: Staged | None = None,
 ) -> DataFrame:
     """Carry values along arcs until no node can be given a lower one.
 
     `seeds` has `node`, `value` and the key columns. `origins` keep walks over the same arcs apart;
     `lanes` do too, and are also columns of `arcs`, so that each lane has arcs of its own. `step` is the
-    SQL for a value after one more arc, in terms of `value` and `target_id`.
+    SQL for a value after one more arc, in terms of `value`, `target_id` and the keys; null bars the arc.
+    `settled` lists keys and nodes that need no value, and whose arcs lead only to seeds or to others of their kind.
 
     Returns the lowest value per key and node, and perhaps higher ones that were found before it. If `step` grows
     with each hop and all seeds start level, there is exactly one row per key and node.
     """
     keys, leaving = [*origins, *lanes], [*lanes, "node"]
     links = arcs.frame.selectExpr(*lanes, "source_id AS node", "target_id")
-    found = _Findings(stage(seeds.selectExpr(*keys, "node", "value", "true AS is_new"), unexpanded="count(1)"))
+    known = _Findings(Staged(settled.frame.select(*keys, "node"), settled.rows)) if settled else None
+
+    def unsettled(reached: DataFrame) -> DataFrame:
+        return known.not_beating(reached, [*keys, "node"]) if known else reached
+
+    first = unsettled(seeds.selectExpr(*keys, "node", "value", "true AS is_new"))
+    found = _Findings(stage(first, unexpanded="count(1)"))
 
     def run(advance: Callable[[Staged], DataFrame]) -> DataFrame:
         while unexpanded := found.newest.observed["unexpanded"]:
-            reached = advance(Staged(found.newest.frame.where("is_new"), unexpanded))
-            found.add(stage(_improvements(reached, found.so_far, [*keys, "node"]), unexpanded="count_if(is_new)"))
+            reached = unsettled(advance(Staged(found.newest.frame.where("is_new"), unexpanded)))
+            found.add(stage(found.not_beating(reached, [*keys, "node"]), unexpanded="count_if(is_new)"))
         return found.so_far.frame.drop("is_new")
 
-    def one_hop(frontier: Staged, ordinary: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-        arrivals = fan_out.join(frontier.frame, ordinary).groupBy(*keys, F.expr("target_id AS node"))
-        return arrivals.agg(F.expr(f"min({step}) AS value"), F.expr("true AS is_new"))
+    def one_hop(joined: DataFrame) -> DataFrame:
+        arrivals = joined.selectExpr(*keys, "target_id AS node", f"{step} AS value").where("value IS NOT NULL")
+        return arrivals.groupBy(*keys, "node").agg(F.expr("min(value) AS value"), F.expr("true AS is_new"))
 
     def over_resident_arcs(frontier: Staged) -> DataFrame:
         def sent_to_arcs(rows: DataFrame) -> DataFrame:
             return broadcast_if_small(rows, frontier.rows).join(links, leaving)
 
-        return one_hop(frontier, sent_to_arcs if frontier.is_small else None)
+        return one_hop(resident.join(frontier.frame, sent_to_arcs if frontier.is_small else None))
+
+    def over_few_arcs(frontier: Staged) -> DataFrame:
+        rows, tasks = frontier.frame, min(frontier.rows, task_limit(links))
+        return _several_hops(rows.repartition(tasks, *origins) if origins else rows, links, step, keys, lanes)
 
-    def over_broadcast_arcs(frontier: Staged) -> DataFrame:
-        if not origins:
-            return _several_hops(frontier.frame, links, None, step, keys, lanes)
-        tasks = min(frontier.rows, task_limit(links))
-        if _has_wide_origin(frontier, origins, stops):
-            spread = [tasks, *keys, "node"]
-            return one_hop(frontier, lambda rows: rows.repartition(*spread).join(F.broadcast(links), leaving))
-        return _several_hops(frontier.frame.repartition(tasks, *origins), links, stops, step, keys, lanes)
+    def within_budget(frontier: Staged) -> DataFrame:
+        tasks, sized = min(frontier.rows, task_limit(links)), frontier.frame.join(F.broadcast(degrees), leaving)
+        if sized.groupBy(*origins).agg(F.expr("sum(count) AS arcs")).where(f"arcs > {ARCS_PER_ORIGIN}").isEmpty():
+            breadth = f"double(sum(count) OVER (PARTITION BY {', '.join(origins)})) AS _breadth"
+            rows = sized.repartition(tasks, *origins).selectExpr("* EXCEPT (count)", breadth)
+            onward = F.broadcast(degrees.toDF(*lanes, "target_id", "_onward"))
+            return _several_hops(rows, links.join(onward, [*lanes, "target_id"], "left"), step, keys, lanes)
+
+        def spread(rows: DataFrame) -> DataFrame:
+            return rows.repartition(tasks, *keys, "node").join(F.broadcast(links), leaving)
+
+        return one_hop(fan_out().join(frontier.frame, spread))
 
     if arcs.rows > BROADCAST_ARCS_FACTOR * small_rows(seeds.sparkSession):
-        with closing(ResidentFanOut(links, leaving)) as fan_out:
+        with closing(ResidentFanOut(links, leaving)) as resident:
             return run(over_resident_arcs)
-    fan_out, stops = FanOut(links, leaving) if origins else None, None
-    if not fan_out or fan_out.wide.observed["widest"] <= ARCS_PER_ORIGIN:
-        return run(over_broadcast_arcs)
-    # A walk that waits at a stop falls behind the others, and may later improve on what they have found.
-    stops = fan_out.wide.frame.where(f"_rows > {ARCS_PER_ORIGIN}")
-    return run(over_broadcast_arcs).groupBy(*keys, "node").agg(F.expr("min(value) AS value"))
+    if not origins or arcs.rows <= ARCS_PER_ORIGIN:
+        return run(over_few_arcs)
+    # A walk that waits falls behind the others, and may later improve on what they have found.
+    degrees, fan_out = stage(links.groupBy(*leaving).count()).frame, cache(lambda: FanOut(links, leaving))
+    return run(within_budget).groupBy(*keys, "node").agg(F.expr("min(value) AS value"))
 
 
 def nodes_leading_to(targets: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -123,8 +144,8 @@ def reach_estimates(first_hops: DataFrame, arcs: Staged) -> DataFrame:
     while grown.newest.rows:
         links, held = arcs, grown.so_far.frame
         if not arcs.is_small or grown.so_far.rows > FEW_SKETCHES:
-            links = stage(_matching(arcs.frame, ["target_id"], grown.newest, ["node"]))
-            held = _matching(held, ["node"], links, ["source_id"])
+            links = stage(matching(arcs.frame, ["target_id"], grown.newest, ["node"]))
+            held = matching(held, ["node"], links, ["source_id"])
         passed_up = grown.newest.frame.join(links.hinted, F.expr("node = target_id"))
         merged = union_all([held, passed_up.selectExpr("source_id AS node", "sketch")]).groupBy("node").agg(*absorb)
         grown.add(stage(merged.selectExpr(*estimated).where("estimate > previous").drop("previous")))
@@ -136,6 +157,8 @@ class _Findings:
 
     def __init__(self, first: Staged):
         self._parts = [first]
+        self._loose = [first]
+        self._bucketed: list[Staged] = []
 
     @property
     def newest(self) -> Staged:
@@ -143,7 +166,7 @@ class _Findings:
 
     @property
     def so_far(self) -> Staged:
-        return Staged(union_all(part.frame for part in self._parts), sum(part.rows for part in self._parts))
+        return _together(self._parts)
 
     def add(self, part: Staged) -> None:
         small = [earlier.frame for earlier in self._parts if earlier.is_small]
@@ -151,63 +174,71 @@ class _Findings:
             self._parts = [earlier for earlier in self._parts if not earlier.is_small]
             self._parts.append(stage(union_all(small).hint("rebalance")))
         self._parts.append(part)
-
-
-def _has_wide_origin(frontier: Staged, origins: Sequence[str], stops: DataFrame | None) -> bool:
-    """Whether some origin stands at a stop, or at more nodes than one task should expand."""
-    if stops is None and frontier.rows <= ARCS_PER_ORIGIN:
-        return False
-    if stops is None:
-        rows = frontier.frame.selectExpr("*", "1 AS _rows")
-    else:
-        rows = frontier.frame.join(F.broadcast(stops), stops.drop("_rows").columns, "left")
-    loads = rows.groupBy(*origins).agg(F.expr("sum(coalesce(_rows, 1)) AS arcs"))
-    return bool(loads.where(f"arcs > {ARCS_PER_ORIGIN}").head(1))
-
-
-def _several_hops(
-    reached: DataFrame, links: DataFrame, stops: DataFrame | None, step: str, keys: list[str], lanes: Sequence[str]
-) -> DataFrame:
-    """One pass over broadcast arcs. A row that gets to one of the `stops` stays new for the next pass.
+        self._loose.append(part)
+
+    def not_beating(self, reached: DataFrame, keys: list[str]) -> DataFrame:
+        """The rows of `reached` whose key has not been found yet, or only with a higher `value`.
+
+        What has been found is broadcast, or scanned in place, or met in its buckets, but not shuffled for this.
+        """
+        known, rivals = self.so_far, [self.so_far.hinted]
+        if not known.is_small:
+            candidates = stage(reached)
+            reached = candidates.frame
+            if candidates.is_small:
+                met = matching(known.frame, keys, candidates)
+                rivals = [broadcast_if_small(met, candidates.rows * len(self._parts))]
+            else:
+                rivals = self._in_buckets(keys)
+        no_better = " AND ".join(f"_{name} = {name}" for name in keys)
+        if "value" in known.frame.columns:
+            no_better += " AND _value <= value"
+        for rows in rivals:
+            reached = reached.join(rows.toDF(*(f"_{name}" for name in rows.columns)), F.expr(no_better), "left_anti")
+        return reached
+
+    def _in_buckets(self, keys: list[str]) -> list[DataFrame]:
+        """Everything as a few bucketed tables. A table is written again only with at least as many newer rows."""
+        if self._loose:
+            while self._bucketed and self._bucketed[-1].rows <= sum(part.rows for part in self._loose):
+                self._loose.append(self._bucketed.pop())
+            loose, spark = _together(self._loose), self.newest.frame.sparkSession
+            buckets, folder = Buckets(keys, task_limit(loose.frame)), scratch_path(spark)
+            table = buckets.read(spark, loose.frame.schema.toDDL(), {folder: buckets.write(loose.frame, folder)})
+            self._bucketed.append(Staged(table, loose.rows))
+            self._loose = []
+        return [table.frame for table in self._bucketed]
+
+
+def _together(parts: Sequence[Staged]) -> Staged:
+    return Staged(union_all(part.frame for part in parts), sum(part.rows for part in parts))
+
+
+def _several_hops(reached: DataFrame, links: DataFrame, step: str, keys: list[str], lanes: Sequence[str]) -> DataFrame:
+    """One pass over broadcast arcs.
 
     Each hop reads its input once and passes it on along with what it finds, so the plan grows linearly.
+
+    Rows may have a `_breadth`: the arcs that their origin would follow if all its rows branched as they have. Each
+    hop multiplies it by the arcs `_onward` from the node reached. Rows that exceed the budget stay new for the next
+    pass, and by Kraft's inequality the others together stay within it.
     """
-    if stops is not None:
-        waits = stops.selectExpr(*lanes, "node", "true AS waits")
-        links = union_all([links.join(F.broadcast(stops), [*lanes, "node"], "left_anti"), waits])
     links = F.broadcast(links.withColumnRenamed("node", "leaving"))
-    held = f"struct(node, value, {'true' if stops is None else 'waits IS NULL'} AS was_held)"
-    onward = f"struct(target_id AS node, {step} AS value, false AS was_held)"
+    leaves, held, onward = "is_new", "true AS was_held", "false AS was_held"
     lowest = [F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(if(was_held, value, NULL)) AS is_new")]
+    if "_breadth" in reached.columns:
+        leaves += f" AND _breadth <= {ARCS_PER_ORIGIN}"
+        held = f"NOT is_new OR {leaves} AS was_held, if(is_new, _breadth, 0) AS _breadth"
+        onward += ", _breadth * zeroifnull(_onward) AS _breadth"
+        lowest.append(F.expr("max(_breadth) AS _breadth"))
+    both = f"inline(array(struct(node, value, {held}), struct(target_id AS node, {step} AS value, {onward})))"
     for _ in range(HOPS_PER_SMALL_PASS):
         reached = (
-            reached.selectExpr("*", "if(is_new, node, NULL) AS leaving")
+            reached.selectExpr("*", f"if({leaves}, node, NULL) AS leaving")
             .join(links, [*lanes, "leaving"], "left")
-            .selectExpr(*keys, f"inline(array({held}, {onward}))")
-            .where("node IS NOT NULL")
+            .selectExpr(*keys, both)
+            .where("node IS NOT NULL AND value IS NOT NULL")
             .groupBy(*keys, "node")
             .agg(*lowest)
         )
-    return reached
-
-
-def _improvements(reached: DataFrame, known: Staged, keys: list[str]) -> DataFrame:
-    """The rows of `reached` that beat everything known for their key."""
-    rivals = known.hinted
-    if not known.is_small:
-        candidates = stage(reached)
-        reached = candidates.frame
-        if candidates.is_small:
-            # On the long tail of a walk, what is known is scanned but never shuffled.
-            best = _matching(rivals, keys, candidates, keys).groupBy(*keys).agg(F.expr("min(value) AS value"))
-            rivals = broadcast_if_small(best, candidates.rows)
-    no_better = " AND ".join([*(f"{name} = _{name}" for name in keys), "_value <= value"])
-    rivals = rivals.selectExpr(*(f"{name} AS _{name}" for name in [*keys, "value"]))
-    return reached.join(rivals, F.expr(no_better), "left_anti")
-
-
-def _matching(rows: DataFrame, keys: list[str], wanted: Staged, wanted_keys: list[str]) -> DataFrame:
-    listed = wanted.frame.select(*wanted_keys).toDF(*keys)
-    if wanted.is_small:
-        return rows.join(broadcast_if_small(listed, wanted.rows), keys, "left_semi")
-    return split_join(rows, listed.distinct(), keys, "left_semi")
+    return reached.drop("_breadth")

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library also runs in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own, and compiles all that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after each stage, whether or not anyone is listening.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,3 +29,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("kithgate").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

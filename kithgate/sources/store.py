@@ -19,8 +19,10 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithgate.plans.joins import union_all
+from kithgate.sources.buckets import Buckets
 from kithgate.sources.files import Folder
 from kithgate.sources.schemas import SCHEMAS, ddl
 from kithgate.sources.tables import Tables, table_path
@@ -46,6 +48,24 @@ class Revert:
     entry: dict | None = None
 
 
+@dataclass(frozen=True)
+class Bucketed:
+    """Replace a table with rows that are laid out by key. Joins and merges on those keys then never shuffle it."""
+
+    rows: DataFrame
+    buckets: Buckets
+
+
+@dataclass(frozen=True)
+class Compact:
+    """Fold a table's appends and merges into its files, or lay it out in `buckets`. No row changes.
+
+    Of a table that is bucketed already, only the buckets that were touched are written again.
+    """
+
+    buckets: Buckets | None = None
+
+
 @dataclass(frozen=True)
 class Merge:
     """Change rows by key, writing only those rows.
@@ -73,7 +93,7 @@ class Merge:
 
 
 # A bare DataFrame replaces the whole table.
-Change = DataFrame | Append | Merge | Revert
+Change = DataFrame | Append | Bucketed | Compact | Merge | Revert
 
 
 class Store:
@@ -164,19 +184,36 @@ class Version:
         """Whether the table has been published."""
         return table in self.entries
 
-    def changed_in(self, table: str) -> int:
-        """The number of the version that last changed the table; 0 if none has."""
-        return self.entries.get(table, {}).get("changed_in", 0)
+    def stamps(self, *tables: str) -> dict[str, str | None]:
+        """Per table, a text that stays the same for as long as no job writes rows to it. Compaction keeps it."""
+        return {table: _stamp(self.entries[table]) if self.has(table) else None for table in tables}
+
+    def as_it_was(self, entries: Mapping[str, dict | None]) -> Version:
+        """The tables that some earlier entries name, for reading."""
+        return replace(self, entries={table: entry for table, entry in entries.items() if entry})
 
     def read(self, table: str, since: date | None = None) -> DataFrame:
         """The table's rows as of this version. With `since`, a log's partitions of earlier days are left unread."""
         if not self.has(table):
             raise KeyError(f"version {self.number} of {self.store.root} has no table {table}")
-        base, *later = self.entries[table]["parts"]
-        rows = self._scan(self.entries[table]["schema"], base, since)
-        for part in later:
-            rows = _overlay(rows, self._marked_rows(table, part, since), part["keys"])
-        return rows
+        return self._laid_over(table, self.entries[table]["parts"][0], since)
+
+    def differences(self, earlier: Version, table: str, columns: Sequence[str]) -> DataFrame:
+        """The rows, in some columns, that a table had in an earlier version or has now, but not both: `is_current`.
+
+        The first column is a unique key. If only merges on it and appends lie between, only their keys are compared.
+        """
+        key, old, new = columns[0], earlier.entries[table]["parts"], self.entries[table]["parts"]
+        rows = earlier.read(table).selectExpr(*columns, "false AS is_current")
+        if self.stamps(table) == earlier.stamps(table):
+            return rows.limit(0)
+        rows = rows.union(self.read(table).selectExpr(*columns, "true"))
+        between = [part for part in (*old, *new) if (part in old) != (part in new)]
+        if old[0] == new[0] and all(part["keys"] in ([], [key]) for part in between):
+            touched = union_all(self._marked_rows(table, part).select(key) for part in between)
+            rows = rows.join(touched, key, "left_semi")
+        sides = rows.groupBy(*columns).agg(F.expr("min(is_current) AS is_current"), F.expr("max(is_current) AS _stays"))
+        return sides.where("is_current = _stays").drop("_stays")
 
     def unrecorded(self, rows: DataFrame, key: str, *ledgers: str) -> DataFrame:
         """The rows whose key is in none of the ledger tables: the work that no earlier run has done."""
@@ -197,12 +234,18 @@ class Version:
                 for table, change in changes.items()
             }
         kept = {table: entry for table, entry in self.entries.items() if table not in changes}
-        written = {
-            table: {**entry, "changed_in": self.number + 1} for table in writes if (entry := writes[table].result())
-        }
+        written = {table: entry for table in writes if (entry := writes[table].result())}
         return self.store.commit(self, kept | written, {**self.marks, **(marks or {})})
 
+    def _laid_over(self, table: str, base: dict, since: date | None = None) -> DataFrame:
+        rows = self._scan(self.entries[table]["schema"], base, since)
+        for part in self.entries[table]["parts"][1:]:
+            rows = _overlay(rows, self._marked_rows(table, part, since), part["keys"])
+        return rows
+
     def _scan(self, schema: str, part: dict, since: date | None) -> DataFrame:
+        if "buckets" in part:
+            return Buckets(**part["buckets"]).read(self.store.spark, schema, part["held"])
         paths, by_day = part["paths"], part.get("by_day", False)
         if by_day and since:
             days = ((path, name) for path in paths for name in Folder(self.store.spark, path).names())
@@ -217,6 +260,10 @@ class Version:
         if isinstance(change, Revert):
             return change.entry
         path = f"{self.store.root}/data/{table}/{self.number + 1}-{uuid4().hex}"
+        if isinstance(change, Compact):
+            return {**self._compacted(table, change.buckets, path), "stamp": _stamp(self.entries[table])}
+        if isinstance(change, Bucketed):
+            return _write_buckets(change, path, {})
         if isinstance(change, Merge) and not self.has(table):
             change = union_all(rows for rows in (change.upserts, change.inserts) if rows is not None)
         if isinstance(change, DataFrame):
@@ -240,7 +287,22 @@ class Version:
                 marked, writes, parts = self._folded(table, marked, keys)
             marked.write.parquet(path)
             parts.append({"paths": [path], "keys": keys, "writes": writes})
-        return {**entry, "parts": parts}
+        return {"schema": entry["schema"], "parts": parts}
+
+    def _compacted(self, table: str, buckets: Buckets | None, path: str) -> dict:
+        base, *later = self.entries[table]["parts"]
+        if buckets or "buckets" not in base:
+            return self._write(table, Bucketed(self.read(table), buckets) if buckets else self.read(table))
+        if not later:
+            return self.entries[table]
+        buckets = Buckets(**base["buckets"])
+        touched = set(range(buckets.count))
+        if all({*buckets.keys} <= {*part["keys"]} for part in later if part["keys"]):
+            changes = union_all(self._marked_rows(table, part) for part in later)
+            touched = {bucket for (bucket,) in changes.select(buckets.of_row).distinct().collect()}
+        stale = {folder: sorted(touched & {*held}) for folder, held in base["held"].items()}
+        kept = {folder: rest for folder, held in base["held"].items() if (rest := sorted({*held} - touched))}
+        return _write_buckets(Bucketed(self._laid_over(table, {**base, "held": stale}), buckets), path, kept)
 
     def _folded(self, table: str, marked: DataFrame, keys: list[str]) -> tuple[DataFrame, int, list[dict]]:
         """One merge for this one and the table's latest parts, the writes that it holds, and the parts before them.
@@ -265,5 +327,17 @@ def _overlay(rows: DataFrame, marked: DataFrame, keys: Sequence[str]) -> DataFra
     return union_all([kept, marked.where("_stays IS NOT FALSE")]).selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
+def _write_buckets(change: Bucketed, path: str, held_elsewhere: Mapping[str, list[int]]) -> dict:
+    held = {**held_elsewhere, path: change.buckets.write(change.rows, path)}
+    layout = {"keys": list(change.buckets.keys), "count": change.buckets.count}
+    part = {"paths": list(held), "keys": [], "buckets": layout, "held": held}
+    return {"schema": change.rows.schema.toNullable().toDDL(), "parts": [part]}
+
+
+def _stamp(entry: dict) -> str:
+    """The folder of the last write that was no compaction."""
+    return entry.get("stamp") or entry["parts"][-1]["paths"][-1]
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kithgate.plans.staging import scratch_path, scratch_scope
+from kithgate.session import settings_in_force
 from kithgate.sources.schemas import ddl
 from kithgate.sources.store import Change, Store, Version
 
@@ -101,14 +102,5 @@ def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
         settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
+        with settings_in_force(spark, settings):
             yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
