@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgate.llm import bpe, language, maxscore, mixing, sharding, toxicity, url_filter
+from kithgate.llm.collocations import mine_collocations
 from kithgate.llm.frames import read_table
 from kithgate.llm.jaccard import JaccardJoin
+from kithgate.llm.lexical_search import rank_documents
+from kithgate.llm.line_dedup import drop_repeated_lines
 from kithgate.llm.warc import WebArchive
 from kithgate.plans.staging import scratch_path, stage_as_table
 
@@ -104,3 +107,19 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     archive.write(pages, EXPORTED_AT)
     records = archive.read(pages, with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_table(spark, source, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document has and loses to earlier documents, with a digest of the text that stays."""
+    kept = drop_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, source: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25."""
+    return rank_documents(read_table(spark, source, "benchmark"), read_table(spark, source, "documents"))

@@ -10,12 +10,15 @@ from kithgate.sources.tables import table_path
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "nearest_vectors"])
+@pytest.mark.parametrize(
+    "name",
+    ["near_duplicate_groups", "nearest_vectors", "phrase_collocations", "deduplicated_lines", "benchmark_matches"],
+)
 def test_query_matches_its_statement(spark, data_folder, name):
     source = str(data_folder / "sf0.01")
     result = getattr(queries, name)(spark, source)
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(source, table)}'")
         expected = connection.sql(getattr(queries_sql, name.upper()))
         assert result.columns == expected.columns
