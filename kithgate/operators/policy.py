@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from kithgate.operators import reach
 from kithgate.operators.filters import lookup
-from kithgate.operators.grants import as_graph, grant_arcs, grant_periods
+from kithgate.operators.grants import as_graph, grant_arcs, grant_periods, in_lanes
+from kithgate.operators.reach_index import ReachIndex
 from kithgate.operators.rights import action_rights
 from kithgate.plans.joins import split_join
-from kithgate.plans.staging import stage, stage_as_table
+from kithgate.plans.staging import Staged, stage, stage_as_table
 from kithgate.sources.tables import Tables
 
 _GRANT_SERVES_ACTION = "(can_edit OR action = 'view')"
@@ -55,20 +56,18 @@ class AccessPolicy:
 
     A chain has at most two grants unless `cascade` is set. Editing needs a chain of edit grants only,
     unless `any_grant_edits` is set: the legacy application's searches and cache do not tell the two apart.
-    A `stored_graph` that is known to match the tables, the day and that setting spares computing the graph.
+    With `cascade`, an `index` of the day's graph answers in place of any walk, but knows no `depth`.
     """
 
     tables: Tables
     as_of: date
     cascade: bool = False
     any_grant_edits: bool = False
-    stored_graph: DataFrame | None = field(default=None, compare=False)
+    index: ReachIndex | None = field(default=None, compare=False)
 
     @cached_property
     def graph(self) -> DataFrame:
         """The day's grant graph. It is computed once and shared by all questions put to this policy."""
-        if self.stored_graph is not None:
-            return self.stored_graph
         arcs = grant_arcs(self.tables.contact_relationship, self.as_of)
         can_edit = "true AS can_edit" if self.any_grant_edits else "can_edit"
         return as_graph(arcs.selectExpr("source_id", "target_id", can_edit), self.tables.contact)
@@ -88,11 +87,13 @@ class AccessPolicy:
         keys = ["user_id", "action", "contact_id"]
         screened = self._screen(requests)
         pairs = screened.where("rule IS NULL").select(*keys).distinct()
-        if self.cascade:
+        if self.cascade and self.index:
+            reached = self.index.confirmed(pairs)
+        elif self.cascade:
             reached = _by_action(reach.within_reach, pairs, self.graph)
         else:
             reached = reach.within_two_hops(pairs, self.graph, _GRANT_SERVES_ACTION)
-        return _conclude(split_join(screened, reached, keys, "left"))
+        return _conclude(screened, reached, keys)
 
     def decide_on_day(self, requests: DataFrame, day: str) -> DataFrame:
         """Like `decide`, but every grant must cover the date in the request's own column `day`."""
@@ -103,11 +104,12 @@ class AccessPolicy:
         calendar = as_graph(grant_periods(self.tables.contact_relationship), self.tables.contact)
         usable = f"{_GRANT_SERVES_ACTION} AND unix_date({day}) BETWEEN first_day AND last_day"
         reached = reach.within_two_hops(screened.where("rule IS NULL").select(*keys).distinct(), calendar, usable)
-        return _conclude(split_join(screened, reached, keys, "left"))
+        return _conclude(screened, reached, keys)
 
     def reached(self, asks: DataFrame) -> DataFrame:
         """The ids that the grants lead to for distinct (`user_id`, `action`) pairs, whatever their rights."""
-        return _by_action(self._chains, asks.select("user_id", "action"), self.graph)
+        asks = asks.select("user_id", "action")
+        return self.index.reached(asks) if self.cascade and self.index else _by_action(self._chains, asks, self.graph)
 
     def permitted(self, asks: DataFrame | None = None) -> DataFrame:
         """Every allowed (`user_id`, `action`, `contact_id`), with the contact's `is_deleted`.
@@ -123,36 +125,45 @@ class AccessPolicy:
 
         Counts, sums and searches over this form stay small when many users reach a hub that reaches many contacts.
         """
-        rights = self._restricted(asks)
         hubs = reach.relay_hubs(self.graph)
-        users = rights.where("on_assigned").select("user_id", "action")
-        near = stage_as_table(_by_action(self._chains, users, reach.ending_at(hubs, self.graph))).frame
-        own = self._allowed(rights, near)
+        own, entries = self.up_to_hubs(hubs, asks)
         if not hubs.rows:
             no_rows = own.selectExpr("*", "'' AS circle").limit(0)
             return CircledAccess(own, no_rows.select("user_id", "action", "circle"), no_rows.drop("user_id"), False)
 
         # A circle is named by its list of hubs, which is short because hubs are few.
         circles = stage_as_table(
-            near.where("true" if self.cascade else "depth = 1")
-            .join(hubs.hinted, F.expr("contact_id = source_id"))
-            .groupBy("user_id", "action")
-            .agg(F.expr("sort_array(collect_list(contact_id)) AS hubs"))
+            entries.groupBy("user_id", "action")
+            .agg(F.expr("sort_array(collect_list(hub_id)) AS hubs"))
             .join(self.rights, ["user_id", "action"])
             .selectExpr("user_id", "action", "on_deleted", "hubs", "sha2(to_json((on_deleted, hubs)), 256) AS circle")
         ).frame
         gates = (
-            circles.drop("user_id").distinct().selectExpr("circle", "action", "on_deleted", "explode(hubs) AS user_id")
+            circles.drop("user_id").distinct().selectExpr("circle", "action", "on_deleted", "explode(hubs) AS hub_id")
         )
-        onward = reach.access_closure if self.cascade else reach.direct_access
-        beyond = _by_action(onward, gates.select("user_id", "action").distinct(), self.graph)
-        shared = stage_as_table(self._open(gates.join(beyond, ["user_id", "action"]), "circle").distinct()).frame
+        beyond = gates.join(self.beyond_hubs(gates), ["hub_id", "action"])
+        shared = stage_as_table(self._open(beyond, "circle").distinct()).frame
         members = circles.select("user_id", "action", "circle")
         apart = own.join(members, ["user_id", "action"], "left").join(
             shared, ["circle", "action", "contact_id"], "left_anti"
         )
         return CircledAccess(apart.select(*own.columns), members, shared)
 
+    def up_to_hubs(self, hubs: Staged, asks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """What is `permitted` without passing a hub, and per user and action each `hub_id` that chains go on from."""
+        rights = self._restricted(asks)
+        users = rights.where("on_assigned").select("user_id", "action")
+        near = stage_as_table(_by_action(self._chains, users, reach.ending_at(hubs, self.graph))).frame
+        goes_on = near.where("true" if self.cascade else "depth = 1")
+        entries = goes_on.join(hubs.hinted, F.expr("contact_id = source_id"))
+        return self._allowed(rights, near), entries.selectExpr("user_id", "action", "source_id AS hub_id")
+
+    def beyond_hubs(self, entries: DataFrame) -> DataFrame:
+        """Each `hub_id` and `action` with the ids, as `contact_id`, that chains get to after it."""
+        onward = reach.access_closure if self.cascade else reach.direct_access
+        hubs = entries.selectExpr("hub_id AS user_id", "action").distinct()
+        return _by_action(onward, hubs, self.graph).selectExpr("user_id AS hub_id", "action", "contact_id")
+
     def reached_neighbours(self, asks: DataFrame, links: DataFrame) -> DataFrame:
         """For distinct (`user_id`, `anchor_id`) pairs, the anchor's linked contacts that grants lead the user to."""
         find = reach.neighbours_within_reach if self.cascade else reach.neighbours_within_two_hops
@@ -202,15 +213,14 @@ class AccessPolicy:
 
 def _by_action(walk: Callable[..., DataFrame], asks: DataFrame, graph: DataFrame) -> DataFrame:
     """Run a function of `reach` for both actions at once: viewing over all grants, editing over edit grants."""
-    lanes = graph.selectExpr("*", "explode(array_distinct(array(false, can_edit))) AS is_edit")
-    walked = walk(asks.selectExpr("* EXCEPT (action)", "action = 'edit' AS is_edit"), lanes, ["is_edit"])
+    walked = walk(asks.selectExpr("* EXCEPT (action)", "action = 'edit' AS is_edit"), in_lanes(graph), ["is_edit"])
     return walked.selectExpr("* EXCEPT (is_edit)", "if(is_edit, 'edit', 'view') AS action")
 
 
-def _conclude(requests: DataFrame) -> DataFrame:
-    return requests.selectExpr(
-        "* EXCEPT (rule, depth)",
-        "coalesce(rule IN ('self', 'all'), depth IS NOT NULL) AS allowed",
-        "coalesce(rule, if(depth IS NULL, 'none', 'assigned')) AS rule",
-        "if(rule IS NULL, depth, NULL) AS depth",
+def _conclude(screened: DataFrame, reached: DataFrame, keys: list[str]) -> DataFrame:
+    return split_join(screened, reached.selectExpr("*", "true AS _is_reached"), keys, "left").selectExpr(
+        *screened.drop("rule").columns,
+        "coalesce(rule IN ('self', 'all'), _is_reached, false) AS allowed",
+        "coalesce(rule, if(_is_reached, 'assigned', 'none')) AS rule",
+        *(["if(rule IS NULL, depth, NULL) AS depth"] if "depth" in reached.columns else []),
     )

@@ -63,11 +63,11 @@ def relay_arcs(graph: DataFrame, lanes: Sequence[str] = ()) -> Staged:
     return stage(graph.where("relays").select(*lanes, "source_id", "target_id"))
 
 
-def relay_hubs(graph: DataFrame) -> Staged:
-    """The contacts, as `source_id`, through which very many chains pass: the grants in times the grants out."""
+def relay_hubs(graph: DataFrame, chains: int | None = None) -> Staged:
+    """The contacts, as `source_id`, through which very many `chains` pass: the grants in times the grants out."""
     ends = graph.selectExpr("stack(2, source_id, int(relays), 0, target_id, 0, 1) AS (source_id, onward, incoming)")
     degrees = ends.groupBy("source_id").agg(F.expr("sum(onward) AS count"), F.expr("sum(incoming) AS visitors"))
-    is_hub = f"double(count) * greatest(visitors, {LEAST_VISITORS}) > {joins.HUB_ROWS} AND count > 1"
+    is_hub = f"double(count) * greatest(visitors, {LEAST_VISITORS}) > {chains or joins.HUB_ROWS} AND count > 1"
     return stage(degrees.where(is_hub).drop("visitors"))
 
 

@@ -14,6 +14,9 @@ from kithgate.plans.traversal import propagate
 # Each contraction joins nodes up to this many hops from a centre.
 CONTRACTION_RADIUS = 4
 
+# Dead ends are trimmed again and again for as long as that leaves less than this share of the arcs.
+WORTHWHILE_TRIM = 0.7
+
 
 def connected_components(arcs: DataFrame) -> DataFrame:
     """The `component` of every `node` that has an arc to or from another node, whatever the direction.
@@ -62,6 +65,39 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     return union_all(components)
 
 
+def condense(arcs: DataFrame) -> DataFrame:
+    """`strong_components` for graphs with very long cycles. Each label is the hash of one of the component's nodes.
+
+    Labels travel a few hops per pass, so two kinds of arc are contracted first, in a logarithmic number of passes:
+    mutual ones, and those that are the only way out of one node and into the next. The nodes of such a group lie on
+    a cycle together or not at all.
+    """
+    core, before = _without_dead_ends(arcs.where("source_id != target_id").distinct()), None
+    while core.rows and (before is None or core.rows < WORTHWHILE_TRIM * before):
+        core, before = _without_dead_ends(core.frame), core.rows
+    arcs = core.frame
+    lone_exits, lone_entries = (
+        arcs.groupBy(end).agg(F.min(other).alias(other), F.count("*").alias("arcs")).where("arcs = 1").drop("arcs")
+        for end, other in (("source_id", "target_id"), ("target_id", "source_id"))
+    )
+    mutual = arcs.join(arcs.toDF("target_id", "source_id"), arcs.columns, "left_semi")
+    bound = connected_components(mutual.unionByName(lone_exits.join(lone_entries, arcs.columns, "left_semi")))
+    leaders = bound.groupBy("component").agg(F.expr("min(node) AS leader"), F.expr("count(1) AS nodes"))
+    groups = stage_as_table(split_join(bound, leaders, ["component"]).select("node", "leader", "nodes")).frame
+
+    contracted = stage_as_table(
+        arcs.join(groups.toDF("source_id", "source_leader", "nodes"), "source_id", "left")
+        .join(groups.selectExpr("node AS target_id", "leader"), "target_id", "left")
+        .groupBy(F.expr("nvl(source_leader, source_id) AS source_id"), F.expr("nvl(leader, target_id) AS target_id"))
+        .agg(F.expr("count(1) >= max(nodes) AS is_closed"))
+    ).frame
+    found = strong_components(contracted).toDF("leader", "component")
+    cycles = split_join(found, found.groupBy("component").count().where("count > 1"), ["component"], "left_semi")
+    rings = contracted.where("source_id = target_id AND is_closed").selectExpr("source_id AS leader")
+    labels = cycles.join(rings, "leader", "full").selectExpr("leader", "nvl(component, xxhash64(leader)) AS component")
+    return split_join(groups, labels, ["leader"]).where("node != leader").select("node", "component").union(labels)
+
+
 def _both_ways(arcs: DataFrame) -> Staged:
     return stage_as_table(
         arcs.where("source_id != target_id")
