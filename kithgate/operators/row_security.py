@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.operators.audiences import Audiences
 from kithgate.operators.policy import AccessPolicy
+from kithgate.operators.reach import relay_hubs
 from kithgate.plans.joins import FanOut, split_join, union_all
 from kithgate.plans.staging import stage_as_table
 
@@ -37,33 +39,11 @@ def secure(rows: DataFrame, contact_columns: Sequence[str], visible: DataFrame)
 
 
 def secure_by_policy(rows: DataFrame, contact_columns: Sequence[str], policy: AccessPolicy) -> DataFrame:
-    """What `secure` gives for `visible_pairs`, but without pairing a hub's users with all of its contacts.
-
-    Rows are first matched with circles of users, and only those that a circle may see go on to its members.
-    """
-    access = policy.permitted_by_circle(policy.rights.where("action = 'view'"))
-    seen = access.own.where("NOT is_deleted").select("user_id", "contact_id")
-    if not access.has_circles:
-        return secure(rows, contact_columns, stage_as_table(seen).frame)
-    members = access.members.selectExpr("user_id", "circle AS _circle")
-    own = stage_as_table(seen.join(members, "user_id", "left")).frame
-    shared = access.shared.where("NOT is_deleted").select("circle", "contact_id")
-    seen_by_some = shared.union(own.select("_circle", "contact_id").dropna().distinct()).toDF("user_id", "contact_id")
-
-    candidates = secure(rows, contact_columns, seen_by_some).withColumnRenamed("user_id", "_circle")
-    for column in contact_columns:
-        marks = shared.selectExpr("circle AS _circle", f"contact_id AS {column}", f"true AS _shares_{column}")
-        candidates = candidates.join(marks, ["_circle", column], "left")
-    unshared = ", ".join(f"if(_shares_{column}, NULL, {column})" for column in contact_columns)
-    # All members of a circle see a row whose contacts it shares. Any other row needs one who sees the rest.
-    audiences = union_all([members, own.dropna()]).selectExpr("user_id", "struct(_circle, contact_id) AS _needs")
-    needs = candidates.selectExpr("*", f"struct(_circle, coalesce({unshared}) AS contact_id) AS _needs")
-    secured = FanOut(audiences, ["_needs"]).join(stage_as_table(needs).frame)
-    for column in contact_columns[1:]:
-        marks = own.selectExpr("user_id", f"contact_id AS {column}", "true AS _sees")
-        secured = secured.join(marks, ["user_id", column], "left").where(f"_sees OR _shares_{column}").drop("_sees")
-    outside_circles = secure(rows, contact_columns, own.where("_circle IS NULL"))
-    return outside_circles.union(secured.select("user_id", *rows.columns))
+    """What `secure` gives for `visible_pairs`, but without pairing a hub's users with all of its contacts."""
+    hubs = relay_hubs(policy.graph)
+    if hubs.rows:
+        return Audiences.of(policy, hubs).secure(rows, contact_columns)
+    return secure(rows, contact_columns, visible_pairs(policy))
 
 
 def secure_for_user(rows: DataFrame, contact_columns: Sequence[str], policy: AccessPolicy, user_id: int) -> DataFrame:

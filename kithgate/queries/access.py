@@ -3,10 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithgate.jobs import access as jobs
 from kithgate.operators import access_cache, candidates, grants, legacy_access, reach, rights, row_security
 from kithgate.operators.feeds import access_requests, list_candidates
+from kithgate.plans.joins import union_all
+from kithgate.plans.staging import scratch_path
 from kithgate.queries.common import DEFAULT_DAY, open_policy, trial_store
 from kithgate.sources.tables import Tables
 
@@ -67,6 +70,13 @@ def cascading_access_decisions(spark: SparkSession, source: str, as_of: date = D
     return decisions.select("request_id", "allowed", "rule", "depth")
 
 
+def indexed_access_decisions(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The decisions with cascading on, looked up in a stored reach index that holds no pairs."""
+    store = trial_store(spark, source)
+    decisions = jobs.decide_by_index(store, store.latest().tables.user_request, as_of)
+    return decisions.select("request_id", "allowed", "rule")
+
+
 def legacy_access_decisions(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The decisions that the legacy application takes on the same requests."""
     policy = open_policy(spark, source, as_of)
@@ -98,6 +108,13 @@ def refresh_access_cache(spark: SparkSession, source: str, as_of: date = DEFAULT
     return jobs.refresh_access_cache(trial_store(spark, source), as_of, force=True)
 
 
+def indexed_access_cache(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The same cache, listed from a stored reach index by joins, without walking the graph."""
+    store = trial_store(spark, source)
+    jobs.publish_reach_index(store, as_of)
+    return jobs.refresh_access_cache(store, as_of, force=True)
+
+
 def visible_contacts(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """What restricted users see when grants widen the rule that shows them their employer and household."""
     policy = open_policy(spark, source, as_of)
@@ -142,6 +159,30 @@ def secure_two_party_records(spark: SparkSession, source: str, as_of: date = DEF
     return row_security.secure_by_policy(records.distinct(), parties, policy)
 
 
+def record_audience_sizes(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """For each record, how many restricted users see all of its parties, counted on stored bitmaps."""
+    store = trial_store(spark, source)
+    second = "nvl(source_contact_id, contact_id) AS other_id"
+    records = store.latest().tables.contact_record.selectExpr("id AS record_id", "contact_id", second).distinct()
+    counted = jobs.publish_audiences(store, as_of).count_viewers(records, ["contact_id", "other_id"])
+    return counted.select("record_id", "viewers")
+
+
+def secured_user_extract(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The rows of six tables that are released to the busiest user with a global right, and the busiest without."""
+    store = trial_store(spark, source)
+    tables = store.latest().tables
+    asked = tables.user_request.groupBy("user_id").agg(F.expr("count(DISTINCT request_id) AS requests"))
+    users = rights.action_rights(tables.capability).where("action = 'view'").join(asked, "user_id", "left")
+    busiest = users.groupBy("on_all").agg(F.expr("min_by(user_id, (-zeroifnull(requests), user_id))")).collect()
+    listed = [spark.read.schema("user_id long, table_name string, id long, contact_id long, other_id long").parquet()]
+    for _, user_id in busiest:
+        for table, rows in jobs.extract_for_user(store, user_id, as_of, scratch_path(spark)).items():
+            parties = (f"{party} AS {name}" for party, name in zip(jobs.PARTIES[table], ("contact_id", "other_id")))
+            listed.append(rows.selectExpr(f"{user_id}L AS user_id", f"'{table}' AS table_name", "id", *parties))
+    return union_all(listed)
+
+
 def secured_contribution_totals(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The contribution totals that row-level security lets each user see."""
     policy = open_policy(spark, source, as_of)

@@ -124,6 +124,10 @@ WHERE everyone OR edit_assigned AND (
 
 REFRESH_ACCESS_CACHE = f"WITH RECURSIVE {CASCADING_POLICY} {CACHE_ROWS}"
 
+INDEXED_ACCESS_CACHE = REFRESH_ACCESS_CACHE
+
+INDEXED_ACCESS_DECISIONS = f"WITH RECURSIVE {CASCADING_POLICY} SELECT request_id, allowed, rule FROM decision"
+
 VISIBLE_CONTACTS = f"""
 WITH {POLICY},
 way AS (
@@ -184,6 +188,35 @@ SELECT a.user_id, id AS record_id, a.contact_id, source_contact_id
 FROM record JOIN sees a USING (contact_id) JOIN sees b ON b.user_id = a.user_id AND b.contact_id = source_contact_id
 WHERE NOT a.everyone"""
 
+RECORD_AUDIENCE_SIZES = f"""
+WITH {POLICY}, {SEES}
+SELECT id AS record_id, count(b.user_id) AS viewers
+FROM record r LEFT JOIN sees a ON a.contact_id = r.contact_id AND NOT a.everyone
+LEFT JOIN sees b ON b.user_id = a.user_id AND b.contact_id = coalesce(source_contact_id, r.contact_id)
+GROUP BY ALL"""
+
+SECURED_USER_EXTRACT = f"""
+WITH cached AS ({REFRESH_ACCESS_CACHE}),
+asking AS (
+    SELECT user_id, (view_all OR edit_all) IS TRUE AS everyone, count(DISTINCT request_id) AS requests
+    FROM capability LEFT JOIN user_request USING (user_id) GROUP BY ALL
+),
+seen AS (
+    SELECT u.user_id, c.id AS contact_id
+    FROM (SELECT DISTINCT ON (everyone) * FROM asking ORDER BY requests DESC, user_id) u, contact c
+    WHERE NOT is_deleted AND (everyone OR EXISTS (FROM cached k WHERE k.user_id = u.user_id AND k.contact_id = c.id))
+),
+about(table_name, id, contact_id, other_id) AS (
+    SELECT 'contact_relationship', id, contact_id_a, contact_id_b FROM contact_relationship
+    UNION SELECT 'contact_record', id, contact_id, source_contact_id FROM contact_record
+    UNION SELECT 'contact', id, id, NULL FROM contact
+    UNION SELECT 'membership', id, contact_id, NULL FROM membership
+    UNION SELECT 'group_contact', id, contact_id, NULL FROM group_contact
+    UNION SELECT 'subscription_history', id, contact_id, NULL FROM subscription_history
+)
+SELECT a.user_id, about.* FROM about JOIN seen a USING (contact_id)
+SEMI JOIN seen b ON b.user_id = a.user_id AND b.contact_id = coalesce(other_id, a.contact_id)"""
+
 SECURED_CONTRIBUTION_TOTALS = f"""
 WITH {POLICY}, {SEES}
 SELECT user_id, count(r.id) AS contributions, count(DISTINCT r.contact_id) AS donors,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithgate.jobs.access import stored_audiences
 from kithgate.operators.filters import lookup
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.rights import ACTIONS
@@ -22,12 +23,15 @@ _HOUR = ["user_id", "hour_start"]
 def deliver_records(store: Store, inbox: Inbox, access: Store) -> StreamingQuery:
     """Append each record to `record_delivery` once for every restricted user who sees its contact.
 
-    Every batch reads the newest `visible_contact` of the `access` store, so revocations take effect
-    without a restart.
+    Every batch reads the audiences of the `access` store, or its `visible_contact` if that is newer, so revocations
+    take effect without a restart.
     """
 
     def changes_for(records: DataFrame, version: Version) -> dict[str, Change]:
-        visible = stage(lookup(access.latest().read("visible_contact"), records.select("contact_id"))).frame
+        published = access.latest()
+        if audiences := stored_audiences(published):
+            return {"record_delivery": Append(audiences.secure(records, ["contact_id"]))}
+        visible = stage(lookup(published.read("visible_contact"), records.select("contact_id"))).frame
         return {"record_delivery": Append(secure(records, ["contact_id"], visible))}
 
     records = (
