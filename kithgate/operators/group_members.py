@@ -1,8 +1,14 @@
-"""Who is in a group, counting saved searches and the groups nested below it."""
+"""Who is in a group, counting saved searches and the groups nested below it.
 
-from pyspark.sql import DataFrame
+A smart group's search is its `saved_search`, a form of four boxes. If the table has a column `saved_criteria`, a
+group may hold any nested criteria there (see `functions.criteria`), which then count in place of the form.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.functions import criteria
+from kithgate.operators.criteria_matching import meeting_criteria
 from kithgate.operators.filters import lookup, without_deleted
 from kithgate.operators.groups import PAIR, active_groups, stored_statuses
 from kithgate.plans.joins import split_join
@@ -10,6 +16,8 @@ from kithgate.plans.staging import stage, stage_as_table
 from kithgate.plans.traversal import shortest_paths
 from kithgate.sources.tables import Tables
 
+_CRITERIA = "saved_criteria"
+
 # Saved searches and contacts are both described by `field:value` terms. The criteria are listed from the
 # most to the least selective, because a search that needs them all is looked up by its first.
 _SEARCH_TERMS = """array_compact(array(
@@ -41,15 +49,18 @@ def effective_members(tables: Tables) -> DataFrame:
         .selectExpr("*", "explode(terms) AS term")
         .join(probes, "term")
         .where(_MATCHES)
-        .selectExpr(*PAIR, "true AS is_match", "NULL AS status")
+        .select(*PAIR)
     )
+    if _CRITERIA in tables.contact_group.columns:
+        matched = matched.union(_meeting_saved_criteria(tables))
     stored = (
         without_deleted(tables.group_contact.where("status IN ('Added', 'Removed')"), tables.contact)
         .join(active_groups(tables.contact_group), "group_id", "left_semi")
         .selectExpr(*PAIR, "false", "status")
     )
     return (
-        matched.union(stored)
+        matched.selectExpr("*", "true AS is_match", "NULL AS status")
+        .union(stored)
         .groupBy(*PAIR)
         .agg(
             F.expr("bool_or(is_match) AS is_match"),
@@ -64,13 +75,17 @@ def effective_members(tables: Tables) -> DataFrame:
 def check_membership(pairs: DataFrame, tables: Tables) -> DataFrame:
     """Add `is_member` to rows of `group_id` and `contact_id`, without listing any group's members."""
     groups = active_groups(tables.contact_group).selectExpr("group_id", "true AS is_open")
+    asked, matches = pairs, _MATCHES
+    if _CRITERIA in tables.contact_group.columns:
+        met = _meeting_saved_criteria(tables, pairs.select(*PAIR).distinct()).selectExpr("*", "true AS meets_criteria")
+        asked, matches = split_join(pairs, met, PAIR, "left"), f"(meets_criteria OR {_MATCHES})"
     is_member = f"""(
         group_id > 0 AND contact_id > 0 AND is_open AND terms IS NOT NULL
-        AND (stored_status = 'Added' OR NOT stored_status <=> 'Removed' AND {_MATCHES})
+        AND (stored_status = 'Added' OR NOT stored_status <=> 'Removed' AND {matches})
     ) IS TRUE AS is_member"""
     stored = stored_statuses(tables.group_contact, pairs.select(*PAIR)).selectExpr(*PAIR, "status AS stored_status")
     return (
-        split_join(pairs, stored, PAIR, "left")
+        split_join(asked, stored, PAIR, "left")
         .join(groups, "group_id", "left")
         .join(_saved_searches(tables), "group_id", "left")
         .join(_described_contacts(tables), "contact_id", "left")
@@ -78,6 +93,15 @@ def check_membership(pairs: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def saved_search_criteria() -> Column:
+    """A group's `saved_search` as criteria, to be stored or combined with others."""
+    form = F.col("saved_search")
+    boxes = {"contact_type": "contact_type", "contact_sub_type": "contact_sub_type", "tag": "tags"}
+    tests = [(form[box], criteria.equals(field, form[box], exact=True)) for box, field in boxes.items()]
+    in_city = criteria.equals("addresses.primary.city", form["city"])
+    return F.when(form.isNotNull(), criteria.of_form(form["operator"] == "OR", *tests, (form["city"], in_city)))
+
+
 def group_ancestors(groups: DataFrame) -> DataFrame:
     """Each `group_id` with itself and every existing group above it as `ancestor_id`.
 
@@ -129,9 +153,19 @@ def roll_up_members(tables: Tables) -> DataFrame:
     return nearest.join(routes, ["group_id", "nearness"]).select(*PAIR, "depth", "via_group_id", "path")
 
 
+def _meeting_saved_criteria(tables: Tables, pairs: DataFrame | None = None) -> DataFrame:
+    """The undeleted contacts that meet a smart group's criteria: all of them, or those among some distinct pairs."""
+    groups = active_groups(tables.contact_group).where(f"saved_search_id IS NOT NULL AND {_CRITERIA} IS NOT NULL")
+    scope = "0 AS scope" if pairs is None else "group_id AS scope"
+    searches = groups.selectExpr("group_id AS search_id", scope, f"{_CRITERIA} AS criteria")
+    contacts = _described_contacts(tables) if pairs is None else without_deleted(pairs, tables.contact)
+    return meeting_criteria(searches, contacts.selectExpr(scope, "contact_id"), tables).toDF(*PAIR)
+
+
 def _saved_searches(tables: Tables) -> DataFrame:
     return (
         active_groups(tables.contact_group)
+        .where(f"{_CRITERIA} IS NULL" if _CRITERIA in tables.contact_group.columns else "true")
         .where("saved_search_id IS NOT NULL AND saved_search IS NOT NULL")
         .selectExpr(
             "group_id",

@@ -9,15 +9,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.functions import criteria
 from kithgate.functions.dates import date_literal, has_status
 from kithgate.operators.feeds import distinct_requests
 from kithgate.operators.group_members import members_at_or_below
+from kithgate.operators.name_index import NameIndex
 from kithgate.operators.policy import AccessPolicy
-from kithgate.operators.search_matching import CRITERIA, find_matches
-from kithgate.plans.joins import FanOut, split_join
-from kithgate.plans.ordering import numbered
+from kithgate.operators.search_matching import CRITERIA, find_by_criteria, find_matches
+from kithgate.plans.joins import FanOut, split_join, union_all
 from kithgate.plans.paging import cut_pages
-from kithgate.plans.staging import stage, stage_as_table
+from kithgate.plans.staging import stage_as_table
 from kithgate.sources.tables import Tables
 
 # The kinds of record that a search can show, and the statuses of a mailing that its recipient acted on.
@@ -50,6 +51,17 @@ def search_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def form_criteria() -> Column:
+    """The boxes of one of the `search_requests` as criteria, to be combined with others."""
+    return criteria.of_form(
+        F.col("needs_any"),
+        (F.col("in_group"), criteria.equals("groups", F.col("in_group"))),
+        (F.col("fragment"), criteria.contains("sort_name", F.col("fragment"))),
+        (F.col("tag"), criteria.equals("tags", F.col("tag"), exact=True)),
+        (F.col("of_type"), criteria.equals("contact_type", F.col("of_type"), exact=True)),
+    )
+
+
 def search_and_add_requests(requests: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct 'search_add' requests for existing groups. Their `group_id` is the destination."""
     asked = distinct_requests(requests, ["search_add"], "user_id", "group_id", "ts", *_FORM_CRITERIA)
@@ -80,13 +92,30 @@ class SearchResults:
         return pages.select("request_id", "contact_id", "position", "sort_name", "total")
 
     def initial_index(self) -> DataFrame:
-        """Per request and initial, how many matches have it and the position of the first."""
-        rows = self.matches.selectExpr("search_id", *_ORDER, f"{_INITIAL} AS initial")
-        return self._per_request(
-            numbered(stage(rows), ["search_id"], _ORDER, "position")
-            .groupBy("search_id", "initial")
-            .agg(F.expr("count(1) AS contacts"), F.expr("min(position) AS first_position"))
+        """Per request and initial, how many matches have it and the position of the first.
+
+        Names that agree up to their first letter stand together, so positions follow from the counts of such runs.
+        Single matches are counted only in the rare run that has two initials with the same lower case.
+        """
+        run = ["search_id", "run"]
+        opening = "left(sort_key, length(sort_key) - length(ltrim(sort_key)) + 1) AS run"
+        rows = self.matches.selectExpr("search_id", opening, f"{_INITIAL} AS initial", "(sort_key, contact_id) AS key")
+        in_run = "OVER (PARTITION BY search_id, run)"
+        before = f"sum(contacts) OVER (PARTITION BY search_id ORDER BY run) - sum(contacts) {in_run}"
+        runs = stage_as_table(
+            rows.groupBy(*run, "initial")
+            .agg(F.expr("count(1) AS contacts"), F.expr("min(key) AS first"))
+            .selectExpr("*", f"{before} AS ahead", f"first > min(first) {in_run} AS is_inside"),
+            inside="count_if(is_inside)",
         )
+        placed = runs.frame
+        if runs.observed["inside"]:
+            earlier = split_join(placed.where("is_inside"), rows.drop("initial"), run).where("key < first")
+            sums = (F.expr(f"sum({name}) AS {name}") for name in ("contacts", "ahead"))
+            placed = union_all([placed, earlier.selectExpr(*run, "initial", "1L AS ahead")])
+            placed = placed.groupBy(*run, "initial").agg(*sums)
+        firsts = [F.expr("sum(contacts) AS contacts"), F.expr("min(ahead) + 1 AS first_position")]
+        return self._per_request(placed.groupBy("search_id", "initial").agg(*firsts))
 
     def records(self, facts: DataFrame) -> DataFrame:
         """Per request, the rows of any table with a `contact_id` that concern its matches."""
@@ -123,26 +152,31 @@ class SearchResults:
         near, far = {"a_b": "ab", "b_a": "ba"}[direction]
         links = (
             relationships.where(has_status("current", self.policy.as_of))
-            .selectExpr(f"contact_id_{near} AS match_id", f"contact_id_{far} AS contact_id")
+            .selectExpr(f"contact_id_{near} AS contact_id", f"contact_id_{far} AS related_id")
             .distinct()
         )
         names = self.policy.tables.contact.where("NOT is_deleted").selectExpr("id AS contact_id", "sort_name")
-        found = (
-            self.matches.selectExpr("search_id", "contact_id AS match_id")
-            .join(links, "match_id")
-            .groupBy("search_id", "contact_id")
+        related = stage_as_table(
+            self._joined_with(links)
+            .groupBy("search_id", F.expr("related_id AS contact_id"))
             .agg(F.expr("count(1) AS matches"))
             .join(names, "contact_id")
-            .join(self.requests.selectExpr("search_id", "request_id", "user_id", "'view' AS action"), "search_id")
-        )
-        allowed = self.policy.decide(found).where("allowed")
+        ).frame
+        askers = self.requests.selectExpr("search_id", "request_id", "user_id", "'view' AS action")
+        allowed = self.policy.decide(FanOut(askers, ["search_id"]).join(related)).where("allowed")
         return allowed.select("request_id", "contact_id", "sort_name", "matches")
 
     def destinations(self) -> DataFrame:
-        """For 'search_add' requests: each match once per destination group, with the first request's id and date."""
-        first = [F.expr("min(request_id) AS request_id"), F.expr("min_by(date, request_id) AS date")]
-        targets = self.requests.withColumnRenamed("ts", "date").groupBy("search_id", "group_id").agg(*first)
-        return FanOut(targets, ["search_id"]).join(self.matches).groupBy("group_id", "contact_id").agg(*first)
+        """For 'search_add' requests: each match once per destination group, with the first and last request for it."""
+        ends = [
+            F.expr("min(request_id) AS request_id"),
+            F.expr("min_by(date, request_id) AS date"),
+            F.expr("max(last_request_id) AS last_request_id"),
+            F.expr("max_by(last_date, last_request_id) AS last_date"),
+        ]
+        asked = self.requests.selectExpr("*", "ts AS date", "request_id AS last_request_id", "ts AS last_date")
+        targets = asked.groupBy("search_id", "group_id").agg(*ends)
+        return FanOut(targets, ["search_id"]).join(self.matches).groupBy("group_id", "contact_id").agg(*ends)
 
     def _joined_with(self, facts: DataFrame) -> DataFrame:
         """A contact may have both very many facts and very many searches that find it."""
@@ -155,7 +189,11 @@ class SearchResults:
 
 
 def run_searches(
-    requests: DataFrame, policy: AccessPolicy, among: Column | str = "true", members: DataFrame | None = None
+    requests: DataFrame,
+    policy: AccessPolicy,
+    among: Column | str = "true",
+    members: DataFrame | None = None,
+    names: NameIndex | None = None,
 ) -> SearchResults:
     """Find, among the contacts that each request's user may view, those that meet its criteria.
 
@@ -166,14 +204,20 @@ def run_searches(
 
     A group has the contacts that are 'Added' to it. If `members` lists them instead, by `group_id` and
     `contact_id`, each search stays within its group, and `needs_any` concerns only the other criteria.
+    With the stored index of `names`, fragments are looked up there, and none is built for the occasion.
     """
-    scoped = requests.join(policy.rights.where("action = 'view'"), "user_id").selectExpr(
-        *requests.columns, "if(on_all, NULL, user_id) AS viewer_id", "wants_deleted AND on_deleted AS is_deleted"
-    )
-    same_search = ["viewer_id", "is_deleted", "needs_any", *CRITERIA]
-    ids = scoped.groupBy(*same_search).agg(F.expr("min(request_id) AS search_id"))
-    shared = stage_as_table(split_join(scoped, ids, same_search)).frame
-    return SearchResults(shared, find_matches(shared.where("request_id = search_id"), policy, among, members), policy)
+    shared = _shared_searches(requests, policy, ["needs_any", *CRITERIA])
+    matches = find_matches(shared.where("request_id = search_id"), policy, among, members, names)
+    return SearchResults(shared, matches, policy)
+
+
+def run_criteria_searches(requests: DataFrame, policy: AccessPolicy) -> SearchResults:
+    """Like `run_searches`, for requests that each bring their own nested `criteria`; see `functions.criteria`.
+
+    A request also has `request_id`, `user_id` and `wants_deleted`. One whose criteria are faulty finds nothing.
+    """
+    shared = _shared_searches(requests, policy, ["criteria"])
+    return SearchResults(shared, find_by_criteria(shared.where("request_id = search_id"), policy), policy)
 
 
 def search_within_groups(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
@@ -201,3 +245,13 @@ def searchable_records(tables: Tables, first_day: date, last_day: date) -> DataF
         .union(memberships)
         .where(f"record_date BETWEEN {date_literal(first_day)} AND {date_literal(last_day)}")
     )
+
+
+def _shared_searches(requests: DataFrame, policy: AccessPolicy, asked: list[str]) -> DataFrame:
+    """The requests of known users, where those that have `asked` the same of the same contacts share a `search_id`."""
+    scoped = requests.join(policy.rights.where("action = 'view'"), "user_id").selectExpr(
+        *requests.columns, "if(on_all, NULL, user_id) AS viewer_id", "wants_deleted AND on_deleted AS is_deleted"
+    )
+    same_search = ["viewer_id", "is_deleted", *asked]
+    ids = scoped.groupBy(*same_search).agg(F.expr("min(request_id) AS search_id"))
+    return stage_as_table(split_join(scoped, ids, same_search)).frame

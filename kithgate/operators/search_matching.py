@@ -7,7 +7,9 @@ criterion by an equi-join, and its other criteria are verified on what that find
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgate.operators.criteria_matching import meeting_criteria
 from kithgate.operators.filters import lookup
+from kithgate.operators.name_index import GRAM_LENGTH, NameIndex
 from kithgate.operators.policy import AccessPolicy, CircledAccess
 from kithgate.plans.joins import FanOut, split_join, union_all
 from kithgate.plans.staging import stage_as_table
@@ -15,10 +17,7 @@ from kithgate.plans.staging import stage_as_table
 # From the most to the least selective.
 CRITERIA = ("in_group", "fragment", "tag", "of_type")
 
-# Names are indexed by their substrings of up to this many characters.
-GRAM_LENGTH = 3
-
-# A name has about this many substrings, so indexing pays only for a scope with more name searches than that.
+# A name has about this many substrings, so indexing on the spot pays only for a scope with more name searches.
 FEW_NAME_SEARCHES = 16
 
 # Searches with the same scope run over the same contacts: a viewer's own, those that a circle of viewers shares
@@ -41,48 +40,77 @@ _FIRST_MET = f"""CASE {" ".join(f"WHEN {test} THEN '{name}'" for name, test in _
 
 
 def find_matches(
-    searches: DataFrame, policy: AccessPolicy, among: Column | str, members: DataFrame | None = None
+    searches: DataFrame,
+    policy: AccessPolicy,
+    among: Column | str,
+    members: DataFrame | None = None,
+    names: NameIndex | None = None,
 ) -> DataFrame:
     """Each `search_id` with every `contact_id` that it matches, the `sort_name` and its lowercase `sort_key`."""
     group_binds = members is not None
-    access = policy.permitted_by_circle(searches.selectExpr("viewer_id AS user_id", "'view' AS action"))
-    in_circles = searches.join(access.members.selectExpr("user_id AS viewer_id", "circle"), "viewer_id")
-    probes = stage_as_table(_probes(union_all([searches, in_circles.drop("viewer_id")]), group_binds)).frame
+    scoped, access = _in_scopes(searches, policy)
+    probes = stage_as_table(_probes(scoped, group_binds, names)).frame
     contacts = _contacts_in_scope(probes, access, policy.tables.contact.where(among))
     if not group_binds:
         added = policy.tables.group_contact.where("status = 'Added'")
         members = lookup(added, probes.selectExpr("in_group AS group_id"))
-    group_terms = (
-        contacts.where("array_contains(indexes.field, 'group')")
-        .join(members.selectExpr("contact_id", "string(group_id) AS term").distinct(), "contact_id")
-        .selectExpr("*", "'group' AS field")
-    )
+    listings = {"group": members.selectExpr("contact_id", "string(group_id) AS term").distinct()}
+    if names:
+        grams = probes.where("field = 'gram'").selectExpr("term AS gram")
+        listings["gram"] = lookup(names.postings, grams).withColumnRenamed("gram", "term")
+    listed_terms = [
+        contacts.where(f"array_contains(indexes.field, '{field}')")
+        .join(listing, "contact_id")
+        .selectExpr("*", f"'{field}' AS field")
+        for field, listing in listings.items()
+    ]
     # Packed into a struct, so that the null parts of a scope are equal.
     key = [*_SCOPE, "field", "width", "term"]
     terms, probes = (
         side.withColumn("entry", F.struct(*key)).drop(*key)
-        for side in (union_all([_own_terms(contacts), group_terms]), probes)
+        for side in (union_all([_own_terms(contacts), *listed_terms]), probes)
     )
     meets_any = _MEETS_ANY if group_binds else f"criterion IS NULL OR criterion = {_FIRST_MET}"
     found = FanOut(probes, ["entry"]).join(terms).where(f"if(needs_any, {meets_any}, {_MEETS_ALL})")
     return found.select("search_id", "contact_id", "sort_name", "sort_key")
 
 
-def _probes(searches: DataFrame, group_binds: bool) -> DataFrame:
+def find_by_criteria(searches: DataFrame, policy: AccessPolicy) -> DataFrame:
+    """What `find_matches` gives, for searches that each have their own nested `criteria`."""
+    scoped, access = _in_scopes(searches, policy)
+    contacts = policy.tables.contact.selectExpr("id AS contact_id", "is_deleted", "sort_name")
+    seen = union_all([access.own.withColumnRenamed("user_id", "viewer_id"), access.shared, contacts])
+    scoped, seen = (rows.withColumn("scope", F.struct(*_SCOPE)) for rows in (scoped, seen))
+    scopes = stage_as_table(seen.select("scope", "contact_id")).frame
+    found = meeting_criteria(scoped, scopes, policy.tables).join(contacts, "contact_id")
+    return found.selectExpr("search_id", "contact_id", "sort_name", "lower(sort_name) AS sort_key")
+
+
+def _in_scopes(searches: DataFrame, policy: AccessPolicy) -> tuple[DataFrame, CircledAccess]:
+    """The searches, once more for their viewer's circle if there is one, and what their viewers see."""
+    access = policy.permitted_by_circle(searches.selectExpr("viewer_id AS user_id", "'view' AS action"))
+    in_circles = searches.join(access.members.selectExpr("user_id AS viewer_id", "circle"), "viewer_id")
+    return union_all([searches, in_circles.drop("viewer_id")]), access
+
+
+def _probes(searches: DataFrame, group_binds: bool, names: NameIndex | None) -> DataFrame:
     """Each search once per `criterion` that it is looked up by, with that criterion's `field` and `term`."""
-    name_searches = searches.groupBy(*_SCOPE).agg(F.expr("count(fragment) AS name_searches"))
+    if names:
+        searches = split_join(searches, names.rarest_grams(searches), ["fragment"], "left")
+        by_name = "THEN array('gram', gram)"
+    else:
+        searches = split_join(searches, searches.groupBy(*_SCOPE).agg(F.expr("count(fragment) AS by_name")), _SCOPE)
+        by_name = f"AND by_name > {FEW_NAME_SEARCHES} THEN array('name', left(fragment, {GRAM_LENGTH}))"
     used = ", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in CRITERIA)
     probe = f"""
         CASE WHEN criterion = 'in_group' THEN array('group', string(in_group))
-             WHEN criterion = 'fragment' AND name_searches > {FEW_NAME_SEARCHES}
-                  THEN array('name', left(fragment, {GRAM_LENGTH}))
+             WHEN criterion = 'fragment' {by_name}
              WHEN criterion = 'tag' THEN array('tag', tag)
              WHEN criterion = 'of_type' THEN array('type', of_type)
              ELSE array('anyone', '')
         END AS probe"""
     return (
-        split_join(searches, name_searches, _SCOPE)
-        .selectExpr("*", f"array_compact(array({used})) AS used")
+        searches.selectExpr("*", f"array_compact(array({used})) AS used")
         .selectExpr("*", f"explode_outer(if(needs_any AND NOT {group_binds}, used, slice(used, 1, 1))) AS criterion")
         .selectExpr("search_id", *_SCOPE, *CRITERIA, "needs_any", "criterion", probe)
         .selectExpr(

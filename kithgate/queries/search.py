@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgate.jobs.groups import add_search_results_to_groups
+from kithgate.jobs.search import answer_searches
 from kithgate.operators.listing import employments
 from kithgate.operators.search import (
     SearchResults,
@@ -21,6 +22,12 @@ def contact_search(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY)
     return _results(spark, source, as_of).pages()
 
 
+def indexed_contact_search(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The same pages, with name fragments looked up by their rarest trigram in a stored index."""
+    store = trial_store(spark, source)
+    return answer_searches(store, store.latest().tables.user_request, as_of)
+
+
 def search_group_members(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The page of each search within a group, counting saved searches and the groups below it."""
     policy = open_policy(spark, source, as_of)

@@ -28,6 +28,8 @@ found AS (
 
 CONTACT_SEARCH = f"WITH {MATCHES} SELECT request_id, contact_id, position, sort_name, total FROM found WHERE {ON_PAGE}"
 
+INDEXED_CONTACT_SEARCH = CONTACT_SEARCH
+
 SEARCH_GROUP_MEMBERS = f"""
 WITH RECURSIVE {POLICY}, {MEMBERS},
 covered(top_id, group_id) AS (
