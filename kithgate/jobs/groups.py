@@ -1,7 +1,7 @@
 """Changing group statuses. Every job publishes the statuses and their history rows together.
 
 Each job also publishes the requests that it has answered and skips those that any of them has answered before,
-so a rerun logs nothing twice and undoes no opt-out.
+so a rerun logs nothing twice. They share `group_claim` too, so that none lets an older request override a newer one.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators import group_replay, group_writes
-from kithgate.operators.group_members import effective_members
+from kithgate.operators.criteria_matching import faulty_criteria
+from kithgate.operators.group_members import effective_members, saved_search_criteria
+from kithgate.operators.group_order import claims, with_last_claims
 from kithgate.operators.groups import PAIR
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.search import run_searches, search_and_add_requests
@@ -22,6 +24,7 @@ from kithgate.sources.tables import Tables
 
 # Single status changes are recorded with their outcome. Syncs, searches and replayed requests share one list.
 _ANSWERED = "group_request_answered"
+_CLAIMS = "group_claim"
 _LEDGERS = [f"{action}_{outcome}" for action in group_writes.DEFAULT_STATUSES for outcome in ("applied", "refused")]
 
 
@@ -71,8 +74,10 @@ def sync_contact_groups(store: Store, requests: DataFrame) -> DataFrame:
         calls = version.read(_ANSWERED).where("action = 'group_sync'")
         newest = calls.groupBy("contact_id").agg(F.expr("max(batch_id) AS answered_batch_id"))
         new = new.join(newest, "contact_id", "left").where("(batch_id <= answered_batch_id) IS NOT TRUE")
-    logged = _log(stage(group_writes.sync_changes(new, tables)), ["date", *PAIR], tables)
-    changes = {**_status_updates(logged, tables), **answered}
+    calls = stage(group_writes.last_sync_calls(new, tables)).frame
+    wished = stage(_in_time(group_writes.sync_changes(new, calls, tables), version))
+    logged = _log(Staged(wished.frame.where("NOT old_status <=> status"), wished.rows), ["date", *PAIR], tables)
+    changes = {**_status_updates(logged, tables), **answered, _CLAIMS: Append(claims(wished.frame, calls))}
     report = logged.select("contact_id", "group_id", "status", "old_status")
     return version.publish({**changes, "group_sync_report": report}).read("group_sync_report")
 
@@ -83,9 +88,11 @@ def add_search_results_to_groups(store: Store, requests: DataFrame, as_of: date)
     tables = version.tables
     new, answered = _newly_answered(version, requests, ["search_add"])
     results = run_searches(search_and_add_requests(new, tables.contact_group), AccessPolicy(tables, as_of))
-    additions = stage(group_writes.additions(results.destinations(), tables.group_contact))
-    logged = _log(additions, ["request_id", *PAIR], tables)
-    changes = {**_status_updates(logged, tables), **answered}
+    by_last = ("request_id AS first_request_id", "last_request_id AS request_id", "'Added' AS status")
+    found = stage(_in_time(results.destinations().selectExpr(*PAIR, "date", *by_last), version)).frame
+    firsts = found.selectExpr(*PAIR, "date", "first_request_id AS request_id")
+    logged = _log(stage(group_writes.additions(firsts, tables.group_contact)), ["request_id", *PAIR], tables)
+    changes = {**_status_updates(logged, tables), **answered, _CLAIMS: Append(claims(found))}
     report = logged.select(*PAIR, "request_id", "old_status")
     return version.publish({**changes, "search_add_report": report}).read("search_add_report")
 
@@ -94,19 +101,21 @@ def replay_group_requests(store: Store, requests: DataFrame, as_of: date) -> Dat
     """Apply new group requests of all kinds in the order they were made; return all the history that this logged.
 
     Refused requests go to `group_request_refused` with their reason. A request that arrives after a newer one has
-    been logged for a pair leaves that pair alone, and so do stragglers of a sync call that has acted already.
+    set a pair leaves that pair alone, and so do stragglers of a sync call that has acted already.
     """
     version = store.latest()
     tables = version.tables
     new, answered = _newly_answered(version, requests, group_replay.ACTIONS)
-    earlier, log = (version.read(table) if version.has(table) else None for table in (_ANSWERED, "group_request_log"))
-    screened = stage(group_replay.screen_requests(new, tables, earlier)).frame
-    changes = group_replay.changes_in_order(screened.where("reason IS NULL"), AccessPolicy(tables, as_of), log)
+    screened = stage(group_replay.screen_requests(new, tables, version.read_if_any(_ANSWERED))).frame
+    changes, claimed = group_replay.changes_in_order(
+        screened.where("reason IS NULL"), AccessPolicy(tables, as_of), version.read_if_any(_CLAIMS)
+    )
     logged = _log(stage(changes), ["request_id", *PAIR], tables)
     version = version.publish(
         {
             **_status_updates(logged, tables, drops_row="drops_row"),
             **answered,
+            _CLAIMS: Append(claimed),
             "group_request_refused": Append(screened.where("reason IS NOT NULL")),
             "group_request_log": Append(logged.drop("spare_row_id")),
         }
@@ -121,12 +130,47 @@ def refresh_group_members(store: Store) -> DataFrame:
     return version.publish({"group_member": effective_members(version.tables)}).read("group_member")
 
 
+def save_group_criteria(store: Store, group_id: int, criteria: str) -> None:
+    """Make a group a smart one whose saved search is some nested criteria, as JSON. Faulty ones are refused."""
+    version = store.latest()
+    groups = _with_criteria_column(version.tables.contact_group)
+    is_chosen = F.col("id") == group_id
+    asked = groups.where(is_chosen).select(F.lit(criteria).alias("criteria"))
+    if asked.isEmpty() or not faulty_criteria(asked, version.tables).isEmpty():
+        raise ValueError(f"there is no group {group_id}, or these criteria are faulty: {criteria}")
+    saved = {
+        "saved_criteria": F.when(is_chosen, criteria).otherwise(F.col("saved_criteria")),
+        "saved_search_id": F.coalesce("saved_search_id", F.when(is_chosen, F.col("id"))),
+    }
+    version.publish({"contact_group": groups.withColumns(saved)})
+
+
+def convert_saved_searches(store: Store) -> None:
+    """Give every smart group that has no `saved_criteria` those that its form amounts to. No member changes."""
+    version = store.latest()
+    groups = _with_criteria_column(version.tables.contact_group)
+    converted = F.coalesce("saved_criteria", saved_search_criteria())
+    version.publish({"contact_group": groups.withColumn("saved_criteria", converted)})
+
+
+def _with_criteria_column(groups: DataFrame) -> DataFrame:
+    return groups if "saved_criteria" in groups.columns else groups.selectExpr("*", "string(NULL) AS saved_criteria")
+
+
+def _in_time(changes: DataFrame, version: Version) -> DataFrame:
+    marked = with_last_claims(changes, version.read_if_any(_CLAIMS), version.tables.contact_group)
+    return marked.where("NOT is_overtaken").select(*changes.columns)
+
+
 def _unanswered(version: Version, requests: DataFrame, action: str) -> tuple[DataFrame, dict[str, Change]]:
-    """The new requests that can be applied, and the refusals to publish for the rest."""
+    """The new requests that can be applied, and what to publish: their claims, and refusals for the rest."""
     new = version.unrecorded(requests, "request_id", _ANSWERED, f"{action}_applied", f"{action}_refused")
-    checked = stage(group_writes.status_requests(new, action, version.tables)).frame
-    refused = checked.where("reason IS NOT NULL").drop("is_smart")
-    return checked.where("reason IS NULL").drop("reason"), {f"{action}_refused": Append(refused)}
+    asked = group_writes.status_requests(new, action, version.tables)
+    marked = with_last_claims(asked, version.read_if_any(_CLAIMS), version.tables.contact_group)
+    reason = F.expr("nvl(reason, if(is_overtaken, 'overtaken', NULL))")
+    checked = stage(marked.withColumn("reason", reason).select(*asked.columns)).frame
+    accepted, refused = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+    return accepted, {f"{action}_refused": Append(refused.drop("is_smart")), _CLAIMS: Append(claims(accepted))}
 
 
 def _newly_answered(

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.filters import lookup
+from kithgate.operators.group_order import claims, with_last_claims
 from kithgate.operators.group_writes import DEFAULT_METHOD, DEFAULT_STATUSES
-from kithgate.operators.groups import IS_PUBLIC, PAIR, active_groups, stored_statuses
+from kithgate.operators.groups import PAIR, stored_statuses, synced_groups
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.search import run_searches, search_and_add_requests
-from kithgate.plans.joins import split_join, union_all
+from kithgate.plans.joins import union_all
 from kithgate.plans.ordering import latest, look_back
 from kithgate.plans.staging import stage
 from kithgate.sources.tables import Tables
@@ -46,10 +47,10 @@ def screen_requests(requests: DataFrame, tables: Tables, answered: DataFrame | N
     )
 
 
-def changes_in_order(requests: DataFrame, policy: AccessPolicy, log: DataFrame | None = None) -> DataFrame:
+def changes_in_order(requests: DataFrame, policy: AccessPolicy, ledger: DataFrame | None) -> tuple[DataFrame, ...]:
     """The status changes that distinct, accepted requests log, with `request_id`, `old_status` and `drops_row`.
 
-    `log` has the changes of earlier runs. Only requests after a pair's last one there can change the pair.
+    Also returns what they add to the `ledger` of claims. Only requests after a pair's last claim can change the pair.
     """
     tables = policy.tables
     syncs = requests.where("action = 'group_sync'")
@@ -60,9 +61,7 @@ def changes_in_order(requests: DataFrame, policy: AccessPolicy, log: DataFrame |
             F.expr("bool_or(params['public_only'] <=> '1') AS public_only"),
         )
     ).frame
-    groups = active_groups(tables.contact_group).selectExpr(
-        "group_id", f"{IS_PUBLIC} AS is_public", "saved_search_id IS NULL AND NOT is_hidden AS can_be_left"
-    )
+    groups = synced_groups(tables.contact_group)
     wanted = syncs.select(*_CALL, "group_id").distinct().join(calls, _CALL).join(groups, "group_id")
     singles = _single_changes(requests)
     found = _search_matches(requests, policy, union_all([singles, calls]).select("contact_id"))
@@ -74,19 +73,20 @@ def changes_in_order(requests: DataFrame, policy: AccessPolicy, log: DataFrame |
     touched = union_all([changes, calls]).select("contact_id")
     stored = stored_statuses(tables.group_contact, touched).selectExpr(*PAIR, "status", "true AS is_stored")
     timeline = union_all([changes, stored])
-    if log is not None:
-        last_logged = lookup(log, touched).groupBy(*PAIR).agg(F.expr("max(request_id) AS settled_at"))
-        timeline = split_join(timeline, last_logged, PAIR, "left").where("(request_id < settled_at) IS NOT TRUE")
+    if ledger is not None:
+        timeline = with_last_claims(timeline, ledger, tables.contact_group).where("NOT is_overtaken")
+        timeline = timeline.drop("is_overtaken")
         timeline = timeline.withColumn("request_id", F.expr("coalesce(request_id, settled_at)")).drop("settled_at")
     timeline = stage(timeline.withColumn("request_id", F.expr(f"coalesce(request_id, {BEFORE_ALL_REQUESTS}L)"))).frame
 
     everything = stage(union_all([timeline, _removals_by_sync(timeline, calls, groups)]))
     left_behind = latest("struct(if(drops_row, NULL, status) AS status)")
-    return (
+    logged = (
         look_back(everything, PAIR, ["request_id"], previous=left_behind)
         .where("is_stored IS NULL AND (always_logs OR NOT previous.status <=> status)")
         .selectExpr("* EXCEPT (is_stored, always_logs, previous)", "previous.status AS old_status")
     )
+    return logged, claims(everything.frame.where("is_stored IS NULL"), calls)
 
 
 def _single_changes(requests: DataFrame) -> DataFrame:
@@ -104,11 +104,13 @@ def _single_changes(requests: DataFrame) -> DataFrame:
 
 
 def _search_matches(requests: DataFrame, policy: AccessPolicy, restless: DataFrame) -> DataFrame:
-    """The first 'search_add' request that finds each pair, and all of them for contacts who may leave in between."""
+    """The first and last 'search_add' request that find each pair, and all for contacts who may leave in between."""
     results = run_searches(search_and_add_requests(requests, policy.tables.contact_group), policy)
     asked = results.requests.selectExpr("request_id", "group_id", "ts AS date")
     every_time = results.records(restless.distinct()).join(asked, "request_id")
-    return results.destinations().join(restless, "contact_id", "left_anti").unionByName(every_time)
+    both = "array((request_id, date), (last_request_id AS request_id, last_date AS date))"
+    settled = results.destinations().join(restless, "contact_id", "left_anti")
+    return settled.selectExpr(*PAIR, f"inline(array_distinct({both}))").unionByName(every_time)
 
 
 def _removals_by_sync(timeline: DataFrame, calls: DataFrame, groups: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.feeds import distinct_requests
-from kithgate.operators.groups import IS_PUBLIC, PAIR, active_groups, stored_statuses
+from kithgate.operators.groups import PAIR, stored_statuses, synced_groups
 from kithgate.plans.joins import split_join
 from kithgate.plans.ordering import highest, latest, look_back, numbered
 from kithgate.plans.staging import Staged, stage
@@ -73,34 +73,41 @@ def judge_removals(requests: DataFrame, stored: DataFrame) -> DataFrame:
     return _with_row_before(requests, stored, "status = 'Deleted'").selectExpr(*requests.columns, outcome)
 
 
-def sync_changes(requests: DataFrame, tables: Tables) -> DataFrame:
-    """The changes that bring each contact's groups in line with their last 'group_sync' call.
+def last_sync_calls(requests: DataFrame, tables: Tables) -> DataFrame:
+    """Each existing contact's last 'group_sync' call, with its `date`, first `request_id` and `public_only`."""
+    summaries = {
+        "public_only": "bool_or(params['public_only'] <=> '1')",
+        "date": "max(ts)",
+        "request_id": "min(request_id)",
+    }
+    return (
+        requests.where("action = 'group_sync'")
+        .groupBy("contact_id", "batch_id")
+        .agg(*(F.expr(f"{summary} AS {name}") for name, summary in summaries.items()))
+        .groupBy("contact_id")
+        .agg(*(F.expr(f"max_by({name}, batch_id) AS {name}") for name in ("batch_id", *summaries)))
+        .join(tables.contact.selectExpr("id AS contact_id"), "contact_id", "left_semi")
+    )
+
+
+def sync_changes(requests: DataFrame, calls: DataFrame, tables: Tables) -> DataFrame:
+    """The statuses that some of the `last_sync_calls` set. Adds `old_status`, which a wanted group may have already.
 
     Only active groups are touched, and only public ones if the call says `public_only`. Nobody is taken
-    out of a smart or hidden group, since a form does not show those. Adds `old_status`.
+    out of a smart or hidden group, since a form does not show those.
     """
     asked = requests.where("action = 'group_sync'")
-    calls = stage(
-        asked.groupBy("contact_id", "batch_id")
-        .agg(F.expr("bool_or(params['public_only'] <=> '1') AS public_only"), F.expr("max(ts) AS date"))
-        .groupBy("contact_id")
-        .agg(*(F.expr(f"max_by({name}, batch_id) AS {name}") for name in ("batch_id", "public_only", "date")))
-        .join(tables.contact.selectExpr("id AS contact_id"), "contact_id", "left_semi")
-    ).frame
     wanted = (
         asked.join(calls, ["contact_id", "batch_id"], "left_semi").selectExpr(*PAIR, "true AS is_wanted").distinct()
     )
     held = stored_statuses(tables.group_contact, calls.select("contact_id")).selectExpr(*PAIR, "status AS old_status")
-    groups = active_groups(tables.contact_group).selectExpr(
-        "group_id", f"{IS_PUBLIC} AS is_public", "saved_search_id IS NULL AND NOT is_hidden AS can_be_left"
-    )
     return (
         wanted.join(held, PAIR, "full")
-        .join(groups, "group_id")
-        .where("if(is_wanted, NOT old_status <=> 'Added', old_status = 'Added' AND can_be_left)")
+        .join(synced_groups(tables.contact_group), "group_id")
+        .where("is_wanted OR old_status = 'Added' AND can_be_left")
         .join(calls, "contact_id")
         .where("is_public OR NOT public_only")
-        .selectExpr(*PAIR, "if(is_wanted, 'Added', 'Removed') AS status", "old_status", "date")
+        .selectExpr("request_id", *PAIR, "if(is_wanted, 'Added', 'Removed') AS status", "old_status", "date")
         .transform(_by_admin)
     )
 

@@ -35,6 +35,13 @@ def active_groups(
     return groups.where(" AND ".join(conditions)).withColumnRenamed("id", "group_id")
 
 
+def synced_groups(groups: DataFrame) -> DataFrame:
+    """The groups that sync calls act on: whether each `is_public`, and whether it `can_be_left` by not naming it."""
+    return active_groups(groups).selectExpr(
+        "group_id", f"{IS_PUBLIC} AS is_public", "saved_search_id IS NULL AND NOT is_hidden AS can_be_left"
+    )
+
+
 def list_groups(tables: Tables, public_only: bool = False) -> DataFrame:
     """The active groups in which each contact has a row of any status, with their `position` by name.
 

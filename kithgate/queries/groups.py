@@ -69,6 +69,13 @@ def effective_group_members(spark: SparkSession, source: str) -> DataFrame:
     return jobs.refresh_group_members(trial_store(spark, source))
 
 
+def criteria_group_members(spark: SparkSession, source: str) -> DataFrame:
+    """The same members, once every saved search has been converted to nested criteria."""
+    store = trial_store(spark, source)
+    jobs.convert_saved_searches(store)
+    return jobs.refresh_group_members(store)
+
+
 def group_membership_checks(spark: SparkSession, source: str) -> DataFrame:
     """Whether the contact of each request to add or remove is in the group now."""
     tables = Tables.from_folder(spark, source)

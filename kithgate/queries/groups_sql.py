@@ -117,6 +117,8 @@ member AS (
 
 EFFECTIVE_GROUP_MEMBERS = f"WITH {BASICS}, {MEMBERS} FROM member"
 
+CRITERIA_GROUP_MEMBERS = EFFECTIVE_GROUP_MEMBERS
+
 GROUP_MEMBERSHIP_CHECKS = f"""
 WITH {BASICS}, {MEMBERS}
 SELECT request_id, origin IS NOT NULL AND group_id > 0 AND contact_id > 0 AS is_member

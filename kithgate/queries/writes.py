@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgate.jobs import intake, loading, merging, nightly, replay, upkeep
+from kithgate.plans.joins import task_limit
 from kithgate.queries.common import DEFAULT_DAY, trial_store
 from kithgate.sources.schemas import ENDS_AND_TYPE
 from kithgate.sources.tables import Tables
@@ -56,6 +57,16 @@ def upsert_relationships(spark: SparkSession, source: str) -> DataFrame:
     return intake.upsert_relationships(trial_store(spark, source), changes).drop("custom")
 
 
+def upsert_bucketed_relationships(spark: SparkSession, source: str) -> DataFrame:
+    """The same table, kept in buckets by id: the feed is merged in, and the buckets that it touches are compacted."""
+    store = trial_store(spark, source)
+    changes = store.latest().tables.relationship_change
+    loading.bucket_table(store, "contact_relationship", task_limit(changes))
+    intake.upsert_relationships(store, changes)
+    loading.compact_table(store, "contact_relationship")
+    return store.latest().tables.contact_relationship.drop("custom")
+
+
 def replay_relationship_writes(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The journal of saving the change feed one by one: each change's outcome and side effects."""
     changes = Tables.from_folder(spark, source).relationship_change

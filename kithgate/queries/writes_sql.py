@@ -183,6 +183,8 @@ upserted AS (
 
 UPSERT_RELATIONSHIPS = f"WITH {UPSERTED} FROM upserted"
 
+UPSERT_BUCKETED_RELATIONSHIPS = UPSERT_RELATIONSHIPS
+
 _FALLOUT = """
 SELECT DISTINCT 'employer_cleared', c.id, c.id
 FROM ended JOIN relationship_type t ON t.id = relationship_type_id AND name_a_b = 'Employee of'

@@ -1,0 +1,189 @@
+"""Searches with nested criteria, and the stored name index."""
+
+import json
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
+
+from kithgate import AccessPolicy, Tables
+from kithgate.functions.criteria import all_of, any_of, between, contains, equals, negated
+from kithgate.jobs import groups
+from kithgate.jobs.loading import compact_table
+from kithgate.jobs.search import answer_searches, refresh_name_index
+from kithgate.operators.criteria_matching import meeting_criteria
+from kithgate.operators.group_members import check_membership
+from kithgate.operators.name_index import name_postings
+from kithgate.operators.search import run_criteria_searches, run_searches, search_requests
+from kithgate.sources.store import Merge
+from tests.hubs import HUB_SIZE, hub_policy
+from tests.support import TODAY, contacts, frame_of, read_source, request, rows_of, tie, user
+
+OPERANDS = {
+    "sort_name": ["arn", "ARN", "rn, r", "Ä", "%_", "", None],
+    "job_title": ["null", " padded ", 'say "hi"', "\\", "日本"],
+    "tags": ["chess", "Chess", "cho"],
+    "addresses.city": ["éstby", " ÉSTBY", "stb"],
+    "addresses.primary.city": ["Éstby", "z"],
+    "emails.email": ["b@example.org", "@EXAMPLE"],
+    "is_deceased": ["true", "false"],
+    "id": [-3, 2, 10, 25.5, "7"],
+    "groups": [1, 4, 10],
+}
+
+
+def random_criteria(random: Random, depth: int) -> dict:
+    kind = random.choice(["and", "or", "not", "test"]) if depth else "test"
+    if kind == "not":
+        return {"not": random_criteria(random, depth - 1)}
+    if kind != "test":
+        return {kind: [random_criteria(random, depth - 1) for _ in range(random.choice([0, 1, 2, 2, 3, 3]))]}
+    field = random.choice([*OPERANDS])
+    tests = random.choice([["equals"], ["equals"], ["contains"], ["from"], ["to"], ["from", "to"]])
+    return {"field": field, "exact": random.random() < 0.3, **{test: random.choice(OPERANDS[field]) for test in tests}}
+
+
+def meets(contact: dict, criteria: dict) -> bool:
+    if "not" in criteria:
+        return not meets(contact, criteria["not"])
+    if "field" not in criteria:
+        return (all if "and" in criteria else any)(meets(contact, part) for part in [*criteria.values()][0])
+    column, *path = criteria["field"].split(".")
+    values = contact[column] if isinstance(contact[column], list) else [contact[column]]
+    for step in path:
+        entries = [entry for entry in values if entry and (step != "primary" or entry["is_primary"])]
+        values = entries if step == "primary" else [entry[step] for entry in entries]
+
+    def compared(value):
+        if column in ("id", "groups") and "contains" not in criteria:
+            return float(value)
+        text = json.dumps(value) if isinstance(value, bool) else str(value)
+        return text if criteria["exact"] else text.lower()
+
+    checks = {"equals": "__eq__", "contains": "__contains__", "from": "__ge__", "to": "__le__"}
+    given = {check: compared(criteria[name]) for name, check in checks.items() if criteria.get(name) is not None}
+    held = [compared(value) for value in values if value not in (None, "")]
+    passes = any(all(getattr(value, check)(operand) for check, operand in given.items()) for value in held)
+    return passes and bool(given) and "" not in given.values()
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("session", "seed"), [("small", 1), ("large", 2)])
+def test_any_criteria_match_what_testing_each_contact_does(sessions, odd_source, session, seed):
+    spark, random = sessions[session], Random(seed)
+    people, statuses = map(read_source(odd_source).get, ("contact", "group_contact"))
+    for person in people:
+        added = (row for row in statuses if (row["contact_id"], row["status"]) == (person["id"], "Added"))
+        person["groups"] = [row["group_id"] for row in added]
+    trees = [random_criteria(random, key % 7) for key in range(600)]
+    scopes = [people, people[:3]]
+    asked = [(key, key % 2, json.dumps(tree)) for key, tree in enumerate(trees)]
+    found = meeting_criteria(
+        frame_of(spark, "search_id int, scope int, criteria string", asked),
+        frame_of(spark, "scope int, contact_id bigint", [(key, row["id"]) for key in (0, 1) for row in scopes[key]]),
+        Tables.from_folder(spark, odd_source),
+    )
+    assert rows_of(found) == [
+        (key, person["id"]) for key, tree in enumerate(trees) for person in scopes[key % 2] if meets(person, tree)
+    ]
+
+
+def resident(key: int, name: str, job: str | None, *cities: str) -> dict:
+    return contacts(key, sort_name=name, job_title=job, addresses=[{"city": city} for city in cities])[0]
+
+
+# The people and towns are made up for the tests.
+RESIDENTS = [
+    resident(1, "Dov", "Nurse", "Aby"),
+    resident(2, "cal", "nurse", "Eby", "ABY"),
+    resident(3, "Bea", None, "Aby"),
+    resident(4, "Abe", "Cook", "Aby"),
+    resident(5, "Eli", "Cook"),
+]
+
+
+def test_each_request_pages_its_own_criteria_within_what_its_user_sees(spark, make_tables):
+    tables = make_tables(
+        contact=RESIDENTS,
+        capability=[user(1, "view_assigned"), user(2, "view_all")],
+        contact_relationship=[tie(1, 1, 3, "a_b_v")],
+    )
+    no_nurse = all_of(equals("addresses.city", "aby"), negated(equals("job_title", "nurse")))
+    asked = [
+        (2, no_nurse),
+        (1, no_nurse),
+        (2, any_of(contains("job_title", "URS"), between("id", 5))),
+        (1, F.lit(None)),
+        (2, negated(equals("no_such_field", "x"))),
+        (2, F.lit('{"not": ')),
+        (9, all_of()),
+    ]
+    rows = [F.struct(F.lit(key).alias("user_id"), criteria.cast("string").alias("criteria")) for key, criteria in asked]
+    requests = spark.range(1).select(F.posexplode(F.array(*rows)).alias("request_id", "asked"))
+    requests = requests.selectExpr("request_id", "asked.*", "1 AS page", "2 AS page_size", "false AS wants_deleted")
+    assert rows_of(run_criteria_searches(requests, AccessPolicy(tables, TODAY)).pages()) == [
+        *((0, 3, 2, "Bea", 2), (0, 4, 1, "Abe", 2), (1, 3, 1, "Bea", 1)),
+        *((2, 1, 2, "Dov", 3), (2, 2, 1, "cal", 3), (3, 3, 1, "Bea", 1)),
+    ]
+
+
+def test_criteria_behind_a_hub_cost_what_their_rarest_tests_find(spark, make_tables):
+    wanted = any_of(equals("tags", F.col("id") + 1), between("id", F.col("id") + 3, F.col("id") + 3))
+    criteria = all_of(equals("is_deleted", False), negated(equals("job_title", "x")), wanted).alias("criteria")
+    asked = spark.range(HUB_SIZE // 5).select("id", criteria)
+    requests = asked.selectExpr("id AS request_id", "id AS user_id", "criteria", "false AS wants_deleted")
+    found = run_criteria_searches(requests, hub_policy(spark, make_tables()))
+    offsets = found.matches.groupBy(F.expr("contact_id - search_id")).count()
+    assert rows_of(offsets) == [(1, HUB_SIZE // 10), (3, HUB_SIZE // 10)]
+
+
+def test_a_smart_group_holds_the_same_criteria(spark, make_store):
+    by_form = {"saved_search_id": 7, "saved_search": {"contact_type": "Individual"}, "is_active": True}
+    store = make_store(
+        contact=RESIDENTS,
+        contact_group=[{"id": 1, **by_form}, {"id": 2, **by_form}],
+        group_contact=[
+            {"id": 1, "group_id": 1, "contact_id": 4, "status": "Removed"},
+            {"id": 2, "group_id": 1, "contact_id": 1, "status": "Added"},
+        ],
+    )
+    with pytest.raises(ValueError, match="faulty"):
+        groups.save_group_criteria(store, 1, '{"field": "job", "equals": "nurse"}')
+    groups.save_group_criteria(store, 1, '{"not": {"field": "job_title", "equals": "nurse"}}')
+    members = [(1, 1), (1, 3), (1, 5), *((2, key) for key in range(1, 6))]
+    assert rows_of(groups.refresh_group_members(store), "group_id", "contact_id") == members
+    pairs = spark.range(12).selectExpr("1 + id % 2 AS group_id", "id DIV 2 AS contact_id")
+    assert rows_of(check_membership(pairs, store.latest().tables).where("is_member"), *pairs.columns) == members
+
+
+def test_the_name_index_is_built_once_follows_changes_and_is_probed_by_the_rarest_gram(spark, make_store):
+    store = make_store(
+        contact=[contacts(key, sort_name=f"Vandel {key}")[0] for key in range(100, 300)],
+        capability=[user(100, "view_all")],
+        user_request=[request(1, "search", user_id=100, params={"name": "VANDEL 123"})],
+    )
+    requests = store.latest().tables.user_request
+    rarest = refresh_name_index(store).rarest_grams(search_requests(requests))
+    assert rows_of(rarest.join(store.latest().read("name_gram_count"), "gram"), "gram", "contacts") == [("123", 1)]
+    built = store.latest().entries["name_gram"]
+    compact_table(store, "contact")
+    assert rows_of(answer_searches(store, requests, TODAY), "contact_id") == [(123,)]
+    assert store.latest().entries["name_gram"] == built
+
+    renamed = store.latest().tables.contact.where("id = 200").withColumn("sort_name", F.lit("van Vandel 1234"))
+    store.latest().publish({"contact": Merge(["id"], renamed, spark.range(123, 124))})
+    index, fresh = refresh_name_index(store), name_postings(store.latest().tables.contact)
+    assert rows_of(index.postings) == rows_of(fresh)
+    assert rows_of(index.counts.where("contacts > 0")) == rows_of(fresh.groupBy("gram").count())
+    assert store.latest().entries["name_gram"]["parts"][:1] == built["parts"]
+
+
+def test_initials_that_share_their_lower_case_get_their_own_first_position(make_tables):
+    names = [None, "", " ", " kb", "ka", "\N{KELVIN SIGN}b", "Kc", "la"]
+    tables = make_tables(
+        contact=[contacts(key, sort_name=name)[0] for key, name in enumerate(names)],
+        capability=[user(1, "view_all")],
+        user_request=[request(1, "search", user_id=1)],
+    )
+    index = run_searches(search_requests(tables.user_request), AccessPolicy(tables, TODAY)).initial_index()
+    assert rows_of(index.drop("request_id")) == [("", 3, 1), ("K", 3, 4), ("L", 1, 8), ("\N{KELVIN SIGN}", 1, 6)]

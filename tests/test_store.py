@@ -13,11 +13,12 @@ from kithgate import Store, Tables
 from kithgate.jobs import intake, loading
 from kithgate.plans.staging import scratch_path
 from kithgate.queries.common import trial_store
+from kithgate.sources.buckets import Buckets
 from kithgate.sources.exports import FORMATS
 from kithgate.sources.schemas import SCHEMAS, SchemaMismatch
-from kithgate.sources.store import MAX_MERGES, Append, Merge
+from kithgate.sources.store import MAX_MERGES, Append, Bucketed, Merge
 from kithgate.sources.tables import table_path
-from tests.support import arrow_schema, change, contacts, frame_of, rows_of, snapshot, tie
+from tests.support import arrow_schema, change, contacts, frame_of, plan_of, rows_of, snapshot, tie
 
 
 @pytest.fixture
@@ -63,6 +64,34 @@ def test_a_long_run_of_merges_does_not_copy_the_early_ones_again_and_again(spark
     assert store.latest().read("t").count() == len(copied)
 
 
+def test_a_bucketed_table_is_read_after_a_merge_without_being_shuffled(large_spark, tmp_path):
+    store, rows = Store(large_spark, str(tmp_path / "a store")), pairs(large_spark, *enumerate(["old"] * 200))
+    store.latest().publish({"t": rows})
+    loading.bucket_table(store, "t", 5)
+    store.latest().publish({"t": Merge(["id"], pairs(large_spark, (1, "new")), rows.where("id > 1"))})
+    merged = store.latest().read("t")
+    plan = plan_of(merged)
+    assert "Bucketed: true" in plan.partition("Exchange")[0] and plan.count("Exchange") == 1
+    assert rows_of(merged) == [(0, "old"), (1, "new")]
+
+
+def test_compaction_rewrites_only_the_touched_buckets_and_counts_as_no_change(spark, store):
+    expected = dict.fromkeys(range(200), "old")
+    first = store.latest().publish({"t": Bucketed(pairs(spark, *expected.items()), Buckets(["id"], 8))})
+    for key in (7, 8):
+        files = {*store.latest().read("t").inputFiles()}
+        store.latest().publish({"t": Merge(["id"], deletes=pairs(spark, (key, None)))})
+        stamps = store.latest().publish({"t": Append(pairs(spark, (-key, "new")))}).stamps("t")
+        loading.compact_table(store, "t")
+        expected = {held: value for held, value in expected.items() if held != key} | {-key: "new"}
+        compacted = store.latest().read("t")
+        assert rows_of(compacted) == sorted(expected.items()) and store.latest().stamps("t") == stamps
+        assert len(compacted.inputFiles()) == 8 and len(files & {*compacted.inputFiles()}) >= 6
+    differences = store.latest().differences(first, "t", ["id", "value"])
+    assert rows_of(differences) == [(-8, "new", True), (-7, "new", True), (7, "old", False), (8, "old", False)]
+    assert not any(table.name.startswith("kithgate_") for table in spark.catalog.listTables())
+
+
 def test_a_log_is_read_only_from_the_day_that_is_asked_for(spark, store):
     for days in ([1, 2], [2, 3], []):
         rows = frame_of(spark, "at timestamp_ntz", [(datetime(2024, 6, day, 12),) for day in days])
