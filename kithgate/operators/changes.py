@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgate.operators.duplicates import SUPPLIED_MASK, on_same_ties, with_matches, with_signature
 from kithgate.operators.type_rules import check_rules, force_permissions
-from kithgate.plans.joins import union_all
+from kithgate.plans.joins import split_join, union_all
 from kithgate.plans.staging import stage_as_table
 from kithgate.sources.schemas import ENDS_AND_TYPE, PERMISSION_FLAGS, RELATIONSHIP_DATES, RELATIONSHIP_FIELDS
 from kithgate.sources.tables import Tables
@@ -44,6 +44,17 @@ def last_edits(changes: DataFrame, field: str) -> DataFrame:
     )
 
 
+def without_overtaken_fields(changes: DataFrame, saves: DataFrame | None) -> DataFrame:
+    """The changes, no longer supplying any field that a newer one has set. `saves` has change ids by field."""
+    if saves is None:
+        return changes
+    newest = ", ".join(f"'{name}', max({name})" for name in saves.drop("id").columns)
+    known = saves.join(changes.select("id").distinct(), "id", "left_semi").groupBy("id")
+    kept = F.expr("filter(supplied, name -> (try_element_at(_saved_at, name) > change_id) IS NOT TRUE)")
+    stamped = split_join(changes, known.agg(F.expr(f"map({newest}) AS _saved_at")), ["id"], "left")
+    return stamped.withColumn("supplied", kept).select(*changes.columns)
+
+
 def as_new_relationships(rows: DataFrame, types: DataFrame) -> DataFrame:
     """Fill in the defaults of new relationships and the permissions that their types force."""
     filled = rows.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in DEFAULTS.items()})

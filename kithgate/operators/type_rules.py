@@ -71,9 +71,23 @@ def eligible_targets(contacts: DataFrame, types: DataFrame) -> DataFrame:
 
 def check_rules(relationships: DataFrame, tables: Tables) -> DataFrame:
     """Add `is_valid`: the type and both contacts exist, deleted or not, and the type's rules are met."""
-    met = " AND ".join(f"NOT {_is_broken(rule)}" for rule in _RULES)
-    return _with_type_and_ends(relationships, tables).selectExpr(
-        *relationships.columns, f"_type IS NOT NULL AND _a IS NOT NULL AND _b IS NOT NULL AND {met} AS is_valid"
+    return with_type_and_ends(relationships, tables).selectExpr(*relationships.columns, f"{meets_rules()} AS is_valid")
+
+
+def meets_rules(row: str = "") -> str:
+    """The test of `check_rules` as SQL over what `with_type_and_ends` adds, whose names may follow a `row` prefix."""
+    exist = (f"{row}{part} IS NOT NULL" for part in ("_type", "_a", "_b"))
+    return " AND ".join([*exist, *(f"NOT {_is_broken(rule, row)}" for rule in _RULES)])
+
+
+def with_type_and_ends(relationships: DataFrame, tables: Tables) -> DataFrame:
+    """Add the type's rules as `_type` and what they test of the ends as `_a` and `_b`, each null if missing."""
+    types = tables.relationship_type.selectExpr("id AS relationship_type_id", f"struct({', '.join(_RULES)}) AS _type")
+    ends = tables.contact.selectExpr("id", "struct(contact_type, contact_sub_type)")
+    return (
+        relationships.join(types, "relationship_type_id", "left")
+        .join(ends.toDF("contact_id_a", "_a"), "contact_id_a", "left")
+        .join(ends.toDF("contact_id_b", "_b"), "contact_id_b", "left")
     )
 
 
@@ -81,7 +95,7 @@ def rule_violations(relationships: DataFrame, tables: Tables) -> DataFrame:
     """One row per relationship and broken `rule`, with the value `expected`, or 'unknown_type'."""
     checks = ", ".join(f"'{rule}', _type.{rule}, {_is_broken(rule)}" for rule in _RULES)
     return (
-        _with_type_and_ends(relationships, tables)
+        with_type_and_ends(relationships, tables)
         .selectExpr(
             "id AS relationship_id",
             f"stack({len(_RULES) + 1}, {checks}, 'unknown_type', NULL, _type IS NULL) AS (rule, expected, is_broken)",
@@ -125,18 +139,8 @@ def _with_rules_met(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _with_type_and_ends(relationships: DataFrame, tables: Tables) -> DataFrame:
-    types = tables.relationship_type.selectExpr("id AS relationship_type_id", f"struct({', '.join(_RULES)}) AS _type")
-    ends = tables.contact.selectExpr("id", "struct(contact_type, contact_sub_type)")
-    return (
-        relationships.join(types, "relationship_type_id", "left")
-        .join(ends.toDF("contact_id_a", "_a"), "contact_id_a", "left")
-        .join(ends.toDF("contact_id_b", "_b"), "contact_id_b", "left")
-    )
-
-
-def _is_broken(rule: str) -> str:
+def _is_broken(rule: str, row: str = "") -> str:
     attribute, end = rule.rsplit("_", 1)
-    held = f"_{end}.{attribute}"
-    is_met = f"{held} = _type.{rule}" if attribute == "contact_type" else f"array_contains({held}, _type.{rule})"
-    return f"(coalesce(_type.{rule}, '') != '' AND ({is_met}) IS NOT TRUE)"
+    held, asked = f"{row}_{end}.{attribute}", f"{row}_type.{rule}"
+    is_met = f"{held} = {asked}" if attribute == "contact_type" else f"array_contains({held}, {asked})"
+    return f"(coalesce({asked}, '') != '' AND ({is_met}) IS NOT TRUE)"
