@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from kithgate.operators import memberships
 from kithgate.operators.changes import last_edits
+from kithgate.plans.joins import union_all
 from kithgate.plans.staging import stage
 from kithgate.sources.store import Append, Merge, Store
 
+# The mark that names the day of the last repair and the tables as it left them.
+LAST_REPAIR = "membership_repair"
+
+_REPAIR_INPUTS = ("membership", "membership_type", "contact_relationship", "relationship_type", "contact")
+
 
 def inherit_memberships(store: Store, as_of: date) -> DataFrame:
     """Pass memberships on along all live relationships, and return the new copies."""
@@ -21,6 +27,30 @@ def inherit_memberships(store: Store, as_of: date) -> DataFrame:
     return version.read("inheritance_report")
 
 
+def repair_inherited_memberships(store: Store, as_of: date) -> DataFrame:
+    """Revoke unsupported copies down whole chains, then fill the free seats, and return the report of both.
+
+    `membership_repair_report` has each 'membership_revoked' with its `wave` and `reason`, and each
+    'membership_inherited' under the id of its owner. A second run on the same day and tables changes nothing.
+    """
+    version = store.latest()
+    tables = version.tables
+    if version.marks.get(LAST_REPAIR) != [as_of.isoformat(), version.stamps(*_REPAIR_INPUTS)]:
+        fallen = stage(memberships.fallen_copies(tables, as_of)).frame
+        remaining = tables.replacing(membership=tables.membership.join(fallen, "id", "left_anti"))
+        offered = memberships.inherit(tables.contact_relationship, remaining, as_of)
+        copies = stage(memberships.with_new_ids(offered, tables.membership)).frame.drop("relationship_id")
+        effects = [
+            fallen.selectExpr("'membership_revoked' AS effect", "*"),
+            copies.selectExpr("'membership_inherited' AS effect", "owner_membership_id AS id", "contact_id", "status"),
+        ]
+        changes = {"membership": Merge(["id"], None, fallen, copies), "membership_repair_report": union_all(effects)}
+        with store.transaction() as draft:
+            repaired = draft.latest().publish(changes)
+            repaired.publish({}, {LAST_REPAIR: [as_of.isoformat(), repaired.stamps(*_REPAIR_INPUTS)]})
+    return store.latest().read("membership_repair_report")
+
+
 def expire_retyped_memberships(store: Store, changes: DataFrame) -> DataFrame:
     """Mark copies Expired where edits change the type of the last relationship that backed them."""
     version = store.latest()

@@ -25,6 +25,11 @@ def inherit_memberships(spark: SparkSession, source: str, as_of: date = DEFAULT_
     )
 
 
+def repair_inherited_memberships(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """The copies that a repair revokes, wave by wave, and those that it then passes on."""
+    return jobs.repair_inherited_memberships(trial_store(spark, source), as_of)
+
+
 def membership_passing_relationships(spark: SparkSession, source: str, as_of: date = DEFAULT_DAY) -> DataFrame:
     """The current relationships that could pass on each membership type, and from whom to whom."""
     tables = Tables.from_folder(spark, source)

@@ -116,6 +116,18 @@ checked AS (
 )
 FROM checked WHERE reason IS NOT NULL"""
 
+REPAIR_INHERITED_MEMBERSHIPS = f"""
+WITH RECURSIVE unsupported AS ({UNSUPPORTED_MEMBERSHIPS}),
+fallen(id, wave, reason) AS (
+    SELECT membership_id, 1, reason FROM unsupported
+    UNION ALL
+    SELECT m.id, wave + 1, 'owner_missing' FROM fallen JOIN membership m ON m.owner_membership_id = fallen.id
+    WHERE m.status IN {_IN_FORCE} AND m.id NOT IN (SELECT membership_id FROM unsupported)
+),
+remaining AS (FROM membership ANTI JOIN fallen USING (id)), {inherited(memberships="remaining")}
+SELECT 'membership_revoked' AS effect, id, contact_id, status, wave, reason FROM fallen JOIN membership USING (id)
+UNION ALL SELECT 'membership_inherited', owner_membership_id, contact_id, status, NULL, NULL FROM inherited"""
+
 MEMBERSHIP_CHAINS = """
 WITH RECURSIVE descent(id, outcome, root_id, root_contact_id, depth) AS (
     (SELECT id, 'rooted', id, contact_id, 0 FROM membership WHERE owner_membership_id IS NULL

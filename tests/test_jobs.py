@@ -250,3 +250,27 @@ def test_removal_records_opt_outs_drops_rows_and_logs_in_order(make_store):
         (73, 1, 1, NOON, "Admin", "Removed", None),
     ]
     assert rows_of(version.read("group_remove_refused"), "request_id", "reason") == [(2, "unknown_contact")]
+
+
+def test_a_repair_revokes_whole_chains_spares_supported_rings_and_runs_once(make_store):
+    def held(key: int, holder: int, owner: int | None, status: str = "New", **values) -> dict:
+        copy = {"contact_id": holder, "owner_membership_id": owner, "status": status}
+        return {"id": key, "membership_type_id": 1, **copy, **values}
+
+    store = make_store(
+        contact=contacts(*range(1, 10)),
+        membership_type=[{"id": 1, "relationship_type_id": [1], "relationship_direction": ["a_b"]}],
+        contact_relationship=[tie(ends, *divmod(ends, 10)) for ends in (23, 34, 45, 16, 69, 78, 87)],
+        membership=[
+            *(held(1, 1, None, max_related=1), held(2, 2, 1), held(3, 3, 2), held(40, 4, 3), held(5, 5, 40, "Expired")),
+            *(held(7, 7, 8), held(8, 8, 7)),
+        ],
+    )
+    for _ in range(2):
+        assert rows_of(memberships.repair_inherited_memberships(store, TODAY).drop("status")) == [
+            ("membership_inherited", 1, 6, None, None),
+            ("membership_revoked", 2, 2, 1, "no_relationship"),
+            ("membership_revoked", 3, 3, 2, "owner_missing"),
+            ("membership_revoked", 40, 4, 3, "owner_missing"),
+        ]
+    assert [key for (key,) in rows_of(store.latest().tables.membership, "id")] == [1, 5, 7, 8, 41]
