@@ -14,7 +14,7 @@ from kithgate.session import settings_in_force
 from kithgate.sources.schemas import ddl
 from kithgate.sources.store import Change, Store, Version
 
-# No event is too late, so state keeps growing and has to live off the heap. The session may set these otherwise.
+# Where no event is too late, state keeps growing and has to live off the heap. The session may differ.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,7 @@ class Inbox:
     """A folder in which Parquet files of a feed arrive.
 
     With an `interval` such as '1 minute' a stream keeps running. Without one it stops once it has caught
-    up. No stream sets a watermark: a dropped late event could leave revoked access open.
+    up. Only the stream in `deadline` sets a watermark: a dropped late event could leave revoked access open.
 
     `state_partitions` defaults to the session's shuffle partitions. Spark fixes it when a stream first starts.
     """
@@ -64,6 +64,7 @@ def publish_batches(
     name: str,
     changes_for: Callable[[DataFrame, Version], Mapping[str, Change]],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that publishes one version of the store per micro-batch.
 
@@ -91,7 +92,7 @@ def publish_batches(
         .trigger(**trigger)
         .foreachBatch(publish)
     )
-    with _state_settings(store.spark, inbox.state_partitions):
+    with _state_settings(store.spark, inbox.state_partitions), settings_in_force(store.spark, settings or {}):
         return writer.start()
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithgate.jobs.access import publish_visible_contacts, refresh_access_cache
+from kithgate.jobs.loading import compact_table
 from kithgate.operators.row_security import secure
 from kithgate.sources.store import Merge, Version
 from kithgate.streaming import access, relationships, subscriptions
@@ -73,7 +74,7 @@ def test_the_cache_loses_access_only_with_its_last_route(make_store, deliver):
     assert rows_of(store.latest().read("grant_graph"), "source_id", "target_id") == [(1, 2), (3, 4)]
 
 
-@pytest.mark.parametrize("refresh", ["none", "unforced", "of another user"])
+@pytest.mark.parametrize("refresh", ["none", "unforced", "of another user", "compaction"])
 def test_the_cache_catches_up_with_what_other_jobs_did(spark, make_store, deliver, refresh):
     store = make_store(
         contact=contacts(1, 2), capability=[user(1, "view_assigned")], contact_relationship=[tie(1, 1, 2, "a_b")]
@@ -90,6 +91,8 @@ def test_the_cache_catches_up_with_what_other_jobs_did(spark, make_store, delive
         refresh_access_cache(store, TODAY)
     elif refresh == "of another user":
         refresh_access_cache(store, TODAY, spark.range(2, 3).toDF("user_id"), force=True)
+    elif refresh == "compaction":
+        compact_table(store, "grant_graph")
     assert follow(2) == []
 
 
