@@ -4,12 +4,13 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kithgate.jobs import access, groups, intake, loading, memberships, merging, nightly, replay, upkeep
+from kithgate.jobs import access, groups, intake, loading, memberships, merging, nightly, replay, search, upkeep
+from kithgate.jobs.access_upkeep import advance_access_cache
 from kithgate.learning import duplicate_contacts, opt_out_risk, unusual_grants
 from kithgate.queries.catalog import all_queries
 from kithgate.session import build_session
@@ -17,6 +18,7 @@ from kithgate.sources.exports import FORMATS
 from kithgate.sources.schemas import ddl
 from kithgate.sources.store import Store
 from kithgate.streaming import access as access_streams
+from kithgate.streaming import deadline
 from kithgate.streaming import relationships as relationship_streams
 from kithgate.streaming import subscriptions as subscription_streams
 from kithgate.streaming.batches import Inbox
@@ -26,14 +28,22 @@ JOBS = (
     nightly.nightly_upkeep,
     loading.load_snapshot,
     loading.compact_table,
+    loading.bucket_table,
     loading.export_table,
     loading.import_table,
     loading.upgrade_relationship_schema,
     access.publish_permitted_sets,
     access.publish_visible_contacts,
+    access.publish_audiences,
+    access.publish_reach_index,
     access.decide_requests,
+    access.decide_by_index,
     access.refresh_access_cache,
+    advance_access_cache,
     access.fill_cache_for_readers,
+    access.extract_for_user,
+    search.refresh_name_index,
+    search.answer_searches,
     intake.normalize_forms,
     intake.ingest_forms,
     intake.save_forms,
@@ -48,6 +58,7 @@ JOBS = (
     upkeep.force_type_permissions,
     upkeep.set_household_heads,
     memberships.inherit_memberships,
+    memberships.repair_inherited_memberships,
     memberships.expire_retyped_memberships,
     memberships.revoke_backdated_memberships,
     merging.resolve_merge_chains,
@@ -60,10 +71,14 @@ JOBS = (
     groups.sync_contact_groups,
     groups.add_search_results_to_groups,
     groups.replay_group_requests,
+    groups.save_group_criteria,
+    groups.convert_saved_searches,
     groups.refresh_group_members,
     relationship_streams.follow_changes,
     relationship_streams.follow_writes,
     relationship_streams.maintain_access_cache,
+    deadline.follow_changes_within,
+    deadline.audit_deliveries,
     subscription_streams.track_statuses,
     subscription_streams.count_daily,
     access_streams.deliver_records,
@@ -105,6 +120,18 @@ _PARAMETERS = {
     "source": _Parameter({}, lambda args, store: args.source),
     **{name: _feed(name, table) for name, table in _FEEDS.items()},
     "as_of": _Parameter({"--date": {"required": True, "type": date.fromisoformat}}, lambda args, store: args.date),
+    "day": _Parameter(
+        {"--date": {"type": date.fromisoformat, "help": "(default: the current day)"}}, lambda args, store: args.date
+    ),
+    "lateness": _Parameter(
+        {"--lateness-hours": {"required": True, "type": float}},
+        lambda args, store: timedelta(hours=args.lateness_hours),
+    ),
+    "user_id": _Parameter({"--user": {"required": True, "type": int}}, lambda args, store: args.user),
+    "group_id": _Parameter({"--group": {"required": True, "type": int}}, lambda args, store: args.group),
+    "criteria": _Parameter({"--criteria": {"required": True, "help": "as JSON"}}, lambda args, store: args.criteria),
+    "buckets": _Parameter({"--buckets": {"required": True, "type": int}}, lambda args, store: args.buckets),
+    "keys": _Parameter({"--keys": {"nargs": "+"}}, lambda args, store: args.keys),
     "cutoff": _Parameter({"--cutoff": {"required": True, "type": date.fromisoformat}}, lambda args, store: args.cutoff),
     "cascade": _Parameter({"--cascade": {"action": "store_true"}}, lambda args, store: args.cascade),
     "force": _Parameter({"--force": {"action": "store_true"}}, lambda args, store: args.force),
@@ -119,7 +146,7 @@ _PARAMETERS = {
         lambda args, store: store.spark.read.parquet(args.users) if args.users else None,
     ),
     "access": _Parameter(
-        {"--access-store": {"help": "store that publishes visible_contact (default: --store)"}},
+        {"--access-store": {"help": "store that publishes who sees whom (default: --store)"}},
         lambda args, store: Store(store.spark, args.access_store) if args.access_store else store,
     ),
     "inbox": _Parameter(
