@@ -198,6 +198,10 @@ class Version:
             raise KeyError(f"version {self.number} of {self.store.root} has no table {table}")
         return self._laid_over(table, self.entries[table]["parts"][0], since)
 
+    def read_if_any(self, table: str) -> DataFrame | None:
+        """The table's rows, or None before it has been published."""
+        return self.read(table) if self.has(table) else None
+
     def differences(self, earlier: Version, table: str, columns: Sequence[str]) -> DataFrame:
         """The rows, in some columns, that a table had in an earlier version or has now, but not both: `is_current`.
 
