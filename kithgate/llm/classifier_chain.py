@@ -48,25 +48,28 @@ def chain_probabilities(links: list[Link], incidence: Incidence) -> np.ndarray:
     return found
 
 
-def fit_chain(incidence: Incidence, labels: np.ndarray, folds: np.ndarray, penalty: float) -> list[Link]:
-    """Fit one link per column of `labels`, which holds 1, 0, or NaN for unknown.
+def fit_chain(
+    incidence: Incidence, labels: np.ndarray, folds: np.ndarray, penalty: float, votes: np.ndarray | None = None
+) -> list[Link]:
+    """Fit one link per column of `labels`, which holds 1, 0, or NaN for unknown. `votes` weigh the texts.
 
     A link learns from what the earlier links predict for texts that they have not seen: each fold is predicted by
     a model of the other folds. It therefore trusts them only as far as they deserve on new texts.
     """
     links, earlier = [], np.empty((incidence.texts, 0))
+    votes = np.ones(incidence.texts) if votes is None else votes
     for number, targets in enumerate(labels.T, 1):
-        links.append(fit_link(incidence, earlier, targets, penalty))
+        links.append(fit_link(incidence, earlier, targets, votes, penalty))
         if number < labels.shape[1]:
             unseen = np.zeros(incidence.texts)
             for fold in np.unique(folds):
-                rival = fit_link(incidence, earlier, np.where(folds == fold, np.nan, targets), penalty)
+                rival = fit_link(incidence, earlier, np.where(folds == fold, np.nan, targets), votes, penalty)
                 unseen[folds == fold] = rival.probabilities(incidence, earlier)[folds == fold]
             earlier = np.column_stack([earlier, unseen])
     return links
 
 
-def fit_link(incidence: Incidence, earlier: np.ndarray, targets: np.ndarray, penalty: float) -> Link:
+def fit_link(incidence: Incidence, earlier: np.ndarray, targets: np.ndarray, votes: np.ndarray, penalty: float) -> Link:
     """Logistic regression with an L1 `penalty`, by Newton steps on one coordinate at a time.
 
     Feature weights are never negative, so padding a text with harmless words cannot lower its score. A category
@@ -76,8 +79,8 @@ def fit_link(incidence: Incidence, earlier: np.ndarray, targets: np.ndarray, pen
         return Link(np.zeros(incidence.features), np.zeros(earlier.shape[1]), -np.inf)
     known = np.flatnonzero(~np.isnan(targets))
     is_used = ~np.isnan(targets[incidence.rows])
-    edges = offsets_of(np.bincount(incidence.columns[is_used], minlength=incidence.features))
-    holders = np.split(incidence.rows[is_used], edges[1:-1])
+    holders, held = incidence.rows[is_used], incidence.columns[is_used]
+    edges = offsets_of(np.bincount(held, minlength=incidence.features))
     means = earlier[known].mean(axis=0)
     dense = np.column_stack([np.ones(len(known)), earlier[known] - means])
     weights, dense_weights, margins = np.zeros(incidence.features), np.zeros(dense.shape[1]), np.zeros(len(targets))
@@ -86,16 +89,21 @@ def fit_link(incidence: Incidence, earlier: np.ndarray, targets: np.ndarray, pen
 
     def newton_step(rows: np.ndarray, values: np.ndarray | float, weight: float, slope: float) -> float:
         predicted = _sigmoid(margins[rows])
-        gradient = ((predicted - targets[rows]) * values).sum() + RIDGE * weight + slope
-        curvature = (predicted * (1 - predicted) * values * values).sum() + RIDGE
+        gradient = (votes[rows] * (predicted - targets[rows]) * values).sum() + RIDGE * weight + slope
+        curvature = (votes[rows] * predicted * (1 - predicted) * values * values).sum() + RIDGE
         return min(max(-gradient / curvature, -2.0), 2.0)
 
+    def outweigh_the_penalty() -> np.ndarray:
+        shortfalls = votes * (targets - _sigmoid(margins))
+        return np.bincount(held, shortfalls[holders], incidence.features) > penalty
+
     for sweep in range(MAX_SWEEPS):
         visits_all, largest = sweep % (ACTIVE_SWEEPS + 1) == 0, 0.0
-        for feature in range(incidence.features) if visits_all else np.flatnonzero(weights):
-            if step := max(newton_step(holders[feature], 1.0, weights[feature], penalty), -weights[feature]):
+        for feature in np.flatnonzero((weights > 0) | (visits_all and outweigh_the_penalty())):
+            rows = holders[edges[feature] : edges[feature + 1]]
+            if step := max(newton_step(rows, 1.0, weights[feature], penalty), -weights[feature]):
                 weights[feature] += step
-                margins[holders[feature]] += step
+                margins[rows] += step
                 largest = max(largest, abs(step))
         for column, values in enumerate(dense.T):
             step = newton_step(known, values, dense_weights[column], 0.0)

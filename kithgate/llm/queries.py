@@ -30,16 +30,16 @@ EXPORTED_AT = datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def toxicity_chain(spark: SparkSession, source: str) -> toxicity.ToxicityChain:
-    """A chain over the two categories that the labels know: spam, which is low quality, and then toxic."""
-    labels = read_table(spark, source, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
-    return toxicity.train_toxicity_chain(read_table(spark, source, "documents"), labels, ["spam", "toxic"])
+    """A chain over the two categories that the labels know: low quality, and then toxic."""
+    labels = read_table(spark, source, "labels").selectExpr("doc_id", "1 - quality AS low_quality", "toxic")
+    return toxicity.train_toxicity_chain(read_table(spark, source, "documents"), labels, ["low_quality", "toxic"])
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document is toxic, with its probability of each category."""
     scored = toxicity.score_toxicity(read_table(spark, source, "documents"), toxicity_chain(spark, source))
     is_toxic = F.col("toxic_score") >= toxicity.TOXIC_FROM
-    return scored.select("doc_id", is_toxic.alias("is_toxic"), "toxic_score", "spam_score")
+    return scored.select("doc_id", is_toxic.alias("is_toxic"), "toxic_score", "low_quality_score")
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Scoring documents for several categories of toxicity with a classifier chain.
 
 The categories are predicted in order, each by a linear model that sees the text's words and the probabilities of
-the categories before it. Spark draws a bounded sample of the labelled documents and picks the features that tell
-most about each category. The chain is fitted to that small matrix and then applied to every document.
+the categories before it. Spark draws a bounded sample of the labelled documents and keeps every feature that tells
+something about a category. The chain is fitted to that matrix and then applied to every document.
 """
 
 from collections.abc import Iterator, Sequence
@@ -34,7 +34,7 @@ REPEATED = 1
 # A feature is considered if it is this many standard deviations more frequent in a category than chance allows.
 LEAST_EVIDENCE = 3.0
 
-# Examples count as copies of each other if they agree in this many of their lowest feature hashes.
+# Examples share a fold and a vote, as near copies, if they agree in this many of their lowest feature hashes.
 SKETCH_LENGTH = 12
 
 
@@ -81,7 +81,6 @@ def train_toxicity_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
-    features_per_category: int = 600,
     folds: int = 3,
     penalty: float = 0.1,
 ) -> ToxicityChain:
@@ -89,14 +88,15 @@ def train_toxicity_chain(
 
     `labels` has a column of 1, 0 or null for each category. A null leaves the document out of that category's
     training only, and of several labels for one document the highest counts. At most `max_examples` documents are
-    drawn, by the hash of their id. Those with nearly the same words count once, so that copies neither outvote
-    other texts nor straddle folds. Without examples, the chain scores everything 0.
+    drawn, by the hash of their id. Those with the same features and labels count once. Near copies all stay, but in
+    one fold and, where their labels agree, with one vote between them. The number of features has no cap: the L1
+    `penalty` chooses among them. Without examples, the chain scores everything 0.
     """
     if not categories or folds < 2:
         raise ValueError("a chain needs a category and at least two folds")
     limit_arrow_batches(docs.sparkSession)
     examples = _examples(docs, labels, categories, max_examples)
-    features = _telling_features(examples, len(categories), features_per_category)
+    features = _telling_features(examples, len(categories))
 
     @F.arrow_udf("array<int>")
     def known_columns(hashes: pa.Array) -> pa.Array:
@@ -105,8 +105,8 @@ def train_toxicity_chain(
         edges = np.searchsorted(owners, np.arange(len(hashes) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(edges, columns.drop_null())
 
-    sample = examples.frame.select("sketch", "labels", known_columns("features").alias("columns"))
-    matrix = sample.toArrow().sort_by("sketch")
+    sample = examples.frame.select("doc_id", "sketch", "labels", "vote", known_columns("features").alias("columns"))
+    matrix = sample.toArrow().sort_by("doc_id")
     lists = matrix["columns"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     order = np.argsort(columns, kind="stable")
@@ -115,6 +115,7 @@ def train_toxicity_chain(
         matrix["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories)),
         matrix["sketch"].to_numpy() % folds,
         penalty,
+        matrix["vote"].to_numpy(),
     )
     return ToxicityChain(list(categories), features, links)
 
@@ -149,7 +150,7 @@ def _mark_repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int) -> Staged:
-    """The sample as `labels`, sorted `features` and a `sketch` of those that near copies tend to share."""
+    """The sample as `labels`, sorted `features`, a `sketch` of those that near copies tend to share, and a `vote`."""
 
     @F.arrow_udf("array<long>")
     def distinct_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -173,35 +174,34 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
             "features",
             "array(marks.*) AS labels",
             f"xxhash64(slice({lowest_words}, 1, {SKETCH_LENGTH})) AS sketch",
-            "struct(doc_id, xxhash64(features) AS digest, monotonically_increasing_id() AS row) AS place",
+            "xxhash64(features) AS digest",
+            "struct(doc_id, monotonically_increasing_id() AS row) AS place",
         )
     ).frame
     totals = {
-        f"{total}_{number}": f"zeroifnull({total}(first.labels[{number}]))"
+        f"{total}_{number}": f"zeroifnull(sum(vote * {counted}))"
         for number in range(len(categories))
-        for total in ("count", "sum")
+        for total, counted in (("count", f"int(labels[{number}] IS NOT NULL)"), ("sum", f"labels[{number}]"))
     }
     # The choice among copies is made on the narrow columns, so that the features are never shuffled.
-    chosen = stage_as_table(featured.groupBy("sketch").agg(F.expr("min(struct(place, labels)) AS first")), **totals)
-    rows = broadcast_if_small(chosen.frame.select("first.place.row"), chosen.rows)
-    kept = featured.select("sketch", "labels", "features", "place.row").join(rows, "row", "left_semi")
+    distinct = featured.groupBy("sketch", "labels", "digest").agg(F.expr("min(place) AS first"))
+    voted = distinct.selectExpr("labels", "first.row", "1 / count(1) OVER (PARTITION BY sketch, labels) AS vote")
+    chosen = stage_as_table(voted, **totals)
+    votes = broadcast_if_small(chosen.frame.select("row", "vote"), chosen.rows)
+    kept = featured.select("sketch", "labels", "features", "place.*").join(votes, "row")
     return Staged(kept, chosen.rows, chosen.observed)
 
 
-def _telling_features(examples: Staged, categories: int, per_category: int) -> np.ndarray:
-    """For each category, the features whose presence raises its rate most surely, the surest first."""
+def _telling_features(examples: Staged, categories: int) -> np.ndarray:
+    """All features whose presence raises the rate of some category beyond chance, the surest first."""
     evidence = []
     for number in range(categories):
         rate = examples.observed[f"sum_{number}"] / max(examples.observed[f"count_{number}"], 1)
-        holders, positives = F.count(f"label_{number}"), F.sum(f"label_{number}")
-        deviations = F.try_divide(positives - holders * rate, F.sqrt(holders * rate * (1 - rate)))
-        evidence.append(deviations.alias(f"evidence_{number}"))
+        label = F.col(f"label_{number}")
+        holders, positives = F.sum(F.when(label.isNotNull(), F.col("vote"))), F.sum(label * F.col("vote"))
+        evidence.append(F.try_divide(positives - holders * rate, F.sqrt(holders * rate * (1 - rate))))
     marks = (F.col("labels")[number].alias(f"label_{number}") for number in range(categories))
-    rated = examples.frame.select(F.explode("features").alias("feature"), *marks).groupBy("feature").agg(*evidence)
-    is_telling = [f"evidence_{number} >= {LEAST_EVIDENCE}" for number in range(categories)]
-    telling = stage_as_table(rated.where(" OR ".join(is_telling))).frame
-    best = (
-        telling.where(condition).orderBy(F.desc(f"evidence_{number}"), "feature").limit(per_category).collect()
-        for number, condition in enumerate(is_telling)
-    )
-    return np.array(list(dict.fromkeys(row.feature for rows in best for row in rows)), np.int64)
+    held = examples.frame.select(F.explode("features").alias("feature"), "vote", *marks)
+    rated = held.groupBy("feature").agg(F.round(F.greatest(*evidence, F.lit(0.0)), 9).alias("evidence"))
+    telling = rated.where(F.col("evidence") >= LEAST_EVIDENCE).toArrow()
+    return telling.sort_by([("evidence", "descending"), ("feature", "ascending")])["feature"].to_numpy()

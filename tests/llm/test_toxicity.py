@@ -66,6 +66,18 @@ def test_a_repeated_stem_can_weigh_more_than_one_mention(spark):
     assert rows_of(flagged, "doc_id") == [(2,), (3,)]
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("words", "twins"), [(1, 200), (700, 9_100)])
+def test_toxic_twins_of_clean_texts_are_all_learned_however_many_words_make_them_so(spark, words, twins):
+    # The offensive words are made up for the test.
+    clean = prose(0, 40 * twins, vocabulary=300).split()
+    clean = [" ".join(clean[40 * key : 40 * key + 40]) for key in range(twins)]
+    docs = documents(spark, [*clean, *(f"{text} {key % words:03d}z" for key, text in enumerate(clean))])
+    labels = docs.selectExpr("doc_id", f"int(doc_id >= {twins}) AS insult")
+    kept = toxicity.drop_toxic(docs, toxicity.train_toxicity_chain(docs, labels, ["insult"]), "insult")
+    assert rows_of(kept, "doc_id") == [(key,) for key in range(twins)]
+
+
 def test_dropping_leaves_other_rows_and_columns_alone(spark, chain):
     rows = [(None, "abc"), (1, None), (1, None), (2, "vyxx")]
     docs = with_clashing_columns(frame_of(spark, "doc_id long, text string", rows), "threat_score", "document")
