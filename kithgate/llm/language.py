@@ -24,9 +24,6 @@ LONGEST_GRAM = 4
 TEXT_BYTES_PER_CHUNK = 1 << 18
 TRAINING_BYTES_PER_CHUNK = 2 << 20
 
-# With the least share of an n-gram, this bounds the size of a model.
-MAX_LANGUAGES = 256
-
 # Row `mask` tells which of the eight bits of that byte are set.
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -56,9 +53,9 @@ class LanguageFilters:
             masks = plane.take(first)
             for slots in further:
                 masks &= plane.take(slots)
-            counts.append(np.bincount(owners * 256 + masks, minlength=256 * texts).reshape(texts, 256))
-        hits = np.hstack([per_mask @ BITS_OF_BYTE for per_mask in counts])[:, : len(self.languages)]
-        hit_shares = hits / np.maximum(counts[0].sum(axis=1, keepdims=True), 1)
+            counts.append(np.bincount(owners * 256 + masks, minlength=256 * texts).reshape(texts, 256) @ BITS_OF_BYTE)
+        hits = np.hstack(counts)[:, : len(self.languages)]
+        hit_shares = hits / np.maximum(np.bincount(owners, minlength=texts), 1)[:, None]
         return (hit_shares - self.false_positive_rates) / (1 - self.false_positive_rates)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -103,9 +100,7 @@ def train_language_filters(
     """
     limit_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang") != UNDETERMINED).select(F.col("lang").cast("string"), "text")
-    census = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(census) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages can be learned")
+    census = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not census:
         return LanguageFilters([], [])
     number = F.array_position(F.lit([row.lang for row in census]), F.col("lang")).cast("int") - 1

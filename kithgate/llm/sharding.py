@@ -5,10 +5,11 @@ neighbours, and documents move there as far as the shards' capacities allow. Sma
 cut no link wherever they are, so they stay out of the passes and level the shards at the end.
 """
 
+import warnings
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -34,15 +35,17 @@ def equal_value_links(rows: DataFrame, value: str) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_passes: int = 20
+    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_passes: int | None = None
 ) -> DataFrame:
     """Give each `doc_id` with its `size` a `shard`, and a `slot` in it that counts from 0 without gaps.
 
     `links` has `source_id` and `target_id`. No shard exceeds an equal share of all sizes by more than `slack`
-    and one document, so a group too large for one shard is split. Passes end when no move is left.
+    and one document, so a group too large for one shard is split. Every pass mends more links than it cuts, and
+    passes go on until no move is granted. Given `max_passes` they may end sooner, with a warning.
 
     Rows without an id go, rows that share an id count once, and a null or negative size counts as 0. Links that
-    are repeated, reversed, loops or dangling add nothing. Ties go to the lower shard. Other columns are ignored.
+    are repeated, reversed, loops or dangling add nothing. Ties go to the lower shard. Other columns are ignored, and
+    no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -64,13 +67,15 @@ def assign_shards(
     held = dict(placed.frame.groupBy("shard").sum("size").collect())
     loads = [held.get(shard, 0) for shard in range(shards)]
     capacities = [max(load, (1 + slack) * share) for load in loads]
-    for number in range(max_passes if edges.rows else 0):
+    for number in count() if edges.rows else ():
         moves = _wanted_moves(placed, edges, shards, number)
         bins = moves.frame.groupBy(*BIN).agg(F.sum("size").alias("size")).collect() if moves.rows else []
-        granted, loads = grant_quotas(bins, loads, capacities)
-        if not granted:
+        granted, after = grant_quotas(bins, loads, capacities)
+        if granted and number == max_passes:
+            warnings.warn(f"label propagation has not converged after {number} passes", stacklevel=2)
+        if not granted or number == max_passes:
             break
-        placed = _moved(placed, moves, granted)
+        placed, loads = _moved(placed, moves, granted), after
 
     everything = placed.frame.unionByName(_pour(lined_up.where("is_filler"), lengths[True], loads))
     slots = PrefixSums(stage_as_table(everything).frame.selectExpr("*", "xxhash64(1, doc_id) AS key"), ["shard"], "1")

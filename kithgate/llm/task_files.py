@@ -12,6 +12,9 @@ GZIP = 16 + zlib.MAX_WBITS
 COMPRESSION_LEVEL = 3
 SCAN_BYTES = 1 << 16
 
+# Hadoop's names for file systems that Arrow knows under another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class MemberWriter:
     """Writes a file under a draft name, and publishes it under a name that is derived from its content.
@@ -84,4 +87,5 @@ class MemberReader:
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """Hadoop writes addresses without escapes, while Arrow expects them."""
-    return fs.FileSystem.from_uri(quote(folder, safe="/:@"))
+    scheme, colon, rest = folder.partition(":")
+    return fs.FileSystem.from_uri(quote(ARROW_SCHEMES.get(scheme, scheme) + colon + rest, safe="/:@"))

@@ -32,6 +32,14 @@ def test_each_of_many_languages_is_recognised(spark, filters):
     assert all(0.8 < score <= 1 for *_, score in found)
 
 
+def test_hundreds_of_languages_are_learned_and_a_tie_goes_to_the_commoner(spark):
+    texts = ["".join(chr(0x4E00 + 3 * number + place) for place in (0, 1, 2, 1, 0)) for number in range(300)]
+    rows = [*((f"l{number}", text) for number, text in enumerate(texts)), *[("twin", texts[0])] * 2]
+    learned = language.train_language_filters(frame_of(spark, "lang string, text string", rows))
+    found = rows_of(language.identify_languages(documents(spark, texts), learned), "doc_id", "lang_pred")
+    assert found == [(0, "twin"), *((number, f"l{number}") for number in range(1, 300))]
+
+
 def test_odd_texts_are_judged_whole(spark, filters):
     turning = f"{prose(1, 5_000, ALPHABETS['l0'], 200)} {prose(1, 90_000, ALPHABETS['l7'], 200)}"
     rows = [(0, None), (1, ""), (2, "12 !? 🙂"), (3, "漢字漢字"), (4, turning), (4, turning), (None, None)]

@@ -1,6 +1,5 @@
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from kithgate.llm.mixing import cyclic_weights, mixed_documents, plan_mix

@@ -47,6 +47,21 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, make_corpus):
     assert ids["byte_bpe"] == ids["source_mixing"] and set(rows_of(docs, "is_lossless")) == {(True,)}
 
 
+def test_every_stage_has_a_result_for_odd_rows_of_its_own(spark, make_corpus):
+    text = prose(0, 80, vocabulary=300)
+    rows = [(1, None, None, None, None), (2, "", "xx", None, 0), *[(3, text, "xx", None, None)] * 2]
+    source = make_corpus([*rows, (4, text, None, None, None)], [(3, None, None)])
+    docs = read_table(spark, source, "documents")
+    kept = {name: rows_of(stage(spark, docs, source), "doc_id") for name, stage in corpus_pipeline.STAGES}
+    assert {name: [key for (key,) in keys] for name, keys in kept.items()} == {
+        "language_id": [3, 3, 4],
+        "toxicity": [1, 2, 3, 3, 4],
+        "ngram_jaccard_join": [1, 2, 3],
+        "source_mixing": [3, 3, 4],
+        "byte_bpe": [1, 2, 3, 3, 4],
+    }
+
+
 def test_no_documents(spark, make_corpus):
     assert corpus_pipeline.run(spark, make_corpus([], [])).collect() == []
 

@@ -1,8 +1,14 @@
-"""The ready-made corpus queries that have a DuckDB statement, against that statement."""
+"""The ready-made corpus queries, against their DuckDB statement or against plain Python."""
 
+import base64
+import hashlib
+import zlib
 from collections import Counter
+from itertools import cycle
+from urllib.parse import urlsplit
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from kithgate.llm import queries, queries_sql
@@ -23,3 +29,80 @@ def test_query_matches_its_statement(spark, data_folder, name):
         expected = connection.sql(getattr(queries_sql, name.upper()))
         assert result.columns == expected.columns
         assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
+
+
+def rows_by_id(source: str, table: str) -> dict[int, dict]:
+    return {next(iter(row.values())): row for row in pq.read_table(table_path(source, table)).to_pylist()}
+
+
+def check_toxicity(result, source: str) -> None:
+    labels = rows_by_id(source, "labels")
+    assert sorted(row.doc_id for row in result) == sorted(rows_by_id(source, "documents"))
+    agreeing = sum(row.is_toxic == labels[row.doc_id]["toxic"] for row in result if row.doc_id in labels)
+    assert agreeing > 0.97 * len(labels)
+
+
+def check_mix(result, source: str) -> None:
+    docs, totals, taken = rows_by_id(source, "documents"), Counter(), Counter()
+    sizes = {key: len((row["text"] or "").encode().split()) for key, row in docs.items()}
+    for row in result:
+        assert 0 <= row.taken <= 3 * row.size
+        totals[row.source] += sizes[row.doc_id]
+        taken[row.source] += row.taken
+    weights, full = dict(zip(sorted(totals, key=lambda name: (name is None, name)), cycle((5, 2, 1)))), set()
+    for _ in totals:
+        unit = (totals.total() - sum(3 * totals[name] for name in full)) / sum(map(weights.get, weights.keys() - full))
+        full |= {name for name in totals if unit * weights[name] > 3 * totals[name]}
+    assert {row.doc_id: row.size for row in result} == sizes
+    for row in result:
+        assert row.source_size == totals[docs[row.doc_id]["source"]] and abs(taken[row.source] - row.target) <= 1
+        assert row.target == pytest.approx(min(unit * weights[row.source], 3 * row.source_size))
+
+
+def check_shards(result, source: str) -> None:
+    texts = {key: (row["text"] or "").encode() for key, row in rows_by_id(source, "documents").items()}
+    expected = sorted((key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts.items())
+    assert sorted(row[:4] for row in result) == expected
+    for shard in range(8):
+        members = [row for row in result if row.shard == shard]
+        assert sorted(row.slot for row in members) == list(range(len(members)))
+        assert 8 * sum(row.size for row in members) == pytest.approx(sum(row.size for row in result), rel=0.1)
+
+
+def check_urls(result, source: str) -> None:
+    pages = rows_by_id(source, "pages")
+    assert sorted(row.page_id for row in result) == sorted(pages)
+    for row in result:
+        host, path = urlsplit(pages[row.page_id]["url"])[1:3]
+        fitting = {
+            rule["host"] + rule["path"]: rule["verdict"]
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule['host']}") and path.startswith(rule["path"])
+        }
+        rule = max(fitting, key=len, default=None)
+        assert row[1:5] == (host.lower(), path, rule, fitting.get(rule, "allow"))
+
+
+def check_archive(result, source: str) -> None:
+    payloads = {key: (row["html"] or "").encode() for key, row in sorted(rows_by_id(source, "pages").items())}
+    responses, expected = {payload: key for key, payload in payloads.items()}, []
+    for key, payload in payloads.items():
+        kind = ("response", None) if responses[payload] == key else ("revisit", responses[payload])
+        expected.append((key, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert sorted(map(tuple, result)) == expected
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("query", "check"),
+    [
+        (queries.toxicity_scores, check_toxicity),
+        (queries.source_mix, check_mix),
+        (queries.balanced_shards, check_shards),
+        (queries.url_verdicts, check_urls),
+        (queries.archived_pages, check_archive),
+    ],
+)
+def test_query_agrees_with_plain_python(spark, data_folder, query, check):
+    source = str(data_folder / "sf0.01")
+    check(query(spark, source).collect(), source)

@@ -41,7 +41,8 @@ def test_communities_are_found_when_every_document_is_linked(spark):
     chance = random.Random(0)
     pairs = [(node, node // 10 * 10 + chance.randrange(10)) for node in range(400) for _ in range(4)]
     docs, links = spark.range(400).selectExpr("id AS doc_id", "1 AS size"), frame_of(spark, LINKS, pairs)
-    before, after = (assign_shards(docs, links, 4, slack=0.05, max_passes=passes) for passes in (0, 5))
+    with pytest.warns(UserWarning, match="not converged"):
+        before, after = (assign_shards(docs, links, 4, slack=0.05, max_passes=passes) for passes in (0, 5))
     assert cut_links(after, links).count() < cut_links(before, links).count() / 3
     assert max(loads_of(after)) <= 105
 
