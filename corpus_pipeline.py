@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by language and toxicity, deduplicate, mix and tokenize.
 
 Each stage takes a session, the documents that the stage before it kept and the source folder. The two
-classifiers learn from the tables in that folder.
+classifiers learn from the tables in that folder. Every stage reads texts whole however long, and gives no rows for no
+rows. All but the last pass extra columns through, whatever their names.
 
 Run as a script, it publishes each stage to a store and resumes after the last one that is there.
 """
@@ -19,28 +20,40 @@ from kithgate.plans.staging import scratch_scope, stage_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not recognisably in any language of the corpus."""
+    """Drop documents that are not recognisably in any language of the corpus, null and empty texts among them.
+
+    Each row is judged on its own, so repeats stay, and so does a text on which two languages tie.
+    """
     return language.keep_languages(docs, language.train_language_filters(read_table(spark, sf_dir, "documents")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier chain takes to be toxic."""
+    """Drop documents that the classifier chain takes to be toxic. Null and empty texts and repeated rows stay."""
     return toxicity.drop_toxic(docs, toxicity_chain(spark, sf_dir), "toxic")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and empty texts are copies of nothing, and stay. Rows without an id go, and rows that share one count once.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and cut documents until each source supplies its share of the words."""
+    """Repeat, drop and cut documents until each source supplies its share of the words.
+
+    A null source is one of its own. Null and empty texts supply no words, and go. Repeated rows each count.
+    """
     mixed = mixing.mixed_documents(mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and tell whether they decode to it again."""
+    """Replace each text by its token ids, and tell whether they decode to it again.
+
+    Null and empty texts have no ids. Repeated rows stay, and extra columns go.
+    """
     return bpe.round_trip(docs, bpe.load_vocabulary()).selectExpr(
         "doc_id",
         "lang",
