@@ -2,6 +2,7 @@
 
 Each job also publishes the requests that it has answered and skips those that any of them has answered before,
 so a rerun logs nothing twice. They share `group_claim` too, so that none lets an older request override a newer one.
+Adding, removing and saving refuse such a request as 'overtaken'; the other jobs leave the pairs concerned alone.
 """
 
 from collections.abc import Sequence
@@ -88,9 +89,8 @@ def add_search_results_to_groups(store: Store, requests: DataFrame, as_of: date)
     tables = version.tables
     new, answered = _newly_answered(version, requests, ["search_add"])
     results = run_searches(search_and_add_requests(new, tables.contact_group), AccessPolicy(tables, as_of))
-    by_last = ("request_id AS first_request_id", "last_request_id AS request_id", "'Added' AS status")
-    found = stage(_in_time(results.destinations().selectExpr(*PAIR, "date", *by_last), version)).frame
-    firsts = found.selectExpr(*PAIR, "date", "first_request_id AS request_id")
+    found = stage(_in_time(results.destinations().selectExpr("*", "'Added' AS status"), version)).frame
+    firsts = found.groupBy(*PAIR).agg(*(F.min_by(name, "request_id").alias(name) for name in ("request_id", "date")))
     logged = _log(stage(group_writes.additions(firsts, tables.group_contact)), ["request_id", *PAIR], tables)
     changes = {**_status_updates(logged, tables), **answered, _CLAIMS: Append(claims(found))}
     report = logged.select(*PAIR, "request_id", "old_status")

@@ -167,16 +167,12 @@ class SearchResults:
         return allowed.select("request_id", "contact_id", "sort_name", "matches")
 
     def destinations(self) -> DataFrame:
-        """For 'search_add' requests: each match once per destination group, with the first and last request for it."""
-        ends = [
-            F.expr("min(request_id) AS request_id"),
-            F.expr("min_by(date, request_id) AS date"),
-            F.expr("max(last_request_id) AS last_request_id"),
-            F.expr("max_by(last_date, last_request_id) AS last_date"),
-        ]
-        asked = self.requests.selectExpr("*", "ts AS date", "request_id AS last_request_id", "ts AS last_date")
-        targets = asked.groupBy("search_id", "group_id").agg(*ends)
-        return FanOut(targets, ["search_id"]).join(self.matches).groupBy("group_id", "contact_id").agg(*ends)
+        """For 'search_add' requests: each match and destination group with the first request for it, and the last."""
+        ends = [F.expr("min(first) AS first"), F.expr("max(last) AS last")]
+        asked = self.requests.selectExpr("*", "(request_id, ts AS date) AS first", "(request_id, ts AS date) AS last")
+        targets = FanOut(asked.groupBy("search_id", "group_id").agg(*ends), ["search_id"])
+        found = targets.join(self.matches).groupBy("group_id", "contact_id").agg(*ends)
+        return found.selectExpr("group_id", "contact_id", "inline(array_distinct(array(first, last)))")
 
     def _joined_with(self, facts: DataFrame) -> DataFrame:
         """A contact may have both very many facts and very many searches that find it."""

@@ -41,7 +41,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Small tables need little memory, and a JVM that reuses it starts up much faster.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=600m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",

@@ -22,12 +22,19 @@ SIZE_DEPENDENT = (
 )
 
 # These loop, or count what they have staged, and must also end on no rows at all.
-ITERATIVE = ("access_closure", "access_islands", "grant_cycles", "membership_chains", "toggle_relationships")
+ITERATIVE = (
+    *("access_closure", "access_islands", "grant_cycles", "membership_chains", "toggle_relationships"),
+    *("criteria_group_members", "record_audience_sizes", "repair_inherited_memberships", "stream_access_cache"),
+    "upsert_bucketed_relationships",
+)
+
+# These copy stored rows by their id, so a pair that is stored twice rightly comes twice.
+COPY_ROWS = ("load_snapshot", "secured_user_extract")
 
 CASES = [
     *((name, "large", "odd") for name in SIZE_DEPENDENT),
     *((name, "small", source) for name in reversed(STATEMENTS) for source in ("sf0.01", "odd")),
-    *((name, "small", "empty") for name in (*ITERATIVE, "load_snapshot")),
+    *((name, "small", "empty") for name in (*ITERATIVE, *COPY_ROWS)),
 ]
 
 
@@ -49,7 +56,7 @@ def doubled_pairs(spark, tmp_path_factory):
 
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
-    "name", [name for name, sql in STATEMENTS.items() if "group_contact" in sql and name != "load_snapshot"]
+    "name", [name for name, sql in STATEMENTS.items() if "group_contact" in sql and name not in COPY_ROWS]
 )
 def test_a_pair_that_is_stored_twice_counts_once(spark, odd_source, doubled_pairs, name):
     without_ids = f"SELECT COLUMNS(lambda name: name != 'id') FROM ({STATEMENTS[name]})"

@@ -1,6 +1,7 @@
-"""Searches with nested criteria, and the stored name index."""
+"""Searches: nested criteria, the stored name index, initials and mailing filters."""
 
 import json
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -187,3 +188,23 @@ def test_initials_that_share_their_lower_case_get_their_own_first_position(make_
     )
     index = run_searches(search_requests(tables.user_request), AccessPolicy(tables, TODAY)).initial_index()
     assert rows_of(index.drop("request_id")) == [("", 3, 1), ("K", 3, 4), ("L", 1, 8), ("\N{KELVIN SIGN}", 1, 6)]
+
+
+def test_each_search_counts_the_mailings_that_pass_its_own_filters(spark, make_tables):
+    sent = [(1, "Opened", NOON), (1, "Delivered", NOON - timedelta(days=9)), (2, "Opened", None), (3, "Opened", NOON)]
+    records = [
+        {"id": key, "record_type": "mailing", "contact_id": contact_id, "status": status, "ts": ts}
+        for key, (contact_id, status, ts) in enumerate(sent)
+    ]
+    tables = make_tables(
+        contact=[*contacts(1, 2), *contacts(3, is_deleted=True)],
+        capability=[user(1, "view_all")],
+        contact_record=[*records, records[0], {"id": 9, "record_type": "case", "contact_id": 1}],
+        user_request=[request(key, "search", user_id=1) for key in (1, 2, 3)],
+    )
+    filters = [(1, None, None, None), (2, "Opened", None, None), (3, None, NOON.date(), TODAY)]
+    filters = frame_of(spark, "request_id bigint, mailing_status string, first_day date, last_day date", filters)
+    found = run_searches(search_requests(tables.user_request).join(filters, "request_id"), AccessPolicy(tables, TODAY))
+    assert rows_of(found.mailing_recipients(tables.contact_record)) == [
+        *((1, 1, 2, NOON), (1, 2, 1, None), (2, 1, 1, NOON), (2, 2, 1, None), (3, 1, 1, NOON))
+    ]
