@@ -18,13 +18,18 @@ from kithgate.llm.frames import read_table
 from kithgate.llm.queries import SOURCE_WEIGHTS, toxicity_chain
 from kithgate.plans.staging import scratch_scope, stage_as_table
 
+# The session setting that lists the wanted languages, such as 'en,de'. Without it, all of the corpus's are wanted.
+LANGUAGES_SETTING = "spark.kithgate.corpus.languages"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not recognisably in any language of the corpus, null and empty texts among them.
+    """Drop documents that are not recognisably in a wanted language, null and empty texts among them.
 
     Each row is judged on its own, so repeats stay, and so does a text on which two languages tie.
     """
-    return language.keep_languages(docs, language.train_language_filters(read_table(spark, sf_dir, "documents")))
+    filters = language.train_language_filters(read_table(spark, sf_dir, "documents"))
+    wanted = spark.conf.get(LANGUAGES_SETTING, None)
+    return language.keep_languages(docs, filters, wanted.split(",") if wanted else None)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -104,8 +109,10 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--source", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--store", required=True, help="folder that receives the result of each stage")
+    parser.add_argument("--languages", help="those to keep, such as en,de (default: all that the corpus has)")
     arguments = parser.parse_args()
-    for name, rows in publish(Store(build_session(), arguments.store), arguments.source).items():
+    spark = build_session(settings={LANGUAGES_SETTING: arguments.languages} if arguments.languages else None)
+    for name, rows in publish(Store(spark, arguments.store), arguments.source).items():
         print(f"{name}: {rows:,} rows")
 
 
