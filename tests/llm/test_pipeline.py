@@ -62,6 +62,15 @@ def test_every_stage_has_a_result_for_odd_rows_of_its_own(spark, make_corpus):
     }
 
 
+def test_the_session_can_name_the_wanted_languages(session_with, make_corpus):
+    spark = session_with({corpus_pipeline.LANGUAGES_SETTING: "xx,zz"})
+    alphabets = {"xx": "abcdef", "yy": "ghijkl", "zz": "mnopqr"}
+    rows = [(key, prose(key, 200, alphabets[name], 50), name, None, None) for key, name in enumerate(alphabets)]
+    source = make_corpus(rows, [])
+    kept = corpus_pipeline.keep_known_languages(spark, read_table(spark, source, "documents"), source)
+    assert rows_of(kept, "lang") == [("xx",), ("zz",)]
+
+
 def test_no_documents(spark, make_corpus):
     assert corpus_pipeline.run(spark, make_corpus([], [])).collect() == []
 
