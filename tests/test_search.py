@@ -18,7 +18,7 @@ from kithgate.operators.name_index import name_postings
 from kithgate.operators.search import run_criteria_searches, run_searches, search_requests
 from kithgate.sources.store import Merge
 from tests.hubs import HUB_SIZE, hub_policy
-from tests.support import TODAY, contacts, frame_of, read_source, request, rows_of, tie, user
+from tests.support import NOON, TODAY, contacts, frame_of, read_source, request, rows_of, tie, user
 
 OPERANDS = {
     "sort_name": ["arn", "ARN", "rn, r", "Ä", "%_", "", None],
