@@ -4,21 +4,24 @@
 2. Each rare shingle that could witness a link names the first document that has it as its anchor. Linked
    documents always share an anchor, and their sizes lie in one size band or in two adjacent ones.
 3. The documents of one anchor and band are a block. Blocks are cut into slices of bounded weight, and a tile is
-   one slice or a pair of slices.
+   one slice or a pair of slices. In a crowded block, short signatures first tell which tiles a document need visit.
 4. Within a tile, bitmap signatures bound each overlap, and sorted arrays are intersected for what is left.
 """
 
 from fractions import Fraction
 from math import floor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kithgate.llm.frames import count_at_most, one_row_per_id, readable
+from kithgate.llm.jaccard_screen import PLACEMENTS, SLICES_PER_SHEET, possible_partners, short_signature
 from kithgate.llm.jaccard_tiles import Tile
 from kithgate.llm.shingles import ShingledCorpus
 from kithgate.plans.components import connected_components
-from kithgate.plans.joins import split_join, union_all
+from kithgate.plans.joins import matching, split_join, task_limit, union_all
 from kithgate.plans.staging import Staged, broadcast_if_small, stage_as_table
 
 # A slice holds about this many shingles. Counting each set as at least `LEAST_WEIGHT` bounds its documents too.
@@ -108,12 +111,40 @@ class JaccardJoin:
             )
             .where("stray_slices > 0")
         )
-        if not cores.rows:
-            return merges
-        in_core, astray = "stray_slices + pmod(xxhash64(doc_id), core_slices)", "pmod(xxhash64(doc_id), stray_slices)"
-        unsettled = labelled.join(cores.hinted, "block")
-        sliced = unsettled.selectExpr("*", f"int(if(label = core, {in_core}, {astray})) AS slice")
-        return [*merges, self._merge(sliced, "sequence(0, stray_slices - 1 + if(label = core, 0, core_slices))")]
+        if cores.rows and (placed := self._screened(labelled.join(cores.hinted, "block"))).rows:
+            merges.append(self._merge(placed.frame, "array(wanted)"))
+        return merges
+
+    def _screened(self, unsettled: DataFrame) -> Staged:
+        """Deal a block's strays and its core into slices, and list each document once per slice `wanted` for it.
+
+        Strays are screened against everyone, and the core against the strays alone.
+        """
+        threshold = self._threshold
+
+        @F.arrow_udf("array<long>")
+        def signed(sets: pa.Array) -> pa.Array:
+            signatures = [short_signature(np.frombuffer(packed, np.uint64), threshold) for packed in sets.to_pylist()]
+            return pa.array(signatures, pa.list_(pa.int64()))
+
+        sets = matching(self._sets, ["doc_id"], Staged(unsettled, self._members.rows))
+        signatures = stage_as_table(sets.select("doc_id", signed("shingles").alias("signature"))).frame
+        sheets = [f"int(ceil({part}_slices / {SLICES_PER_SHEET})) AS {part}_sheets" for part in ("stray", "core")]
+        in_core = f"stray_sheets * {SLICES_PER_SHEET} + pmod(xxhash64(doc_id), core_slices)"
+        screen = ["block", "low_sheet", "high_sheet"]
+        return stage_as_table(
+            unsettled.join(signatures, "doc_id")
+            .selectExpr("*", *sheets)
+            .selectExpr("*", f"int(if(label = core, {in_core}, pmod(xxhash64(doc_id), stray_slices))) AS slice")
+            .selectExpr("*", f"slice DIV {SLICES_PER_SHEET} AS sheet")
+            .selectExpr("*", "explode(sequence(0, stray_sheets - 1 + if(label = core, 0, core_sheets))) AS other")
+            .selectExpr("*", "least(sheet, other) AS low_sheet", "greatest(sheet, other) AS high_sheet")
+            .select(*screen, "doc_id", "n_shingles", "label", "slice", "signature")
+            # The work is far larger than its input, by which adaptive execution would give it to a few tasks.
+            .repartition(task_limit(unsettled), *screen)
+            .groupBy(*screen)
+            .applyInArrow(lambda rows: possible_partners(rows, threshold), PLACEMENTS)
+        )
 
     def _in_slices(self, members: DataFrame) -> Staged:
         """The members of blocks of two or more, each with its `slice`, the block's `slices` and itself as `label`."""

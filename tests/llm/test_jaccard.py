@@ -1,7 +1,7 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from kithgate.llm import shingles
 from kithgate.llm.jaccard import JaccardJoin, drop_near_duplicates
+from kithgate.llm.jaccard_screen import SLICES_PER_SHEET, possible_partners, short_signature
 from kithgate.llm.jaccard_tiles import Tile
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import frame_of, rows_of
@@ -84,6 +85,49 @@ def test_pairs_and_components_equal_brute_force(sessions, session, width, thresh
     assert rows_of(join.pairs()) == [link for link in all_links(texts, width, threshold) if set(link[:2]) <= firsts]
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.randoms(use_true_random=True), st.sampled_from(["0.1", "0.5", "0.8", "1"]), st.integers(0, 1))
+def test_screening_keeps_every_link_whatever_the_widths_of_the_signatures(chance, threshold, high_sheet):
+    threshold, common = Fraction(threshold), [chance.getrandbits(64) for _ in range(600)]
+    sets = [set(common[: chance.choice([1, 4, 5, 60, 64, 65, 75, 128, 160, 161, 480, 600])]) for _ in range(90)]
+    slices = [chance.randrange(2) + SLICES_PER_SHEET * chance.randint(0, high_sheet) for _ in sets]
+    labels = [chance.randrange(30) for _ in sets]
+    rows = {
+        "doc_id": range(len(sets)),
+        "label": labels,
+        "slice": slices,
+        "n_shingles": [len(own) for own in sets],
+        "signature": [short_signature(np.array([*own], np.uint64), threshold) for own in sets],
+    }
+    sheets = {name: [value] * len(sets) for name, value in (("block", 0), ("low_sheet", 0), ("high_sheet", high_sheet))}
+    placed = possible_partners(pa.table(rows | sheets), threshold).to_pylist()
+    assert {(row["doc_id"], row["wanted"]) for row in placed} >= {
+        (one, slices[other])
+        for one, other in permutations(range(len(sets)), 2)
+        if labels[one] != labels[other]
+        and slices[one] // SLICES_PER_SHEET + slices[other] // SLICES_PER_SHEET == high_sheet
+        and Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other])) >= threshold
+    }
+
+
+def test_pages_of_one_template_keep_their_links_and_few_of_their_sets_travel(spark, monkeypatch):
+    def recorded(join: JaccardJoin, unsettled):
+        placements.append(screened(join, unsettled))
+        return placements[-1]
+
+    chance, screened, placements = random.Random(1), JaccardJoin._screened, []
+    fillings = [chance.choices(range(4), k=40) for _ in range(500)]
+    fillings += [[(value + (slot < page % 7)) % 4 for slot, value in enumerate(fillings[page])] for page in range(28)]
+    texts = [" ".join(f"a{slot} b c d {slot}={value}" for slot, value in enumerate(page)) for page in fillings]
+    monkeypatch.setattr(JaccardJoin, "_screened", recorded)
+    components = JaccardJoin(documents(spark, texts), slice_weight=5_000).components()
+    expected = all_components(texts, 5, 0.8)
+    assert rows_of(components, "doc_id", "n_shingles", "component_id") == expected
+    assert 10 < sum(doc_id != component for doc_id, _, component in expected) < 28
+    travelling = {doc_id for (doc_id,) in rows_of(placements[0].frame, "doc_id")}
+    assert travelling and travelling <= {*range(28), *range(500, 528)}
+
+
 def test_hot_shingles_that_bypass_the_count_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingles, "HOT_FROM", 10)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 100)
