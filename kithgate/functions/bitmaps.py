@@ -21,6 +21,18 @@ def of_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     return placed.groupBy(*keys, "bucket").agg(F.expr(bitmap))
 
 
+def of_amounts(rows: DataFrame, amounts: Sequence[str], number: str) -> DataFrame:
+    """Some bigint columns in slices: per `amount` and signed power of two, `worth`, the numbers with that digit."""
+    stacked = ", ".join(f"'{name}', bigint({name})" for name in amounts)
+    digits = (
+        rows.selectExpr(number, f"stack({len(amounts)}, {stacked}) AS (amount, _value)")
+        .selectExpr("*", "explode(sequence(0, length(bin(abs(_value))) - 1)) AS _digit")
+        .where("getbit(abs(_value), _digit) = 1")
+        .selectExpr(number, "amount", "shiftleft(if(_value < 0, -1L, 1L), _digit) AS worth")
+    )
+    return of_numbers(digits, ["amount", "worth"], number)
+
+
 def union(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the union of its sets."""
     return sets.groupBy(*keys, "bucket").agg(F.expr("substring(bitmap_or_agg(bitmap), 1, max(len(bitmap))) AS bitmap"))

@@ -14,6 +14,7 @@ from kithgate.operators.policy import AccessPolicy
 from kithgate.plans.components import connected_components, strong_components
 from kithgate.plans.joins import split_join, union_all
 from kithgate.plans.periods import as_dates, merge_periods
+from kithgate.plans.set_unions import SetUnions
 from kithgate.plans.staging import stage, stage_as_table
 from kithgate.plans.traversal import reach_estimates
 from kithgate.sources.tables import Tables
@@ -22,7 +23,8 @@ from kithgate.sources.tables import Tables
 def contact_exposure(policy: AccessPolicy) -> DataFrame:
     """For every contact, the number of users who may view it and who may edit it.
 
-    Users with a global right are counted once for all contacts instead of being paired with each.
+    Users with a global right are counted once for all contacts instead of being paired with each, and those who
+    get to a contact through hubs are counted on bitmaps.
     """
     global_rights = policy.rights.where("on_all")
     everywhere = global_rights.selectExpr(
@@ -35,10 +37,7 @@ def contact_exposure(policy: AccessPolicy) -> DataFrame:
         .selectExpr("action", "user_id AS contact_id")
         .join(policy.tables.contact.where("is_deleted IS NOT FALSE").selectExpr("id AS contact_id"), "contact_id")
     )
-    access = policy.permitted_by_circle()
-    circle_sizes = access.members.groupBy("circle", "action").agg(F.expr("count(1) AS users"))
-    shared = split_join(access.shared, circle_sizes, ["circle", "action"])
-    listed = union_all([access.own, own_hidden, shared]).selectExpr(
+    listed = union_all([_restricted_users(policy), own_hidden]).selectExpr(
         "contact_id",
         "if(action = 'view', coalesce(users, 1), 0) AS viewers",
         "if(action = 'edit', coalesce(users, 1), 0) AS editors",
@@ -175,3 +174,20 @@ def _differences(reached: DataFrame) -> DataFrame:
         .where("is_new OR NOT stays")
         .selectExpr("user_id", "contact_id", "if(is_new, 'gained', 'lost') AS outcome", "depth")
     )
+
+
+def _restricted_users(policy: AccessPolicy) -> DataFrame:
+    """Rows of `contact_id` and `action` whose `users` add up to those who are allowed without a global right."""
+    hubs = reach.relay_hubs(policy.graph)
+    own, entries = policy.up_to_hubs(hubs)
+    own = own.selectExpr("user_id", "action", "contact_id", "1L AS users")
+    if not hubs.rows:
+        return own
+    # A hub has a second, smaller crowd for its deleted contacts: the users who may access those.
+    crowd = "struct(hub_id, action, is_hidden) AS set_id"
+    members = entries.join(policy.rights, ["user_id", "action"])
+    members = members.selectExpr("*", "explode(array_distinct(array(false, on_deleted))) AS is_hidden")
+    contacts = policy.tables.contact.selectExpr("id AS contact_id", "is_deleted IS NOT FALSE AS is_hidden")
+    covered = policy.beyond_hubs(entries).join(contacts, "contact_id").selectExpr("contact_id", "action", crowd)
+    crowds = SetUnions(covered, ["contact_id", "action"], members.selectExpr("user_id", crowd), "user_id")
+    return union_all([crowds.lacking(own), crowds.sizes("users")])

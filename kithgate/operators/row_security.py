@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgate.operators.audiences import Audiences
+from kithgate.operators.filters import without_deleted
 from kithgate.operators.policy import AccessPolicy
 from kithgate.operators.reach import relay_hubs
 from kithgate.plans.joins import FanOut, split_join, union_all
+from kithgate.plans.set_unions import SetUnions
 from kithgate.plans.staging import stage_as_table
 
 
@@ -69,27 +71,40 @@ def create_secured_view(
 def contribution_totals(records: DataFrame, policy: AccessPolicy) -> DataFrame:
     """Every user's count of completed contributions, of their donors, and their sum, within what they see.
 
-    Contributions are summed per donor before they meet users, and users who see the same share one total.
+    Contributions are summed per donor before they meet users. The donors behind a user's hubs are summed on bitmaps,
+    so that however the hubs overlap, none of them is paired with the user or counted twice.
     """
+    completed = records.where("record_type = 'contribution' AND status = 'Completed'")
     per_donor = (
-        records.where("record_type = 'contribution' AND status = 'Completed'")
-        .select("id", "contact_id", "amount")
+        completed.select("id", "contact_id", "amount")
         .distinct()
         .groupBy("contact_id")
         .agg(F.expr("count(1) AS contributions"), F.expr("1L AS donors"), F.expr("sum(amount) AS total_amount"))
     )
-    viewers = policy.rights.where("action = 'view'")
-    access = policy.permitted_by_circle(viewers)
-    audience = ["user_id", "circle"]
-    seen = union_all([access.own, access.shared, policy.tables.contact.selectExpr("id AS contact_id", "is_deleted")])
-    totals = stage_as_table(
-        _summed(split_join(seen.where("NOT is_deleted"), per_donor, ["contact_id"]), audience)
-    ).frame
-    # Those who see everyone form the null circle.
-    members = union_all([access.members, viewers.where("on_all")]).select(*audience)
-    of_circles = split_join(members, totals.where("user_id IS NULL").drop("user_id"), ["circle"])
-    shares = union_all([viewers.select("user_id"), totals.where("user_id IS NOT NULL"), of_circles])
-    return _summed(shares, ["user_id"]).withColumn("total_amount", F.expr("cast(total_amount AS decimal(38,2))"))
+    per_donor = stage_as_table(without_deleted(per_donor, policy.tables.contact)).frame
+    viewers, hubs = policy.rights.where("action = 'view'"), relay_hubs(policy.graph)
+    of_everyone = _summed(per_donor.selectExpr("*", "true AS on_all"), ["on_all"])
+    shares = [split_join(viewers.select("user_id", "on_all"), stage_as_table(of_everyone).frame, ["on_all"], "left")]
+    own, entries = policy.up_to_hubs(hubs, viewers)
+    if hubs.rows:
+        behind = policy.beyond_hubs(entries).join(per_donor, "contact_id", "left_semi")
+        entries, behind = (rows.withColumnRenamed("hub_id", "set_id") for rows in (entries, behind))
+        beyond = SetUnions(entries, ["user_id"], behind, "contact_id")
+        own = beyond.lacking(own)
+        shares.append(_summed_over(beyond, per_donor))
+    totals = _summed(union_all([*shares, split_join(own, per_donor, ["contact_id"])]), ["user_id"])
+    return totals.withColumn("total_amount", F.expr("cast(total_amount AS decimal(38,2))"))
+
+
+def _summed_over(donors: SetUnions, per_donor: DataFrame) -> DataFrame:
+    """An amount is summed as two whole numbers, since its cents alone might not fit 64 bits."""
+    whole = per_donor.selectExpr("*", "total_amount DIV 1000000 AS millions", "total_amount % 1000000 * 100 AS cents")
+    return donors.sums(whole, ["contributions", "donors", "millions", "cents"]).selectExpr(
+        "user_id",
+        "bigint(contributions) AS contributions",
+        "bigint(donors) AS donors",
+        "cast(millions * 100000000 + cents AS decimal(34,0)) * 0.01 AS total_amount",
+    )
 
 
 def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

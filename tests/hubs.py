@@ -30,3 +30,18 @@ def hub_policy(spark, tables: Tables) -> AccessPolicy:
     return AccessPolicy(
         with_rows(tables, contact=contact, capability=capability, contact_relationship=relationships), TODAY
     )
+
+
+def overlapping_hubs(spark, tables: Tables, size: int, width: int, spacing: int) -> Tables:
+    """A ring of hubs: user u enters `width` of them from u on, and contact c lies behind as many from c on.
+
+    That makes `size * width**2` chains. User u has the id `(u + 1) * spacing`, and hubs have negative ids.
+    """
+    ties = spark.range(size * width).selectExpr(f"id DIV {width} AS key", f"-1 - (key + id % {width}) % {size} AS hub")
+    ends = f"stack(2, (key + 1) * {spacing}, hub, hub, key) AS (contact_id_a, contact_id_b)"
+    return with_rows(
+        tables,
+        contact=spark.range(-size, size).selectExpr("id", "false AS is_deleted"),
+        capability=spark.range(1, size + 1).selectExpr(f"id * {spacing} AS user_id", "true AS view_assigned"),
+        contact_relationship=ties.selectExpr(ends, "true AS is_active", "true AS is_permission_a_b_v"),
+    )

@@ -15,7 +15,7 @@ from kithgate.operators.reach import relay_hubs
 from kithgate.operators.row_security import visible_pairs
 from kithgate.plans.staging import stage_as_table
 from kithgate.sources.store import Merge
-from tests.hubs import with_rows
+from tests.hubs import overlapping_hubs
 from tests.support import TODAY, contacts, frame_of, rows_of, tie, user
 
 
@@ -62,16 +62,8 @@ def test_audiences_show_what_plain_pairs_do(sessions, odd_source, tiny_crowds, s
 
 
 def test_thousands_of_overlapping_hubs_are_never_multiplied_out(spark, make_tables):
-    # User u enters the hubs from u on, and contact c lies behind those from c on: 180 million chains in all.
     size, width, spacing = 2_000, 300, 10**12
-    ties = spark.range(size * width).selectExpr(f"id DIV {width} AS key", f"-1 - (key + id % {width}) % {size} AS hub")
-    ends = f"stack(2, (key + 1) * {spacing}, hub, hub, key) AS (contact_id_a, contact_id_b)"
-    tables = with_rows(
-        make_tables(),
-        contact=spark.range(-size, size).selectExpr("id", "false AS is_deleted"),
-        capability=spark.range(1, size + 1).selectExpr(f"id * {spacing} AS user_id", "true AS view_assigned"),
-        contact_relationship=ties.selectExpr(ends, "true AS is_active", "true AS is_permission_a_b_v"),
-    )
+    tables = overlapping_hubs(spark, make_tables(), size, width, spacing)
     held = stored(Audiences.of(AccessPolicy(tables, TODAY)))
     assert sum(part.count() for part in vars(held).values()) < 1.1 * size * width
 
