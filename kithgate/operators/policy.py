@@ -29,20 +29,6 @@ _RULE_FROM_RIGHTS = """
     END"""
 
 
-@dataclass(frozen=True)
-class CircledAccess:
-    """Permitted contacts in two parts that do not overlap, per `action`.
-
-    `own` lists contacts by `user_id`. `members` puts users into at most one `circle`, and `shared` lists the
-    contacts that all members of a circle have.
-    """
-
-    own: DataFrame
-    members: DataFrame
-    shared: DataFrame
-    has_circles: bool = True
-
-
 @dataclass(frozen=True)
 class AccessPolicy:
     """Who may view or edit whom on the day `as_of`. The first of these rules that applies decides.
@@ -120,35 +106,6 @@ class AccessPolicy:
         rights = self._restricted(asks)
         return self._allowed(rights, self.reached(rights.where("on_assigned")))
 
-    def permitted_by_circle(self, asks: DataFrame | None = None) -> CircledAccess:
-        """The same as `permitted`, but what lies beyond hubs is listed once for all users who reach those hubs.
-
-        Counts, sums and searches over this form stay small when many users reach a hub that reaches many contacts.
-        """
-        hubs = reach.relay_hubs(self.graph)
-        own, entries = self.up_to_hubs(hubs, asks)
-        if not hubs.rows:
-            no_rows = own.selectExpr("*", "'' AS circle").limit(0)
-            return CircledAccess(own, no_rows.select("user_id", "action", "circle"), no_rows.drop("user_id"), False)
-
-        # A circle is named by its list of hubs, which is short because hubs are few.
-        circles = stage_as_table(
-            entries.groupBy("user_id", "action")
-            .agg(F.expr("sort_array(collect_list(hub_id)) AS hubs"))
-            .join(self.rights, ["user_id", "action"])
-            .selectExpr("user_id", "action", "on_deleted", "hubs", "sha2(to_json((on_deleted, hubs)), 256) AS circle")
-        ).frame
-        gates = (
-            circles.drop("user_id").distinct().selectExpr("circle", "action", "on_deleted", "explode(hubs) AS hub_id")
-        )
-        beyond = gates.join(self.beyond_hubs(gates), ["hub_id", "action"])
-        shared = stage_as_table(self._open(beyond, "circle").distinct()).frame
-        members = circles.select("user_id", "action", "circle")
-        apart = own.join(members, ["user_id", "action"], "left").join(
-            shared, ["circle", "action", "contact_id"], "left_anti"
-        )
-        return CircledAccess(apart.select(*own.columns), members, shared)
-
     def up_to_hubs(self, hubs: Staged, asks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """What is `permitted` without passing a hub, and per user and action each `hub_id` that chains go on from."""
         rights = self._restricted(asks)

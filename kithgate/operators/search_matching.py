@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kithgate.operators.criteria_matching import meeting_criteria
 from kithgate.operators.filters import lookup
 from kithgate.operators.name_index import GRAM_LENGTH, NameIndex
-from kithgate.operators.policy import AccessPolicy, CircledAccess
+from kithgate.operators.policy import AccessPolicy
+from kithgate.operators.reach import relay_hubs
 from kithgate.plans.joins import FanOut, split_join, union_all
 from kithgate.plans.staging import stage_as_table
 
@@ -20,9 +21,9 @@ CRITERIA = ("in_group", "fragment", "tag", "of_type")
 # A name has about this many substrings, so indexing on the spot pays only for a scope with more name searches.
 FEW_NAME_SEARCHES = 16
 
-# Searches with the same scope run over the same contacts: a viewer's own, those that a circle of viewers shares
-# beyond its hubs, or, where both are null, everyone.
-_SCOPE = ["viewer_id", "circle", "is_deleted"]
+# Searches with the same scope run over the same contacts: a viewer's own, those behind one hub, or, where both are
+# null, everyone. Only the searches of users who may access deleted contacts have `is_deleted`.
+_SCOPE = ["viewer_id", "hub_id", "is_deleted"]
 
 # The criteria that can be read off a contact's own row. A group is always looked up, never verified.
 _TESTS = {
@@ -48,9 +49,9 @@ def find_matches(
 ) -> DataFrame:
     """Each `search_id` with every `contact_id` that it matches, the `sort_name` and its lowercase `sort_key`."""
     group_binds = members is not None
-    scoped, access = _in_scopes(searches, policy)
+    scoped, seen, overlap = _in_scopes(searches, policy)
     probes = stage_as_table(_probes(scoped, group_binds, names)).frame
-    contacts = _contacts_in_scope(probes, access, policy.tables.contact.where(among))
+    contacts = _contacts_in_scope(probes, seen, policy.tables.contact.where(among))
     if not group_binds:
         added = policy.tables.group_contact.where("status = 'Added'")
         members = lookup(added, probes.selectExpr("in_group AS group_id"))
@@ -72,25 +73,39 @@ def find_matches(
     )
     meets_any = _MEETS_ANY if group_binds else f"criterion IS NULL OR criterion = {_FIRST_MET}"
     found = FanOut(probes, ["entry"]).join(terms).where(f"if(needs_any, {meets_any}, {_MEETS_ALL})")
-    return found.select("search_id", "contact_id", "sort_name", "sort_key")
+    match = ["search_id", "contact_id", "sort_name", "sort_key"]
+    if not overlap:
+        return found.select(*match)
+    # Searches over everyone have a single scope, so their many matches need no shuffle to drop repeats.
+    is_restricted = F.expr("coalesce(entry.viewer_id, entry.hub_id) IS NOT NULL")
+    return found.where(~is_restricted).select(*match).union(found.where(is_restricted).select(*match).distinct())
 
 
 def find_by_criteria(searches: DataFrame, policy: AccessPolicy) -> DataFrame:
     """What `find_matches` gives, for searches that each have their own nested `criteria`."""
-    scoped, access = _in_scopes(searches, policy)
+    scoped, seen, overlap = _in_scopes(searches, policy)
     contacts = policy.tables.contact.selectExpr("id AS contact_id", "is_deleted", "sort_name")
-    seen = union_all([access.own.withColumnRenamed("user_id", "viewer_id"), access.shared, contacts])
-    scoped, seen = (rows.withColumn("scope", F.struct(*_SCOPE)) for rows in (scoped, seen))
+    scoped, seen = (rows.withColumn("scope", F.struct(*_SCOPE)) for rows in (scoped, union_all([seen, contacts])))
     scopes = stage_as_table(seen.select("scope", "contact_id")).frame
-    found = meeting_criteria(scoped, scopes, policy.tables).join(contacts, "contact_id")
-    return found.selectExpr("search_id", "contact_id", "sort_name", "lower(sort_name) AS sort_key")
+    found = meeting_criteria(scoped, scopes, policy.tables)
+    named = (found.distinct() if overlap else found).join(contacts, "contact_id")
+    return named.selectExpr("search_id", "contact_id", "sort_name", "lower(sort_name) AS sort_key")
 
 
-def _in_scopes(searches: DataFrame, policy: AccessPolicy) -> tuple[DataFrame, CircledAccess]:
-    """The searches, once more for their viewer's circle if there is one, and what their viewers see."""
-    access = policy.permitted_by_circle(searches.selectExpr("viewer_id AS user_id", "'view' AS action"))
-    in_circles = searches.join(access.members.selectExpr("user_id AS viewer_id", "circle"), "viewer_id")
-    return union_all([searches, in_circles.drop("viewer_id")]), access
+def _in_scopes(searches: DataFrame, policy: AccessPolicy) -> tuple[DataFrame, DataFrame, bool]:
+    """The searches once per scope, the contacts in restricted scopes, and whether a search's scopes may overlap.
+
+    A search goes to each hub that its viewer gets to, so a hub's contacts are listed once, whoever else gets there.
+    """
+    hubs = relay_hubs(policy.graph)
+    own, entries = policy.up_to_hubs(hubs, searches.selectExpr("viewer_id AS user_id", "'view' AS action"))
+    own = own.selectExpr("user_id AS viewer_id", "bigint(NULL) AS hub_id", "contact_id", "is_deleted")
+    if not hubs.rows:
+        return searches.selectExpr("*", "bigint(NULL) AS hub_id"), own, False
+    at_hubs = FanOut(entries.selectExpr("user_id AS viewer_id", "hub_id"), ["viewer_id"]).join(searches)
+    contacts = policy.tables.contact.selectExpr("id AS contact_id", "is_deleted")
+    behind = policy.beyond_hubs(entries).drop("action").join(contacts, "contact_id")
+    return union_all([searches, at_hubs.drop("viewer_id")]), union_all([own, behind]), True
 
 
 def _probes(searches: DataFrame, group_binds: bool, names: NameIndex | None) -> DataFrame:
@@ -122,11 +137,10 @@ def _probes(searches: DataFrame, group_binds: bool, names: NameIndex | None) ->
     )
 
 
-def _contacts_in_scope(probes: DataFrame, access: CircledAccess, contacts: DataFrame) -> DataFrame:
+def _contacts_in_scope(probes: DataFrame, seen: DataFrame, contacts: DataFrame) -> DataFrame:
     """The contacts of every scope that is searched, with the few `indexes` that its probes need."""
     contacts = contacts.selectExpr("id AS contact_id", "is_deleted", "sort_name", "tags", "contact_type")
-    permitted = union_all([access.own, access.shared]).selectExpr("user_id AS viewer_id", "circle", "contact_id")
-    restricted = permitted.join(contacts, "contact_id")
+    restricted = seen.drop("is_deleted").join(contacts, "contact_id")
     indexes = probes.groupBy(*_SCOPE).agg(F.expr("collect_set(struct(field, width)) AS indexes"))
     in_scope = split_join(union_all([contacts, restricted]), indexes, _SCOPE)
     return stage_as_table(in_scope.selectExpr("*", "lower(sort_name) AS sort_key")).frame
